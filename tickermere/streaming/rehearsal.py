@@ -1,0 +1,70 @@
+"""Plays recorded messages through a live topic, to rehearse restarts and concurrent refreshes before they matter."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from itertools import pairwise
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tickermere.datasets import Dataset
+from tickermere.lake import Lake
+from tickermere.sources.topics import Topic
+from tickermere.streaming.ingest import Ingestion
+
+
+class RehearsedCrash(RuntimeError):
+    """Ends an ingestion on purpose."""
+
+
+class CrashingIngestion(Ingestion):
+    """An ingestion that dies as soon as its micro-batch has reached one sink."""
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        accepted, rejected = self.split(batch)
+        if self.raw.append(accepted, label) is None:
+            self.fallback.publish(rejected, label)
+        raise RehearsedCrash(label)
+
+
+def arrival_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut messages into about equal slices, in arrival order, without splitting a ``batch_id``."""
+    shares = ", ".join(f"{number / slices}D" for number in range(1, slices + 1))
+    cuts = messages.selectExpr(f"approx_percentile(batch_id, array({shares}), 100)").first()[0] or []
+    bounds = [None, *sorted(set(cuts[:-1])), None]
+    return [
+        messages.where("true" if low is None else f"batch_id > {low}").where("true" if high is None else f"batch_id <= {high}")
+        for low, high in pairwise(bounds)
+    ]
+
+
+def feed(
+    topic: Topic, slices: Iterable[DataFrame], consumer: StreamingQuery, between: Callable[[], object] = lambda: None
+) -> None:
+    """Publish the slices in turn, calling ``between`` after each. Then let the consumer catch up, and stop it."""
+    try:
+        for messages in slices:
+            topic.publish(messages)
+            between()
+        consumer.processAllAvailable()
+    finally:
+        consumer.stop()
+
+
+def rehearse_restarts(lake: Lake, dataset: Dataset, messages: DataFrame) -> None:
+    """Ingest the messages across a clean stop, a crash between two sinks, and a restart with nothing new."""
+    first, *rest = arrival_slices(messages, 2)
+    topic = lake.topic(dataset.name)
+    topic.publish(first)
+    Ingestion(lake, dataset).catch_up()
+    for later in rest:
+        topic.publish(later)
+    try:
+        CrashingIngestion(lake, dataset).catch_up()
+    except StreamingQueryException as error:
+        if RehearsedCrash.__name__ not in str(error):
+            raise
+    Ingestion(lake, dataset).catch_up()
+    Ingestion(lake, dataset).catch_up()
