@@ -20,7 +20,8 @@ VARIANCE_FLOOR = 0.01
 
 def _level(field: str) -> str:
     """Put a number on a scale that is logarithmic but defined at zero, where a slipped decimal mark is a fixed step."""
-    return f"asinh(double({quoted(field)}))"
+    # Spark's asinh loses all precision for large negative numbers, so the sign is handled apart.
+    return f"signum({quoted(field)}) * asinh(abs(double({quoted(field)})))"
 
 
 def learn_norms(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickermere.analytics import history
 from tickermere.functions.times import HOUR
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.session import scratch_folder
 from tickermere.stocks import KEY, TIME
@@ -21,31 +22,97 @@ def month_end_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(history.month_ends(inputs.history(spark, sf_dir), KEY, TIME), before=["month_start"])
 
 
+MONTH_END_SNAPSHOTS_SQL = f"""
+WITH dated AS (
+    SELECT *, date_trunc('month', {sql.day_of("process_date")})::DATE AS own_month
+    FROM stock_history WHERE process_date IS NOT NULL)
+SELECT month_start, {sql.PACKED}
+FROM dated JOIN (SELECT DISTINCT own_month AS month_start FROM dated) ON own_month <= month_start
+QUALIFY rank() OVER (PARTITION BY month_start, papel ORDER BY process_date DESC) = 1
+"""
+
+
 def company_profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each ticker's name, share class and sector over time, with periods of validity."""
     return history.attribute_versions(inputs.history(spark, sf_dir), KEY, TIME, PROFILE)
 
 
+COMPANY_PROFILE_HISTORY_SQL = f"""
+WITH {sql.DATED},
+profiles AS (
+    SELECT papel, process_date, empresa, tipo, setor, subsetor, [empresa, tipo, setor, subsetor] AS profile
+    FROM dated
+    QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY
+        empresa DESC NULLS LAST, tipo DESC NULLS LAST, setor DESC NULLS LAST, subsetor DESC NULLS LAST) = 1),
+changes AS (
+    SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY papel ORDER BY process_date) AS changed
+    FROM profiles),
+numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY papel ORDER BY process_date)::INT AS version_no FROM changes)
+SELECT papel, version_no, empresa, tipo, setor, subsetor, min(process_date) AS valid_from,
+       lead(min(process_date)) OVER (PARTITION BY papel ORDER BY version_no) AS valid_to, count(*) AS snapshots
+FROM numbered GROUP BY papel, version_no, empresa, tipo, setor, subsetor
+"""
+
+
 def snapshot_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name the fields that changed at each scrape of each ticker."""
     return history.change_feed(inputs.history(spark, sf_dir), KEY, TIME)
 
 
+SNAPSHOT_CHANGE_FEED_SQL = f"""
+WITH {sql.DATED}
+SELECT papel, process_date, lag(process_date) OVER in_time AS previous_date,
+       {sql.names_where("{0} IS DISTINCT FROM lag({0}) OVER in_time")} AS changed_fields
+FROM (SELECT papel, process_date, max(COLUMNS(* EXCLUDE (papel, process_date))) FROM dated GROUP BY papel, process_date)
+WINDOW in_time AS (PARTITION BY papel ORDER BY process_date)
+QUALIFY previous_date IS NULL OR len(changed_fields) > 0
+"""
+
+
 def version_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find tickers and times with several rows, and tell harmless replays from snapshots that disagree."""
     return history.conflicts(inputs.history(spark, sf_dir), KEY, TIME)
 
 
+VERSION_CONFLICTS_SQL = f"""
+SELECT * FROM (
+    SELECT papel, process_date, count(*) AS row_count, count(DISTINCT row({sql.COLUMNS})) AS distinct_rows,
+           {sql.names_where("count(DISTINCT [{0}]) > 1")} AS differing_fields,
+           rank() OVER (PARTITION BY papel ORDER BY process_date DESC NULLS LAST) = 1 AS is_newest
+    FROM stock_history GROUP BY papel, process_date)
+WHERE row_count > 1
+"""
+
+
 def history_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the nulls, distinct values and range of every column of the raw zone."""
     return history.column_profile(inputs.history(spark, sf_dir))
 
 
+HISTORY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name, count(*) - count({name}) AS null_values,
+               count(DISTINCT {name}) AS distinct_values,
+               {sql.as_text(name, f"min({name})")} AS min_text, {sql.as_text(name, f"max({name})")} AS max_text
+        FROM stock_history"""
+    for name in sql.FIELDS
+)
+
+
 def scrape_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find periods of over four days in which a ticker was not scraped, and tickers that have gone silent."""
     return history.gaps(inputs.history(spark, sf_dir), KEY, TIME, GAP_SECONDS)
 
 
+SCRAPE_GAPS_SQL = f"""
+WITH {sql.DATED},
+steps AS (
+    SELECT papel, process_date AS gap_start, lead(process_date) OVER (PARTITION BY papel ORDER BY process_date) AS gap_end,
+           epoch_us(coalesce(gap_end, max(process_date) OVER ())) - epoch_us(process_date) AS micros
+    FROM (SELECT DISTINCT papel, process_date FROM dated))
+SELECT papel, gap_start, gap_end, micros // 1000000 AS gap_seconds FROM steps WHERE micros > 96 * 3600e6
+"""
+
+
 def approx_ticker_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a small summary per day, and estimate distinct tickers and snapshots of any period from those alone."""
     path = scratch_folder(spark, "daily-sketches")

@@ -8,6 +8,7 @@ from tickermere.functions.times import parse_time
 from tickermere.lake import Lake
 from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Policy
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.sources.serving import entries_under, entry_text
 from tickermere.stocks import DATASET, KEY, SNAPSHOT, SOURCE, TIME
@@ -36,12 +37,31 @@ def ingest_stock_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(_ingested(spark, sf_dir, WHOLE_BATCH).drop("reasons"), before=["message_id", "sink", "payload"])
 
 
+INGEST_STOCK_STREAM_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT message_id, sink, payload, {sql.PACKED}
+FROM (SELECT message_id, 'raw' AS sink, {sql.COLUMNS} FROM judged WHERE accepted
+      UNION ALL BY NAME SELECT message_id, 'fallback' AS sink, payload FROM judged WHERE NOT accepted)
+"""
+
+
 def ingest_stock_stream_per_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the topic, accepting each message that names every field, and return both sinks with the errors."""
     sinks = _ingested(spark, sf_dir, PRESENCE).selectExpr("* EXCEPT (reasons)", "get(reasons, 0) AS error")
     return packed(sinks, before=["message_id", "sink", "payload", "error"])
 
 
+INGEST_STOCK_STREAM_PER_RECORD_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT message_id, sink, payload, error, {sql.PACKED}
+FROM (SELECT message_id, 'raw' AS sink, {sql.COLUMNS} FROM decoded WHERE len(absent_names) = 0
+      UNION ALL BY NAME
+      SELECT message_id, 'fallback' AS sink, payload,
+             IF(well_formed, 'missing:' || array_to_string(absent_names, ','), 'malformed') AS error
+      FROM decoded WHERE len(absent_names) > 0)
+"""
+
+
 def route_messages_by_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the topic, judging each message alone and also after typing, and return both sinks with all reasons."""
     return _ingested(spark, sf_dir, STRICT).selectExpr(
@@ -49,6 +69,23 @@ def route_messages_by_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+ROUTE_MESSAGES_BY_ROW_SQL = f"""
+WITH {sql.MESSAGES},
+faults AS (
+    SELECT message_id, 'malformed' AS reason FROM decoded WHERE NOT well_formed
+    UNION SELECT message_id, 'required:' || unnest(lacking) FROM decoded WHERE well_formed
+    UNION SELECT message_id, 'unexpected:' || unnest(unknown_names) FROM decoded
+    UNION SELECT message_id, 'unreadable:cotacao' FROM decoded WHERE texts['cotacao'] IS NOT NULL AND cotacao IS NULL
+    UNION SELECT message_id, 'unreadable:process_date' FROM decoded
+          WHERE texts['process_date'] IS NOT NULL AND process_date IS NULL)
+SELECT message_id, 'raw' AS sink, []::VARCHAR[] AS reasons, NULL AS payload, papel, process_date, cotacao
+FROM decoded ANTI JOIN faults USING (message_id)
+UNION ALL
+SELECT message_id, 'fallback', list(reason ORDER BY reason), payload, NULL, NULL, NULL
+FROM decoded JOIN faults USING (message_id) GROUP BY message_id, payload
+"""
+
+
 def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the topic across a clean stop and a crash, and return the three sinks, which show neither."""
     lake = inputs.new_lake(spark, sf_dir)
@@ -64,6 +101,18 @@ def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _sinks(lake).select(*served.columns).unionByName(served)
 
 
+INGEST_RESUME_AFTER_STOP_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT 'raw' AS sink, message_id, papel, process_date, cotacao FROM judged WHERE accepted
+UNION ALL SELECT 'fallback', message_id, NULL, NULL, NULL FROM judged WHERE NOT accepted
+UNION ALL
+SELECT 'serving', last(message_id ORDER BY batch_id, message_id), papel,
+       last(process_date ORDER BY batch_id, message_id) FILTER (process_date IS NOT NULL),
+       last(cotacao ORDER BY batch_id, message_id) FILTER (cotacao IS NOT NULL)
+FROM judged WHERE accepted GROUP BY papel
+"""
+
+
 def ingest_live_timed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the endless ingestion, on its two-second trigger, while the retained messages are played into its topic.
 
@@ -74,3 +123,10 @@ def ingest_live_timed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     ingestion = start_ingestion(lake, SOURCE, DATASET, KEY, every=LIVE_INTERVAL)
     feed(lake.topic(DATASET), deliveries, ingestion)
     return _sinks(lake).select("message_id", "sink", *SNAPSHOT, "cotacao")
+
+
+INGEST_LIVE_TIMED_BATCHES_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT message_id, 'raw' AS sink, papel, process_date, cotacao FROM judged WHERE accepted
+UNION ALL SELECT message_id, 'fallback', NULL, NULL, NULL FROM judged WHERE NOT accepted
+"""

@@ -8,6 +8,7 @@ from tickermere.analytics import message_quality
 from tickermere.jobs.views import register_topic_view
 from tickermere.operators.messages import conform, encode_json, infer_schema
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.stocks import DATASET, PROPOSED_VERSION
 
@@ -27,6 +28,9 @@ def conform_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(conform(inputs.messages(spark, sf_dir), schema, ["message_id"]), before=["message_id"])
 
 
+CONFORM_MESSAGES_SQL = f"""WITH {sql.MESSAGES} SELECT message_id, {sql.PACKED} FROM decoded"""
+
+
 def topic_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expose the retained messages, valid or not, as a typed SQL view, and return its rows."""
     lake = inputs.new_lake(spark, sf_dir, "stock_messages")
@@ -34,6 +38,11 @@ def topic_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(view, before=["message_id", "partition_no", "received_at"])
 
 
+TOPIC_VIEW_SQL = f"""
+WITH {sql.MESSAGES_UNROUNDED} SELECT message_id, partition_no, received_at, {sql.PACKED} FROM decoded
+"""
+
+
 def infer_message_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer the union of the messages' fields and types, as a draft for a contract."""
     return infer_schema(inputs.messages(spark, sf_dir))
@@ -45,24 +54,73 @@ def required_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return message_quality.required_violations(inputs.messages(spark, sf_dir), schema)
 
 
+REQUIRED_NULL_COUNTS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT name AS field_name, count(message_id) AS null_messages, count(DISTINCT batch_id) AS failed_batches,
+       count(message_id) = 0 AS passed
+FROM contract LEFT JOIN decoded ON list_contains(lacking, name)
+WHERE required GROUP BY name
+"""
+
+
 def unexpected_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the fields that producers send and the contract lacks."""
     schema = inputs.stock_contract(spark, sf_dir).schema
     return message_quality.unknown_fields(inputs.messages(spark, sf_dir), schema)
 
 
+UNEXPECTED_FIELDS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT name AS field_name, count(*) AS messages, count(DISTINCT batch_id) AS batches,
+       min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM members JOIN stock_messages USING (message_id)
+WHERE name NOT IN (SELECT name FROM contract) GROUP BY name
+"""
+
+
 def batch_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge each batch as a whole, and show how many valid messages that policy loses."""
     schema = inputs.stock_contract(spark, sf_dir).schema
     return message_quality.judge_batches(inputs.messages(spark, sf_dir), schema)
 
 
+BATCH_VERDICTS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT batch_id,
+       CASE WHEN max(len(lacking)) > 0 THEN 'required' WHEN max(len(unknown_names)) > 0 THEN 'unexpected'
+            ELSE 'accepted' END AS verdict,
+       count(*) AS messages, count(*) FILTER (NOT valid) AS invalid_messages,
+       count(*) FILTER (valid AND NOT accepted) AS valid_lost
+FROM judged GROUP BY batch_id
+"""
+
+
 def cast_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count per field the values that typing silently turns into null."""
     schema = inputs.stock_contract(spark, sf_dir).schema
     return message_quality.typing_losses(inputs.messages(spark, sf_dir), schema)
 
 
+CAST_LOSS_REPORT_SQL = f"""
+WITH {sql.MESSAGES},
+filled AS (
+    SELECT message_id, texts,
+           {sql.names_where("{0} IS NOT NULL")} || [IF(papel IS NULL, '', 'papel'),
+               IF(process_date IS NULL, '', 'process_date')] AS typed_names
+    FROM decoded WHERE well_formed),
+outcomes AS (
+    SELECT name, message_id,
+           CASE WHEN list_contains(typed_names, name) THEN 'typed' WHEN texts[name] IS NOT NULL THEN 'lost'
+                WHEN map_contains(texts, name) THEN 'null' WHEN message_id IS NOT NULL THEN 'absent' END AS outcome
+    FROM contract LEFT JOIN filled ON true)
+SELECT name AS field_name, count(*) FILTER (outcome = 'absent') AS absent_values,
+       count(*) FILTER (outcome = 'null') AS null_values, count(*) FILTER (outcome = 'lost') AS lost_values,
+       count(*) FILTER (outcome = 'typed') AS typed_values,
+       min(message_id) FILTER (outcome = 'lost') AS first_lost_message
+FROM outcomes GROUP BY name
+"""
+
+
 def contract_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try the proposed stock contract on the retained messages, and count what it would treat differently."""
     lake = inputs.new_lake(spark, sf_dir)
@@ -70,7 +128,35 @@ def contract_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return message_quality.compare_contracts(inputs.messages(spark, sf_dir), current.schema, proposed.schema)
 
 
+CONTRACT_CHANGE_IMPACT_SQL = f"""
+WITH {sql.MESSAGES},
+proposal AS (
+    SELECT list(field ->> 'name') AS allowed, list(field ->> 'name') FILTER ((field ->> 'nullable') = 'false') AS needed
+    FROM dataset_contracts, unnest(json_extract(schema_json, '$.fields[*]')) AS listed(field)
+    WHERE contract_name = 'bolsa/stock/2'),
+verdicts AS (
+    SELECT batch_id, valid AS valid_current, accepted AS stored_current,
+           len(list_filter(needed, lambda name: texts[name] IS NULL)) = 0 AND list_has_all(allowed, map_keys(texts))
+               AS valid_proposed
+    FROM judged, proposal)
+SELECT valid_current, valid_proposed, stored_current, stored_proposed,
+       count(*) AS messages, count(DISTINCT batch_id) AS batches
+FROM (SELECT *, bool_and(valid_proposed) OVER (PARTITION BY batch_id) AS stored_proposed FROM verdicts)
+GROUP BY ALL
+"""
+
+
 def fallback_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work out, per day, why messages lie in a fallback topic that recorded no reasons."""
     rejects = inputs.table(spark, sf_dir, "fallback_messages")
     return message_quality.triage_rejects(rejects, inputs.stock_contract(spark, sf_dir))
+
+
+FALLBACK_TRIAGE_SQL = f"""
+WITH {sql.REJECTS}
+SELECT {sql.day_of("rejected_at")} AS rejected_day,
+       CASE WHEN NOT well_formed THEN 'malformed' WHEN map_contains(texts, 'error') THEN 'older_job'
+            WHEN len(lacking) > 0 THEN 'required' WHEN NOT valid THEN 'unexpected' ELSE 'neighbour' END AS cause,
+       count(*) AS messages, count(DISTINCT payload) AS distinct_payloads, count(DISTINCT papel) AS tickers
+FROM decoded GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -18,6 +18,12 @@ _ARRAYS = {
 }
 
 
+def names_by_array(fields: Iterable[T.StructField]) -> dict[str, list[str]]:
+    """Say which fields each array holds, in order. Ticker and time are in none."""
+    values = sorted((field.name, field.dataType) for field in fields if field.name not in SNAPSHOT)
+    return {array: [name for name, actual in values if isinstance(actual, kind)] for array, kind in _ARRAYS.items()}
+
+
 def packed(
     rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = (), schema: T.StructType | None = None
 ) -> DataFrame:
@@ -25,9 +31,6 @@ def packed(
 
     Fields are grouped by their type in ``schema``, by default their own.
     """
-    fields = [field for field in schema or rows.schema if field.name not in (*before, *SNAPSHOT, *after)]
-    arrays = [
-        f"array({name_list(sorted(field.name for field in fields if isinstance(field.dataType, kind)))}) AS {name}"
-        for name, kind in _ARRAYS.items()
-    ]
+    fields = [field for field in schema or rows.schema if field.name not in (*before, *after)]
+    arrays = [f"array({name_list(names)}) AS {array}" for array, names in names_by_array(fields).items()]
     return rows.selectExpr(*before, *SNAPSHOT, *arrays, *after)

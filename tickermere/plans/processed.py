@@ -12,6 +12,7 @@ from tickermere.jobs.views import query_zones
 from tickermere.functions.times import parse_time
 from tickermere.operators.latest import newest_versions
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.stocks import DATASET, KEY, SOURCE, TIME
 from tickermere.streaming.ingest import LIVE_INTERVAL, IncrementalRefresh, start_ingestion
@@ -49,6 +50,9 @@ def refresh_processed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(refresh(inputs.new_lake(spark, sf_dir, "stock_history"), SOURCE, DATASET, KEY))
 
 
+REFRESH_PROCESSED_TABLE_SQL = f"""SELECT {sql.PACKED} FROM ({sql.newest("stock_history")})"""
+
+
 def refresh_processed_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the table with a job of the dataset's own, which keeps the three newest versions per ticker."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")
@@ -56,6 +60,12 @@ def refresh_processed_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(table, after=["version_rank"])
 
 
+REFRESH_PROCESSED_CUSTOM_SQL = f"""
+SELECT {sql.PACKED}, dense_rank() OVER (PARTITION BY papel ORDER BY process_date DESC NULLS LAST)::INT AS version_rank
+FROM stock_history QUALIFY version_rank <= 3
+"""
+
+
 def processed_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the table once, then keep it current from the topic without reading the history again."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history", "stock_messages")
@@ -64,6 +74,13 @@ def processed_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(job.table.read(), after=["message_id"])
 
 
+PROCESSED_INCREMENTAL_MERGE_SQL = f"""
+WITH {sql.MESSAGES},
+raw AS (SELECT * FROM stock_history UNION ALL BY NAME SELECT {sql.COLUMNS}, message_id FROM judged WHERE accepted)
+SELECT {sql.PACKED}, message_id FROM ({sql.newest("raw")})
+"""
+
+
 def refresh_while_ingesting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Republish the table at intervals while messages are ingested and the table is queried; return its last state."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")
@@ -77,6 +94,9 @@ def refresh_while_ingesting(spark: SparkSession, sf_dir: str) -> DataFrame:
         return packed(refreshing.result())
 
 
+REFRESH_WHILE_INGESTING_SQL = f"""SELECT * EXCLUDE (message_id) FROM ({PROCESSED_INCREMENTAL_MERGE_SQL})"""
+
+
 def lake_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the fetched pages through topic, validation and raw zone, and return the refreshed table."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")
@@ -90,3 +110,21 @@ def sql_across_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark, sf_dir, "stock_messages", "serving_entries", "stock_history")
     refresh(lake, SOURCE, DATASET)
     return query_zones(lake, [inputs.stock_dataset(lake)], ZONE_RECONCILIATION)
+
+
+SQL_ACROSS_ZONES_SQL = f"""
+WITH {sql.MESSAGES}, {sql.ENTRIES},
+topic AS (SELECT papel, count(*) AS sent, max(process_date) AS topic_time FROM decoded GROUP BY papel),
+serving AS (SELECT papel, entry_key, {sql.time_from("process_date")} AS serving_time FROM served),
+processed AS (
+    SELECT papel, count(*) AS kept, max(process_date) AS processed_time
+    FROM ({sql.newest("stock_history")}) GROUP BY papel)
+SELECT papel, coalesce(sent, 0) AS topic_messages, coalesce(kept, 0) AS processed_rows,
+       entry_key IS NOT NULL AS in_serving, topic_time, serving_time, processed_time,
+       CASE WHEN entry_key IS NULL THEN 'absent' WHEN kept IS NULL THEN 'orphan'
+            WHEN serving_time IS NULL OR processed_time IS NULL THEN 'unknown'
+            WHEN serving_time < processed_time THEN 'behind' WHEN serving_time = processed_time THEN 'current'
+            ELSE 'ahead' END AS serving_state
+FROM topic FULL JOIN serving USING (papel) FULL JOIN processed USING (papel)
+WHERE papel IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.jobs.repair import backfill_raw, replay_fallback
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.sources.raw_zone import COPIES
 from tickermere.stocks import PROPOSED_VERSION
@@ -19,6 +20,9 @@ def raw_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(raw.read([COPIES]), after=[COPIES])
 
 
+RAW_COMPACT_SQL = f"""SELECT {sql.PACKED}, count(*) AS copies FROM stock_history GROUP BY {sql.COLUMNS}"""
+
+
 def raw_backfill_from_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert the snapshots of the retained topic that the raw zone lacks, and return the inserted rows."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history", "stock_messages")
@@ -27,9 +31,36 @@ def raw_backfill_from_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(lake.raw(dataset).read(["message_id"]).where("message_id IS NOT NULL"), before=["message_id"])
 
 
+RAW_BACKFILL_FROM_TOPIC_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT message_id, {sql.PACKED}
+FROM judged ANTI JOIN (SELECT papel, process_date FROM stock_history) USING (papel, process_date)
+WHERE sound
+QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY batch_id, message_id) = 1
+"""
+
+
 def fallback_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the fallback topic under the proposed contract, and show what became of each message."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")
     rejects = inputs.spread_table(spark, sf_dir, "fallback_messages")
     outcomes = replay_fallback(lake, inputs.stock_dataset(lake, PROPOSED_VERSION), rejects)
     return packed(outcomes, before=["fallback_id", "outcome"])
+
+
+FALLBACK_REPLAY_SQL = f"""
+WITH {sql.REJECTS_UNDER_PROPOSAL},
+usable AS (
+    SELECT fallback_id, {sql.COLUMNS}, oscilacoes_2021, indicadores_fundamentalistas_div_liq_ebitda
+    FROM decoded
+    WHERE list_has_all(['error'], unknown_names) AND papel IS NOT NULL AND empresa IS NOT NULL
+      AND cotacao IS NOT NULL AND process_date IS NOT NULL AND tipo IS NOT NULL),
+recovered AS (
+    SELECT * FROM usable ANTI JOIN (SELECT papel, process_date FROM stock_history) USING (papel, process_date)
+    QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY fallback_id) = 1)
+SELECT fallback_id,
+       CASE WHEN papel IS NOT NULL THEN 'recovered' WHEN fallback_id IN (SELECT fallback_id FROM usable)
+            THEN 'duplicate' ELSE 'rejected' END AS outcome,
+       {sql.PACKED_PROPOSED}
+FROM fallback_messages LEFT JOIN recovered USING (fallback_id)
+"""

@@ -8,6 +8,7 @@ from tickermere.jobs.repair import load_serving, rebuild_serving
 from tickermere.jobs.views import register_serving_view
 from tickermere.operators.joins import join_on
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.sources.serving import entries_under, entry_text
 from tickermere.stocks import KEY, TIME
@@ -21,6 +22,9 @@ def serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed(spark.table(register_serving_view(lake, dataset)), before=["entry_key"], schema=dataset.schema)
 
 
+SERVING_VIEW_SQL = f"""WITH {sql.ENTRIES} SELECT entry_key, {sql.PACKED} FROM served"""
+
+
 def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the accepted batches to the existing store, the last write winning per field, and return the store."""
     lake = inputs.new_lake(spark, sf_dir, "serving_entries", "stock_messages")
@@ -29,6 +33,18 @@ def serving_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.serving(dataset).fields()
 
 
+SERVING_UPSERT_SQL = f"""
+WITH {sql.MESSAGES}, {sql.ENTRIES},
+writes AS (
+    SELECT * FROM entry_fields
+    UNION ALL BY NAME
+    SELECT 'bolsa:stock:' || papel AS entry_key, batch_id, message_id, unnest({sql.STORED_ITEMS}, recursive := true)
+    FROM judged WHERE accepted)
+SELECT entry_key, field_name, last(field_value ORDER BY batch_id NULLS FIRST, message_id) AS field_value
+FROM writes WHERE field_value IS NOT NULL GROUP BY entry_key, field_name
+"""
+
+
 def serving_upsert_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the topic into the existing store, the newest snapshot winning, and show what became of each entry."""
     lake = inputs.new_lake(spark, sf_dir, "serving_entries", "stock_messages")
@@ -46,9 +62,39 @@ def serving_upsert_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SERVING_UPSERT_NEWEST_SQL = f"""
+WITH {sql.MESSAGES}, {sql.ENTRIES},
+rivals AS (
+    SELECT papel, {sql.time_from("process_date")} AS version, NULL AS batch_id, NULL AS message_id,
+           process_date, texts['cotacao'] AS cotacao, coalesce(cardinality(texts), 0) AS field_count
+    FROM served
+    UNION ALL
+    SELECT papel, process_date, batch_id, message_id, {sql.as_text("process_date")}, {sql.as_text("cotacao")},
+           len(list_filter({sql.STORED_ITEMS}, lambda item: item.field_value IS NOT NULL))
+    FROM judged WHERE sound)
+SELECT papel,
+       CASE WHEN message_id IS NULL THEN 'kept' WHEN papel IN (SELECT papel FROM served) THEN 'replaced'
+            ELSE 'inserted' END AS outcome,
+       message_id, process_date, cotacao, field_count::INT AS field_count
+FROM rivals
+QUALIFY row_number() OVER (
+    PARTITION BY papel ORDER BY version DESC NULLS LAST, batch_id DESC NULLS LAST, message_id DESC) = 1
+"""
+
+
 def serving_rebuild_from_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild a lost serving store from each ticker's newest raw row, and return the store."""
     lake = inputs.history_lake(spark, sf_dir)
     dataset = inputs.stock_dataset(lake)
     rebuild_serving(lake, dataset)
     return lake.serving(dataset).fields()
+
+
+SERVING_REBUILD_FROM_RAW_SQL = f"""
+SELECT * FROM (
+    SELECT 'bolsa:stock:' || papel AS entry_key, unnest({sql.STORED_ITEMS}, recursive := true)
+    FROM (SELECT * FROM stock_history WHERE papel IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY papel ORDER BY process_date DESC NULLS LAST,
+              {", ".join(f"{name} DESC NULLS LAST" for name in sql.VALUE_FIELDS)}) = 1))
+WHERE field_value IS NOT NULL
+"""

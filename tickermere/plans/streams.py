@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.plans import inputs
+from tickermere.plans import sql_parts as sql
 from tickermere.session import scratch_folder
 from tickermere.stocks import KEY
 from tickermere.streaming.monitoring import HotKeys, RejectRecovery, TopicHealth
@@ -18,6 +19,13 @@ def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_DEDUPLICATE_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT papel, process_date, message_id, received_at, cotacao FROM snapshots
+QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY batch_id, message_id) = 1
+"""
+
+
 def stream_price_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly price bars per ticker, setting messages aside that come more than a day late."""
     job = HourlyBars(spark, scratch_folder(spark, "hourly-bars"))
@@ -25,6 +33,15 @@ def stream_price_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_PRICE_BARS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT papel, {sql.hour_of("process_date")} AS hour_start,
+       first(cotacao ORDER BY process_date, cotacao DESC) AS open_price, max(cotacao) AS high_price,
+       min(cotacao) AS low_price, last(cotacao ORDER BY process_date, cotacao) AS close_price, count(*) AS messages
+FROM snapshots WHERE cotacao > 0 AND received_at <= process_date + INTERVAL 24 HOURS GROUP BY ALL
+"""
+
+
 def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raise an alert when a ticker's price moves five percent or more from its last known one."""
     job = PriceAlerts(spark, scratch_folder(spark, "price-alerts"))
@@ -32,6 +49,19 @@ def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH {sql.MESSAGES},
+known AS (
+    SELECT * FROM snapshots WHERE cotacao > 0
+    QUALIFY coalesce(process_date > max(process_date) OVER (
+        PARTITION BY papel ORDER BY batch_id, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+SELECT message_id, papel, process_date, cotacao,
+       lag(cotacao) OVER (PARTITION BY papel ORDER BY process_date) AS previous_cotacao,
+       cotacao / previous_cotacao - 1 AS move_ratio
+FROM known QUALIFY abs(cotacao - previous_cotacao) * 20 >= previous_cotacao
+"""
+
+
 def stream_scrape_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group each ticker's snapshots into runs of scraping that half an hour of silence separates."""
     job = ScrapeSessions(spark, scratch_folder(spark, "scrape-sessions"))
@@ -39,6 +69,18 @@ def stream_scrape_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_SCRAPE_SESSIONS_SQL = f"""
+WITH {sql.MESSAGES},
+breaks AS (
+    SELECT papel, process_date,
+           process_date >= lag(process_date) OVER (PARTITION BY papel ORDER BY process_date) + INTERVAL 30 MINUTES AS opens
+    FROM snapshots)
+SELECT papel, min(process_date) AS first_time, max(process_date) AS last_time, count(*) AS messages
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY papel ORDER BY process_date) AS session_no FROM breaks)
+GROUP BY papel, session_no
+"""
+
+
 def stream_arrival_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label each message new, fresh, repeat or stale, against the stored history and earlier arrivals."""
     job = ArrivalStates(spark, scratch_folder(spark, "arrival-states"))
@@ -47,6 +89,21 @@ def stream_arrival_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_ARRIVAL_STATES_SQL = f"""
+WITH {sql.MESSAGES},
+known AS (
+    SELECT message_id, papel, process_date,
+           greatest(stored_date, max(process_date) OVER (
+               PARTITION BY papel ORDER BY batch_id, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+               AS known_date
+    FROM snapshots
+    LEFT JOIN (SELECT papel, max(process_date) AS stored_date FROM stock_history GROUP BY papel) USING (papel))
+SELECT *, CASE WHEN process_date > known_date THEN 'fresh' WHEN process_date = known_date THEN 'repeat'
+               WHEN process_date < known_date THEN 'stale' ELSE 'new' END AS arrival_state
+FROM known
+"""
+
+
 def stream_topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monitor volume, invalid messages and delay per hour and partition of the topic."""
     job = TopicHealth(spark, scratch_folder(spark, "topic-health"), inputs.stock_contract(spark, sf_dir))
@@ -54,6 +111,16 @@ def stream_topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_TOPIC_HEALTH_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT partition_no, {sql.hour_of("received_at")} AS hour_start, count(*) AS messages,
+       coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes, count(*) FILTER (NOT well_formed) AS malformed,
+       count(*) FILTER (well_formed AND NOT valid) AS invalid,
+       max(floor(epoch(received_at)) - epoch(process_date))::BIGINT AS max_delay_seconds
+FROM decoded GROUP BY ALL
+"""
+
+
 def stream_reject_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match the fallback stream with the main one, to see which rejected tickers got a valid message within a day."""
     job = RejectRecovery(spark, scratch_folder(spark, "reject-recovery"), inputs.stock_contract(spark, sf_dir))
@@ -61,6 +128,15 @@ def stream_reject_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.result()
 
 
+STREAM_REJECT_RECOVERY_SQL = f"""
+SELECT fallback_id, rejects.papel, rejected_at, message_id, received_at
+FROM (WITH {sql.REJECTS} SELECT fallback_id, papel, rejected_at FROM decoded WHERE papel IS NOT NULL) AS rejects
+LEFT JOIN (WITH {sql.MESSAGES} SELECT papel, message_id, received_at FROM judged WHERE sound) AS arrivals
+  ON arrivals.papel = rejects.papel AND received_at > rejected_at AND received_at <= rejected_at + INTERVAL 24 HOURS
+QUALIFY row_number() OVER (PARTITION BY fallback_id ORDER BY received_at, message_id) = 1
+"""
+
+
 def approx_hot_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track the tickers that flood the topic, in memory that does not grow with the number of tickers."""
     job = HotKeys(spark, scratch_folder(spark, "hot-tickers"), KEY)

@@ -69,7 +69,9 @@ class TopicHealth(StreamJob):
 
 
 def _combine_sketches(summaries: DataFrame) -> DataFrame:
-    return summaries.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch", "sum(messages) AS messages")
+    """Combine summaries into one. Grouping gives no row for no summaries, where a plain aggregate would fail."""
+    sketch = F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch")
+    return summaries.groupBy(F.lit("all")).agg(sketch, F.expr("sum(messages) AS messages"))
 
 
 class HotKeys(StreamJob):
@@ -93,8 +95,7 @@ class HotKeys(StreamJob):
         # Sketches are combined in two steps, so that no task receives one from every partition.
         lanes = batch.withColumn("_lane", F.expr(f"spark_partition_id() % {SKETCH_LANES}")).groupBy("_lane")
         sketch = F.expr(f"approx_top_k_accumulate({quoted(self.key)}, {TRACKED_KEYS}) AS sketch")
-        if not batch.isEmpty():
-            self.summary.add(_combine_sketches(lanes.agg(sketch, F.expr("count(*) AS messages"))), label)
+        self.summary.add(_combine_sketches(lanes.agg(sketch, F.expr("count(*) AS messages"))), label)
 
     def result(self) -> DataFrame:
         top = f"inline(approx_top_k_estimate(sketch, {round(2 / HOT_SHARE)}))"
