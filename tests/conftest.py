@@ -1,6 +1,8 @@
 import pytest
 
 from tests.support.environment import TABLE_SETS, start_session, table_folder
+from tests.support.lakes import QUOTES
+from tickermere.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +23,8 @@ def awkward(tmp_path_factory):
 @pytest.fixture
 def large(tmp_path_factory):
     return table_folder("sf0.1", tmp_path_factory)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"), [QUOTES])

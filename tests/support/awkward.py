@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -25,7 +25,8 @@ ODD_NUMBERS = """null true "" "-" "1,5" "\\u0031.5" "+1" "01" "1." "1e2" 1E2 -0.
     -9223372036854775808.9 2.82879384806159e17 1e-7 [1] {"a":1,"a":2}""".split()
 ODD_TIMES = ["null", '""', '"2021-02-30 00:00:00"', '"2021-01-01T00:00:00"', '"2021-01-01 24:00:00"', "1609459200"]
 ODD_STRINGS = ["null", '""', "3", "false", '{"z": [1, "é"], "a": null}', '"a\\"b\\\\ \\n:1e5"']
-MALFORMED = [None, "", "null", "[]", "[{}]", "42", "texto", '{"papel": "HOT3"', '{"papel": "HOT3"} x', "{}{}", "{}]", "{}}"]
+MALFORMED = [None, "", "null", "[]", "[{}]", "42", "texto", '{"papel": "A"', '{"papel": "A"} x', "{}{}", "{}]", "{}}"]
+ODD_NAMES = ["Papel", "a.b c", "", "error", "oscilacoes_2021", "papel"]
 
 # Values as a page might show them.
 SHOWN = [
@@ -100,7 +101,7 @@ def _payload(rng: random.Random, schema: pa.Schema, dirt: float) -> str | None:
         return rng.choice(MALFORMED)
     members = [(field.name, written(field)) for field in schema if rng.random() > dirt / 20]
     if rng.random() < dirt:
-        members.append((rng.choice(["Papel", "a.b c", "", "error", "oscilacoes_2021", "papel"]), rng.choice(ODD_STRINGS)))
+        members.append((rng.choice(ODD_NAMES), rng.choice(ODD_STRINGS)))
     if rng.random() < dirt:
         members.insert(0, ("cotacao", "null"))
     return " {" + ",\n".join(f'"{name}" : {text}' for name, text in members) + "}\t"
@@ -121,15 +122,19 @@ def _messages(rng: random.Random, schema: pa.Schema) -> list[dict]:
     ]
 
 
+def _cell(*texts: str) -> str:
+    return "<td>" + "".join(f"<span>{text}</span>" for text in texts) + "</td>"
+
+
 def _page(rng: random.Random, ticker: str) -> str:
     def cell(texts: list[str]) -> str:
-        return "<td>" + "".join(f"<span>{text}</span>" for text in rng.choices(texts, k=rng.choice([0, 1, 1, 2]))) + "</td>"
+        return _cell(*rng.choices(texts, k=rng.choice([0, 1, 1, 2])))
 
     def row() -> str:
         return "<tr>" + "".join(cell(SHOWN if number % 2 else LABELS) for number in range(rng.randint(0, 6))) + "</tr>"
 
     shown = {"Papel": ticker, "Empresa": "Ação S.A.", "Cotação": rng.choice(SHOWN[:14])}
-    quote = "".join(f"<tr><td><span>{label}</span></td><td><span>{text}</span></td></tr>" for label, text in shown.items())
+    quote = "".join(f"<tr>{_cell(label)}{_cell(text)}</tr>" for label, text in shown.items())
     tables = [quote, *("".join(row() for _ in range(5)) for _ in range(rng.choice([0, 0, 2, 4, 5])))]
     return "".join(f'<table class="w728">{table}</table>' for table in tables)
 
@@ -153,13 +158,15 @@ def _pages(rng: random.Random) -> list[dict]:
 
 def _entries(rng: random.Random) -> list[dict]:
     names = [None, "papel", "Cotacao", "cotacao", "process_date", "process_date", "nro_acoes", "setor", "data_ult_cot"]
-    texts = [None, "", "-0.50", "007", "1e3", "+1", "1.", "9" * 19, "2020-12-28 06:40:01", "2030-01-01 00:00:00", "ontem"]
+    times = ["2020-12-28 06:40:01", "2030-01-01 00:00:00", "ontem"]
+    texts = [None, "", "-0.50", "007", "1e3", "+1", "1.", "9" * 19, *times]
     keys = [f"bolsa:stock:{ticker}" for ticker in [HOT, "GONE3", "UNDATED3", *TICKERS[10:]]]
     return [
         {
             "entry_key": key,
             "hash_fields": [
-                {"field_name": rng.choice(names), "field_value": rng.choice(texts)} for _ in range(rng.choice([0, 5, 20]))
+                {"field_name": rng.choice(names), "field_value": rng.choice(texts)}
+                for _ in range(rng.choice([0, 5, 20]))
             ],
         }
         for key in [*keys, "BOLSA:stock:HOT3", "bolsa.stock:HOT3", "bolsa:stock", ""]
@@ -167,7 +174,7 @@ def _entries(rng: random.Random) -> list[dict]:
 
 
 def _shared_tables(rng: random.Random) -> dict[str, list[dict]]:
-    times = [None, *(at(text).replace(tzinfo=None) for text in ("2018-11-04 00:30:00.9", "2018-11-04 00:30", "1969-01-01"))]
+    times = [None, *map(datetime.fromisoformat, ["2018-11-04 00:30:00.9", "2018-11-04 00:30", "1969-01-01"])]
     amounts = [None, float("nan"), float("inf"), 1.005, -2.675, 1e-7, 1e8, 99999999.99, 0.1 + 0.2]
     events = [
         {
@@ -209,7 +216,9 @@ def write_tables(folder: Path, model: Path, empty: bool = False, seed: int = 0)
             | {"record_id": number, "fetched_at": WEEK + timedelta(seconds=number / 3)}
             for number in range(60)
         ],
-        "watchlists": [{"papel": ticker, "list_name": rng.choice("ab")} for ticker in [None, "NEW3", HOT, *TICKERS[5:]] * 2],
+        "watchlists": [
+            {"papel": ticker, "list_name": rng.choice("ab")} for ticker in [None, "NEW3", HOT, *TICKERS[5:]] * 2
+        ],
         "serving_entries": _entries(rng),
         **_shared_tables(rng),
     }

@@ -1,14 +1,16 @@
-"""Slow and plain versions of decoding, extraction and cleaning, one record at a time, with the standard library."""
+"""Slow and plain versions of what the library computes, one record at a time, with the standard library only."""
 
 from __future__ import annotations
 
 import json
 import math
 import re
+import statistics
 import unicodedata
 from collections import Counter
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -108,9 +110,13 @@ class _Tree(HTMLParser):
             SubElement(self.path[-1], "#text").text = data
 
 
+def _span_texts(cell: Element) -> list[str]:
+    return ["".join(span.itertext()) for span in cell.iter("span")]
+
+
 def tables(html: str | None) -> list:
     return [
-        [[["".join(span.itertext()) for span in cell.iter("span")] for cell in row.iter("td")] for row in table.iter("tr")]
+        [[_span_texts(cell) for cell in row.iter("td")] for row in table.iter("tr")]
         for table in _Tree(html or "").root.iter("table")
         if "w728" in table.get("class", "").split()
     ]
@@ -146,7 +152,8 @@ def fold(text: str | None) -> str | None:
     if text is None:
         return None
     spelled_out = unicodedata.normalize("NFKD", text)
-    return spelled_out.translate({ord(mark): None for mark in spelled_out if mark == "." or unicodedata.combining(mark)})
+    dropped = [".", *filter(unicodedata.combining, spelled_out)]
+    return spelled_out.translate(dict.fromkeys(map(ord, dropped)))
 
 
 def fields(html: str | None) -> list[tuple]:
@@ -193,3 +200,16 @@ def scrape(folder: str) -> dict[int, dict]:
             extras = {name: clean_value(name, text) for name, text in texts.items() if name + "_perc" not in kinds}
             messages[page["page_id"]] = extras | clean(texts, page["fetched_at"], kinds)
     return messages
+
+
+def sigma_clip(values: list[Decimal]) -> tuple:
+    """Give the count, kept count, passes, mean, least and greatest value of three-sigma clipping."""
+    kept, passes = list(values), 0
+    while len(kept) > 1:
+        exact = list(map(Fraction, kept))
+        mean, variance = statistics.mean(exact), statistics.variance(exact)
+        staying = [value for value in kept if (Fraction(value) - mean) ** 2 <= 9 * variance]
+        if len(staying) == len(kept):
+            break
+        kept, passes = staying, passes + 1
+    return len(values), len(kept), passes, float(statistics.mean(kept)), min(kept), max(kept)

@@ -3,11 +3,11 @@
 import bisect
 import statistics
 from collections import defaultdict
-from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from tests.support import brute_force
 from tests.support.compare import assert_rows, records, run_sql, tuples
 from tickermere.analytics.models import PROFILE_RATIOS, VALUE_INPUTS, scraping_anomalies, sector_proposals
 from tickermere.plans import fundamentals, history, inputs, models, prices, streams
@@ -29,7 +29,8 @@ def profile_points(tables):
 def test_ticker_counts_are_within_five_percent(spark, tables):
     statement = f"""WITH {sql.DATED}, days AS (SELECT *, {sql.day_of("process_date")} AS day FROM dated)
         SELECT kind, start, count(*), count(DISTINCT papel), count(DISTINCT (papel, process_date))
-        FROM days, LATERAL (VALUES ('day', day), ('month', date_trunc('month', day)::DATE), ('all', NULL)) p(kind, start)
+        FROM days,
+             LATERAL (VALUES ('day', day), ('month', date_trunc('month', day)::DATE), ('all', NULL)) p(kind, start)
         GROUP BY ALL"""
     truth = {row[:2]: row[2:] for row in select(tables, statement)}
     estimates = tuples(history.approx_ticker_counts(spark, tables))
@@ -44,16 +45,18 @@ def test_ratio_quantiles_are_within_half_a_percent_in_rank(spark, tables):
         GROUP BY ALL"""
     truth = {row[:2]: row[2] for row in select(tables, statement)}
     estimates = tuples(fundamentals.approx_ratio_quantiles(spark, tables))
-    expected = [(*group, percentile, len(values)) for group, values in truth.items() for percentile in (1, 25, 50, 75, 99)]
+    expected = [(*group, share, len(values)) for group, values in truth.items() for share in (1, 25, 50, 75, 99)]
     assert_rows([row[:4] for row in estimates], expected)
     for sector, name, percentile, count, estimate in estimates:
-        smaller, at_most = (search(truth[sector, name], estimate) for search in (bisect.bisect_left, bisect.bisect_right))
+        smaller = bisect.bisect_left(truth[sector, name], estimate)
+        at_most = bisect.bisect_right(truth[sector, name], estimate)
         assert smaller < at_most
         assert smaller <= (percentile / 100 + 0.005) * count and at_most >= (percentile / 100 - 0.005) * count
 
 
 def test_hot_tickers_are_found(spark, tables):
-    counts = dict(select(tables, f"WITH {sql.MESSAGES} SELECT papel, count(*) FROM decoded WHERE papel NOTNULL GROUP BY 1"))
+    statement = f"WITH {sql.MESSAGES} SELECT papel, count(*) FROM decoded WHERE papel IS NOT NULL GROUP BY papel"
+    counts = dict(select(tables, statement))
     total = sum(counts.values())
     reported = tuples(streams.approx_hot_tickers(spark, tables))
     assert {ticker for ticker, count in counts.items() if count > 0.01 * total} <= {row[0] for row in reported}
@@ -80,23 +83,10 @@ def test_peer_correlations_match_all_pairs(spark, tables):
         assert peers[row[:2]][row[5]] == pytest.approx(row[4])
 
 
-def clip_plainly(values):
-    """Give the count, kept count, passes, mean, least and greatest value of three-sigma clipping."""
-    kept, passes = list(values), 0
-    while len(kept) > 1:
-        exact = list(map(Fraction, kept))
-        mean, variance = statistics.mean(exact), statistics.variance(exact)
-        staying = [value for value in kept if (Fraction(value) - mean) ** 2 <= 9 * variance]
-        if len(staying) == len(kept):
-            break
-        kept, passes = staying, passes + 1
-    return len(values), len(kept), passes, float(statistics.mean(kept)), min(kept), max(kept)
-
-
 def test_clipped_multiples_match_plain_clipping(spark, tables):
     statement = f"""WITH {sql.CURRENT} SELECT setor, list(indicadores_fundamentalistas_pl) FROM current
         WHERE indicadores_fundamentalistas_pl IS NOT NULL GROUP BY setor"""
-    expected = [(sector, *clip_plainly(values)) for sector, values in select(tables, statement)]
+    expected = [(sector, *brute_force.sigma_clip(values)) for sector, values in select(tables, statement)]
     assert_rows(fundamentals.clipped_sector_multiples(spark, tables), expected)
 
 
@@ -107,7 +97,8 @@ def test_fitted_values_match_least_squares(spark, tables):
     logs = np.log(np.array([row[1:] for row in rows], dtype=float).reshape(-1, len(fields)))
     design = np.column_stack([np.ones(len(rows)), logs[:, 1:]])
     fitted = np.exp(design @ np.linalg.lstsq(design, logs[:, 0])[0]).tolist()
-    assert_rows(models.fit_market_value(spark, tables), [(*row[:2], fit, row[1] / fit) for row, fit in zip(rows, fitted)])
+    expected = [(*row[:2], fit, row[1] / fit) for row, fit in zip(rows, fitted)]
+    assert_rows(models.fit_market_value(spark, tables), expected)
 
 
 def check_nearest_peers(spark, tables):
@@ -154,7 +145,9 @@ def test_clusters_are_tight_and_repeatable(spark, tables):
 
 def test_proposed_sector_has_the_nearest_training_mean(spark, tables):
     names, sectors, points = profile_points(tables)
-    splits = ["unlabelled" if sector is None else "test" if name < "G" else "train" for name, sector in zip(names, sectors)]
+    splits = [
+        "unlabelled" if sector is None else "test" if name < "G" else "train" for name, sector in zip(names, sectors)
+    ]
     training = defaultdict(list)
     for sector, split, point in zip(sectors, splits, points):
         if split == "train":

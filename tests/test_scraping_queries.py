@@ -121,4 +121,5 @@ def test_lake_end_to_end(spark, tables):
         if row["process_date"]:
             newest[row["papel"]] = max(row["process_date"], newest.get(row["papel"], row["process_date"]))
     kept = [row for row in raw if row["process_date"] == newest.get(row["papel"])]
-    assert_rows(processed.lake_end_to_end(spark, tables), [(*brute_force.pack(row, kinds), row["page_id"]) for row in kept])
+    expected = [(*brute_force.pack(row, kinds), row["page_id"]) for row in kept]
+    assert_rows(processed.lake_end_to_end(spark, tables), expected)

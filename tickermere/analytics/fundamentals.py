@@ -78,21 +78,24 @@ def market_rollup(history: DataFrame) -> DataFrame:
         )
     )
     ranks = value_ranks(members.where(f"{PRICE_TO_EARNINGS} > 0"), group, PRICE_TO_EARNINGS)
-    return join_on(totals, medians(ranks, group, PRICE_TO_EARNINGS), group, "left").withColumnRenamed("median", "median_pl")
+    median_pl = medians(ranks, group, PRICE_TO_EARNINGS).withColumnRenamed("median", "median_pl")
+    return join_on(totals, median_pl, group, "left")
 
 
 def screen(history: DataFrame, places: int = SCREEN_PLACES) -> DataFrame:
     """Rank tickers by low firm value to EBIT and by high return on capital, and list the best sums of both ranks."""
     names = {RATIO_PREFIX + "ev_ebit": "ev_ebit", RATIO_PREFIX + "roic_perc": "roic"}
-    eligible = current_values(history, KEY, TIME, list(names)).withColumnsRenamed(names).where("ev_ebit > 0 AND roic > 0")
-    ranked = count_below(materialize(eligible), {"cheaper": "ev_ebit", "better": "-roic"}).selectExpr(
+    current = current_values(history, KEY, TIME, list(names)).withColumnsRenamed(names)
+    eligible = materialize(current.where("ev_ebit > 0 AND roic > 0"))
+    ranked = count_below(eligible, {"cheaper": "ev_ebit", "better": "-roic"}).selectExpr(
         "cheaper + better AS score", KEY, "ev_ebit", "roic", "cheaper + 1 AS cheap_rank", "better + 1 AS quality_rank"
     )
     return (
         ranked.orderBy("score", KEY)
         .limit(places)
         .selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (ahead, pick)")
-        .selectExpr("pick.papel", "ahead + 1 AS place", "pick.ev_ebit", "pick.roic", "pick.cheap_rank", "pick.quality_rank")
+        .selectExpr("pick.*", "ahead + 1 AS place")
+        .select(KEY, "place", "ev_ebit", "roic", "cheap_rank", "quality_rank")
     )
 
 
@@ -103,8 +106,11 @@ def sector_percentiles(history: DataFrame) -> DataFrame:
     current = materialize(current_values(history, KEY, TIME, ["setor", *ratios]).where("setor IS NOT NULL"))
     values = stack_fields(current, [KEY, "setor"], {name: quoted(name) for name in ratios})
     ranks = materialize(value_ranks(values, group, "field_value"))
-    return join_on(values, join_on(ranks, medians(ranks, group, "field_value"), group), [*group, "field_value"]).selectExpr(
-        KEY, "field_name", "setor", "field_value", "total AS peers", "below / total AS share_below", "median AS peer_median"
+    standings = join_on(ranks, medians(ranks, group, "field_value"), group).selectExpr(
+        *group, "field_value", "total AS peers", "below / total AS share_below", "median AS peer_median"
+    )
+    return join_on(values, standings, [*group, "field_value"]).select(
+        KEY, "field_name", "setor", "field_value", "peers", "share_below", "peer_median"
     )
 
 
@@ -153,6 +159,7 @@ def lineages(history: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.expr("sum(names) AS names"))
     )
-    members = materialize(join_on(tickers, roots, [KEY], "left").selectExpr(KEY, "coalesce(root, papel) AS lineage", "names"))
+    placed = join_on(tickers, roots, [KEY], "left")
+    members = materialize(placed.selectExpr(KEY, "coalesce(root, papel) AS lineage", "names"))
     sizes = members.groupBy("lineage").agg(F.expr("count(*) AS tickers"), F.expr("sum(names) AS company_names"))
     return join_on(members.drop("names"), sizes, ["lineage"])

@@ -57,18 +57,14 @@ def attribute_versions(history: DataFrame, key: str, time: str, attributes: Sequ
     Rows of one time count once, by their greatest attributes.
     """
     snapshot = [quoted(key), quoted(time)]
-    snapshots = (
-        _snapshot_rows(history, key, time).groupBy(*snapshot).agg(F.expr(f"max(struct({name_list(attributes)})) AS _state"))
-    )
-    placed = _along_time(
-        snapshots,
-        key,
-        time,
-        _previous=Before("max", f"struct({quoted(time)}, _state)"),
-        _later=After("sum", "1"),
-    )
+    greatest = F.expr(f"max(struct({name_list(attributes)})) AS _state")
+    snapshots = _snapshot_rows(history, key, time).groupBy(*snapshot).agg(greatest)
+    previous = Before("max", f"struct({quoted(time)}, _state)")
+    # ``_left`` counts the snapshots from this one on, so a version's length is the difference to the next start.
     starts = materialize(
-        placed.where("NOT _state <=> _previous._state").selectExpr(*snapshot, "_state", "coalesce(_later, 0) + 1 AS _left")
+        _along_time(snapshots, key, time, _previous=previous, _later=After("sum", "1"))
+        .where("NOT _state <=> _previous._state")
+        .selectExpr(*snapshot, "_state", "coalesce(_later, 0) + 1 AS _left")
     )
     following = After("min", f"struct({quoted(time)} AS time, _left)")
     return _along_time(starts, key, time, _earlier=Before("sum", "1"), _next=following).selectExpr(
@@ -92,7 +88,9 @@ def change_feed(history: DataFrame, key: str, time: str) -> DataFrame:
     links = _along_time(_distinct_times(history, key, time), key, time, previous_date=Before("max", quoted(time)))
     earlier = snapshots.withColumnsRenamed({time: "previous_date", "_now": "_then"})
     changed = names_where({name: f"NOT _now.{quoted(name)} <=> _then.{quoted(name)}" for name in fields})
-    pairs = snapshots.join(links, [key, time]).join(earlier, [key, "previous_date"], "left")
+    # Both sides are as long as the history, which compresses too well for its file size to justify a broadcast.
+    linked = snapshots.join(links.hint("merge"), [key, time], "left")
+    pairs = linked.join(earlier.hint("merge"), [key, "previous_date"], "left")
     return (
         compute_once(pairs, changed_fields=changed)
         .where("previous_date IS NULL OR size(changed_fields) > 0")
@@ -109,7 +107,9 @@ def conflicts(history: DataFrame, key: str, time: str) -> DataFrame:
     differs = "(min({0}) != max({0}) OR count({0}) BETWEEN 1 AND count(*) - 1)"
     differing = names_where({name: differs.format(quoted(name)) for name in history.columns if name not in (key, time)})
     groups = variants.groupBy(*snapshot).agg(
-        F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS distinct_rows"), F.expr(f"{differing} AS differing_fields")
+        F.expr("sum(_copies) AS row_count"),
+        F.expr("count(*) AS distinct_rows"),
+        F.expr(f"{differing} AS differing_fields"),
     )
     newest = latest_times(history, key, time).withColumnRenamed(time, "_newest")
     return join_on(groups, newest, [key]).selectExpr("* EXCEPT (_newest)", f"{quoted(time)} <=> _newest AS is_newest")

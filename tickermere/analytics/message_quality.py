@@ -79,7 +79,8 @@ def typing_losses(messages: DataFrame, schema: StructType) -> DataFrame:
         .agg(F.expr("count(*) AS messages"), F.expr("min(message_id) AS first_message"))
     )
     totals = [
-        F.expr(f"sum(IF(outcome = '{kind}', messages, 0)) AS {kind}_values") for kind in ("absent", "null", "lost", "typed")
+        F.expr(f"sum(IF(outcome = '{kind}', messages, 0)) AS {kind}_values")
+        for kind in ("absent", "null", "lost", "typed")
     ]
     first_lost = F.expr("min(IF(outcome = 'lost', first_message, NULL)) AS first_lost_message")
     return with_every_field(tallies, schema.names).groupBy("field_name").agg(*totals, first_lost)
@@ -87,9 +88,9 @@ def typing_losses(messages: DataFrame, schema: StructType) -> DataFrame:
 
 def compare_contracts(messages: DataFrame, current: StructType, proposed: StructType) -> DataFrame:
     """Count messages and batches by whether each contract finds a message valid and would store its batch."""
-    either = StructType(list({field.name: field for field in [*required_fields(current), *required_fields(proposed)]}.values()))
+    either = {field.name: field for field in [*required_fields(current), *required_fields(proposed)]}
     per_batch = (
-        decode_json(messages, either, exact=False)
+        decode_json(messages, StructType(list(either.values())), exact=False)
         .selectExpr("batch_id", f"{is_valid(current)} AS valid_current", f"{is_valid(proposed)} AS valid_proposed")
         .groupBy("batch_id", "valid_current", "valid_proposed")
         .count()

@@ -15,7 +15,7 @@ def label_drift(pages: DataFrame, layout: PageLayout, template: Sequence[str]) -
     """List the field names that pages show and the template lacks, with their reach and latest value."""
     return (
         name_fields(pages, layout)
-        .selectExpr("page_id", "papel", "fetched_at", f"explode({unknown_fields(template)}) AS (field_name, field_value)")
+        .selectExpr("*", f"explode({unknown_fields(template)}) AS (field_name, field_value)")
         .groupBy("field_name")
         .agg(
             F.expr("count(*) AS page_count"),

@@ -157,7 +157,8 @@ def sector_indices(history: DataFrame) -> DataFrame:
 def betas(history: DataFrame) -> DataFrame:
     """Regress each ticker's daily log returns on their mean over all tickers."""
     returns = materialize(_log_returns(history))
-    market = returns.groupBy("bar_day").agg(F.expr("avg(log_return) AS market"))
+    # The market has one row per calendar day, however many tickers there are.
+    market = F.broadcast(returns.groupBy("bar_day").agg(F.expr("avg(log_return) AS market")))
     market_moves = f"max(market) - min(market) > {ROUNDING_NOISE}"
     ticker_moves = "max(log_return) > min(log_return)"
     covariance = "covar_pop(log_return, market)"
@@ -184,7 +185,8 @@ def peer_correlations(history: DataFrame) -> DataFrame:
         .agg(F.expr("collect_list(struct(unix_date(bar_day) AS day, log_return)) AS returns"))
         .where(f"size(returns) >= {MONTH_OF_BARS}")
         .join(subsectors, KEY)
-        .selectExpr("papel AS name", "subsetor AS group_name", "returns.day AS periods", "returns.log_return AS readings")
+        .select(KEY, "subsetor", "returns.day", "returns.log_return")
+        .toDF("name", "group_name", "periods", "readings")
     )
     summary = correlate_within_groups(materialize(series), MONTH_OF_BARS)
     return summary.withColumnsRenamed({"name": KEY, "group_name": "subsetor"})

@@ -13,6 +13,8 @@ CONTRACT_TABLE_SCHEMA = (
     "key_field string, partition_field string, schema_json string"
 )
 VERSION_IN_FORCE = 1
+# The columns that the lake keeps beside a dataset's own.
+RESERVED_NAMES = frozenset("batch_id copies fallback_id key_bucket lake_generation lake_load message_id".split())
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,9 @@ class Dataset:
         unknown = {self.key, self.partition_field, self.time_field} - set(self.schema.names)
         if unknown:
             raise ValueError(f"The contract of {self.table_name} has no field {', '.join(sorted(unknown))}")
+        reserved = RESERVED_NAMES.intersection(name.lower() for name in self.schema.names)
+        if reserved:
+            raise ValueError(f"The contract of {self.table_name} uses the reserved name {', '.join(sorted(reserved))}")
 
     @property
     def table_name(self) -> str:

@@ -1,11 +1,8 @@
-"""Strict JSON reading and typing, with built-in functions only.
-
-Members are first read as text and typed afterwards, so that one unreadable value never affects another field.
-"""
+"""Strict JSON reading and typing, with built-in functions only. An unreadable value never affects another field."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import types as T
 
@@ -16,43 +13,103 @@ _PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
 _EXPONENT = r"[eE][+-]?\d++"
 _NUMBER = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A double is faithful to this many digits.
+_DOUBLE_DIGITS = 15
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
-def _text_struct(names: Sequence[str]) -> str:
-    return f"STRUCT<{', '.join(f'{quoted(name)}: STRING' for name in names)}>"
+def _struct_type(types: Mapping[str, str]) -> str:
+    return f"STRUCT<{', '.join(f'{quoted(name)}: {data_type}' for name, data_type in types.items())}>"
 
 
-def object_members(payload: str, names: Sequence[str]) -> str:
-    """Read the named top-level members as text; null unless ``payload`` is exactly one JSON object.
+def _parse_object(payload: str, types: Mapping[str, str]) -> str:
+    """Read top-level members; null unless ``payload`` is exactly one JSON object whose members have these types.
 
-    Strings come unescaped, other values as compact JSON, and a repeated name gives its last value. Spark's parsers
-    ignore whatever follows the first value, so the payload is parsed between braces and counted between brackets:
-    no trailing text is valid in both places.
+    Spark's parsers ignore whatever follows the first value, so the payload is parsed between braces and counted
+    between brackets: no trailing text is valid in both places.
     """
-    schema = literal(f"body {_text_struct(names)}, corrupt STRING")
+    schema = literal(f"body {_struct_type(types)}, corrupt STRING")
     parsed = f"""from_json(concat('{{"body":', {payload}, '}}'), {schema}, {_STRICT})"""
     is_single = f"json_array_length(concat('[', {payload}, ']')) = 1"
     return let("_parsed", parsed, f"IF(_parsed.corrupt IS NULL AND {is_single}, _parsed.body, NULL)")
 
 
+def object_members(payload: str, names: Sequence[str]) -> str:
+    """Read the named top-level members as text; null unless ``payload`` is exactly one JSON object.
+
+    Strings come unescaped, other values as compact JSON, and a repeated name gives its last value.
+    """
+    return _parse_object(payload, dict.fromkeys(names, "STRING"))
+
+
 def exact_members(payload: str, schema: T.StructType) -> str:
-    """Like :func:`object_members`, but numbers keep all their written digits.
+    """Like :func:`object_members`, but numbers keep every written digit that their field's type depends on.
 
-    Spark passes fractions through a double, which is faithful to 15 digits. The rare payload with a longer number or
-    an exponent is read a second time, with its numbers put in quotes.
+    Spark passes fractions through a double. Where that could matter, the payload is read a second time with its
+    numbers put in quotes.
     """
     members = object_members(payload, schema.names)
-    numeric = [field.name for field in schema if not isinstance(field.dataType, (T.StringType, T.TimestampType))]
-    if not numeric:
+    signs = {field.name: sign for field in schema if (sign := _sign_of_lost_digits(field.dataType))}
+    if not signs:
         return members
-    long_number = literal(r":[\s-]*+(?:[\d.]{16}|[\d.]++[eE])")
+    doubtful = " OR ".join(
+        f"concat_ws(' ', {', '.join(f'_members.{quoted(name)}' for name in names)}) RLIKE {literal(sign)}"
+        for sign, names in _names_by_value(signs).items()
+    )
     next_number = literal(rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})')
-    digits = f"""from_json(regexp_replace({payload}, {next_number}, '$1"$2"'), {literal(_text_struct(numeric))})"""
-    merged = {name: f"{'_digits' if name in numeric else '_members'}.{quoted(name)}" for name in schema.names}
-    reread = let("_digits", digits, struct_of(merged))
-    return let("_members", members, f"IF(_members IS NOT NULL AND {payload} RLIKE {long_number}, {reread}, _members)")
+    in_quotes = f"""regexp_replace({payload}, {next_number}, '$1"$2"')"""
+    digits = f"from_json({in_quotes}, {literal(_struct_type(dict.fromkeys(signs, 'STRING')))})"
+    merged = {name: f"{'_digits' if name in signs else '_members'}.{quoted(name)}" for name in schema.names}
+    return let("_members", members, f"IF({doubtful}, {let('_digits', digits, struct_of(merged))}, _members)")
+
+
+def members_with_numbers(payload: str, schema: T.StructType) -> str:
+    """Like :func:`exact_members`, but number fields are already typed by the rules of :func:`typed_value`.
+
+    Most messages have plain numbers in their number fields, which the JSON parser types three times faster than the
+    rules can. Its result is taken if it converts to the fields' types and back unchanged.
+    """
+    rules = {f.name: typed_value("_text", f.dataType) for f in schema if isinstance(f.dataType, T.NumericType)}
+    if not rules:
+        return exact_members(payload, schema)
+    fields, arrays = {name: f"_texts.{quoted(name)}" for name in schema.names}, {}
+    for number, (rule, names) in enumerate(_names_by_value(rules).items()):
+        arrays[f"kind_{number}"] = f"transform(array({', '.join(fields[name] for name in names)}), _text -> {rule})"
+        fields |= {name: f"_numbers.kind_{number}[{place}]" for place, name in enumerate(names)}
+    by_rules = let("_texts", exact_members(payload, schema), let("_numbers", struct_of(arrays), struct_of(fields)))
+    parsed = {field.name: _parser_type(field.dataType) for field in schema}
+    if any(_sign_of_lost_digits(field.dataType) for field in schema if parsed[field.name] == "STRING"):
+        return by_rules
+    wanted = {field.name: field.dataType.simpleString() if field.name in rules else "STRING" for field in schema}
+    checked = f"IF(CAST(_typed AS {_struct_type(parsed)}) = _plain, _typed, {by_rules})"
+    typed = let("_typed", f"try_cast(_plain AS {_struct_type(wanted)})", checked)
+    return let("_plain", _parse_object(payload, parsed), typed)
+
+
+def _parser_type(data_type: T.DataType) -> str:
+    """Choose a type that the JSON parser fills strictly. For decimals it would also take strings such as ``1,5``."""
+    if isinstance(data_type, T.DecimalType):
+        return "DOUBLE" if data_type.precision < _DOUBLE_DIGITS else "STRING"
+    return data_type.simpleString() if isinstance(data_type, T.NumericType) else "STRING"
+
+
+def _sign_of_lost_digits(data_type: T.DataType) -> str | None:
+    """Give a pattern found in every text for which a trip through a double may have changed the typed value."""
+    match data_type:
+        case T.DecimalType() if data_type.precision < _DOUBLE_DIGITS:
+            return rf"E|\.\d{{{data_type.scale + 1}}}"
+        case T.DecimalType() | T.IntegralType():
+            return r"\."
+        case T.ArrayType(elementType=inner) | T.MapType(valueType=inner):
+            return _sign_of_lost_digits(inner)
+        case T.StructType():
+            return "|".join(filter(None, (_sign_of_lost_digits(field.dataType) for field in data_type))) or None
+    return None
+
+
+def _names_by_value(values: Mapping[str, str]) -> dict[str, list[str]]:
+    return {value: [name for name in values if values[name] == value] for value in dict.fromkeys(values.values())}
 
 
 def member_kinds(payload: str) -> str:
@@ -124,4 +181,7 @@ def _number(text: str, plain: str, scientific: str) -> str:
 
 
 def _whole_part(scientific: str) -> str:
-    return f"CAST(try_cast(try_cast({scientific} AS DECIMAL(38, 19)) AS BIGINT) AS STRING)"
+    """Move the point by the exponent, and keep the digits before it."""
+    digits = f"replace(regexp_extract({scientific}, '([0-9.]+)'), '.')"
+    point = f"length(regexp_extract({scientific}, '([0-9]+)')) + int(regexp_extract({scientific}, '[eE](.+)'))"
+    return f"concat(IF(startswith({scientific}, '-'), '-0', '0'), rpad({digits}, {point}, '0'))"

@@ -10,26 +10,37 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_TOKEN = re.compile(
-    rf"""(?P<text>[^<]++|<(?![a-z!?/]))
-       | <(?P<opaque>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)
-       | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-       | <!--.*?(?:-->|\Z)
-       | <[^>]*+>?""",
+_ATTRIBUTES = r"""[^>=]*+(?:=(?:\s*+(?:"[^"]*+"|'[^']*+'))?+[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""(<(?: script(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</script\s*>|\Z)
+             | style(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</style\s*>|\Z)
+             | /?[a-z]{_ATTRIBUTES}>?
+             | !--.*?(?:-->|\Z)
+             | [!?/][^>]*+>? ))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-# The HTML elements that have no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The HTML elements that hold no other elements.
+_CHILDLESS = frozenset("area base br col embed hr img input link meta param script source style track wbr".split())
 # For each element of a data table, the element that it belongs to.
 _OWNER = {"tr": "table", "td": "tr", "span": "td"}
+_PAGE = "#page"
 
 
-def _has_class(attributes: str, css_class: str) -> bool:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return css_class in unescape(values.get("class", "")).split()
+def _read_tag(markup: str, css_class: str) -> tuple[str, str | None, bool, bool]:
+    """Give a tag's name, the element that owns it, and whether it opens and whether it closes an element."""
+    tag = _TAG.fullmatch(markup)
+    if not tag or (name := tag[2].lower()) in _CHILDLESS:
+        return "", None, False, False
+    if tag[1]:
+        return name, None, False, True
+    owner = _OWNER.get(name)
+    if name == "table":
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(tag[3])}
+        owner = _PAGE if css_class in unescape(values.get("class", "")).split() else None
+    return name, owner, True, _ATTRIBUTE.sub("", tag[3]).endswith("/")
 
 
 def find_tables(html: str, css_class: str) -> list[list[list[list[str]]]]:
@@ -38,41 +49,32 @@ def find_tables(html: str, css_class: str) -> list[list[list[list[str]]]]:
     An element belongs to all open elements of its owner's kind, at any depth. An end tag closes its nearest open
     namesake with everything inside, and the end of the page closes the rest.
     """
+    parts = _MARKUP.split(html)
+    tags = {markup: _read_tag(markup, css_class) for markup in set(parts[1::2])}
     tables: list[list] = []
     stack: list[str] = []
-    opened: dict[str, list[list]] = defaultdict(list)
-    open_spans = opened["span"]
-    for text, _, closing, tag, attributes in _TOKEN.findall(html):
-        if not tag:
-            for pieces in open_spans:
-                pieces.append(unescape(text))
-            continue
-        tag = tag.lower()
-        if closing:
-            while opened[tag]:
-                innermost = stack.pop()
+    opened: dict[str | None, list[list]] = defaultdict(list, {_PAGE: [tables]})
+    for markup, text in zip(parts[1::2], parts[2::2]):
+        name, owner, opens, closes = tags[markup]
+        if opens:
+            content: list = []
+            for holder in opened[owner]:
+                holder.append(content)
+            stack.append(name)
+            opened[name].append(content)
+        if closes and opened[name]:
+            while (innermost := stack.pop()) != name:
                 opened[innermost].pop()
-                if innermost == tag:
-                    break
-            continue
-        content: list = []
-        if tag in _OWNER:
-            for owner in opened[_OWNER[tag]]:
-                owner.append(content)
-        elif tag == "table" and _has_class(attributes, css_class):
-            tables.append(content)
-        if tag not in _VOID_TAGS and not attributes.endswith("/"):
-            stack.append(tag)
-            opened[tag].append(content)
+            opened[name].pop()
+        if text:
+            for pieces in opened["span"]:
+                pieces.append(unescape(text))
     return [[[list(map("".join, cell)) for cell in row] for row in table] for table in tables]
 
 
 def contains_table(html: str, css_class: str) -> bool:
     """Tell whether the page has a table of the class, reading only as far as the first one."""
-    return any(
-        (token["tag"] or "").lower() == "table" and not token["closing"] and _has_class(token["attributes"], css_class)
-        for token in _TOKEN.finditer(html)
-    )
+    return any(_read_tag(markup[0], css_class)[1] == _PAGE for markup in _MARKUP.finditer(html))
 
 
 def data_tables(html: str, css_class: str) -> Column:

@@ -17,6 +17,6 @@ def carry_pages(lake: Lake, dataset: Dataset, pages: DataFrame, tickers: DataFra
 
     Messages are judged one by one: a scrape is a single delivery, and one odd page should not reject all of it.
     """
-    scrape(pages, tickers, lake.topic(dataset.name), f"{lake.job_folder('scrape', dataset)}/skipped")
+    scrape(lake, dataset, pages, tickers)
     Ingestion(lake, dataset, PER_MESSAGE).catch_up()
     return publish_processed(lake, dataset, lineage=True)

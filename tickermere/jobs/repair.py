@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
@@ -11,24 +12,25 @@ from tickermere.lake import Lake
 from tickermere.operators.joins import absent_from, join_on
 from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import ARRIVAL, conform
-from tickermere.operators.validation import ERROR_FIELD, STRICT, WHOLE_BATCH, accepted_messages, judge, route
+from tickermere.operators.validation import ERROR_FIELD, STRICT, WHOLE_BATCH, Policy, accepted_messages, judge, route
 from tickermere.session import cached, materialize
 from tickermere.sources.loads import LAYOUT, LoadStore
 from tickermere.sources.topics import REJECT_SCHEMA
 
 
-def _append_missing(lake: Lake, dataset: Dataset, messages: DataFrame, order: list[str]) -> None:
-    """Append the first of the messages for each key and time that the raw zone lacks."""
+def _append_missing(lake: Lake, dataset: Dataset, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append the first of the messages for each key and time that the raw zone lacks, and read those rows back."""
     raw = lake.raw(dataset)
     snapshot = [dataset.key, dataset.time_field]
     with cached(conform(messages, dataset.schema, keep=order)) as candidates:
-        raw.append(first_per_key(absent_from(candidates, raw.read(), snapshot), snapshot, order))
+        stored = raw.append(first_per_key(absent_from(candidates, raw.read(), snapshot), snapshot, order))
+    return candidates.limit(0) if stored is None else stored
 
 
-def backfill_raw(lake: Lake, dataset: Dataset) -> None:
-    """Insert the snapshots of the retained topic that the raw zone lacks. Existing rows are left alone."""
+def backfill_raw(lake: Lake, dataset: Dataset) -> DataFrame:
+    """Insert the snapshots of the retained topic that the raw zone lacks, and return them with their message ids."""
     valid = accepted_messages(lake.topic(dataset.name).read(), dataset.schema, STRICT)
-    _append_missing(lake, dataset, valid, list(ARRIVAL))
+    return _append_missing(lake, dataset, valid, ARRIVAL).drop("batch_id")
 
 
 def quarantine(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -50,10 +52,9 @@ def replay_fallback(lake: Lake, dataset: Dataset, rejects: DataFrame) -> DataFra
     tolerated = [] if ERROR_FIELD in dataset.schema.names else [StructField(ERROR_FIELD, StringType())]
     with cached(judge(rejects, StructType([*dataset.schema, *tolerated]), STRICT)) as judged:
         valid, invalid = route(judged, STRICT)
-        _append_missing(lake, dataset, valid, ["fallback_id"])
+        recovered = _append_missing(lake, dataset, valid, ["fallback_id"]).selectExpr("*", "true AS _stored")
         _quarantine_store(lake, dataset).append(absent_from(invalid, quarantine(lake, dataset), ["fallback_id"]))
         verdicts = materialize(judged.selectExpr("fallback_id", "size(reasons) = 0 AS _valid"))
-    recovered = lake.raw(dataset).read(["fallback_id"]).where("fallback_id IS NOT NULL").withColumn("_stored", F.lit(True))
     return join_on(verdicts, recovered, ["fallback_id"], "left").selectExpr(
         "fallback_id",
         "CASE WHEN _stored THEN 'recovered' WHEN _valid THEN 'duplicate' ELSE 'rejected' END AS outcome",
@@ -61,9 +62,9 @@ def replay_fallback(lake: Lake, dataset: Dataset, rejects: DataFrame) -> DataFra
     )
 
 
-def load_serving(lake: Lake, dataset: Dataset) -> None:
-    """Apply the accepted batches of the retained topic to the serving store, and write the merged store out."""
-    accepted = accepted_messages(lake.topic(dataset.name).read(), dataset.schema, WHOLE_BATCH)
+def load_serving(lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH) -> None:
+    """Apply the accepted messages of the retained topic to the serving store, and write the merged store out."""
+    accepted = accepted_messages(lake.topic(dataset.name).read(), dataset.schema, policy)
     serving = lake.serving(dataset)
     serving.upsert(conform(accepted, dataset.schema, keep=ARRIVAL), dataset)
     serving.compact()

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tickermere import stocks
+from tickermere.datasets import Dataset
 from tickermere.functions.portuguese import parse_decimal, parse_integer
 from tickermere.functions.sql_text import literal, name_list, text_array
+from tickermere.lake import Lake
 from tickermere.operators.cleaning import CleaningRules, clean_folded
+from tickermere.operators.columns import compute_once
 from tickermere.operators.joins import matching
 from tickermere.operators.messages import json_text
 from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, assemble_records
 from tickermere.session import cached
-from tickermere.sources.topics import Topic
+from tickermere.sources.tables import read_table
 
 
 def _extra_members(rules: CleaningRules, taken: Sequence[str]) -> str:
@@ -45,26 +49,29 @@ def pages_to_messages(pages: DataFrame, layout: PageLayout, template: Sequence[s
     records = clean_folded(assemble_records(pages, layout, template), template, rules)
     fields = sorted(set(records.columns) - {*kept, "has_tables", "extras"})
     known = json_text(f"struct({name_list(fields)})")
-    texts = records.selectExpr(*kept, f"IF(has_tables, {known}, NULL) AS known", f"{_extra_members(rules, fields)} AS more")
+    texts = compute_once(records, known=f"IF(has_tables, {known}, NULL)", more=_extra_members(rules, fields))
     return texts.selectExpr(*kept, "IF(more = '', known, left(known, length(known) - 1) || more || '}') AS payload")
 
 
-def scrape(pages: DataFrame, tickers: DataFrame, topic: Topic, report_path: str) -> None:
-    """Publish a message per usable page of the wanted tickers, with the page's id as its ``message_id``.
+def scrape(lake: Lake, dataset: Dataset, pages: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Publish to the dataset's topic a message per usable page of the wanted tickers. Its id is the page's.
 
-    ``tickers`` has a column ``papel``. Their pages that give no record are appended to the table at ``report_path``.
+    ``tickers`` has a column ``papel``. Their pages that give no record are added to a report in the job's folder, and
+    returned with the ``reason``.
     """
     wanted = matching(pages, tickers, [stocks.KEY]).selectExpr(
-        "page_id",
+        "page_id AS message_id",
         "papel AS requested",
         "fetched_at",
         "fetched_at AS received_at",
         f"{FETCH_SUCCEEDED} AS fetched",
         f"IF({FETCH_SUCCEEDED}, html, NULL) AS html",
     )
+    report = f"{lake.job_folder('scrape', dataset)}/skipped/run={uuid.uuid4()}"
     with cached(pages_to_messages(wanted, stocks.PAGE_LAYOUT, stocks.TEMPLATE, stocks.CLEANING_RULES)) as results:
-        topic.publish(results.where("payload IS NOT NULL").selectExpr("page_id AS message_id", "received_at", "payload"))
+        lake.topic(dataset.name).publish(results.where("payload IS NOT NULL"))
         skipped = results.where("payload IS NULL").selectExpr(
-            "page_id", "requested AS papel", "IF(fetched, 'no_data_table', 'fetch_failed') AS reason"
+            "message_id AS page_id", "requested AS papel", "IF(fetched, 'no_data_table', 'fetch_failed') AS reason"
         )
-        skipped.hint("rebalance").write.mode("append").parquet(report_path)
+        skipped.hint("rebalance").write.parquet(report)
+    return read_table(lake.spark, report, skipped.schema)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
 from tickermere.functions.json_values import object_members, typed_value
-from tickermere.functions.sql_text import literal, quoted
-from tickermere.functions.stored_text import field_map, from_stored_text
+from tickermere.functions.sql_text import let, literal, quoted
+from tickermere.functions.stored_text import from_stored_text
 from tickermere.lake import Lake
-from tickermere.operators.columns import VALUE, compute_once, convert_columns
-from tickermere.operators.messages import decode_json
+from tickermere.operators.columns import VALUE, convert_columns
+from tickermere.operators.messages import conform
 from tickermere.sources.serving import entries_under
 
+ENVELOPE = ("message_id", "partition_no", "received_at")
+
 
 @dataclass(frozen=True)
 class ViewField:
@@ -27,38 +30,46 @@ class ViewField:
     path: tuple[str, ...]
     time_format: str | None = None
 
-    def text(self) -> str:
-        text = f"members.{quoted(self.path[0])}"
+    @property
+    def is_plain(self) -> bool:
+        """Tell whether the value is typed like a contract field of that name."""
+        return len(self.path) == 1 and not self.time_format
+
+    def from_member_text(self) -> str:
+        """Read the value from the text of its top-level member."""
+        text = quoted(self.path[0])
         for name in self.path[1:]:
             text = f"{object_members(text, [name])}.{quoted(name)}"
-        return text
-
-    def rule(self) -> str:
         if self.time_format:
-            return f"try_to_timestamp({VALUE} || ' Z', {literal(self.time_format + ' X')})"
-        return typed_value(VALUE, self.data_type)
+            return f"try_to_timestamp({text} || ' Z', {literal(self.time_format + ' X')})"
+        return let("_found", text, typed_value("_found", self.data_type))
 
 
 def contract_view_fields(dataset: Dataset) -> list[ViewField]:
     """Derive a topic view from a contract. Decimals become doubles, so that the view shows them as they were sent."""
     return [
-        ViewField(field.name, DoubleType() if isinstance(field.dataType, DecimalType) else field.dataType, (field.name,))
-        for field in dataset.schema
+        ViewField(f.name, DoubleType() if isinstance(f.dataType, DecimalType) else f.dataType, path=(f.name,))
+        for f in dataset.schema
     ]
 
 
 def typed_topic(messages: DataFrame, fields: Sequence[ViewField]) -> DataFrame:
     """Show every message as a typed row, unvalidated. An unreadable value nulls only its own column."""
-    top_level = StructType(list({field.path[0]: StructField(field.path[0], field.data_type) for field in fields}.values()))
-    columns = {field.name: (field.text(), field.rule()) for field in fields}
-    return convert_columns(decode_json(messages, top_level), columns, ["message_id", "partition_no", "received_at"])
+    uses = Counter(field.path[0] for field in fields)
+    direct = {field.path[0]: field.data_type for field in fields if field.is_plain and uses[field.path[0]] == 1}
+    members = StructType([StructField(name, direct.get(name, StringType())) for name in uses])
+    columns = [
+        f"{quoted(field.path[0]) if field.path[0] in direct else field.from_member_text()} AS {quoted(field.name)}"
+        for field in fields
+    ]
+    return conform(messages, members, ENVELOPE).selectExpr(*ENVELOPE, *columns)
 
 
 def typed_entries(entries: DataFrame, dataset: Dataset) -> DataFrame:
     """Show a dataset's serving entries as rows. Numbers are typed; times stay the text that is stored."""
-    own = compute_once(entries_under(entries, dataset.serving_prefix, dataset.key), _fields=field_map("hash_fields"))
+    own = entries_under(entries, dataset.serving_prefix, dataset.key)
     columns = {
-        field.name: (f"_fields[{literal(field.name)}]", from_stored_text(VALUE, field.dataType))
+        field.name: (f"fields[{literal(field.name)}]", from_stored_text(VALUE, field.dataType))
         for field in dataset.schema
         if field.name != dataset.key
     }

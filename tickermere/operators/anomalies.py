@@ -18,10 +18,14 @@ PRIOR_ROWS = 5
 VARIANCE_FLOOR = 0.01
 
 
-def _level(field: str) -> str:
+def _numbers(fields: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({quoted(name)})' for name in fields)})"
+
+
+def _level(number: str) -> str:
     """Put a number on a scale that is logarithmic but defined at zero, where a slipped decimal mark is a fixed step."""
     # Spark's asinh loses all precision for large negative numbers, so the sign is handled apart.
-    return f"signum({quoted(field)}) * asinh(abs(double({quoted(field)})))"
+    return f"(signum({number}) * asinh(abs({number})))"
 
 
 def learn_norms(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -31,37 +35,30 @@ def learn_norms(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     key's *other* rows. Leaving it out keeps a gross error from hiding in the variance that it causes. A value that is
     its key's only one is compared with all keys' values instead.
     """
-    sums = ", ".join(
-        struct_of({"n": f"count(levels[{at}])", "total": f"sum(levels[{at}])", "squares": f"sum(pow(levels[{at}], 2))"})
-        for at in range(len(fields))
-    )
-    per_key = materialize(
-        rows.selectExpr(quoted(key), f"array({', '.join(map(_level, fields))}) AS levels")
-        .groupBy(quoted(key))
-        .agg(F.expr(f"array({sums}) AS sums"))
-    )
-    per_field = (
-        per_key.selectExpr("posexplode(sums) AS (field_no, own)")
-        .groupBy("field_no")
-        .agg(
-            F.expr("try_divide(sum(own.total), sum(own.n)) AS mean"),
-            F.expr("try_divide(sum(own.squares), sum(own.n)) - pow(mean, 2) AS overall"),
-            F.expr("try_divide(sum(own.squares - try_divide(pow(own.total, 2), own.n)), sum(own.n)) AS within"),
-        )
-        .selectExpr("sort_array(collect_list(struct(field_no, mean, overall, within)))")
+    moments = materialize(
+        rows.selectExpr(quoted(key), f"posexplode({_numbers(fields)}) AS (field_no, number)")
+        .selectExpr(quoted(key), "field_no", f"{_level('number')} AS level")
+        .groupBy(quoted(key), "field_no")
+        .agg(F.expr("count(level) AS n"), F.expr("avg(level) AS mean"), F.expr("var_pop(level) AS variance"))
     )
-    freedom, others = f"(own.n - 2 + {PRIOR_ROWS})", "((own.n - 1) / own.n)"
-    variance = f"(own.squares - pow(own.total, 2) / own.n + {PRIOR_ROWS} * usual.within) / {freedom}"
-    own_norm = struct_of(
-        {
-            "mean": "own.total / own.n",
-            "spread": f"({variance} + {VARIANCE_FLOOR}D) * pow({others}, 2)",
-            "pull": f"{others} / {freedom}",
-        }
+    per_field = moments.groupBy("field_no").agg(
+        F.expr("try_divide(sum(n * mean), sum(n)) AS common_mean"),
+        F.expr("try_divide(sum(n * variance), sum(n)) AS within_keys"),
+        F.expr("try_divide(sum(n * mean * mean), sum(n)) - pow(common_mean, 2) AS between_keys"),
     )
-    common_norm = struct_of({"mean": "usual.mean", "spread": f"usual.overall + {VARIANCE_FLOOR}D", "pull": "0D"})
-    return per_key.withColumn("usuals", per_field.scalar()).selectExpr(
-        quoted(key), f"zip_with(sums, usuals, (own, usual) -> IF(own.n > 1, {own_norm}, {common_norm})) AS norms"
+    freedom, others = f"(n - 2 + {PRIOR_ROWS})", "((n - 1) / n)"
+    blended = f"(n * variance + {PRIOR_ROWS} * within_keys) / {freedom}"
+    norm = {
+        "field_no": "field_no",
+        "mean": "IF(n > 1, mean, common_mean)",
+        "spread": f"""IF(n > 1, ({blended} + {VARIANCE_FLOOR}D) * pow({others}, 2),
+            within_keys + between_keys + {VARIANCE_FLOOR}D)""",
+        "pull": f"IF(n > 1, {others} / {freedom}, 0)",
+    }
+    return (
+        moments.join(F.broadcast(per_field), "field_no")
+        .groupBy(quoted(key))
+        .agg(F.expr(f"sort_array(collect_list({struct_of(norm)})) AS norms"))
     )
 
 
@@ -70,14 +67,14 @@ def score_anomalies(rows: DataFrame, key: str, fields: Sequence[str], keep: Sequ
 
     That field is ``suspect_field``, with its ``suspect_value`` and the ``usual_value``. Rows without numbers score 0.
     """
-    squares = [f"pow(_levels[{at}] - norms[{at}].mean, 2)" for at in range(len(fields))]
-    scores = ", ".join(f"{square} / (norms[{at}].spread - norms[{at}].pull * {square})" for at, square in enumerate(squares))
-    levels = rows.selectExpr(*map(quoted, dict.fromkeys([key, *keep])), f"array({', '.join(map(_level, fields))}) AS _levels")
-    scored = compute_once(join_on(levels, learn_norms(rows, key, fields), [key]), _scores=f"array({scores})")
+    numbers = rows.selectExpr(*map(quoted, dict.fromkeys([key, *keep])), f"{_numbers(fields)} AS _numbers")
+    squares = f"zip_with(_numbers, norms, (number, norm) -> pow({_level('number')} - norm.mean, 2))"
+    scores = f"zip_with({squares}, norms, (square, norm) -> square / (norm.spread - norm.pull * square))"
+    scored = compute_once(join_on(numbers, learn_norms(rows, key, fields), [key], "left"), _scores=scores)
     return scored.selectExpr("*", "int(array_position(_scores, array_max(_scores))) - 1 AS _worst").selectExpr(
         *map(quoted, keep),
         "coalesce(sqrt(_scores[_worst]), 0) AS anomaly_score",
         f"{text_array(fields)}[_worst] AS suspect_field",
-        "sinh(_levels[_worst]) AS suspect_value",
+        "_numbers[_worst] AS suspect_value",
         "sinh(norms[_worst].mean) AS usual_value",
     )

@@ -116,6 +116,5 @@ def cleaning_losses(records: DataFrame, fields: Sequence[str], rules: CleaningRu
         F.expr(f"sum(IF(outcome = '{kind}', count, 0)) AS {kind}_values")
         for kind in ("null", "empty", "dash", "failed", "parsed")
     ]
-    return (
-        with_every_field(tallies, fields).groupBy("field_name").agg(*totals, F.min("failed_text").alias("failed_example"))
-    )
+    example = F.expr("min(failed_text) AS failed_example")
+    return with_every_field(tallies, fields).groupBy("field_name").agg(*totals, example)

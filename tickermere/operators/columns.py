@@ -30,14 +30,17 @@ def convert_columns(rows: DataFrame, conversions: Mapping[str, tuple[str, str]],
     inputs: dict[str, list[str]] = {}
     outputs = {name: quoted(name) for name in keep}
     for name, (value, rule) in conversions.items():
+        if rule == VALUE:
+            outputs[name] = f"{value} AS {quoted(name)}"
+            continue
         group = inputs.setdefault(rule, [])
         outputs[name] = f"_converted_{list(inputs).index(rule)}[{len(group)}] AS {quoted(name)}"
         group.append(value)
-    arrays = [
-        f"transform(array({', '.join(values)}), {VALUE} -> {rule}) AS _converted_{number}"
+    arrays = {
+        f"_converted_{number}": f"transform(array({', '.join(values)}), {VALUE} -> {rule})"
         for number, (rule, values) in enumerate(inputs.items())
-    ]
-    return rows.selectExpr("*", *arrays).selectExpr(*outputs.values())
+    }
+    return (compute_once(rows, **arrays) if arrays else rows).selectExpr(*outputs.values())
 
 
 def stack_fields(rows: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:

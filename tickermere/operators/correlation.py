@@ -27,7 +27,8 @@ def correlate_within_groups(series: DataFrame, min_overlap: int, tile_size: int
     meetings = (
         join_on(series, tiles, ["group_name"])
         .selectExpr("*", "pmod(xxhash64(name), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("* EXCEPT (tiles, other)", "least(tile, other) AS first_tile", "greatest(tile, other) AS second_tile")
+        .selectExpr("*", "least(tile, other) AS first_tile", "greatest(tile, other) AS second_tile")
+        .drop("tiles", "other")
     )
     partial = meetings.groupBy("group_name", "first_tile", "second_tile").applyInArrow(
         lambda members: _correlate_tiles(members, min_overlap),

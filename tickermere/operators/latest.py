@@ -1,4 +1,4 @@
-"""Picks rows per key by their order. Every operator aggregates before it shuffles, so a hot key costs no more."""
+"""Picks rows per key by their order. Every operator reduces before it shuffles, so a hot key costs no more."""
 
 from __future__ import annotations
 
@@ -10,30 +10,60 @@ from pyspark.sql import functions as F
 from tickermere.functions.sql_text import name_list, quoted, struct_of
 from tickermere.operators.joins import join_on
 
+# The most keys that are ever broadcast.
+HEAVY_KEYS = 100_000
+
 
 def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Give each key's greatest time, null if it has none."""
     return rows.groupBy(quoted(key)).agg(F.max(quoted(time)).alias(time))
 
 
-def latest_per_key(rows: DataFrame, key: str, time: str = "process_date") -> DataFrame:
-    """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key.
+def latest_per_key(rows: DataFrame, key: str, time: str = "process_date", heavy_keys: int = HEAVY_KEYS) -> DataFrame:
+    """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key."""
+    heavy = _heavy_keys(rows, key, heavy_keys, f"array(struct(max({quoted(time)}) AS time)) AS _times")
+    return _keep_newest(rows, key, time, 1, heavy).drop("version_rank")
 
-    The times are found from two columns and joined back. Unlike a ranking window this sorts no wide rows by key, and
-    a flood of ties is split like any other skewed join.
-    """
-    return join_on(rows, latest_times(rows, key, time), [key, time], "left_semi")
+
+def newest_versions(
+    rows: DataFrame, key: str, time: str = "process_date", heavy_keys: int = HEAVY_KEYS, *, versions: int
+) -> DataFrame:
+    """Keep the rows of each key's newest distinct times, and add ``version_rank``, which is 1 for the newest."""
+    heavy = (
+        join_on(rows, F.broadcast(_heavy_keys(rows, key, heavy_keys)), [key], "left_semi")
+        .selectExpr(quoted(key), f"{quoted(time)} AS _time")
+        .distinct()
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY _time DESC) AS _rank")
+        .where(f"_rank <= {int(versions)}")
+        .groupBy(quoted(key))
+        .agg(F.expr("sort_array(collect_list(struct(_time AS time)), false) AS _times"))
+    )
+    return _keep_newest(rows, key, time, int(versions), heavy)
 
 
-def newest_versions(rows: DataFrame, key: str, time: str = "process_date", *, versions: int) -> DataFrame:
-    """Keep the rows of each key's newest distinct times, and add ``version_rank``, which is 1 for the newest.
+def _heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
+    """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
+    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))
+    return sizes.where(F.expr(f"_rows * {at_most}D") > rows.selectExpr("count(*)").scalar()).drop("_rows")
 
-    The filter on the row number lets Spark drop all but ``versions`` times per key in each task before the shuffle.
+
+def _keep_newest(rows: DataFrame, key: str, time: str, versions: int, heavy: DataFrame) -> DataFrame:
+    """Shuffle only the rows that may be kept.
+
+    The wanted ``_times`` of the heavy keys are broadcast, so their other rows are dropped in the scan, and their ties
+    stay spread as they were read. The other keys are small enough for a ranking window, whose filter Spark also
+    applies within each task before the shuffle.
     """
-    rank = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(time)} DESC NULLS LAST)"
-    times = rows.select(quoted(key), quoted(time)).distinct()
-    kept = times.selectExpr("*", f"{rank} AS version_rank").where(f"version_rank <= {int(versions)}")
-    return join_on(rows, kept, [key, time])
+    rank = f"dense_rank() OVER (PARTITION BY {quoted(key)}, _lane ORDER BY {quoted(time)} DESC)"
+    return (
+        join_on(rows, F.broadcast(heavy), [key], "left")
+        .selectExpr("* EXCEPT (_times)", f"int(array_position(_times, struct({quoted(time)} AS time))) AS _known_rank")
+        .where("NOT _known_rank <=> 0")
+        .selectExpr("*", "IF(_known_rank IS NULL, 0, spark_partition_id()) AS _lane")
+        .selectExpr("*", f"{rank} AS _rank")
+        .where(f"_rank <= {versions}")
+        .selectExpr("* EXCEPT (_known_rank, _lane, _rank)", "coalesce(_known_rank, _rank) AS version_rank")
+    )
 
 
 def current_values(rows: DataFrame, key: str, time: str, fields: Sequence[str]) -> DataFrame:
@@ -51,15 +81,16 @@ def current_values(rows: DataFrame, key: str, time: str, fields: Sequence[str])
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the least by the ``order`` columns."""
-    return _one_per_key(rows, keys, order, "min_by")
+    return _one_per_key(rows, keys, order, "ASC")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by the ``order`` columns, null being least."""
-    return _one_per_key(rows, keys, order, "max_by")
+    return _one_per_key(rows, keys, order, "DESC")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    others = name_list(name for name in rows.columns if name not in keys)
-    chosen = F.expr(f"{pick}(struct({others}), struct({name_list(order)})) AS _row")
-    return rows.groupBy(*map(quoted, keys)).agg(chosen).selectExpr(*map(quoted, keys), "_row.*")
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle too, so each task sends one row per key."""
+    ordering = ", ".join(f"{quoted(name)} {direction}" for name in order)
+    place = f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {ordering}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")

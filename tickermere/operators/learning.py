@@ -41,9 +41,9 @@ def k_means(points: DataFrame, key: str, dimensions: int, clusters: int) -> Data
     # The first centres are drawn per partition, so a fixed layout makes the clusters repeatable.
     laid_out = points.repartition(math.ceil(total / POINTS_PER_TASK), quoted(key)).sortWithinPartitions(quoted(key))
     vectors = materialize(laid_out.select(quoted(key), "point")).withColumn("features", array_to_vector("point"))
-    learner = KMeans(k=clusters, seed=0, maxIter=MAX_CLUSTERING_PASSES, tol=CENTRE_TOLERANCE, predictionCol="cluster_no")
-    assigned = learner.fit(vectors).transform(vectors)
-    return join_on(assigned, _centres(assigned, "cluster_no", dimensions), ["cluster_no"]).selectExpr(
+    learner = KMeans(k=clusters, seed=0, maxIter=MAX_CLUSTERING_PASSES, tol=CENTRE_TOLERANCE)
+    assigned = learner.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster_no")
+    return join_on(assigned, F.broadcast(_centres(assigned, "cluster_no", dimensions)), ["cluster_no"]).selectExpr(
         quoted(key), "cluster_no", f"sqrt({_squared_distance('point', 'centre')}) AS distance"
     )
 

@@ -6,9 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tickermere.functions.json_values import exact_members, member_kinds, object_members, typed_value
+from pyspark.sql import types as T
+
+from tickermere.functions.json_values import (
+    exact_members,
+    finite,
+    member_kinds,
+    members_with_numbers,
+    object_members,
+    typed_value,
+)
 from tickermere.functions.sql_text import literal, name_list, quoted
 from tickermere.functions.times import TIME_FORMAT
 from tickermere.operators.columns import VALUE, compute_once, convert_columns
@@ -29,30 +36,42 @@ def encode_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*map(quoted, keep), f"{json_text(f'struct({fields})')} AS payload")
 
 
-def decode_json(messages: DataFrame, schema: StructType, exact: bool = True) -> DataFrame:
+def decode_json(messages: DataFrame, schema: T.StructType, exact: bool = True) -> DataFrame:
     """Add ``members``: the schema's fields as text, or null if the payload is not exactly one JSON object.
 
-    Callers that type no numbers can turn ``exact`` off, which saves the search for very long numbers.
+    Callers that type no numbers can turn ``exact`` off, which saves the care for very long ones.
     """
     members = exact_members("payload", schema) if exact else object_members("payload", schema.names)
     return compute_once(messages, members=members)
 
 
-def type_members(decoded: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def type_members(decoded: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Select ``keep`` and a typed column per field of the schema from the result of :func:`decode_json`."""
-    rules = {field.name: (f"members.{quoted(field.name)}", typed_value(VALUE, field.dataType)) for field in schema}
+    rules = {field.name: (_member(field), typed_value(VALUE, field.dataType)) for field in schema}
     return convert_columns(decoded, rules, keep)
 
 
-def conform(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def conform(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Decode and type messages without validating them. Absent and unreadable values are null."""
-    return type_members(decode_json(messages, schema), schema, keep)
+    decoded = compute_once(messages, members=members_with_numbers("payload", schema))
+    rules = {field.name: (_member(field), _last_step(field.dataType)) for field in schema}
+    return convert_columns(decoded, rules, keep)
+
+
+def _member(field: T.StructField) -> str:
+    return f"members.{quoted(field.name)}"
+
+
+def _last_step(data_type: T.DataType) -> str:
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return finite(VALUE)
+    return VALUE if isinstance(data_type, T.NumericType) else typed_value(VALUE, data_type)
 
 
 def infer_schema(messages: DataFrame) -> DataFrame:
     """Describe every top-level name of the well-formed payloads by the narrowest type that holds its values."""
     members = (
-        decode_json(messages, StructType())
+        decode_json(messages, T.StructType())
         .where("members IS NOT NULL")
         .selectExpr(f"inline({member_kinds('payload')}) AS (field_name, kind)")
     )

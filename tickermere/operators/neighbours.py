@@ -21,7 +21,7 @@ _FOUND = "name string, nearest array<struct<distance: double, peer: string>>"
 def nearest_neighbours(
     points: DataFrame, dimensions: int, count: int, block_size: int = POINTS_PER_BLOCK, curves: int = CURVES
 ) -> DataFrame:
-    """Give ``name``, ``place``, ``peer`` and ``distance`` for the ``count`` nearest others of each ``name``'s ``point``.
+    """Give each ``name`` the ``count`` others nearest to its ``point``, as ``place``, ``peer`` and ``distance``.
 
     The points are sorted along several shifted Z-order curves, and each order is cut into equal blocks that are
     searched exactly. A neighbour that one curve cuts off is nearly always in the same block on another. Work is

@@ -66,7 +66,8 @@ def _filled_cells(table_no: int, section: Section) -> str:
         WHEN cell_no = 0 THEN {_qualified_label(section.first_column)}
         ELSE {_qualified_label(section.other_columns)} END"""
     cell = struct_of({"row_no": "row_no", "cell_no": "cell_no", "text": text})
-    rows = f"transform(get(tables, {table_no}), (row_cells, row_no) -> transform(row_cells, (spans, cell_no) -> {cell}))"
+    row = f"transform(row_cells, (spans, cell_no) -> {cell})"
+    rows = f"transform(get(tables, {table_no}), (row_cells, row_no) -> {row})"
     return f"filter(flatten({rows}), cell -> cell.text IS NOT NULL)"
 
 

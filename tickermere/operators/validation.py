@@ -86,13 +86,19 @@ def judge(messages: DataFrame, schema: StructType, policy: Policy) -> DataFrame:
 
 def route(judged: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """Split the result of :func:`judge` into accepted and rejected messages; each is in exactly one."""
-    invalid = judged.where("size(reasons) > 0")
     if not policy.whole_batch:
-        return judged.where("size(reasons) = 0"), invalid
-    spoiled = invalid.select("batch_id").distinct()
+        return judged.where("size(reasons) = 0"), judged.where("size(reasons) > 0")
+    spoiled = _spoiled_batches(judged)
     return join_on(judged, spoiled, ["batch_id"], "left_anti"), join_on(judged, spoiled, ["batch_id"], "left_semi")
 
 
 def accepted_messages(messages: DataFrame, schema: StructType, policy: Policy) -> DataFrame:
     """Keep the messages that the policy accepts."""
-    return route(judge(messages, schema, policy), policy)[0].drop("reasons")
+    judged = judge(messages, schema, policy)
+    if not policy.whole_batch:
+        return route(judged, policy)[0]
+    return join_on(messages, _spoiled_batches(judged), ["batch_id"], "left_anti")
+
+
+def _spoiled_batches(judged: DataFrame) -> DataFrame:
+    return judged.where("size(reasons) > 0").select("batch_id").distinct()

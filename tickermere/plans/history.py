@@ -47,7 +47,8 @@ profiles AS (
 changes AS (
     SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY papel ORDER BY process_date) AS changed
     FROM profiles),
-numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY papel ORDER BY process_date)::INT AS version_no FROM changes)
+numbered AS (
+    SELECT *, sum(changed::INT) OVER (PARTITION BY papel ORDER BY process_date)::INT AS version_no FROM changes)
 SELECT papel, version_no, empresa, tipo, setor, subsetor, min(process_date) AS valid_from,
        lead(min(process_date)) OVER (PARTITION BY papel ORDER BY version_no) AS valid_to, count(*) AS snapshots
 FROM numbered GROUP BY papel, version_no, empresa, tipo, setor, subsetor
@@ -106,7 +107,8 @@ def scrape_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 SCRAPE_GAPS_SQL = f"""
 WITH {sql.DATED},
 steps AS (
-    SELECT papel, process_date AS gap_start, lead(process_date) OVER (PARTITION BY papel ORDER BY process_date) AS gap_end,
+    SELECT papel, process_date AS gap_start,
+           lead(process_date) OVER (PARTITION BY papel ORDER BY process_date) AS gap_end,
            epoch_us(coalesce(gap_end, max(process_date) OVER ())) - epoch_us(process_date) AS micros
     FROM (SELECT DISTINCT papel, process_date FROM dated))
 SELECT papel, gap_start, gap_end, micros // 1000000 AS gap_seconds FROM steps WHERE micros > 96 * 3600e6

@@ -10,8 +10,8 @@ from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Polic
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
-from tickermere.sources.serving import entries_under, entry_text
-from tickermere.stocks import DATASET, KEY, SNAPSHOT, SOURCE, TIME
+from tickermere.sources.serving import entries_under
+from tickermere.stocks import DATASET, KEY, SNAPSHOT, SOURCE
 from tickermere.streaming.ingest import LIVE_INTERVAL, start_ingestion
 from tickermere.streaming.rehearsal import arrival_slices, feed, rehearse_restarts
 
@@ -22,8 +22,8 @@ def _sinks(lake: Lake) -> DataFrame:
     """Read raw zone and fallback topic back as one table, with the name of the ``sink``."""
     dataset = inputs.stock_dataset(lake)
     stored = lake.raw(dataset).read(["message_id"]).selectExpr("*", "'raw' AS sink")
-    rejected = lake.topic(dataset.fallback_topic).read().selectExpr("message_id", "'fallback' AS sink", "payload", "reasons")
-    return stored.unionByName(rejected, allowMissingColumns=True)
+    rejected = lake.topic(dataset.fallback_topic).read().select("message_id", "payload", "reasons")
+    return stored.unionByName(rejected.selectExpr("*", "'fallback' AS sink"), allowMissingColumns=True)
 
 
 def _ingested(spark: SparkSession, sf_dir: str, policy: Policy) -> DataFrame:
@@ -95,8 +95,8 @@ def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
         "'serving' AS sink",
         "message_id",
         KEY,
-        f"{parse_time(entry_text(TIME))} AS process_date",
-        f"CAST({entry_text('cotacao')} AS DECIMAL(10, 2)) AS cotacao",
+        f"{parse_time('fields.process_date')} AS process_date",
+        "CAST(fields.cotacao AS DECIMAL(10, 2)) AS cotacao",
     )
     return _sinks(lake).select(*served.columns).unionByName(served)
 

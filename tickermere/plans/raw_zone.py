@@ -26,9 +26,7 @@ RAW_COMPACT_SQL = f"""SELECT {sql.PACKED}, count(*) AS copies FROM stock_history
 def raw_backfill_from_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert the snapshots of the retained topic that the raw zone lacks, and return the inserted rows."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history", "stock_messages")
-    dataset = inputs.stock_dataset(lake)
-    backfill_raw(lake, dataset)
-    return packed(lake.raw(dataset).read(["message_id"]).where("message_id IS NOT NULL"), before=["message_id"])
+    return packed(backfill_raw(lake, inputs.stock_dataset(lake)), before=["message_id"])
 
 
 RAW_BACKFILL_FROM_TOPIC_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.analytics.page_quality import coverage, label_drift
+from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import name_list
 from tickermere.functions.text import fold_texts
 from tickermere.jobs.scrape import scrape
@@ -14,7 +15,7 @@ from tickermere.operators.pages import assemble_records, extract_cells, extract_
 from tickermere.operators.validation import unexpected_names
 from tickermere.plans import inputs
 from tickermere.plans.packing import packed
-from tickermere.stocks import CLEANING_RULES, DATASET, PAGE_LAYOUT, TEMPLATE
+from tickermere.stocks import CLEANING_RULES, DATASET, KEY, PAGE_LAYOUT, SOURCE, TEMPLATE
 
 
 def _page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,11 +81,11 @@ def cleaning_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scrape_pages_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the scraper for the tickers on the watchlists, and return the messages that it published."""
-    lake = inputs.new_lake(spark, sf_dir, contracts=[])
-    topic = lake.topic(DATASET)
-    scrape(inputs.pages(spark, sf_dir), inputs.table(spark, sf_dir, "watchlists"), topic, f"{lake.root}/skipped")
     schema = cleaned_schema(TEMPLATE, CLEANING_RULES)
-    messages = topic.read().selectExpr(
+    dataset = Dataset(SOURCE, DATASET, schema, KEY, KEY)
+    lake = inputs.new_lake(spark, sf_dir, contracts=[dataset])
+    scrape(lake, dataset, inputs.pages(spark, sf_dir), inputs.table(spark, sf_dir, "watchlists"))
+    messages = lake.topic(DATASET).read().selectExpr(
         "message_id AS page_id", "payload", f"sort_array({unexpected_names(schema)}) AS extra_names"
     )
     return packed(conform(messages, schema, ["page_id", "extra_names"]), before=["page_id"], after=["extra_names"])

@@ -10,8 +10,8 @@ from tickermere.operators.joins import join_on
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
-from tickermere.sources.serving import entries_under, entry_text
-from tickermere.stocks import KEY, TIME
+from tickermere.sources.serving import entries_under
+from tickermere.stocks import KEY
 from tickermere.streaming.ingest import NewestServingMerge
 
 
@@ -56,9 +56,9 @@ def serving_upsert_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
         KEY,
         "CASE WHEN message_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted' END AS outcome",
         "message_id",
-        f"{entry_text(TIME)} AS process_date",
-        f"{entry_text('cotacao')} AS cotacao",
-        "size(hash_fields) AS field_count",
+        "fields['process_date'] AS process_date",
+        "fields['cotacao'] AS cotacao",
+        "size(fields) AS field_count",
     )
 
 

@@ -63,7 +63,7 @@ def _typed_columns(schema: T.StructType, fraction_type: str) -> str:
         return {
             T.StringType(): text,
             T.TimestampType(): time_from(text),
-            T.LongType(): f"CASE WHEN {is_number} THEN try_cast(trunc(try_cast({text} AS DECIMAL(38, 18))) AS BIGINT) END",
+            T.LongType(): f"CASE WHEN {is_number} THEN try(trunc({text}::DECIMAL(38, 18))::BIGINT) END",
             T.DoubleType(): f"CASE WHEN {is_number} THEN try_cast({text} AS {fraction_type}) END",
         }[field.dataType]
 
@@ -90,7 +90,8 @@ decoded AS (
            list_filter(known_names, lambda name: NOT coalesce(map_contains(texts, name), false)) AS absent_names,
            well_formed AND len(lacking) = 0 AND len(unknown_names) = 0 AS valid
     FROM (SELECT list(name ORDER BY name) AS known_names, list(name) FILTER (required) AS required_names FROM contract),
-         objects LEFT JOIN (SELECT {key}, map(list(name), list(text)) AS texts FROM members GROUP BY ALL) USING ({key}))"""
+         objects
+    LEFT JOIN (SELECT {key}, map(list(name), list(text)) AS texts FROM members GROUP BY ALL) USING ({key}))"""
 
 
 def _served_columns() -> str:
@@ -146,7 +147,7 @@ days AS (
            count(DISTINCT process_date) AS snapshots
     FROM dated WHERE cotacao > 0 GROUP BY ALL),
 bars AS (
-    SELECT *, (close_price * 100)::BIGINT / lag((close_price * 100)::BIGINT) OVER (PARTITION BY papel ORDER BY bar_day) - 1
-              AS day_return
+    SELECT *, (close_price * 100)::BIGINT
+              / lag((close_price * 100)::BIGINT) OVER (PARTITION BY papel ORDER BY bar_day) - 1 AS day_return
     FROM days),
 returns AS (SELECT papel, bar_day, ln(1 + day_return) AS log_return FROM bars WHERE day_return IS NOT NULL)"""

@@ -73,7 +73,8 @@ STREAM_SCRAPE_SESSIONS_SQL = f"""
 WITH {sql.MESSAGES},
 breaks AS (
     SELECT papel, process_date,
-           process_date >= lag(process_date) OVER (PARTITION BY papel ORDER BY process_date) + INTERVAL 30 MINUTES AS opens
+           process_date - INTERVAL 30 MINUTES
+               >= lag(process_date) OVER (PARTITION BY papel ORDER BY process_date) AS opens
     FROM snapshots)
 SELECT papel, min(process_date) AS first_time, max(process_date) AS last_time, count(*) AS messages
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY papel ORDER BY process_date) AS session_no FROM breaks)

@@ -36,9 +36,10 @@ class Folder:
         found = self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(found[n].getPath().toString().split("/")[-depth:]) for n in range(len(found)))
 
-    def size(self) -> int:
-        """Add up the bytes of all files."""
-        return self._system.getContentSummary(self._as_path(self.path)).getLength()
+    def size(self) -> tuple[int, int]:
+        """Count the files, at any depth, and their bytes."""
+        summary = self._system.getContentSummary(self._as_path(self.path))
+        return summary.getFileCount(), summary.getLength()
 
 
 class Draft(Folder):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickermere.functions.sql_text import quoted
 from tickermere.operators.joins import matching
-from tickermere.sources.files import Draft, Folder
+from tickermere.sources.files import Draft, Folder, escape_glob
 
 GENERATION = "lake_generation"
 LOAD = "lake_load"
@@ -70,33 +70,46 @@ class LoadStore:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read all rows and their ``LAYOUT`` columns. Without a schema, the result has every column of any file."""
-        return self._read(*self._live(), schema)
+        return self.read_loads(*self.live(), schema)
 
-    def live_loads(self) -> list[str]:
-        """List the loads that readers see, oldest first."""
-        return self._loads(self._live()[0])
+    def live(self) -> tuple[list[str], str | None]:
+        """Give the loads that readers see, oldest first, and the seed unless compaction has taken it in."""
+        generations, seed = self._live_generations()
+        return self._loads(generations), seed
+
+    def read_loads(self, loads: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
+        """Read exactly what an earlier call of :meth:`live` found."""
+        if schema is not None:
+            schema = StructType([*schema.toNullable(), *(StructField(name, StringType()) for name in LAYOUT)])
+        parts = [self.spark.read.load(seed, "parquet", schema, mergeSchema=True)] if seed else []
+        if loads:
+            paths = [escape_glob(self.folder / name) for name in loads]
+            parts.append(self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path))
+        if not parts:
+            return self.spark.createDataFrame([], schema or StructType()).limit(0)
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def superseded(self) -> list[str]:
         """List the folders that compaction has made redundant. They may be removed once no reader uses them."""
-        live = self._live()[0]
+        live = self._live_generations()[0]
         return [self.folder / name for name in self.folder.glob(f"{GENERATION}=*") if live and name < live[0]]
 
     def compact(self, rewrite: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
         """Replace the present rows by ``rewrite(rows)``. Readers and appending writers carry on meanwhile."""
-        sealed, seed = self._live()
-        if not sealed and not seed:
+        sealed, seed = self._live_generations()
+        if not seed and not self._loads(sealed):
             return
         generation = _numbered(GENERATION, max(map(_number, sealed), default=0) + 1)
         self.folder.create(generation)
         loads = self._loads(sealed)
         with Draft(self.folder) as draft:
-            self._write(rewrite(self._read(sealed, seed, schema)).drop(*WRITE_ORDER), draft)
+            self._write(rewrite(self.read_loads(loads, seed, schema)).drop(*WRITE_ORDER), draft)
             if self._loads(sealed) != loads:
                 raise RuntimeError(f"A load reached {self.folder.path} just as compaction began; compact again")
             self._publish(draft, f"{generation}/{_BASE}")
         self._retire(loads)
 
-    def _live(self) -> tuple[list[str], str | None]:
+    def _live_generations(self) -> tuple[list[str], str | None]:
         """Give the generations from the newest one with a base on, and the seed unless a base includes it."""
         newest_base = max(self.folder.glob(f"{GENERATION}=*/{_BASE}"), default="")
         generations = [name for name in self.folder.glob(f"{GENERATION}=*") if name >= newest_base.split("/")[0]]
@@ -105,17 +118,6 @@ class LoadStore:
     def _loads(self, generations: Sequence[str]) -> list[str]:
         return [load for generation in generations for load in self.folder.glob(f"{generation}/{LOAD}=*")]
 
-    def _read(self, generations: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
-        if schema is not None:
-            schema = StructType([*schema.toNullable(), *(StructField(name, StringType()) for name in LAYOUT)])
-        sources = [(seed, {})] if seed else []
-        if generations:
-            sources.append(([self.folder / name for name in generations], {"basePath": self.folder.path}))
-        if not sources:
-            return self.spark.createDataFrame([], schema).limit(0)
-        parts = [self.spark.read.load(paths, "parquet", schema, mergeSchema=True, **options) for paths, options in sources]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
     def _write(self, rows: DataFrame, draft: Draft) -> None:
         bucketed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, F.lit("0of1"))
         bucketed.write.partitionBy(BUCKET).parquet(draft.path)
@@ -135,9 +137,9 @@ class LoadStore:
 class MergingStore:
     """Keyed state that a micro-batch updates without reading or rewriting it.
 
-    Each batch appends its own contribution. ``merge`` combines contributions into one result per key, and must accept
-    its own output. It runs when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact it. One
-    writer at a time may use a store.
+    Each batch appends its own contribution, in merged form. ``merge`` combines several contributions into one. It
+    runs when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact it. One writer at a time may
+    use a store.
     """
 
     def __init__(
@@ -156,14 +158,16 @@ class MergingStore:
         """Add a contribution, unless one with this label is there."""
         if label and self.loads.find(label):
             return
-        if len(self.loads.live_loads()) >= LOADS_PER_GENERATION:
+        if len(self.loads.live()[0]) >= LOADS_PER_GENERATION:
             self.compact()
         self.loads.append(self._conformed(rows), label)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Read the merged rows, or just those whose key columns occur in ``only``."""
-        rows = self.loads.read(self.schema)
-        return self._merged(rows if only is None else matching(rows, only, only.columns))
+        loads, seed = self.loads.live()
+        rows = self.loads.read_loads(loads, seed, self.schema)
+        wanted = rows if only is None else matching(rows, only, only.columns)
+        return self._merged(wanted) if len(loads) + bool(seed) > 1 else self._conformed(wanted)
 
     def compact(self) -> None:
         """Write the merged rows out, so that later reads have less to merge."""

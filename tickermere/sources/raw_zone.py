@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickermere.datasets import Dataset
-from tickermere.functions.sql_text import literal, quoted
+from tickermere.functions.sql_text import literal, name_list, quoted
 from tickermere.sources.loads import BUCKET, LAYOUT, WRITE_ORDER, LoadStore
 from tickermere.sources.tables import read_table
 
@@ -36,12 +36,8 @@ class RawZone:
         self.loads = LoadStore(spark, path, seed)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame | None:
-        """Append rows once per label. Returns the load read back, or None if there were no rows.
-
-        Rebalancing merges small buckets into one task and splits a hot one over many.
-        """
-        laid_out = self._bucketed(rows).hint("rebalance", BUCKET).sortWithinPartitions(*self._file_order())
-        path = self.loads.append(laid_out, label)
+        """Append rows once per label. Returns the load read back, or None if there were no rows."""
+        path = self.loads.append(self._laid_out(rows), label)
         return path and read_table(self.spark, path, rows.schema).drop(BUCKET)
 
     def read(self, extra: Sequence[str] = ()) -> DataFrame:
@@ -63,6 +59,10 @@ class RawZone:
         """
         self.loads.compact(self._folded)
 
+    def superseded(self) -> list[str]:
+        """List the folders that compaction has made redundant."""
+        return self.loads.superseded()
+
     def _read(self, extra: Sequence[str] = ()) -> DataFrame:
         schema = StructType([*self.dataset.schema, *(StructField(name, LongType()) for name in extra)])
         return self.loads.read(schema).drop(*WRITE_ORDER)
@@ -71,15 +71,22 @@ class RawZone:
         content = [name for name in rows.columns if name not in (*LINEAGE, COPIES, *LAYOUT)]
         weight = f"coalesce({COPIES}, 1)" if COPIES in rows.columns else "1"
         first_origin = [F.min(name).alias(name) for name in LINEAGE if name in rows.columns]
-        folded = rows.groupBy(*map(quoted, content)).agg(F.expr(f"sum({weight}) AS {COPIES}"), *first_origin)
-        return self._bucketed(folded).repartitionByRange(*self._file_order()).sortWithinPartitions(*self._file_order())
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.expr(_bucket(quoted(self.dataset.partition_field), str(self.buckets))))
-
-    def _file_order(self) -> list[str]:
-        fields = dict.fromkeys([self.dataset.partition_field, self.dataset.key, self.dataset.time_field])
-        return [BUCKET, *map(quoted, fields)]
+        folded = rows.groupBy(F.expr(f"struct({name_list(content)}) AS _row")).agg(
+            F.expr(f"sum({weight}) AS {COPIES}"), *first_origin
+        )
+        return self._laid_out(folded.selectExpr("_row.*", "* EXCEPT (_row)"))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together. Rebalancing merges small shards into one task and splits a hot one."""
+        key, field = quoted(self.dataset.key), quoted(self.dataset.partition_field)
+        shards = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        return (
+            rows.withColumn(BUCKET, F.expr(_bucket(field, str(self.buckets))))
+            .withColumn("_shard", F.expr(f"pmod(hash({key}), {shards})"))
+            .hint("rebalance", BUCKET, "_shard")
+            .drop("_shard")
+            .sortWithinPartitions(*dict.fromkeys([BUCKET, field, key, quoted(self.dataset.time_field)]))
+        )
 
 
 def _bucket(value: str, buckets: str) -> str:

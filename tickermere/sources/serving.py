@@ -10,6 +10,7 @@ from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import literal, name_list, quoted, struct_of, text_array
 from tickermere.functions.stored_text import field_map, to_stored_text
 from tickermere.functions.times import parse_time
+from tickermere.operators.columns import compute_once
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import last_per_key
 from tickermere.operators.messages import ARRIVAL
@@ -27,12 +28,12 @@ class ServingStore:
         self.store = MergingStore(spark, path, STORE_SCHEMA, _merge_writes, seed)
 
     def entries(self, only: DataFrame | None = None) -> DataFrame:
-        """Read ``entry_key``, ``hash_fields`` and ``message_id`` of all entries, or of the keys in ``only``."""
-        return self.store.read(only).drop("replaces")
+        """Read ``entry_key``, ``message_id`` and the map ``fields`` of all entries, or of the keys in ``only``."""
+        return compute_once(self.store.read(only), fields=field_map("hash_fields")).drop("hash_fields", "replaces")
 
     def fields(self) -> DataFrame:
         """Read a row per entry and field."""
-        return self.entries().selectExpr("entry_key", "inline(hash_fields)")
+        return self.entries().selectExpr("entry_key", "explode(fields) AS (field_name, field_value)")
 
     def upsert(self, rows: DataFrame, dataset: Dataset, label: str | None = None, prefix: str | None = None) -> None:
         """Apply typed messages in arrival order. Each sets its non-null fields and leaves the others alone."""
@@ -58,7 +59,7 @@ class ServingStore:
         winners = last_per_key(rows, [dataset.key], [dataset.time_field, *ARRIVAL])
         entry_key = f"{_entry_key(dataset, dataset.serving_prefix)} AS entry_key"
         stored_times = self.entries(only=rows.selectExpr(entry_key)).selectExpr(
-            "entry_key", f"{entry_text(dataset.time_field)} AS _stored_time"
+            "entry_key", f"fields[{literal(dataset.time_field)}] AS _stored_time"
         )
         newer = join_on(winners.selectExpr("*", entry_key), stored_times, ["entry_key"], "left").where(
             f"coalesce({quoted(dataset.time_field)} >= {parse_time('_stored_time')}, true)"
@@ -69,10 +70,9 @@ class ServingStore:
         """Write every entry out in merged form."""
         self.store.compact()
 
-
-def entry_text(name: str) -> str:
-    """Give one field's text from a row of :meth:`ServingStore.entries`."""
-    return f"map_from_entries(hash_fields)[{literal(name)}]"
+    def superseded(self) -> list[str]:
+        """List the folders that compaction has made redundant."""
+        return self.store.loads.superseded()
 
 
 def entries_under(entries: DataFrame, prefix: str, key: str) -> DataFrame:

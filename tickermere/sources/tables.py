@@ -37,6 +37,6 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     Text compresses so well that a few megabytes, which Spark gives to one task, can be minutes of parsing. Large
     tables have splits enough and are left alone.
     """
-    size = Folder(rows.sparkSession, path).size()
+    files, size = Folder(rows.sparkSession, path).size()
     tasks = min(size // MIN_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= MAX_SPREAD_BYTES else rows
+    return rows.repartition(tasks) if tasks >= 2 * files > 0 and size <= MAX_SPREAD_BYTES else rows

@@ -59,7 +59,8 @@ class FolderTopic:
         defaults = {"partition_no": "0", "received_at": "current_timestamp()", "reasons": "NULL"}
         if not {"batch_id", "message_id"} <= set(messages.columns):
             last_batch, last_message = self._last_ids()
-            defaults |= {"batch_id": last_batch + 1, "message_id": f"{last_message + 1} + monotonically_increasing_id()"}
+            defaults["batch_id"] = f"{last_batch + 1}"
+            defaults["message_id"] = f"{last_message + 1} + monotonically_increasing_id()"
         values = defaults | {name: name for name in messages.columns}
         columns = (f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         self.loads.append(messages.selectExpr(*columns), label)
@@ -70,7 +71,7 @@ class FolderTopic:
         return spread(read(self.spark, self.retained, self.schema), self.retained).unionByName(published)
 
     def _last_ids(self) -> tuple[int, int]:
-        loads = self.loads.live_loads()
+        loads, _ = self.loads.live()
         newest = self.loads.folder / loads[-1] if loads else self.retained
         if not newest:
             return -1, -1

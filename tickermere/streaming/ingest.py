@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickermere.datasets import Dataset
 from tickermere.lake import Lake
+from tickermere.operators.joins import absent_from
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Policy, judge, route
@@ -74,8 +75,8 @@ class NewestServingMerge(ValidatingJob):
 class IncrementalRefresh(ValidatingJob):
     """Keeps the processed table current from the topic, reading the raw zone only to start it.
 
-    The table has a further column, ``message_id``. Every increment writes a new version of the table, which has a
-    row or so per key; choose the interval by that size.
+    The table has a further column, ``message_id``, and no other job may publish it meanwhile. Every increment writes
+    a new version of the table, which has a row or so per key; choose the interval by that size.
     """
 
     def __init__(self, lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH):
@@ -84,15 +85,16 @@ class IncrementalRefresh(ValidatingJob):
         self.table = lake.processed(dataset)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Rows that came through the topic are left out, as the stream is about to bring them again.
-        history = self.raw.read(["message_id"]).where("message_id IS NULL")
-        self._publish_latest(history, "start")
+        self._publish_latest(self.raw.read(["message_id"]), "start")
         return super().start(messages, every)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(self.split(batch)[0].drop("batch_id")) as accepted:
             if not accepted.isEmpty():
-                self._publish_latest(self.table.read().unionByName(accepted, allowMissingColumns=True), label)
+                held = self.table.read()
+                # The table may have started with messages that the ingestion had already stored.
+                news = absent_from(accepted, held, [self.dataset.key, "message_id"])
+                self._publish_latest(held.unionByName(news), label)
 
     def _publish_latest(self, rows: DataFrame, label: str) -> None:
         self.table.replace(latest_per_key(rows, self.dataset.key, self.dataset.time_field).hint("rebalance"), label)

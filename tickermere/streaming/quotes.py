@@ -152,7 +152,8 @@ class HourlyBars(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         prices = ", ".join(f"{name}_price decimal(10,2)" for name in ("open", "high", "low", "close"))
-        schema = f"papel string, hour_start timestamp, {prices}, messages bigint, open_time timestamp, close_time timestamp"
+        times = ", ".join(f"{name} timestamp" for name in ("open_time", "close_time"))
+        schema = f"papel string, hour_start timestamp, {prices}, messages bigint, {times}"
         self.bars = MergingStore(spark, f"{folder}/bars", schema, _merge_bars)
         self.late = LoadStore(spark, f"{folder}/late")
 

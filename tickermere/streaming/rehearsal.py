@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -33,11 +32,11 @@ def arrival_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
     """Cut messages into about equal slices, in arrival order, without splitting a ``batch_id``."""
     shares = ", ".join(f"{number / slices}D" for number in range(1, slices + 1))
     cuts = messages.selectExpr(f"approx_percentile(batch_id, array({shares}), 100)").first()[0] or []
-    bounds = [None, *sorted(set(cuts[:-1])), None]
-    return [
-        messages.where("true" if low is None else f"batch_id > {low}").where("true" if high is None else f"batch_id <= {high}")
-        for low, high in pairwise(bounds)
-    ]
+    parts, rest = [], messages
+    for cut in sorted(set(cuts[:-1])):
+        parts.append(rest.where(f"batch_id <= {cut}"))
+        rest = messages.where(f"batch_id > {cut}")
+    return [*parts, rest]
 
 
 def feed(
