@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tests.support.compare import assert_rows, at, records, tuples
 from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, payload, quote, quotes
 from tickermere.jobs import repair
-from tickermere.jobs.refresh import refresh, refresh_while
+from tickermere.jobs.refresh import refresh, refresh_all, refresh_while
 from tickermere.jobs.scrape import scrape
 from tickermere.jobs.views import ViewField, query_zones, register_topic_view
 from tickermere.operators.validation import PER_MESSAGE, PRESENCE
@@ -85,6 +85,15 @@ def test_the_key_can_be_chosen_per_run(spark, lake):
     assert_rows(refresh(lake, "mesa", "quotes", key="setor"), [quote("B", 2, sector="x")])
 
 
+def test_one_dataset_can_have_a_job_of_its_own(spark, lake):
+    both = replace(lake, contracts=[QUOTES, replace(QUOTES, name="counts"), replace(QUOTES, version=2)])
+    for dataset in both.datasets_in_force():
+        both.raw(dataset).append(quotes(spark, quote("A", 1), quote("A", 2)))
+    assert len(refresh_all(both, {"mesa.counts": lambda rows, key, time: rows.groupBy(key).count()})) == 2
+    assert_rows(spark.table("mesa.quotes"), [quote("A", 2)])
+    assert_rows(spark.table("mesa.counts"), [("A", 2)])
+
+
 def test_queries_never_fail_or_see_part_of_a_batch_while_the_lake_is_busy(spark, lake):
     refresh(lake, "mesa", "quotes")
     ingestion = start_ingestion(lake, "mesa", "quotes", every="100 milliseconds")

@@ -14,7 +14,7 @@ from tests.support.awkward import MALFORMED, ODD_NUMBERS
 from tests.support.compare import assert_rows, at, records, tuples
 from tests.support.lakes import QUOTE_SCHEMA, delivery, frame, payload
 from tickermere.operators import validation
-from tickermere.operators.messages import conform, decode_json, encode_json, infer_schema
+from tickermere.operators.messages import conform, decode_json, draft_schema, encode_json, infer_schema
 
 NOT_QUITE_JSON = [
     *("{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{a: 1}", '{"a": "x\ty"}', '{"b": "\\x"}', '﻿{"a": 1}'),
@@ -69,6 +69,12 @@ def test_wide_decimals_keep_every_digit(spark):
     assert_rows(conform(close_to_a_double, ddl("a decimal(20,17)")), [(Decimal("0.30000000000000005"),)])
 
 
+def test_string_fields_take_numbers_as_written_and_other_values_as_compact_json(spark):
+    message = delivery(spark, '{"a": 12345678.50, "b": {"z": [1.5, true], "a": "x y"}, "c": "1.5", "d": 1e999, "n": 1}')
+    expected = ("12345678.50", '{"z":[1.5,true],"a":"x y"}', "1.5", "1e999", 1)
+    assert tuples(conform(message, ddl("a string, b string, c string, d string, n int"))) == [expected]
+
+
 def test_names_are_exact_and_the_last_one_counts(spark):
     message = delivery(spark, '{"A": 9, "\\u0061": 1, "a": 2, "b": 3, "b": null, "c.d": 4, "c": {"d": 5}, "e`\'f": 6}')
     assert tuples(conform(message, ddl("a int, b int, `c.d` int, `e``'f` int"))) == [(2, None, 4, 6)]
@@ -111,6 +117,13 @@ def test_inferred_types(spark):
     assert found["twice"][1:] == [2, 1]
 
 
+def test_messages_can_be_flattened_without_a_contract(spark):
+    messages = delivery(spark, '{"n": 1, "x": 1.5}', '{"n": 2, "o": {"k": true}}')
+    assert tuples(conform(messages, draft_schema(messages))) == [(1, None, 1.5), (2, '{"k":true}', None)]
+    with pytest.raises(ValueError, match="over 2 names"):
+        draft_schema(messages, max_fields=2)
+
+
 @pytest.mark.parametrize(
     ("policy", "text", "reasons"),
     [

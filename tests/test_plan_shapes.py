@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support.lakes import executed_plan, settings
+from tests.support.lakes import executed_plan
 from tickermere.analytics.prices import daily_bars, top_movers
 from tickermere.jobs.scrape import pages_to_messages
 from tickermere.operators.joins import join_on
@@ -12,6 +12,7 @@ from tickermere.operators.latest import last_per_key, latest_per_key
 from tickermere.operators.validation import PER_MESSAGE, accepted_messages
 from tickermere.plans import inputs
 from tickermere.plans.serving import serving_view
+from tickermere.session import settings
 from tickermere.stocks import CLEANING_RULES, PAGE_LAYOUT, TEMPLATE
 
 EVERYTHING_IS_LARGE = {

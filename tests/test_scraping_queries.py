@@ -55,6 +55,15 @@ def test_page_label_drift(spark, tables):
     assert_rows(scraping.page_label_drift(spark, tables), expected)
 
 
+def test_page_layout_drift(spark, tables):
+    groups = defaultdict(dict)
+    for page in read_rows(tables, "stock_pages"):
+        if page["http_status"] == 200 and page["html"] is not None:
+            groups[page["fetched_at"].date(), len(brute_force.tables(page["html"]))][page["page_id"]] = page["papel"]
+    expected = [(*key, len(own), len(set(own.values())), min(own), key[1] == 5) for key, own in groups.items()]
+    assert_rows(scraping.page_layout_drift(spark, tables), expected)
+
+
 def test_scrape_coverage(spark, tables):
     pages, lists = read_rows(tables, "stock_pages"), read_rows(tables, "watchlists")
     expected = []

@@ -177,6 +177,12 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, lake):
     assert lake.processed(QUOTES).register() and spark.table("mesa.quotes").count() == 4
 
 
+def test_a_table_whose_files_are_gone_can_be_published_again(spark, lake, tmp_path):
+    lake.processed(QUOTES).replace(spark.range(1))
+    spark.sql(f"ALTER TABLE mesa.quotes SET LOCATION '{tmp_path}/gone'")
+    assert lake.processed(QUOTES).replace(spark.range(2).toDF("other")).count() == 2
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     spark.range(2).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -114,7 +114,7 @@ def triage_rejects(rejects: DataFrame, dataset: Dataset) -> DataFrame:
         ELSE 'neighbour' END"""
     payloads = rejects.groupBy(F.expr(f"{utc_day('rejected_at')} AS rejected_day"), "payload").count()
     return (
-        decode_json(payloads, required_fields(schema, dataset.key), exact=False)
+        decode_json(payloads, required_fields(schema, dataset.key))
         .groupBy("rejected_day", F.expr(f"{cause} AS cause"))
         .agg(
             F.expr("sum(count) AS messages"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.markup import has_data_table
-from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, name_fields, unknown_fields
+from tickermere.functions.times import utc_day
+from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, name_fields, read_tables, unknown_fields
 
 
 def label_drift(pages: DataFrame, layout: PageLayout, template: Sequence[str]) -> DataFrame:
@@ -47,3 +48,20 @@ def coverage(pages: DataFrame, watchlists: DataFrame, layout: PageLayout) -> Dat
             F.expr("max(IF(usable, fetched_at, NULL)) AS last_usable_at"),
         )
     )
+
+
+def layout_drift(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    """Count the successfully fetched pages per day by their number of data tables.
+
+    Sections are told apart by position alone, so a page with a table too few or too many may be read wrongly.
+    """
+    return (
+        read_tables(pages.where(FETCH_SUCCEEDED), layout)
+        .groupBy(F.expr(f"{utc_day('fetched_at')} AS fetch_day"), F.expr("size(tables) AS data_tables"))
+        .agg(
+            F.expr("count(*) AS page_count"),
+            F.expr("count(DISTINCT papel) AS tickers"),
+            F.expr("min(page_id) AS example_page"),
+        )
+        .selectExpr("*", f"data_tables = {len(layout.sections)} AS as_expected")
+    )

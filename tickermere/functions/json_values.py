@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import types as T
 
@@ -50,18 +50,20 @@ def exact_members(payload: str, schema: T.StructType) -> str:
     numbers put in quotes.
     """
     members = object_members(payload, schema.names)
-    signs = {field.name: sign for field in schema if (sign := _sign_of_lost_digits(field.dataType))}
+    signs = _signs_of_lost_digits(schema)
     if not signs:
         return members
-    doubtful = " OR ".join(
-        f"concat_ws(' ', {', '.join(f'_members.{quoted(name)}' for name in names)}) RLIKE {literal(sign)}"
-        for sign, names in _names_by_value(signs).items()
-    )
     next_number = literal(rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})')
     in_quotes = f"""regexp_replace({payload}, {next_number}, '$1"$2"')"""
-    digits = f"from_json({in_quotes}, {literal(_struct_type(dict.fromkeys(signs, 'STRING')))})"
-    merged = {name: f"{'_digits' if name in signs else '_members'}.{quoted(name)}" for name in schema.names}
-    return let("_members", members, f"IF({doubtful}, {let('_digits', digits, struct_of(merged))}, _members)")
+    written = f"from_json({in_quotes}, {literal(_struct_type(dict.fromkeys(signs, 'STRING')))})"
+    mended = {}
+    for field in schema:
+        first, second = (f"{reading}.{quoted(field.name)}" for reading in ("_members", "_written"))
+        if field.dataType == T.StringType():
+            second = f"IF({first} RLIKE {literal(signs[field.name])}, {second}, {first})"
+        mended[field.name] = second if field.name in signs else first
+    reread = let("_written", written, struct_of(mended))
+    return let("_members", members, f"IF({_shows_any('_members', signs)}, {reread}, _members)")
 
 
 def members_with_numbers(payload: str, schema: T.StructType) -> str:
@@ -79,10 +81,9 @@ def members_with_numbers(payload: str, schema: T.StructType) -> str:
         fields |= {name: f"_numbers.kind_{number}[{place}]" for place, name in enumerate(names)}
     by_rules = let("_texts", exact_members(payload, schema), let("_numbers", struct_of(arrays), struct_of(fields)))
     parsed = {field.name: _parser_type(field.dataType) for field in schema}
-    if any(_sign_of_lost_digits(field.dataType) for field in schema if parsed[field.name] == "STRING"):
-        return by_rules
     wanted = {field.name: field.dataType.simpleString() if field.name in rules else "STRING" for field in schema}
-    checked = f"IF(CAST(_typed AS {_struct_type(parsed)}) = _plain, _typed, {by_rules})"
+    doubtful = _shows_any("_plain", _signs_of_lost_digits(field for field in schema if parsed[field.name] == "STRING"))
+    checked = f"IF(CAST(_typed AS {_struct_type(parsed)}) = _plain AND NOT {doubtful}, _typed, {by_rules})"
     typed = let("_typed", f"try_cast(_plain AS {_struct_type(wanted)})", checked)
     return let("_plain", _parse_object(payload, parsed), typed)
 
@@ -94,9 +95,23 @@ def _parser_type(data_type: T.DataType) -> str:
     return data_type.simpleString() if isinstance(data_type, T.NumericType) else "STRING"
 
 
+def _signs_of_lost_digits(fields: Iterable[T.StructField]) -> dict[str, str]:
+    return {field.name: sign for field in fields if (sign := _sign_of_lost_digits(field.dataType))}
+
+
+def _shows_any(members: str, signs: Mapping[str, str]) -> str:
+    tests = (
+        f"concat_ws(char(10), {', '.join(f'{members}.{quoted(name)}' for name in names)}) RLIKE {literal(sign)}"
+        for sign, names in _names_by_value(signs).items()
+    )
+    return f"({' OR '.join(tests) or 'false'})"
+
+
 def _sign_of_lost_digits(data_type: T.DataType) -> str | None:
     """Give a pattern found in every text for which a trip through a double may have changed the typed value."""
     match data_type:
+        case T.StringType():
+            return r'(?dm)^(?:-?\d+\.[\dE-]+|"-?Infinity")$'
         case T.DecimalType() if data_type.precision < _DOUBLE_DIGITS:
             return rf"E|\.\d{{{data_type.scale + 1}}}"
         case T.DecimalType() | T.IntegralType():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,9 +40,12 @@ def refresh(
     return publish_processed(lake, lake.dataset(source, dataset, key), job, **arguments)
 
 
-def refresh_all(lake: Lake) -> list[tuple[Dataset, DataFrame]]:
-    """Refresh the table of every dataset that has a contract in force."""
-    return [(dataset, publish_processed(lake, dataset)) for dataset in lake.datasets_in_force()]
+def refresh_all(lake: Lake, jobs: Mapping[str, Job] | None = None) -> list[tuple[Dataset, DataFrame]]:
+    """Refresh the table of every dataset that has a contract in force. ``jobs`` gives tables, by name, their own."""
+    return [
+        (dataset, publish_processed(lake, dataset, (jobs or {}).get(dataset.table_name)))
+        for dataset in lake.datasets_in_force()
+    ]
 
 
 def kept_per_key(tables: Iterable[tuple[Dataset, DataFrame]]) -> DataFrame:

@@ -70,8 +70,16 @@ def load_serving(lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH) ->
     serving.compact()
 
 
+def _newest_raw_rows(lake: Lake, dataset: Dataset) -> DataFrame:
+    others = sorted(set(dataset.schema.names) - {dataset.key, dataset.time_field})
+    return last_per_key(lake.raw(dataset).read(), [dataset.key], [dataset.time_field, *others])
+
+
 def rebuild_serving(lake: Lake, dataset: Dataset) -> None:
     """Make each key's newest raw row its serving entry. Ties are settled by the other fields, in name order."""
-    others = sorted(set(dataset.schema.names) - {dataset.key, dataset.time_field})
-    newest = last_per_key(lake.raw(dataset).read(), [dataset.key], [dataset.time_field, *others])
-    lake.serving(dataset).replace(newest, dataset)
+    lake.serving(dataset).replace(_newest_raw_rows(lake, dataset), dataset)
+
+
+def preview_rebuild(lake: Lake, dataset: Dataset) -> DataFrame:
+    """Count per field the stored values that :func:`rebuild_serving` would keep, change, add and remove."""
+    return lake.serving(dataset).compare(_newest_raw_rows(lake, dataset), dataset)

@@ -39,7 +39,7 @@ def encode_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def decode_json(messages: DataFrame, schema: T.StructType, exact: bool = True) -> DataFrame:
     """Add ``members``: the schema's fields as text, or null if the payload is not exactly one JSON object.
 
-    Callers that type no numbers can turn ``exact`` off, which saves the care for very long ones.
+    Callers that only ask whether a member is there can turn ``exact`` off, which saves the care for written digits.
     """
     members = exact_members("payload", schema) if exact else object_members("payload", schema.names)
     return compute_once(messages, members=members)
@@ -91,3 +91,12 @@ def infer_schema(messages: DataFrame) -> DataFrame:
         WHEN array_contains(kinds, 'double') THEN 'double'
         ELSE 'decimal' END"""
     return per_field.selectExpr("field_name", f"{inferred_type} AS inferred_type", "messages", "null_values")
+
+
+def draft_schema(messages: DataFrame, max_fields: int = 10_000) -> T.StructType:
+    """Turn :func:`infer_schema` into a schema for :func:`conform`. Nested values are kept as JSON text."""
+    fields = infer_schema(messages).take(max_fields + 1)
+    if len(fields) > max_fields:
+        raise ValueError(f"The messages have over {max_fields} names, which suggests that the names are data")
+    types = {"long": T.LongType(), "decimal": T.DecimalType(38), "double": T.DoubleType(), "boolean": T.BooleanType()}
+    return T.StructType([T.StructField(name, types.get(kind, T.StringType())) for name, kind, *_ in sorted(fields)])

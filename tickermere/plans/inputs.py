@@ -13,6 +13,8 @@ from tickermere.session import scratch_folder
 from tickermere.sources.tables import read_table, spread, stream_table, table_path
 from tickermere.sources.topics import MESSAGE_SCHEMA, REJECT_SCHEMA
 
+BACKLOG_BYTES_PER_CORE = 512 * 1024 * 1024
+
 # The place that each table takes in a lake that starts from it.
 _PLACES = {
     "stock_messages": f"topics/{stocks.DATASET}",
@@ -37,10 +39,17 @@ def spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(table(spark, folder, name), table_path(folder, name))
 
 
-def stream(spark: SparkSession, folder: str, name: str = "stock_messages") -> DataFrame:
-    """Read a table of messages as a stream."""
+def stream_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the stock messages as a stream for a job that follows arrival order, which it restores in each batch."""
+    path = table_path(folder, "stock_messages")
+    return spread(stream_table(spark, path, MESSAGE_SCHEMA), path)
+
+
+def stream_in_steps(spark: SparkSession, folder: str, name: str = "stock_messages") -> DataFrame:
+    """Read messages as a stream of bounded micro-batches, for a job to which order does not matter."""
     path = table_path(folder, name)
-    return spread(stream_table(spark, path, _SCHEMAS[name]), path)
+    step = BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spread(stream_table(spark, path, _SCHEMAS[name], max_bytes=step), path)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:

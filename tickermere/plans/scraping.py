@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermere.analytics.page_quality import coverage, label_drift
+from tickermere.analytics.page_quality import coverage, label_drift, layout_drift
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import name_list
 from tickermere.functions.text import fold_texts
@@ -58,6 +58,11 @@ def page_label_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return label_drift(inputs.pages(spark, sf_dir), PAGE_LAYOUT, TEMPLATE)
 
 
+def page_layout_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show per day how many pages have another number of data tables than the scraper expects."""
+    return layout_drift(inputs.pages(spark, sf_dir), PAGE_LAYOUT)
+
+
 def scrape_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show per ticker whether it was asked for, and whether its fetches failed, were empty or were usable."""
     return coverage(inputs.table(spark, sf_dir, "stock_pages"), inputs.table(spark, sf_dir, "watchlists"), PAGE_LAYOUT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermere.jobs.repair import load_serving, rebuild_serving
+from tickermere.jobs.repair import load_serving, preview_rebuild, rebuild_serving
 from tickermere.jobs.views import register_serving_view
 from tickermere.operators.joins import join_on
 from tickermere.plans import inputs
@@ -98,3 +98,19 @@ SELECT * FROM (
               {", ".join(f"{name} DESC NULLS LAST" for name in sql.VALUE_FIELDS)}) = 1))
 WHERE field_value IS NOT NULL
 """
+
+
+def serving_rebuild_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show per field how far the serving store has drifted from the raw zone, before deciding on a rebuild."""
+    lake = inputs.new_lake(spark, sf_dir, "serving_entries", "stock_history")
+    return preview_rebuild(lake, inputs.stock_dataset(lake))
+
+
+SERVING_REBUILD_PREVIEW_SQL = f"""
+WITH {sql.ENTRIES}, rebuilt AS ({SERVING_REBUILD_FROM_RAW_SQL})
+SELECT field_name, count(*) FILTER (held.field_value = rebuilt.field_value) AS kept_values,
+       count(*) FILTER (held.field_value != rebuilt.field_value) AS changed_values,
+       count(*) - count(held.field_value) AS added_values, count(*) - count(rebuilt.field_value) AS removed_values
+FROM entry_fields AS held FULL JOIN rebuilt USING (entry_key, field_name)
+WHERE entry_key IN (SELECT entry_key FROM rebuilt) GROUP BY field_name
+"""

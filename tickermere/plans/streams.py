@@ -15,7 +15,7 @@ from tickermere.streaming.quotes import ArrivalStates, Deduplication, HourlyBars
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass each snapshot on once, at its first arrival, although producers resend."""
     job = Deduplication(spark, scratch_folder(spark, "deduplication"))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_order(spark, sf_dir))
     return job.result()
 
 
@@ -29,7 +29,7 @@ QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY batch_id, m
 def stream_price_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly price bars per ticker, setting messages aside that come more than a day late."""
     job = HourlyBars(spark, scratch_folder(spark, "hourly-bars"))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_steps(spark, sf_dir))
     return job.result()
 
 
@@ -45,7 +45,7 @@ FROM snapshots WHERE cotacao > 0 AND received_at <= process_date + INTERVAL 24 H
 def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raise an alert when a ticker's price moves five percent or more from its last known one."""
     job = PriceAlerts(spark, scratch_folder(spark, "price-alerts"))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_order(spark, sf_dir))
     return job.result()
 
 
@@ -65,7 +65,7 @@ FROM known QUALIFY abs(cotacao - previous_cotacao) * 20 >= previous_cotacao
 def stream_scrape_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group each ticker's snapshots into runs of scraping that half an hour of silence separates."""
     job = ScrapeSessions(spark, scratch_folder(spark, "scrape-sessions"))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_steps(spark, sf_dir))
     return job.result()
 
 
@@ -86,7 +86,7 @@ def stream_arrival_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label each message new, fresh, repeat or stale, against the stored history and earlier arrivals."""
     job = ArrivalStates(spark, scratch_folder(spark, "arrival-states"))
     job.start_from(inputs.history(spark, sf_dir))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_order(spark, sf_dir))
     return job.result()
 
 
@@ -108,7 +108,7 @@ FROM known
 def stream_topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monitor volume, invalid messages and delay per hour and partition of the topic."""
     job = TopicHealth(spark, scratch_folder(spark, "topic-health"), inputs.stock_contract(spark, sf_dir))
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_steps(spark, sf_dir))
     return job.result()
 
 
@@ -125,7 +125,8 @@ FROM decoded GROUP BY ALL
 def stream_reject_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match the fallback stream with the main one, to see which rejected tickers got a valid message within a day."""
     job = RejectRecovery(spark, scratch_folder(spark, "reject-recovery"), inputs.stock_contract(spark, sf_dir))
-    job.run(job.both(inputs.stream(spark, sf_dir, "fallback_messages"), inputs.stream(spark, sf_dir)))
+    rejects = inputs.stream_in_steps(spark, sf_dir, "fallback_messages")
+    job.run(job.both(rejects, inputs.stream_in_steps(spark, sf_dir)))
     return job.result()
 
 
@@ -141,5 +142,5 @@ QUALIFY row_number() OVER (PARTITION BY fallback_id ORDER BY received_at, messag
 def approx_hot_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track the tickers that flood the topic, in memory that does not grow with the number of tickers."""
     job = HotKeys(spark, scratch_folder(spark, "hot-tickers"), KEY)
-    job.run(inputs.stream(spark, sf_dir))
+    job.run(inputs.stream_in_steps(spark, sf_dir))
     return job.result()

@@ -54,6 +54,23 @@ class ServingStore:
         """Make each row the whole entry of its key. There must be one row per key."""
         self.store.add(_as_writes(rows, dataset, dataset.serving_prefix, replaces=True), label)
 
+    def compare(self, rows: DataFrame, dataset: Dataset) -> DataFrame:
+        """Count per field what :meth:`replace` would do with these rows, without writing anything."""
+        writes = _as_writes(rows, dataset, dataset.serving_prefix, replaces=True)
+        proposed = writes.selectExpr("entry_key", "map_from_entries(hash_fields) AS proposed")
+        both = "map_zip_with(coalesce(fields, map()), proposed, (name, old, new) -> struct(old AS old, new AS new))"
+        return (
+            join_on(proposed, self.entries(), ["entry_key"], "left")
+            .selectExpr(f"explode({both}) AS (field_name, texts)")
+            .groupBy("field_name")
+            .agg(
+                F.expr("count_if(texts.old = texts.new) AS kept_values"),
+                F.expr("count_if(texts.old != texts.new) AS changed_values"),
+                F.expr("count_if(texts.old IS NULL) AS added_values"),
+                F.expr("count_if(texts.new IS NULL) AS removed_values"),
+            )
+        )
+
     def upsert_newest(self, rows: DataFrame, dataset: Dataset, label: str | None = None) -> None:
         """Let typed messages replace entries that are not newer than they are. Ties go to the later arrival."""
         winners = last_per_key(rows, [dataset.key], [dataset.time_field, *ARRIVAL])

@@ -23,12 +23,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table in place as a stream. Each micro-batch takes all files that have appeared since the last."""
+def stream_table(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+    """Read a table in place as a stream. Each micro-batch takes all files that have appeared since the last.
+
+    ``max_bytes`` works a backlog off in steps instead. Files are in no order, so it only suits jobs that need none.
+    """
     parent, name = posixpath.split(path.rstrip("/"))
     # A stream source must be a folder or a pattern, and this pattern also matches a single file.
-    pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
+    pattern = posixpath.join(escape_glob(parent), f"{{{escape_glob(name)}}}")
+    options = {"recursiveFileLookup": True, **({"maxBytesPerTrigger": max_bytes} if max_bytes else {})}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickermere.datasets import Dataset, required_fields
 from tickermere.functions.sql_text import quoted
 from tickermere.functions.times import HOUR, MINUTE, parse_time, seconds_between, utc_hour
-from tickermere.operators.joins import matching
+from tickermere.operators.joins import matching, within_span
 from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.ordered import as_of_join
 from tickermere.operators.validation import STRICT, is_valid
+from tickermere.session import settings
 from tickermere.sources.loads import LAYOUT, WRITE_ORDER, MergingStore
 from tickermere.streaming.job import StreamJob
 
@@ -24,6 +26,7 @@ TRACKED_KEYS = 3000
 HOT_SHARE = 0.0075
 SKETCH_LANES = 64
 
+HEALTH_STATE_STORES = 4
 _HEALTH_KEY = ("partition_no", "hour_start")
 
 
@@ -59,10 +62,15 @@ class TopicHealth(StreamJob):
             )
         )
 
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query opens a state store per shuffle partition, and takes their number from the session as it starts.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(HEALTH_STATE_STORES)}):
+            return super().start(messages, every)
+
     def process(self, batch: DataFrame, label: str) -> None:
         # The state store commits only if the batch is computed, which a redone write would skip.
         batch.count()
-        self.figures.add(batch.coalesce(1), label)
+        self.figures.add(batch, label)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -171,8 +179,4 @@ class RejectRecovery(StreamJob):
     def _stored_near(self, store: MergingStore, stored_time: str, news: DataFrame, new_time: str) -> DataFrame:
         """Read the stored rows that share a key with ``news`` and lie within the recovery time of its span."""
         stored = store.loads.read(store.schema).drop(*LAYOUT)
-        first, last = news.selectExpr(f"min(unix_seconds({new_time}))", f"max(unix_seconds({new_time})) + 1").first()
-        if first is None:
-            return stored.limit(0)
-        span = f"timestamp_seconds({first - RECOVERY_SECONDS}) AND timestamp_seconds({last + RECOVERY_SECONDS})"
-        return matching(stored.where(f"{stored_time} BETWEEN {span}"), news, [self.dataset.key])
+        return matching(within_span(stored, stored_time, news, new_time, RECOVERY_SECONDS), news, [self.dataset.key])

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickermere.functions.times import HOUR, MINUTE, period_no, seconds_between, utc_hour
-from tickermere.operators.joins import absent_from, join_on
+from tickermere.operators.joins import absent_from, join_on, within_span
 from tickermere.operators.latest import first_per_key, last_per_key, latest_times
 from tickermere.operators.messages import ARRIVAL
 from tickermere.operators.ordered import Before, running, sampled_chunks
-from tickermere.session import cached
 from tickermere.sources.loads import LAYOUT, LoadStore, MergingStore
 from tickermere.stocks import KEY, SNAPSHOT, TIME, message_quotes, message_snapshots, price_ratio
 from tickermere.streaming.job import StreamJob
@@ -50,7 +49,8 @@ class Deduplication(AppendingJob):
         return message_quotes(messages, [*ARRIVAL, "received_at"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        firsts = first_per_key(absent_from(batch, self.result(), SNAPSHOT), SNAPSHOT, ARRIVAL)
+        passed = within_span(self.result(), TIME, batch, TIME)
+        firsts = first_per_key(absent_from(batch, passed, SNAPSHOT), SNAPSHOT, ARRIVAL)
         self.sink.append(firsts.drop("batch_id"), label)
 
 
@@ -59,6 +59,10 @@ def _greatest_before(batch: DataFrame, value: str) -> DataFrame:
     return running(batch, [KEY], ARRIVAL, sampled_chunks(batch, [KEY, *ARRIVAL]), earlier=Before("max", value))
 
 
+def _known_quotes(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(KEY).agg(F.expr("max(quote) AS quote"))
+
+
 class PriceAlerts(AppendingJob):
     """Raises an alert when a newer quote is ``ALERT_PERCENT`` or more away from the ticker's known quote."""
 
@@ -69,37 +73,33 @@ class PriceAlerts(AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.known = MergingStore(
-            spark,
-            f"{folder}/known",
-            f"{_SNAPSHOT_COLUMNS}, cotacao decimal(10,2)",
-            lambda quotes: last_per_key(quotes, [KEY], [TIME]),
-        )
+        schema = "papel string, quote struct<time: timestamp, batch: bigint, message: bigint, price: decimal(10,2)>"
+        self.known = MergingStore(spark, f"{folder}/known", schema, _known_quotes)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_quotes(messages, ARRIVAL).where("cotacao > 0")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        stored = self.known.read(only=batch.select(KEY)).selectExpr(KEY, "struct(process_date, cotacao) AS stored")
         # The known quote is the first arrival with the greatest time; ``~`` reverses the order of the ids.
-        quotes = _greatest_before(batch, "struct(process_date, ~batch_id AS batch, ~message_id AS message, cotacao)")
-        advances = (
-            join_on(quotes, stored, [KEY], "left")
-            .where("coalesce(process_date > greatest(stored.process_date, earlier.process_date), true)")
+        quotes = batch.selectExpr(
+            "*", "struct(process_date AS time, ~batch_id AS batch, ~message_id AS message, cotacao AS price) AS quote"
+        )
+        stored = self.known.read(only=batch.select(KEY)).withColumnRenamed("quote", "stored")
+        alerts = (
+            join_on(_greatest_before(quotes, "quote"), stored, [KEY], "left")
+            .selectExpr("*", "greatest(stored, earlier) AS known")
+            .where(f"process_date > known.time AND abs(cotacao - known.price) * 100 >= known.price * {ALERT_PERCENT}")
             .selectExpr(
                 "message_id",
                 *SNAPSHOT,
                 "cotacao",
-                """IF(stored IS NULL OR earlier.process_date > stored.process_date, earlier.cotacao, stored.cotacao)
-                    AS previous_cotacao""",
+                "known.price AS previous_cotacao",
+                f"{price_ratio('cotacao', 'known.price')} - 1 AS move_ratio",
             )
         )
-        with cached(advances):
-            moves = advances.where(f"abs(cotacao - previous_cotacao) * 100 >= previous_cotacao * {ALERT_PERCENT}")
-            move_ratio = f"{price_ratio('cotacao', 'previous_cotacao')} - 1 AS move_ratio"
-            # Alerts go first: until the known quotes are written, a redone batch sees the state it saw before.
-            self.sink.append(moves.selectExpr("*", move_ratio), label)
-            self.known.add(last_per_key(advances, [KEY], [TIME]), label)
+        # Alerts go first: until the known quotes are written, a redone batch sees the state it saw before.
+        self.sink.append(alerts, label)
+        self.known.add(_known_quotes(quotes), label)
 
 
 class ArrivalStates(AppendingJob):
