@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,16 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def queries_with_sql(modules: Iterable[ModuleType]) -> dict[str, tuple[Callable, str]]:
+    """Pair each ``_SQL`` constant with the query that it is named after."""
+    return {
+        query: (getattr(module, query), statement)
+        for module in modules
+        for name, statement in vars(module).items()
+        if name.endswith("_SQL") and (query := name.removesuffix("_SQL").lower())
+    }
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return ()

@@ -5,16 +5,11 @@ import pkgutil
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, queries_with_sql
 from tickermere import plans
 
 MODULES = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-CASES = {
-    query: (getattr(module, query), statement)
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and (query := name.removesuffix("_SQL").lower())
-}
+CASES = queries_with_sql(MODULES)
 
 
 @pytest.mark.parametrize("name", CASES)

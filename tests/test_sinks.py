@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from tests.support.compare import assert_rows, at, records, tuples
 from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, quote, quotes
 from tickermere.lake import Lake
-from tickermere.sources import loads
-from tickermere.sources.loads import LoadStore, MergingStore
+from tickermere.sources import files, state
+from tickermere.sources.loads import LoadStore
+from tickermere.sources.state import MergingStore
 from tickermere.sources.topics import KafkaTopic
 
 IDS = T.StructType().add("id", T.LongType())
@@ -73,8 +74,8 @@ def test_a_failed_compaction_loses_nothing(spark, store):
 
 
 def test_a_merging_store_compacts_and_removes_only_its_own_loads(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loads, "LOADS_PER_GENERATION", 3)
-    monkeypatch.setattr(loads, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(state, "LOADS_PER_GENERATION", 3)
+    monkeypatch.setattr(files, "READER_GRACE_SECONDS", 0)
 
     def open_store():
         return MergingStore(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"))
@@ -84,8 +85,8 @@ def test_a_merging_store_compacts_and_removes_only_its_own_loads(spark, tmp_path
     for number in range(7):
         store.add(spark.range(number, number + 1), f"batch{number}")
     assert tuples(store.read()) == [(121,)]
-    assert len(store.loads.live()[0]) <= 3
-    assert store.loads.find("earlier-run") and not store.loads.find("batch0")
+    assert len(store.loads.live_loads()[0]) <= 3
+    assert store.loads.find("earlier-run") and not store.loads.find("batch2")
 
 
 def test_odd_keys_come_back_unchanged_and_can_be_looked_up(spark, lake):
@@ -170,6 +171,15 @@ def test_a_query_finishes_on_the_version_it_started_with(spark, lake):
     assert first.count() == 1 and len(table.superseded()) == 2
 
 
+def test_a_long_running_publisher_removes_only_its_own_old_versions(spark, lake, monkeypatch):
+    monkeypatch.setattr(files, "READER_GRACE_SECONDS", 0)
+    lake.processed(QUOTES).replace(spark.range(1), "earlier")
+    table = lake.processed(QUOTES)
+    for label in "abc":
+        table.replace(spark.range(1), label)
+    assert [folder.rpartition("-")[2] for folder in table.superseded()] == ["earlier", "b"]
+
+
 def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, lake):
     assert not lake.processed(QUOTES).register()
     lake.processed(QUOTES).replace(spark.range(4))

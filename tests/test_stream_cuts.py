@@ -7,17 +7,16 @@ import pytest
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tickermere.plans import inputs, processed, serving, streams
 from tickermere.plans.packing import packed
-from tickermere.sources import loads
+from tickermere.sources import state
 from tickermere.sources.topics import FolderTopic, as_rejects
 from tickermere.streaming.ingest import IncrementalRefresh, Ingestion, NewestServingMerge
 from tickermere.streaming.monitoring import HotKeys, RejectRecovery, TopicHealth
 from tickermere.streaming.quotes import ArrivalStates, Deduplication, HourlyBars, PriceAlerts, ScrapeSessions
-from tickermere.streaming.rehearsal import arrival_slices
 
 
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(loads, "LOADS_PER_GENERATION", 2)
+    monkeypatch.setattr(state, "LOADS_PER_GENERATION", 2)
 
 
 @pytest.fixture
@@ -32,7 +31,8 @@ def folder(tmp_path):
 
 @pytest.fixture
 def in_order(spark, awkward):
-    return arrival_slices(inputs.messages(spark, awkward), 3)
+    cuts = ["batch_id < 50", "batch_id BETWEEN 50 AND 99", "batch_id > 99"]
+    return [inputs.messages(spark, awkward).where(cut) for cut in cuts]
 
 
 @pytest.fixture

@@ -30,6 +30,11 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
 
 
+def struct_type(types: Mapping[str, str]) -> str:
+    """Write a struct type from field names and their types."""
+    return f"STRUCT<{', '.join(f'{quoted(name)}: {data_type}' for name, data_type in types.items())}>"
+
+
 def matches(text: str, pattern: str) -> str:
     """Test whether the whole of ``text`` matches a Java pattern."""
     anchored = rf"\A(?:{pattern})\z"

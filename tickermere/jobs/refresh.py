@@ -30,7 +30,7 @@ def publish_processed(
     """
     raw = lake.raw(dataset).read(["message_id"] if lineage else [])
     rows = raw.transform(job or latest_per_key, dataset.key, dataset.time_field, **arguments)
-    return lake.processed(dataset).replace(rows.hint("rebalance"))
+    return lake.processed(dataset).replace(rows)
 
 
 def refresh(
@@ -69,6 +69,9 @@ def refresh_while(
 
     A refresh sees whole micro-batches only, and queries see whole refreshes only.
     """
-    while not ingestion.awaitTermination(every_seconds):
-        publish_processed(lake, dataset)
-    return publish_processed(lake, dataset)
+    raw, table = lake.raw(dataset), lake.processed(dataset)
+    while True:
+        stopped = ingestion.awaitTermination(every_seconds)
+        published = table.replace(latest_per_key(raw.read(), dataset.key, dataset.time_field))
+        if stopped:
+            return published

@@ -14,7 +14,7 @@ from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import ERROR_FIELD, STRICT, WHOLE_BATCH, Policy, accepted_messages, judge, route
 from tickermere.session import cached, materialize
-from tickermere.sources.loads import LAYOUT, LoadStore
+from tickermere.sources.loads import BUCKET, LoadStore
 from tickermere.sources.topics import REJECT_SCHEMA
 
 
@@ -36,7 +36,7 @@ def backfill_raw(lake: Lake, dataset: Dataset) -> DataFrame:
 def quarantine(lake: Lake, dataset: Dataset) -> DataFrame:
     """Read the fallback messages that a replay could not recover, with the reasons."""
     schema = StructType.fromDDL(f"{REJECT_SCHEMA}, reasons array<string>")
-    return _quarantine_store(lake, dataset).read(schema).drop(*LAYOUT)
+    return _quarantine_store(lake, dataset).read(schema).drop(BUCKET)
 
 
 def _quarantine_store(lake: Lake, dataset: Dataset) -> LoadStore:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
-from tickermere.functions.json_values import object_members, typed_value
+from tickermere.functions.json_objects import object_members
+from tickermere.functions.json_values import typed_value
 from tickermere.functions.sql_text import let, literal, quoted
 from tickermere.functions.stored_text import from_stored_text
 from tickermere.lake import Lake

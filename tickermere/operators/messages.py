@@ -8,14 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickermere.functions.json_values import (
-    exact_members,
-    finite,
-    member_kinds,
-    members_with_numbers,
-    object_members,
-    typed_value,
-)
+from tickermere.functions.json_objects import exact_members, member_kinds, members_with_numbers, object_members
+from tickermere.functions.json_values import finite, typed_value
 from tickermere.functions.sql_text import literal, name_list, quoted
 from tickermere.functions.times import TIME_FORMAT
 from tickermere.operators.columns import VALUE, compute_once, convert_columns

@@ -1,24 +1,19 @@
-"""The streaming ingestion under its policies, triggers and failures."""
+"""The streaming ingestion under each of its policies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermere.functions.times import parse_time
 from tickermere.lake import Lake
 from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Policy
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
-from tickermere.sources.serving import entries_under
 from tickermere.stocks import DATASET, KEY, SNAPSHOT, SOURCE
-from tickermere.streaming.ingest import LIVE_INTERVAL, start_ingestion
-from tickermere.streaming.rehearsal import arrival_slices, feed, rehearse_restarts
+from tickermere.streaming.ingest import start_ingestion
 
-LIVE_DELIVERIES = 3
 
-
-def _sinks(lake: Lake) -> DataFrame:
+def both_sinks(lake: Lake) -> DataFrame:
     """Read raw zone and fallback topic back as one table, with the name of the ``sink``."""
     dataset = inputs.stock_dataset(lake)
     stored = lake.raw(dataset).read(["message_id"]).selectExpr("*", "'raw' AS sink")
@@ -29,7 +24,7 @@ def _sinks(lake: Lake) -> DataFrame:
 def _ingested(spark: SparkSession, sf_dir: str, policy: Policy) -> DataFrame:
     lake = inputs.new_lake(spark, sf_dir, "stock_messages")
     start_ingestion(lake, SOURCE, DATASET, KEY, policy).awaitTermination()
-    return _sinks(lake)
+    return both_sinks(lake)
 
 
 def ingest_stock_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,49 +79,3 @@ UNION ALL
 SELECT message_id, 'fallback', list(reason ORDER BY reason), payload, NULL, NULL, NULL
 FROM decoded JOIN faults USING (message_id) GROUP BY message_id, payload
 """
-
-
-def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest the topic across a clean stop and a crash, and return the three sinks, which show neither."""
-    lake = inputs.new_lake(spark, sf_dir)
-    dataset = inputs.stock_dataset(lake)
-    rehearse_restarts(lake, dataset, inputs.messages(spark, sf_dir))
-    served = entries_under(lake.serving(dataset).entries(), dataset.serving_prefix, KEY).selectExpr(
-        "'serving' AS sink",
-        "message_id",
-        KEY,
-        f"{parse_time('fields.process_date')} AS process_date",
-        "CAST(fields.cotacao AS DECIMAL(10, 2)) AS cotacao",
-    )
-    return _sinks(lake).select(*served.columns).unionByName(served)
-
-
-INGEST_RESUME_AFTER_STOP_SQL = f"""
-WITH {sql.MESSAGES}
-SELECT 'raw' AS sink, message_id, papel, process_date, cotacao FROM judged WHERE accepted
-UNION ALL SELECT 'fallback', message_id, NULL, NULL, NULL FROM judged WHERE NOT accepted
-UNION ALL
-SELECT 'serving', last(message_id ORDER BY batch_id, message_id), papel,
-       last(process_date ORDER BY batch_id, message_id) FILTER (process_date IS NOT NULL),
-       last(cotacao ORDER BY batch_id, message_id) FILTER (cotacao IS NOT NULL)
-FROM judged WHERE accepted GROUP BY papel
-"""
-
-
-def ingest_live_timed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the endless ingestion, on its two-second trigger, while the retained messages are played into its topic.
-
-    The job is stopped once it has caught up with the last delivery. Returns where every message ended up.
-    """
-    lake = inputs.new_lake(spark, sf_dir)
-    deliveries = arrival_slices(inputs.messages(spark, sf_dir), LIVE_DELIVERIES)
-    ingestion = start_ingestion(lake, SOURCE, DATASET, KEY, every=LIVE_INTERVAL)
-    feed(lake.topic(DATASET), deliveries, ingestion)
-    return _sinks(lake).select("message_id", "sink", *SNAPSHOT, "cotacao")
-
-
-INGEST_LIVE_TIMED_BATCHES_SQL = f"""
-WITH {sql.MESSAGES}
-SELECT message_id, 'raw' AS sink, papel, process_date, cotacao FROM judged WHERE accepted
-UNION ALL SELECT message_id, 'fallback', NULL, NULL, NULL FROM judged WHERE NOT accepted
-"""

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.functions.times import parse_time
 from tickermere.jobs.end_to_end import carry_pages
-from tickermere.jobs.refresh import refresh, refresh_while
+from tickermere.jobs.refresh import refresh
 from tickermere.jobs.views import query_zones
 from tickermere.operators.latest import newest_versions
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.stocks import DATASET, KEY, SOURCE, TIME
-from tickermere.streaming.ingest import LIVE_INTERVAL, IncrementalRefresh, start_ingestion
-from tickermere.streaming.rehearsal import arrival_slices, feed
+from tickermere.streaming.ingest import IncrementalRefresh
 
 KEPT_VERSIONS = 3
-# A replay brings a week of messages in seconds, so its refreshes follow each other faster than the usual five minutes.
-REPLAY_REFRESH_SECONDS = 2
-REPLAY_DELIVERIES = 2
 
 ZONE_RECONCILIATION = f"""
 SELECT papel,
@@ -81,22 +75,6 @@ SELECT {sql.PACKED}, message_id FROM ({sql.newest("raw")})
 """
 
 
-def refresh_while_ingesting(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Republish the table at intervals while messages are ingested and the table is queried; return its last state."""
-    lake = inputs.new_lake(spark, sf_dir, "stock_history")
-    dataset = inputs.stock_dataset(lake)
-    deliveries = arrival_slices(inputs.messages(spark, sf_dir), REPLAY_DELIVERIES)
-    refresh(lake, SOURCE, DATASET)
-    ingestion = start_ingestion(lake, SOURCE, DATASET, every=LIVE_INTERVAL)
-    with ThreadPoolExecutor(1) as pool:
-        refreshing = pool.submit(refresh_while, ingestion, lake, dataset, REPLAY_REFRESH_SECONDS)
-        feed(lake.topic(DATASET), deliveries, ingestion, between=lambda: spark.table(dataset.table_name).count())
-        return packed(refreshing.result())
-
-
-REFRESH_WHILE_INGESTING_SQL = f"""SELECT * EXCLUDE (message_id) FROM ({PROCESSED_INCREMENTAL_MERGE_SQL})"""
-
-
 def lake_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the fetched pages through topic, validation and raw zone, and return the refreshed table."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.functions.sql_text import literal, quoted
-from tickermere.sources.files import Draft, Folder
+from tickermere.sources.files import Draft, Folder, Janitor
 
 
 class PublishedTable:
@@ -23,6 +23,7 @@ class PublishedTable:
         self.database_path = database_path
         self.name = f"{self.database}.{quoted(table)}"
         self.folder = Folder(spark, f"{database_path}/{table}")
+        self.janitor = Janitor()
 
     def read(self) -> DataFrame:
         """Read the table by its name in the catalog."""
@@ -32,10 +33,11 @@ class PublishedTable:
         """Publish the rows as a new version, unless a version has this label already, and read the table back."""
         label = label or uuid.uuid4().hex
         if not self.folder.glob(f"version-????????-{label}"):
-            with Draft(self.folder) as draft:
-                rows.write.parquet(draft.path)
-                number = max((int(name.split("-")[1]) for name in self._versions()), default=0) + 1
-                draft.publish(f"version-{number:08d}-{label}")
+            with Draft(self.folder, self.janitor) as draft:
+                rows.hint("rebalance").write.parquet(draft.path)
+                previous = max(self._versions(), default="version-0")
+                draft.publish(f"version-{int(previous.split('-')[1]) + 1:08d}-{label}")
+            self.janitor.retire(self.folder / previous)
         self.register()
         return self.read()
 

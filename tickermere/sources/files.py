@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import posixpath
 import re
+import time
 import uuid
+from collections import deque
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+READER_GRACE_SECONDS = 3600
+
 
 def escape_glob(path: str) -> str:
     """Make a pattern that matches exactly ``path``."""
@@ -49,9 +54,10 @@ class Draft(Folder):
     discarded.
     """
 
-    def __init__(self, parent: Folder):
+    def __init__(self, parent: Folder, janitor: Janitor | None = None):
         super().__init__(parent.spark, parent / f"_drafts/_{uuid.uuid4().hex}")
         self._parent = parent
+        self._janitor = janitor
         self._published = False
 
     def __enter__(self) -> Draft:
@@ -68,7 +74,26 @@ class Draft(Folder):
         if self._system.exists(target) or not self._system.rename(self._as_path(self.path), target):
             raise FileExistsError(f"Could not publish {self._parent / name}; is another writer at work?")
         self.path, self._published = self._parent / name, True
+        if self._janitor:
+            self._janitor.own[self.path] = self
 
     def discard(self) -> None:
         """Remove the folder, wherever it is by now."""
         self._system.delete(self._as_path(self.path), True)
+
+
+class Janitor:
+    """Keeps an endless job from filling the disk, by removing the job's own drafts long after they were superseded."""
+
+    def __init__(self) -> None:
+        self.own: dict[str, Draft] = {}
+        self._retired: deque[tuple[float, Draft]] = deque()
+
+    def retire(self, path: str, contents: Sequence[str] = ()) -> None:
+        """Note that a folder is superseded. It is left alone unless it and all its ``contents`` are this job's own."""
+        now = time.monotonic()
+        while self._retired and now - self._retired[0][0] >= READER_GRACE_SECONDS:
+            self._retired.popleft()[1].discard()
+        drafts = [self.own.pop(name, None) for name in (path, *contents)]
+        if all(drafts):
+            self._retired.append((now, drafts[0]))

@@ -4,14 +4,13 @@ Every append is a *load*: a folder that is written aside and renamed into place
 redone finds its label and writes nothing. Compaction opens a new *generation*, whose base load stands for all
 earlier generations::
 
-    <path>/lake_generation=00000001/lake_load=00000000-base/key_bucket=.../*.parquet
-    <path>/lake_generation=00000001/lake_load=00000001-<label>/key_bucket=.../*.parquet
+    <path>/lake_generation=00000001/lake_load=compacted.base/key_bucket=.../*.parquet
+    <path>/lake_generation=00000001/lake_load=<label>/key_bucket=.../*.parquet
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -20,94 +19,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickermere.functions.sql_text import quoted
-from tickermere.operators.joins import matching
-from tickermere.sources.files import Draft, Folder, escape_glob
+from tickermere.sources.files import Draft, Folder, Janitor, escape_glob
 
 GENERATION = "lake_generation"
 LOAD = "lake_load"
 BUCKET = "key_bucket"
-# Rows were written in ascending order of these columns, which are null for the seed.
-WRITE_ORDER = (GENERATION, LOAD)
-LAYOUT = (*WRITE_ORDER, BUCKET)
 
-LOADS_PER_GENERATION = 32
-READER_GRACE_SECONDS = 3600
-
-_BASE = f"{LOAD}=00000000-base"
+_BASE = f"{LOAD}=compacted.base"
 
 
 class LoadStore:
     """An append-only table. ``seed`` is existing Parquet data that the table starts with; it is read in place."""
 
-    def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: str | None = None, janitor: Janitor | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.seed = seed
-        self._own_loads: dict[str, Draft] = {}
-        self._retired: list[tuple[float, Draft]] = []
+        self.janitor = janitor
 
     def find(self, label: str) -> str | None:
         """Return the path of the load with this label, if there is one."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label has only letters, digits, '_' and '-': {label!r}")
-        found = self.folder.glob(f"{GENERATION}=*/{LOAD}=????????-{label}")
+        found = self.folder.glob(f"{GENERATION}=*/{LOAD}={label}")
         return self.folder / found[0] if found else None
 
     def append(self, rows: DataFrame, label: str | None = None) -> str | None:
-        """Append the rows, unless the label is taken. Returns the load's path, or None if there were no rows."""
-        label = label or uuid.uuid4().hex
+        """Append the rows, unless the label is taken. Returns the load's path, or None if there were no rows.
+
+        Earlier loads are not listed, so the cost does not grow with their number.
+        """
+        label = label or str(uuid.uuid4())
         if existing := self.find(label):
             return existing
-        with Draft(self.folder) as draft:
-            self._write(rows, draft)
+        with Draft(self.folder, self.janitor) as draft:
+            _write(rows, draft)
             if not draft.glob(f"{BUCKET}=*"):
                 return None
-            generation = max(self.folder.glob(f"{GENERATION}=*"), default=_numbered(GENERATION, 0))
-            number = max(map(_number, self._loads([generation])), default=0) + 1
-            self._publish(draft, f"{generation}/{_numbered(LOAD, number)}-{label}")
+            generation = max(self.folder.glob(f"{GENERATION}=*"), default=_generation(0))
+            draft.publish(f"{generation}/{LOAD}={label}")
         return draft.path
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """Read all rows and their ``LAYOUT`` columns. Without a schema, the result has every column of any file."""
-        return self.read_loads(*self.live(), schema)
+        """Read all rows, with their ``BUCKET``. Without a schema, the result has every column of any file."""
+        return self.read_folders(*self._live_generations(), schema)
 
-    def live(self) -> tuple[list[str], str | None]:
-        """Give the loads that readers see, oldest first, and the seed unless compaction has taken it in."""
+    def live_loads(self) -> tuple[list[str], str | None]:
+        """Give the loads that readers see, and the seed unless compaction has taken it in."""
         generations, seed = self._live_generations()
         return self._loads(generations), seed
 
-    def read_loads(self, loads: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
-        """Read exactly what an earlier call of :meth:`live` found."""
+    def read_folders(self, folders: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
+        """Read some generations or loads, and a seed."""
         if schema is not None:
-            schema = StructType([*schema.toNullable(), *(StructField(name, StringType()) for name in LAYOUT)])
+            schema = StructType([*schema.toNullable(), StructField(BUCKET, StringType())])
         parts = [self.spark.read.load(seed, "parquet", schema, mergeSchema=True)] if seed else []
-        if loads:
-            paths = [escape_glob(self.folder / name) for name in loads]
-            parts.append(self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path))
+        if folders:
+            paths = [escape_glob(self.folder / name) for name in folders]
+            loads = self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path)
+            parts.append(loads.drop(GENERATION, LOAD))
         if not parts:
             return self.spark.createDataFrame([], schema or StructType()).limit(0)
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def superseded(self) -> list[str]:
         """List the folders that compaction has made redundant. They may be removed once no reader uses them."""
-        live = self._live_generations()[0]
+        live, _ = self._live_generations()
         return [self.folder / name for name in self.folder.glob(f"{GENERATION}=*") if live and name < live[0]]
 
     def compact(self, rewrite: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
         """Replace the present rows by ``rewrite(rows)``. Readers and appending writers carry on meanwhile."""
         sealed, seed = self._live_generations()
-        if not seed and not self._loads(sealed):
+        if not sealed and not seed:
             return
-        generation = _numbered(GENERATION, max(map(_number, sealed), default=0) + 1)
-        self.folder.create(generation)
+        generation = _generation(int(max(sealed, default=_generation(0)).partition("=")[2]) + 1)
+        with Draft(self.folder, self.janitor) as opened:
+            opened.create()
+            opened.publish(generation)
         loads = self._loads(sealed)
-        with Draft(self.folder) as draft:
-            self._write(rewrite(self.read_loads(loads, seed, schema)).drop(*WRITE_ORDER), draft)
+        with Draft(self.folder, self.janitor) as base:
+            _write(rewrite(self.read_folders(sealed, seed, schema).drop(BUCKET)), base)
             if self._loads(sealed) != loads:
                 raise RuntimeError(f"A load reached {self.folder.path} just as compaction began; compact again")
-            self._publish(draft, f"{generation}/{_BASE}")
-        self._retire(loads)
+            base.publish(f"{generation}/{_BASE}")
+        if self.janitor:
+            for name in sealed:
+                self.janitor.retire(self.folder / name, [self.folder / load for load in self._loads([name])])
 
     def _live_generations(self) -> tuple[list[str], str | None]:
         """Give the generations from the newest one with a base on, and the seed unless a base includes it."""
@@ -118,72 +115,11 @@ class LoadStore:
     def _loads(self, generations: Sequence[str]) -> list[str]:
         return [load for generation in generations for load in self.folder.glob(f"{generation}/{LOAD}=*")]
 
-    def _write(self, rows: DataFrame, draft: Draft) -> None:
-        bucketed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, F.lit("0of1"))
-        bucketed.write.partitionBy(BUCKET).parquet(draft.path)
-
-    def _publish(self, draft: Draft, name: str) -> None:
-        draft.publish(name)
-        self._own_loads[name] = draft
-
-    def _retire(self, loads: Sequence[str]) -> None:
-        """Keep an endless stream from filling the disk: drop what this writer made and has long since superseded."""
-        now = time.monotonic()
-        while self._retired and now - self._retired[0][0] >= READER_GRACE_SECONDS:
-            self._retired.pop(0)[1].discard()
-        self._retired += [(now, self._own_loads.pop(name)) for name in loads if name in self._own_loads]
-
-
-class MergingStore:
-    """Keyed state that a micro-batch updates without reading or rewriting it.
-
-    Each batch appends its own contribution, in merged form. ``merge`` combines several contributions into one. It
-    runs when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact it. One writer at a time may
-    use a store.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        seed: str | None = None,
-    ):
-        self.loads = LoadStore(spark, path, seed)
-        self.schema = StructType.fromDDL(schema)
-        self.merge = merge
-
-    def add(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add a contribution, unless one with this label is there."""
-        if label and self.loads.find(label):
-            return
-        if len(self.loads.live()[0]) >= LOADS_PER_GENERATION:
-            self.compact()
-        self.loads.append(self._conformed(rows), label)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Read the merged rows, or just those whose key columns occur in ``only``."""
-        loads, seed = self.loads.live()
-        rows = self.loads.read_loads(loads, seed, self.schema)
-        wanted = rows if only is None else matching(rows, only, only.columns)
-        return self._merged(wanted) if len(loads) + bool(seed) > 1 else self._conformed(wanted)
-
-    def compact(self) -> None:
-        """Write the merged rows out, so that later reads have less to merge."""
-        self.loads.compact(self._merged, self.schema)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(self.merge(rows))
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema)
-        return rows.selectExpr(*casts)
-
 
-def _numbered(column: str, number: int) -> str:
-    return f"{column}={number:08d}"
+def _generation(number: int) -> str:
+    return f"{GENERATION}={number:08d}"
 
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2][:8])
+def _write(rows: DataFrame, draft: Draft) -> None:
+    bucketed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, F.lit("0of1"))
+    bucketed.write.partitionBy(BUCKET).parquet(draft.path)

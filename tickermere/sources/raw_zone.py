@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import literal, name_list, quoted
-from tickermere.sources.loads import BUCKET, LAYOUT, WRITE_ORDER, LoadStore
+from tickermere.sources.loads import BUCKET, LoadStore
 from tickermere.sources.tables import read_table
 
 # Optional columns beside the contract's, all bigint: where a row came from, and how many rows it stands for.
@@ -65,10 +65,10 @@ class RawZone:
 
     def _read(self, extra: Sequence[str] = ()) -> DataFrame:
         schema = StructType([*self.dataset.schema, *(StructField(name, LongType()) for name in extra)])
-        return self.loads.read(schema).drop(*WRITE_ORDER)
+        return self.loads.read(schema)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
-        content = [name for name in rows.columns if name not in (*LINEAGE, COPIES, *LAYOUT)]
+        content = [name for name in rows.columns if name not in (*LINEAGE, COPIES)]
         weight = f"coalesce({COPIES}, 1)" if COPIES in rows.columns else "1"
         first_origin = [F.min(name).alias(name) for name in LINEAGE if name in rows.columns]
         folded = rows.groupBy(F.expr(f"struct({name_list(content)}) AS _row")).agg(

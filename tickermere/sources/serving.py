@@ -14,7 +14,7 @@ from tickermere.operators.columns import compute_once
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import last_per_key
 from tickermere.operators.messages import ARRIVAL
-from tickermere.sources.loads import WRITE_ORDER, MergingStore
+from tickermere.sources.state import WRITE_NO, MergingStore
 
 _ITEMS = "array<struct<field_name: string, field_value: string>>"
 # ``message_id`` is the last message that wrote to the entry. A write with ``replaces`` voids the earlier ones.
@@ -121,7 +121,7 @@ def _as_writes(rows: DataFrame, dataset: Dataset, prefix: str, replaces: bool) -
 
 def _merge_writes(writes: DataFrame) -> DataFrame:
     """Play each entry's writes in order. An entry has at most one per load, and compaction bounds the loads."""
-    history = f"sort_array(collect_list(struct({name_list(WRITE_ORDER)}, replaces, message_id, hash_fields)))"
+    history = f"sort_array(collect_list(struct({WRITE_NO}, replaces, message_id, hash_fields)))"
     items = f"""aggregate(history, CAST(array() AS {_ITEMS}),
         (held, write) -> IF(write.replaces, write.hash_fields, concat(held, write.hash_fields)))"""
     return (

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tickermere.sources.loads import LAYOUT, LoadStore
+from tickermere.sources.loads import BUCKET, LoadStore
 from tickermere.sources.tables import read_table, spread, stream_table
 
 # ``batch_id`` names the delivery that a message came with. ``reasons`` is set on fallback topics only.
@@ -49,7 +51,7 @@ class FolderTopic:
         self.schema = StructType.fromDDL(MESSAGE_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._after_retained(self.loads.read(self.schema).drop(*LAYOUT), read_table)
+        return self._after_retained(self.loads.read(self.schema).drop(BUCKET), read_table)
 
     def read_stream(self) -> DataFrame:
         self.loads.folder.create()
@@ -65,18 +67,13 @@ class FolderTopic:
         columns = (f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         self.loads.append(messages.selectExpr(*columns), label)
 
-    def _after_retained(self, published: DataFrame, read) -> DataFrame:
+    def _after_retained(self, published: DataFrame, read: Callable[..., DataFrame]) -> DataFrame:
         if not self.retained:
             return published
         return spread(read(self.spark, self.retained, self.schema), self.retained).unionByName(published)
 
     def _last_ids(self) -> tuple[int, int]:
-        loads, _ = self.loads.live()
-        newest = self.loads.folder / loads[-1] if loads else self.retained
-        if not newest:
-            return -1, -1
-        ids = read_table(self.spark, newest, self.schema)
-        return tuple(ids.selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(message_id), -1)").first())
+        return tuple(self.read().selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(message_id), -1)").first())
 
 
 class KafkaTopic:
@@ -124,6 +121,6 @@ class KafkaTopic:
             columns.append(F.expr(f"array({header}) AS headers"))
         return messages.select(*columns)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": True, **self.connection}
         return self.from_records(reader.format("kafka").options(**options).load())

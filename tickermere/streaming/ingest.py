@@ -97,7 +97,7 @@ class IncrementalRefresh(ValidatingJob):
                 self._publish_latest(held.unionByName(news), label)
 
     def _publish_latest(self, rows: DataFrame, label: str) -> None:
-        self.table.replace(latest_per_key(rows, self.dataset.key, self.dataset.time_field).hint("rebalance"), label)
+        self.table.replace(latest_per_key(rows, self.dataset.key, self.dataset.time_field), label)
 
 
 def start_ingestion(

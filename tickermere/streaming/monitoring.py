@@ -16,7 +16,7 @@ from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.ordered import as_of_join
 from tickermere.operators.validation import STRICT, is_valid
 from tickermere.session import settings
-from tickermere.sources.loads import LAYOUT, WRITE_ORDER, MergingStore
+from tickermere.sources.state import WRITE_NO, MergingStore
 from tickermere.streaming.job import StreamJob
 
 RECOVERY_SECONDS = 24 * HOUR
@@ -44,7 +44,7 @@ class TopicHealth(StreamJob):
         schema = """partition_no int, hour_start timestamp, messages bigint, payload_bytes bigint,
             malformed bigint, invalid bigint, max_delay_seconds bigint"""
         self.figures = MergingStore(
-            spark, f"{folder}/figures", schema, lambda rows: last_per_key(rows, _HEALTH_KEY, WRITE_ORDER)
+            spark, f"{folder}/figures", schema, lambda rows: last_per_key(rows, _HEALTH_KEY, [WRITE_NO])
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -178,5 +178,5 @@ class RejectRecovery(StreamJob):
 
     def _stored_near(self, store: MergingStore, stored_time: str, news: DataFrame, new_time: str) -> DataFrame:
         """Read the stored rows that share a key with ``news`` and lie within the recovery time of its span."""
-        stored = store.loads.read(store.schema).drop(*LAYOUT)
-        return matching(within_span(stored, stored_time, news, new_time, RECOVERY_SECONDS), news, [self.dataset.key])
+        near = within_span(store.contributions(), stored_time, news, new_time, RECOVERY_SECONDS)
+        return matching(near, news, [self.dataset.key])

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from tickermere.functions.times import HOUR, MINUTE, period_no, seconds_between, utc_hour
 from tickermere.operators.joins import absent_from, join_on, within_span
-from tickermere.operators.latest import first_per_key, last_per_key, latest_times
+from tickermere.operators.latest import first_per_key, latest_times
 from tickermere.operators.messages import ARRIVAL
 from tickermere.operators.ordered import Before, running, sampled_chunks
-from tickermere.sources.loads import LAYOUT, LoadStore, MergingStore
+from tickermere.sources.loads import BUCKET, LoadStore
+from tickermere.sources.state import MergingStore
 from tickermere.stocks import KEY, SNAPSHOT, TIME, message_quotes, message_snapshots, price_ratio
 from tickermere.streaming.job import StreamJob
 
@@ -37,7 +38,7 @@ class AppendingJob(StreamJob):
         self.sink = LoadStore(spark, f"{folder}/result")
 
     def result(self) -> DataFrame:
-        return self.sink.read(StructType.fromDDL(self.result_schema)).drop(*LAYOUT)
+        return self.sink.read(StructType.fromDDL(self.result_schema)).drop(BUCKET)
 
 
 class Deduplication(AppendingJob):
