@@ -48,7 +48,7 @@ def delivery(spark: SparkSession, *payloads: str | None) -> DataFrame:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.lakes import QUOTE_SCHEMA, delivery, payload
 from tickermere.cli import main
+from tickermere.streaming.watch import JOB_NAMES
 
 
 def test_a_lake_is_filled_repaired_and_queried(spark, awkward, tmp_path, capsys):
@@ -43,6 +44,15 @@ def test_a_contract_may_be_a_schema_file(spark, lake, tmp_path):
     assert spark.table("mesa.quotes").count() == 1
 
 
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_every_stream_job_runs_on_a_lake(spark, awkward, lake, tmp_path, name):
+    lake.topic("stockFallback").publish(delivery(spark, payload("HOT3", 1)))
+    options = ["--lake", lake.root, "--contracts", f"{awkward}/dataset_contracts.parquet"]
+    seed = ["--seed", f"topics/stock={awkward}/stock_messages.parquet"]
+    main(["watch", name, "--once", *options, *seed, "--output", f"{tmp_path}/result"])
+    assert pq.read_table(tmp_path / "result").num_rows > 0
+
+
 def test_a_query_runs_by_name(spark, awkward, capsys):
     main(["query", "prices.max_drawdown", "--tables", awkward])
     assert "trough_day" in capsys.readouterr().out

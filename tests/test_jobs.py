@@ -1,6 +1,7 @@
 """Whole jobs on a small lake: restarts, reruns and concurrent use."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from types import SimpleNamespace
@@ -80,6 +81,14 @@ def test_the_presence_policy_serves_keyed_rows_under_the_dotted_name(lake):
     assert tuples(lake.serving(QUOTES).entries().select("entry_key")) == [("mesa.quotes:A",)]
 
 
+def test_a_lake_may_have_a_relative_path_with_spaces(lake, tmp_path):
+    nearby = replace(lake, root=os.path.relpath(tmp_path / "my lake"))
+    publish(nearby, payload("A", 1))
+    start_ingestion(nearby, "mesa", "quotes").awaitTermination()
+    for _ in range(2):
+        assert_rows(refresh(nearby, "mesa", "quotes"), [quote("A", 1)])
+
+
 def test_the_key_can_be_chosen_per_run(spark, lake):
     lake.raw(QUOTES).append(quotes(spark, quote("A", 1, sector="x"), quote("B", 2, sector="x")))
     assert_rows(refresh(lake, "mesa", "quotes", key="setor"), [quote("B", 2, sector="x")])

@@ -61,6 +61,13 @@ def test_running_aggregates_carry_across_sampled_chunks(spark, rng):
     assert_rows(found, tuples(expected))
 
 
+def test_a_key_that_is_hot_within_one_minute_is_still_cut_up(spark):
+    key = "IF(id % 3 = 0, 'hot', string(id)) AS key"
+    rows = spark.range(30_000).selectExpr(key, "timestamp_millis(id) AS `the time`")
+    chunks = rows.where("key = 'hot'").selectExpr(f"{sampled_chunks(rows, rows.columns, rows_per_chunk=500)} AS chunk")
+    assert max(size for _, size in tuples(chunks.groupBy("chunk").count())) <= 1000
+
+
 def test_exponential_averages_stay_exact_over_a_long_series(spark, rng):
     values = [rng.uniform(0.01, 1e8) for _ in range(7000)]
     expected, held = [], [values[0]] * 2

@@ -23,6 +23,7 @@ from tickermere.sources.raw_zone import DEFAULT_BUCKETS
 from tickermere.sources.tables import read_table, spread
 from tickermere.sources.topics import as_rejects
 from tickermere.streaming.ingest import LIVE_INTERVAL, start_ingestion
+from tickermere.streaming.watch import JOB_NAMES, watch
 
 POLICIES = {
     "batch": validation.WHOLE_BATCH,
@@ -64,13 +65,18 @@ def _scrape(spark: SparkSession, options: Options) -> DataFrame:
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Validate the dataset's topic into the raw zone, the serving store and the fallback topic."""
     lake, dataset = _dataset(spark, options)
-    every = None if options.once else options.every
-    ingestion = start_ingestion(lake, dataset.source, dataset.name, dataset.key, POLICIES[options.policy], every)
+    policy = POLICIES[options.policy]
+    ingestion = start_ingestion(lake, dataset.source, dataset.name, dataset.key, policy, options.every)
     if options.refresh:
         refresh_while(ingestion, lake, dataset, options.refresh)
     ingestion.awaitTermination()
 
 
+def _watch(spark: SparkSession, options: Options) -> DataFrame:
+    """Run an analytic stream job on the dataset's topic."""
+    return watch(*_dataset(spark, options), options.name, options.every)
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Replace the dataset's processed table."""
     publish_processed(*_dataset(spark, options), options.job, **options.arguments)
@@ -147,7 +153,7 @@ def _seed(text: str) -> tuple[str, str]:
 
 
 def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
-    lake, pages, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake, pages, trigger, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     contracts = lake.add_mutually_exclusive_group(required=True)
     contracts.add_argument("--contracts", help="Parquet table of contracts")
@@ -163,13 +169,15 @@ def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
     tickers = pages.add_mutually_exclusive_group(required=True)
     tickers.add_argument("--tickers", help="tickers, separated by commas")
     tickers.add_argument("--watchlists", help="Parquet table with a column papel")
+    trigger.add_argument("--every", default=LIVE_INTERVAL, help="interval between micro-batches")
+    trigger.add_argument("--once", dest="every", action="store_const", const=None, help="stop after what has arrived")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
-    return lake, pages, output
+    return lake, pages, trigger, output
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands."""
-    lake, pages, output = _option_groups()
+    lake, pages, trigger, output = _option_groups()
     parser = argparse.ArgumentParser(prog="tickermere", description="A contract-driven data lake for company figures.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -179,13 +187,12 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("scrape", _scrape, lake, pages, output)
-    ingest = command("ingest", _ingest, lake)
+    ingest = command("ingest", _ingest, lake, trigger)
     ingest.add_argument("--policy", choices=POLICIES, default="batch")
-    ingest.add_argument("--every", default=LIVE_INTERVAL, help="interval between micro-batches")
-    ingest.add_argument("--once", action="store_true", help="stop after the messages that have arrived")
     ingest.add_argument(
         "--refresh", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="also refresh the table"
     )
+    command("watch", _watch, lake, trigger, output).add_argument("name", choices=JOB_NAMES)
     refresh = command("refresh", _refresh, lake)
     refresh.add_argument("--job", type=_function, metavar="MODULE:FUNCTION", help="replaces the default processing")
     refresh.add_argument("--arguments", type=json.loads, default={}, metavar="JSON", help="keywords for the job")

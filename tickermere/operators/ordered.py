@@ -14,12 +14,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tickermere.functions.sql_text import literal, name_list, quoted
-from tickermere.functions.times import DAY, period_no
+from tickermere.functions.sql_text import let, literal, name_list, quoted
 from tickermere.operators.joins import join_on
 
-ROWS_PER_CHUNK = 50_000
+ROWS_PER_CHUNK = 20_000
 MAX_SAMPLED_CHUNKS = 8192
 SAMPLES_PER_CHUNK = 20
 
@@ -72,8 +72,9 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: s
 
 
 def sampled_chunks(rows: DataFrame, order: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK) -> str:
-    """Make a ``chunk`` expression for an order that has no natural periods, such as ids.
+    """Make a ``chunk`` expression that cuts the rows, sorted by ``order``, into about equal stretches.
 
+    Put the group's keys first in ``order``: small groups then stay whole, and a hot one gets its share of the cuts.
     A sample of bounded size places the cuts, and each row finds its chunk by binary search. The cuts decide only how
     the work is shared, never the result.
     """
@@ -86,21 +87,13 @@ def sampled_chunks(rows: DataFrame, order: Sequence[str], rows_per_chunk: int =
     points = sample.selectExpr(f"transform(sort_array(collect_list({position})), point -> to_json(point))").first()[0]
     step = max(1, len(points) // chunks)
     cuts = points[step::step]
-    cut_array = f"from_json({literal('[' + ','.join(cuts) + ']')}, {literal(f'array<{sample.schema.simpleString()}>')})"
-    strides = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
-    advance = f"IF(get({cut_array}, _passed + _stride - 1) <= {position}, _passed + _stride, _passed)"
-    return f"aggregate(array({strides}), 0, (_passed, _stride) -> {advance})"
-
-
-def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    *,
-    forward: bool = False,
-    chunk_seconds: int = DAY,
-) -> DataFrame:
+    cut_array = f"from_json({literal('[' + ','.join(cuts) + ']')}, {literal(ArrayType(sample.schema).json())})"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(1, len(cuts).bit_length()))))
+    advance = f"IF(get({cut_array}, _passed + _stride - 1) <= _position, _passed + _stride, _passed)"
+    return let("_position", position, f"aggregate(array({strides}), 0, (_passed, _stride) -> {advance})")
+
+
+def as_of_join(rows: DataFrame, events: DataFrame, key: str, time: str, *, forward: bool = False) -> DataFrame:
     """Add ``nearest``: the event of the same key that comes last strictly before each row, null if there is none.
 
     ``nearest`` is a struct of the event's time and its other columns; among events of one time the greatest wins.
@@ -110,12 +103,11 @@ def as_of_join(
     pick, scope = ("min", After) if forward else ("max", Before)
     details = [name for name in events.columns if name not in (key, time)]
     instant = [quoted(key), quoted(time)]
-    timeline = (
+    both = (
         events.selectExpr(*instant, f"struct({name_list([time, *details])}) AS _event", "false AS _asked")
         .unionByName(rows.selectExpr(*instant, "true AS _asked"), allowMissingColumns=True)
         .where(f"{quoted(key)} IS NOT NULL AND {quoted(time)} IS NOT NULL")
-        .groupBy(*instant)
-        .agg(F.expr(f"{pick}(_event) AS _event"), F.expr("max(_asked) AS _asked"))
     )
-    answers = running(timeline, [key], [time], period_no(quoted(time), chunk_seconds), nearest=scope(pick, "_event"))
+    timeline = both.groupBy(*instant).agg(F.expr(f"{pick}(_event) AS _event"), F.expr("max(_asked) AS _asked"))
+    answers = running(timeline, [key], [time], sampled_chunks(both, [key, time]), nearest=scope(pick, "_event"))
     return join_on(rows, answers.where("_asked").drop("_event", "_asked"), [key, time], "left")

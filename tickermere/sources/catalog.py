@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,6 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, database_path: str, database: str, table: str):
         self.spark = spark
         self.database = quoted(database)
-        self.database_path = database_path
         self.name = f"{self.database}.{quoted(table)}"
         self.folder = Folder(spark, f"{database_path}/{table}")
         self.janitor = Janitor()
@@ -48,7 +48,8 @@ class PublishedTable:
             return False
         path = self.folder / versions[-1]
         schema = self.spark.read.parquet(path).schema
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self.database_path)}")
+        database_path = posixpath.dirname(self.folder.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(database_path)}")
         if self.spark.catalog.tableExists(self.name):
             if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is not an external table, so replacing it would destroy its data")

@@ -24,9 +24,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against the warehouse, so it is made absolute here.
+        self.path = self._system.makeQualified(self._as_path(path)).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

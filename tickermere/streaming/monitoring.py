@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickermere.datasets import Dataset, required_fields
 from tickermere.functions.sql_text import quoted
-from tickermere.functions.times import HOUR, MINUTE, parse_time, seconds_between, utc_hour
+from tickermere.functions.times import HOUR, parse_time, seconds_between, utc_hour
 from tickermere.operators.joins import matching, within_span
 from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
@@ -160,7 +160,6 @@ class RejectRecovery(StreamJob):
             self.dataset.key,
             "rejected_at",
             forward=True,
-            chunk_seconds=10 * MINUTE,
         )
         in_time = f"{seconds_between('rejected_at', 'nearest.rejected_at')} <= {RECOVERY_SECONDS}"
         self.matches.add(
