@@ -129,6 +129,17 @@ def test_an_incremental_refresh_can_start_after_the_ingestion(lake):
     assert_rows(job.table.read(), [(*quote("A", 1), 0), (*quote("A", 1), 1), (*quote("B", 2), 2)])
 
 
+def test_a_restart_keeps_the_increments_after_the_starting_version_is_gone(lake, monkeypatch):
+    monkeypatch.setattr("tickermere.sources.files.READER_GRACE_SECONDS", 0)
+    job = IncrementalRefresh(lake, QUOTES)
+    for ticker in "AB":
+        publish(lake, payload(ticker, 1))
+        job.catch_up()
+    assert len(job.table.superseded()) == 1
+    IncrementalRefresh(lake, QUOTES).catch_up()
+    assert job.table.read().count() == 2
+
+
 def test_a_second_backfill_inserts_nothing(spark, lake):
     lake.raw(QUOTES).append(quotes(spark, quote("A", 1), quote("A", 1)))
     publish(lake, payload("A", 1, 9), payload("B", 1, 2), payload("B", 1, 3))

@@ -12,6 +12,7 @@ from tests.support.lakes import frame
 from tickermere.operators.clipping import sigma_clip
 from tickermere.operators.components import connected_components
 from tickermere.operators.correlation import correlate_within_groups
+from tickermere.operators.joins import look_up_in_place
 from tickermere.operators.latest import latest_per_key, newest_versions
 from tickermere.operators.learning import k_means, least_squares, nearest_centroid
 from tickermere.operators.neighbours import nearest_neighbours
@@ -44,6 +45,15 @@ def test_newest_rows_are_the_same_whichever_keys_are_heavy(spark, rng, heavy_key
     assert_rows(two_versions, [row for row in ranked if row[3] <= 2])
 
 
+@pytest.mark.parametrize("heavy_keys", [1, 5, 1000])
+def test_a_lookup_is_the_same_whichever_keys_are_heavy(spark, rng, heavy_keys):
+    rows = [(rng.choice([None, None, None, 0, 0, 0, *range(1, 6)]), number) for number in range(100)]
+    names = {None: "none", 1: "one", 2: "two"}
+    table = frame(spark, "key int, name string", list(names.items()))
+    found = look_up_in_place(frame(spark, "key int, number int", rows), table, "key", heavy_keys)
+    assert_rows(found, [(key, number, names.get(key)) for key, number in rows])
+
+
 def test_running_aggregates_carry_across_sampled_chunks(spark, rng):
     keys, values = [None, "a", "hot", "hot"], [None, *range(99)]
     rows = [(rng.choice(keys), step, rng.choice(values)) for step in range(-1000, 1000)]

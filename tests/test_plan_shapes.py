@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support.lakes import executed_plan
+from tickermere.analytics.history import daily_sketches
 from tickermere.analytics.prices import daily_bars, top_movers
 from tickermere.jobs.scrape import pages_to_messages
 from tickermere.operators.joins import join_on
@@ -43,6 +44,11 @@ def test_daily_bars_read_three_columns_and_push_their_filter_down(spark, awkward
     assert "GreaterThan(cotacao,0.00)" in plan
 
 
+def test_daily_sketches_read_two_columns(spark, awkward):
+    plan = executed_plan(daily_sketches(inputs.history(spark, awkward), "papel", "process_date"))
+    assert "ReadSchema: struct<papel:string,process_date:timestamp>" in plan
+
+
 def test_the_serving_view_pushes_its_prefix_down_and_needs_no_shuffle(spark, awkward):
     plan = executed_plan(serving_view(spark, awkward))
     assert "StringStartsWith(entry_key,bolsa:stock:)" in plan and "Exchange" not in plan

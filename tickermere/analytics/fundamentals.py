@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.functions.sql_text import literal, quoted, struct_of
+from tickermere.functions.sql_text import quoted
 from tickermere.functions.times import utc_day
 from tickermere.operators.clipping import sigma_clip
-from tickermere.operators.columns import stack_fields
+from tickermere.operators.columns import LANE, stack_fields, with_lane
 from tickermere.operators.components import connected_components
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import current_values
@@ -23,8 +23,8 @@ PRICE_TO_EARNINGS = RATIO_PREFIX + "pl"
 AUDIT_TOLERANCE_PERCENT = 1
 SCREEN_PLACES = 30
 PERCENTILES = (1, 25, 50, 75, 99)
-# An estimated percentile is off by at most one part in this many of the values.
-PERCENTILE_ACCURACY = 1000
+# With this size an estimated percentile is, as a rule, within a thousandth of the values of the true one.
+QUANTILE_SKETCH_SIZE = 3000
 
 
 def statements(history: DataFrame) -> DataFrame:
@@ -115,24 +115,23 @@ def sector_percentiles(history: DataFrame) -> DataFrame:
 
 
 def ratio_quantiles(history: DataFrame) -> DataFrame:
-    """Estimate percentiles of every ratio per sector. Only sketches of bounded size are shuffled."""
+    """Estimate percentiles of every ratio per sector. Only KLL sketches of the ratios, in hundredths, are shuffled."""
+    ratios = ratio_fields(history)
+    sketches = [
+        F.expr(f"kll_sketch_agg_bigint(bigint({quoted(name)} * 100), {QUANTILE_SKETCH_SIZE}) AS {quoted(name)}")
+        for name in ratios
+    ]
+    per_lane = with_lane(history).groupBy("setor", LANE).agg(*sketches)
     shares = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    summaries = ", ".join(
-        struct_of(
-            {
-                "field_name": literal(name),
-                "value_count": f"count({quoted(name)})",
-                "estimates": f"approx_percentile({quoted(name)}, array({shares}), {PERCENTILE_ACCURACY})",
-            }
-        )
-        for name in ratio_fields(history)
-    )
-    estimates = f"inline(arrays_zip(array{PERCENTILES}, estimates)) AS (percentile, estimate)"
+    estimates = f"arrays_zip(array{PERCENTILES}, kll_sketch_get_quantile_bigint(sketch, array({shares})))"
     return (
-        history.groupBy("setor")
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr("setor", "inline(summaries)")
-        .selectExpr("*", estimates)
+        stack_fields(per_lane, ["setor"], {name: quoted(name) for name in ratios})
+        .groupBy("setor", "field_name")
+        .agg(F.expr(f"kll_merge_agg_bigint(field_value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr("*", "kll_sketch_get_n_bigint(sketch) AS value_count")
+        .where("value_count > 0")
+        .selectExpr("*", f"inline({estimates}) AS (percentile, hundredths)")
+        .selectExpr("*", "CAST(hundredths * 0.01 AS DECIMAL(10, 2)) AS estimate")
         .select("setor", "field_name", "percentile", "value_count", "estimate")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickermere.functions.sql_text import name_list, names_where, quoted, struct_of, text_array
 from tickermere.functions.stored_text import to_stored_text
 from tickermere.functions.times import utc_day, utc_month
-from tickermere.operators.columns import compute_once, with_every_field
+from tickermere.operators.columns import LANE, compute_once, with_every_field, with_lane
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import latest_times
 from tickermere.operators.ordered import After, Before, running, sampled_chunks
@@ -162,13 +162,19 @@ def gaps(history: DataFrame, key: str, time: str, longer_than_seconds: int) -> D
 def daily_sketches(history: DataFrame, key: str, time: str) -> DataFrame:
     """Summarise each day by its row count and by HyperLogLog sketches of its keys and snapshots."""
     return (
-        _snapshot_rows(history, key, time)
-        .groupBy(F.expr(f"{utc_day(quoted(time))} AS day"))
+        with_lane(_snapshot_rows(history, key, time))
+        .groupBy(F.expr(f"{utc_day(quoted(time))} AS day"), LANE)
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"hll_sketch_agg(xxhash64({quoted(key)}), {SKETCH_PRECISION}) AS key_sketch"),
             F.expr(f"hll_sketch_agg(xxhash64({name_list([key, time])}), {SKETCH_PRECISION}) AS snapshot_sketch"),
         )
+        .groupBy("day")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("hll_union_agg(key_sketch) AS key_sketch"),
+            F.expr("hll_union_agg(snapshot_sketch) AS snapshot_sketch"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickermere.datasets import Dataset
 from tickermere.lake import Lake
 from tickermere.operators.joins import absent_from, join_on
-from tickermere.operators.latest import first_per_key, last_per_key
+from tickermere.operators.latest import first_per_key, last_per_key, latest_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import ERROR_FIELD, STRICT, WHOLE_BATCH, Policy, accepted_messages, judge, route
 from tickermere.session import cached, materialize
@@ -72,7 +72,8 @@ def load_serving(lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH) ->
 
 def _newest_raw_rows(lake: Lake, dataset: Dataset) -> DataFrame:
     others = sorted(set(dataset.schema.names) - {dataset.key, dataset.time_field})
-    return last_per_key(lake.raw(dataset).read(), [dataset.key], [dataset.time_field, *others])
+    newest = latest_per_key(lake.raw(dataset).read(), dataset.key, dataset.time_field)
+    return last_per_key(newest, [dataset.key], [dataset.time_field, *others])
 
 
 def rebuild_serving(lake: Lake, dataset: Dataset) -> None:

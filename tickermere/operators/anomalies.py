@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import quoted, struct_of, text_array
 from tickermere.operators.columns import compute_once
-from tickermere.operators.joins import join_on
+from tickermere.operators.joins import look_up_in_place
 from tickermere.session import materialize
 
 # A key's own variance is blended with this many rows' worth of the field's variance within all keys.
@@ -70,7 +70,7 @@ def score_anomalies(rows: DataFrame, key: str, fields: Sequence[str], keep: Sequ
     numbers = rows.selectExpr(*map(quoted, dict.fromkeys([key, *keep])), f"{_numbers(fields)} AS _numbers")
     squares = f"zip_with(_numbers, norms, (number, norm) -> pow({_level('number')} - norm.mean, 2))"
     scores = f"zip_with({squares}, norms, (square, norm) -> square / (norm.spread - norm.pull * square))"
-    scored = compute_once(join_on(numbers, learn_norms(rows, key, fields), [key], "left"), _scores=scores)
+    scored = compute_once(look_up_in_place(numbers, learn_norms(rows, key, fields), key), _scores=scores)
     return scored.selectExpr("*", "int(array_position(_scores, array_max(_scores))) - 1 AS _worst").selectExpr(
         *map(quoted, keep),
         "coalesce(sqrt(_scores[_worst]), 0) AS anomaly_score",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from tickermere.functions.sql_text import literal, quoted, struct_of, text_array
 
 VALUE = "_value"
+LANE = "_lane"
+LANES = 256
 
 
 def compute_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -43,6 +45,14 @@ def convert_columns(rows: DataFrame, conversions: Mapping[str, tuple[str, str]],
     return (compute_once(rows, **arrays) if arrays else rows).selectExpr(*outputs.values())
 
 
+def with_lane(rows: DataFrame) -> DataFrame:
+    """Add ``LANE``, which is constant within a task.
+
+    Grouping by it first merges sketches in two steps, so that no task receives one from every task of a large scan.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() % {LANES} AS {LANE}")
+
+
 def stack_fields(rows: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Give a row ``(*keep, field_name, field_value)`` per input row and named expression."""
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())

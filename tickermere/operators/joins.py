@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import quoted
+from tickermere.session import materialize
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +22,24 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def find_heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
+    """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
+    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))
+    return sizes.where(F.expr(f"_rows * {at_most}D") > rows.selectExpr("count(*)").scalar()).drop("_rows")
+
+
+def look_up_in_place(rows: DataFrame, table: DataFrame, key: str, heavy_keys: int = 1000) -> DataFrame:
+    """Left-join a table with one row per key, ahead of work that is costly per row.
+
+    Adaptive execution only splits partitions of many bytes. Here the table's rows for the few heavy keys are
+    broadcast, so that those keys' rows are not shuffled at all.
+    """
+    heavy = F.broadcast(materialize(find_heavy_keys(rows, key, heavy_keys)))
+    for_heavy = F.broadcast(join_on(table, heavy, [key], "left_semi"))
+    hot = join_on(join_on(rows, heavy, [key], "left_semi"), for_heavy, [key], "left")
+    return hot.unionByName(join_on(join_on(rows, heavy, [key], "left_anti"), table, [key], "left"))
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in ``wanted``."""
     return join_on(rows, wanted.select(*map(quoted, keys)).distinct(), keys, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import name_list, quoted, struct_of
-from tickermere.operators.joins import join_on
+from tickermere.operators.joins import find_heavy_keys, join_on
 
 # The most keys that are ever broadcast.
 HEAVY_KEYS = 100_000
@@ -21,7 +21,7 @@ def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, key: str, time: str = "process_date", heavy_keys: int = HEAVY_KEYS) -> DataFrame:
     """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key."""
-    heavy = _heavy_keys(rows, key, heavy_keys, f"array(struct(max({quoted(time)}) AS time)) AS _times")
+    heavy = find_heavy_keys(rows, key, heavy_keys, f"array(struct(max({quoted(time)}) AS time)) AS _times")
     return _keep_newest(rows, key, time, 1, heavy).drop("version_rank")
 
 
@@ -30,7 +30,7 @@ def newest_versions(
 ) -> DataFrame:
     """Keep the rows of each key's newest distinct times, and add ``version_rank``, which is 1 for the newest."""
     heavy = (
-        join_on(rows, F.broadcast(_heavy_keys(rows, key, heavy_keys)), [key], "left_semi")
+        join_on(rows, F.broadcast(find_heavy_keys(rows, key, heavy_keys)), [key], "left_semi")
         .selectExpr(quoted(key), f"{quoted(time)} AS _time")
         .distinct()
         .selectExpr("*", f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY _time DESC) AS _rank")
@@ -41,12 +41,6 @@ def newest_versions(
     return _keep_newest(rows, key, time, int(versions), heavy)
 
 
-def _heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
-    """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
-    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))
-    return sizes.where(F.expr(f"_rows * {at_most}D") > rows.selectExpr("count(*)").scalar()).drop("_rows")
-
-
 def _keep_newest(rows: DataFrame, key: str, time: str, versions: int, heavy: DataFrame) -> DataFrame:
     """Shuffle only the rows that may be kept.
 

@@ -85,7 +85,10 @@ class IncrementalRefresh(ValidatingJob):
         self.table = lake.processed(dataset)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._publish_latest(self.raw.read(["message_id"]), "start")
+        if self.is_resuming():
+            self.table.register()
+        else:
+            self._publish_latest(self.raw.read(["message_id"]))
         return super().start(messages, every)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -96,7 +99,7 @@ class IncrementalRefresh(ValidatingJob):
                 news = absent_from(accepted, held, [self.dataset.key, "message_id"])
                 self._publish_latest(held.unionByName(news), label)
 
-    def _publish_latest(self, rows: DataFrame, label: str) -> None:
+    def _publish_latest(self, rows: DataFrame, label: str | None = None) -> None:
         self.table.replace(latest_per_key(rows, self.dataset.key, self.dataset.time_field), label)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickermere.session import cached
+from tickermere.sources.files import Folder
 
 
 class StreamJob(ABC):
@@ -27,6 +28,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, label: str) -> None:
         """Write one cached micro-batch to the sinks. A batch that is redone has the same label."""
 
+    def is_resuming(self) -> bool:
+        """Tell whether an earlier run has begun a micro-batch."""
+        return bool(Folder(self.spark, self.folder).glob("checkpoint/offsets/[0-9]*"))
+
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Close a micro-batch at the interval ``every``, without end. By default, stop after what has arrived."""
         return (

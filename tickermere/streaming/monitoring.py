@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickermere.datasets import Dataset, required_fields
 from tickermere.functions.sql_text import quoted
 from tickermere.functions.times import HOUR, parse_time, seconds_between, utc_hour
+from tickermere.operators.columns import LANE, with_lane
 from tickermere.operators.joins import matching, within_span
 from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
@@ -24,7 +25,6 @@ RECOVERY_SECONDS = 24 * HOUR
 # With this many counters a count is off by less than a thousandth of all messages.
 TRACKED_KEYS = 3000
 HOT_SHARE = 0.0075
-SKETCH_LANES = 64
 
 HEALTH_STATE_STORES = 4
 _HEALTH_KEY = ("partition_no", "hour_start")
@@ -100,8 +100,7 @@ class HotKeys(StreamJob):
         return conform(messages, StructType([StructField(self.key, StringType())])).dropna()
 
     def process(self, batch: DataFrame, label: str) -> None:
-        # Sketches are combined in two steps, so that no task receives one from every partition.
-        lanes = batch.withColumn("_lane", F.expr(f"spark_partition_id() % {SKETCH_LANES}")).groupBy("_lane")
+        lanes = with_lane(batch).groupBy(LANE)
         sketch = F.expr(f"approx_top_k_accumulate({quoted(self.key)}, {TRACKED_KEYS}) AS sketch")
         self.summary.add(_combine_sketches(lanes.agg(sketch, F.expr("count(*) AS messages"))), label)
 

@@ -115,8 +115,9 @@ class ArrivalStates(AppendingJob):
         )
 
     def start_from(self, history: DataFrame) -> None:
-        """Take the known times from stored snapshots. Only the first call has an effect."""
-        self.known.add(latest_times(history, KEY, TIME), "history")
+        """Take the known times from stored snapshots, unless the job has begun already."""
+        if not self.is_resuming():
+            self.known.add(latest_times(history, KEY, TIME), "history")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_snapshots(messages, ARRIVAL)
