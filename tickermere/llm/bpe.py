@@ -13,6 +13,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -119,6 +120,10 @@ class Encoder:
             for word, _ in self.splitter.pre_tokenize_str(normalized):
                 yield from map(self.vocabulary.__getitem__, self.transducer.tokens(word))
 
+    def for_batches(self) -> StretchMap:
+        """Give a function from a batch of texts to their ids and offsets."""
+        return StretchMap(partial(map, self.ids))
+
 
 def _byte_alphabet() -> Mapping[str, int]:
     """Map the symbols of a byte-level vocabulary to bytes: visible ones are themselves, the rest count from U+0100."""
@@ -170,7 +175,7 @@ def _steps(ids: pa.Array) -> Iterator[pa.Array]:
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the tokens of each text, without a shuffle. A null or empty text has none."""
-    encoder = share(documents.sparkSession, StretchMap(Encoder(tokenizer_path).ids))
+    encoder = share(documents.sparkSession, Encoder(tokenizer_path).for_batches())
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [list_cells(*encoder.value(texts))]
@@ -187,7 +192,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Do ``encode`` and then ``decode`` in one Python worker, to show what a model will see of each text."""
-    coders = share(documents.sparkSession, (StretchMap(Encoder(tokenizer_path).ids), Decoder(tokenizer_path)))
+    coders = share(documents.sparkSession, (Encoder(tokenizer_path).for_batches(), Decoder(tokenizer_path)))
 
     def compute(texts: pa.Array) -> tuple[pa.Array, list[str]]:
         encoder, decoder = coders.value

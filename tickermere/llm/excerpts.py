@@ -72,7 +72,8 @@ class _Router:
         for start in range(0, len(data) - self.length + 1, WINDOWS_PER_STEP):
             anchors = window_anchors(data[start : start + WINDOWS_PER_STEP + self.length - 1], self.length)
             inside = whole[start : start + len(anchors)]
-            bounds = np.append(run_starts(anchors, inside), len(anchors))
+            documents = owners(offsets.clip(start, start + len(anchors)))
+            bounds = np.append(run_starts(anchors, inside, documents), len(anchors))
             runs = np.flatnonzero(inside[bounds[:-1]])
             found.append((mix(anchors[bounds[runs]]), start + bounds[runs], start + bounds[runs + 1]))
         hashes, starts, ends = map(np.concatenate, zip(*found))

@@ -1,4 +1,4 @@
-"""Tokenizing texts stretch by stretch, where a stretch is a word with the white space before it.
+"""Tokenizing texts stretch by stretch: a word with the white space before it, or the punctuation after one.
 
 A corpus repeats its words, so each worker remembers what it made of a bounded number of stretches.
 """
@@ -6,21 +6,30 @@ A corpus repeats its words, so each worker remembers what it made of a bounded n
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tickermere.llm.arrays import binary_cells, flatten
+from tickermere.llm.words import byte_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-SLICE_BYTES = 4 << 20
-REMEMBERED_STRETCHES = 500_000
+SLICE_BYTES = 6 << 20
+REMEMBERED_STRETCHES = 650_000
 REMEMBERED_BYTES = 48
-# Made-up text with each kind of white space between each kind of word.
-_PROBE = "".join(word + gap for word in ("ab", "7", "!", "é", "'s") for gap in (" ", "  ", "\n", " \n\n ", "\xa0 "))
+STRETCHES_PER_CALL = 2048
+
+_LETTERS = byte_class(rb"[A-Za-z]")
+# Punctuation that is part of neither contractions nor the usual special tokens.
+_MARKS = byte_class(rb"[!#$%&()*,.:;?]")
+# Made-up text with each kind of gap between each kind of word.
+_GAPS = (" ", "  ", "\n", " \n\n ", "\xa0 ", *string.punctuation)
+_PROBE = "".join(word + gap for word in ("ab", "7", "!", "é", "'s") for gap in _GAPS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,41 +42,63 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    apart, _ = StretchMap(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)(pa.array([_PROBE]))
-    if apart.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"The tokens of {path} reach across white space")
+    probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    apart, _ = library_encoder(tokenizer)(pa.array([probe]))
+    if apart.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError(f"The tokens of {path} reach across the ends of words")
     return tokenizer
 
 
+def library_encoder(tokenizer: Tokenizer) -> StretchMap:
+    """Encode stretches with the tokenizers library, adding no special tokens."""
+
+    def encode(stretches: list[str]) -> Iterable[list[int]]:
+        # A task has one core, whatever the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return (encoding.ids for encoding in tokenizer.encode_batch_fast(stretches, add_special_tokens=False))
+
+    return StretchMap(encode)
+
+
 def stretch_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut texts before each space or line feed that follows a character other than white space."""
+    """Cut texts where a run of white space starts with a space or line feed, and between a letter and a mark."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # All white space beyond ASCII starts with one of these lead bytes.
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    letters, marks = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_LETTERS, _MARKS))
+    cuts[1:-1] |= letters[:-1] & marks[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 
-class StretchMap(dict):
-    """Applies a function from text to integers to every stretch of a batch, and joins the results of each text."""
+class StretchMap:
+    """Joins, for each text of a batch, the integers that ``function`` gives for each of a list of stretches."""
 
-    def __init__(self, function: Callable[[str], Iterable[int]]) -> None:
+    def __init__(self, function: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
         self.function = function
-
-    def __missing__(self, stretch: bytes) -> bytes:
-        packed = array("i", self.function(stretch.decode(errors="replace"))).tobytes()
-        if len(stretch) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_STRETCHES:
-                self.clear()
-            self[stretch] = packed
-        return packed
+        self.remembered: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flatten(texts)
         cuts = stretch_offsets(data, offsets)
         stretches = binary_cells(data, cuts).dictionary_encode()
-        results = list(map(self.__getitem__, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        results = self._results(stretches.dictionary.to_numpy(zero_copy_only=False).tolist())
         values, value_offsets = flatten(pa.array(results, pa.large_binary()).take(stretches.indices), np.int32)
         return values, value_offsets[np.searchsorted(cuts, offsets)]
+
+    def _results(self, stretches: list[bytes]) -> list[bytes]:
+        results = list(map(self.remembered.get, stretches))
+        unknown = iter([place for place, result in enumerate(results) if result is None])
+        while places := list(islice(unknown, STRETCHES_PER_CALL)):
+            computed = self.function([stretches[place].decode(errors="replace") for place in places])
+            for place, numbers in zip(places, computed):
+                results[place] = array("i", numbers).tobytes()
+                if len(stretches[place]) <= REMEMBERED_BYTES:
+                    self.remembered[stretches[place]] = results[place]
+            if len(self.remembered) > REMEMBERED_STRETCHES:
+                # Common words were met early, so the latest are the ones to forget.
+                for _ in range(len(self.remembered) - REMEMBERED_STRETCHES * 3 // 4):
+                    self.remembered.popitem()
+        return results

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     Words end at white space and punctuation, keep their case, and may have any length. A word that the vocabulary
     cannot spell is one unknown token.
     """
-    counter = share(documents.sparkSession, StretchMap(PieceCounter(vocabulary).totals))
+    counter = share(documents.sparkSession, StretchMap(partial(map, PieceCounter(vocabulary).totals)))
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
         values, offsets = counter.value(texts)

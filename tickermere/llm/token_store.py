@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickermere.llm.arrays import list_cells, offsets_of
-from tickermere.llm.stretches import SLICE_BYTES, StretchMap, load_tokenizer
+from tickermere.llm.stretches import SLICE_BYTES, library_encoder, load_tokenizer
 from tickermere.llm.tasks import share, shuffle_partitions, slices, text_bytes, with_computed
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -55,8 +55,8 @@ def write_tokens(
     A null or empty text is ``end_id`` alone. Null ids come first, and rows that share an id are each stored, in order
     of their texts. The texts are shuffled once, before they are encoded; other columns are not read.
     """
-    spark, tokenizer = documents.sparkSession, load_tokenizer(tokenizer_path)
-    encoder = share(spark, StretchMap(lambda text: tokenizer.encode(text, add_special_tokens=False).ids))
+    spark = documents.sparkSession
+    encoder = share(spark, library_encoder(load_tokenizer(tokenizer_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
