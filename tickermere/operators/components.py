@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.operators.joins import join_on
-from tickermere.session import materialize
+from tickermere.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. The number of steps grows with the logarithm of the longest chain, and no step
     gathers a node's neighbours: each takes a minimum and joins it back.
     """
-    edges = materialize(_downward(links.toDF("node", "root")).distinct())
+    edges = stored(_downward(links.toDF("node", "root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = stored(_small_star(_large_star(edges)).distinct())
     return edges
 
 

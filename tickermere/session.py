@@ -55,6 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which is smaller and stays until the shared folder is expired.
+
+    Use it in loops. A checkpoint inherits its plan's estimate of its size, and repeated joins multiply those estimates
+    until the arithmetic stalls the planner; a table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed from their lineage."""
