@@ -15,9 +15,15 @@ from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
 from tests.support.compare import read_rows
-from tickermere.stocks import CLEANING_RULES
 
 LONGS = range(-(2**63), 2**63)
+# The fields that hold dates, and the beginnings of the names of those that hold integers and decimals.
+DATES = ("data_ult_cot", "ult_balanco_processado")
+INTEGERS = tuple(
+    """nro_acoes vol_med_2m valor result_int rec_servicos ebit_ultimos receita_liquida lucro_liquido
+    balanco_patrimonial""".split()
+)
+DECIMALS = ("cotacao", "min_52_sem", "max_52_sem", "indicadores_fundamentalistas", "oscilacoes")
 
 
 class Number(str):
@@ -169,11 +175,11 @@ def fields(html: str | None) -> list[tuple]:
 def clean_value(name: str, folded: str | None) -> object:
     if folded in (None, "-"):
         return None
-    if name in CLEANING_RULES.date_fields:
+    if name in DATES:
         parts = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4})", folded, re.ASCII)
         return parts and _real_time(*reversed(parts.groups()))
-    is_integer = name.startswith(CLEANING_RULES.integer_prefixes)
-    if not is_integer and not name.startswith(CLEANING_RULES.decimal_prefixes):
+    is_integer = name.startswith(INTEGERS)
+    if not is_integer and not name.startswith(DECIMALS):
         return folded
     text = folded if is_integer else folded.translate({ord("%"): None, ord(","): "."})
     try:

@@ -77,7 +77,21 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """Name a type without what the two engines settle differently: time zones, and the width of sums of integers."""
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    if pa.types.is_integer(data_type) or (pa.types.is_decimal(data_type) and data_type.scale == 0):
+        return "integer"
+    if pa.types.is_decimal(data_type):
+        return f"decimal of scale {data_type.scale}"
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+
+
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     expected = run_sql(folder, statement)
     assert actual.columns == expected.column_names, f"found {actual.columns}, wanted {expected.column_names}"
-    assert_rows(actual, tuples(expected))
+    found = actual.toArrow()
+    kinds = [{field.name: _kind(field.type) for field in table.schema} for table in (found, expected)]
+    assert kinds[0] == kinds[1], f"types differ: {sorted(kinds[0].items() ^ kinds[1].items())}"
+    assert_rows(tuples(found), tuples(expected))

@@ -31,6 +31,8 @@ def start_session(folders: pytest.TempPathFactory) -> SparkSession:
 
 def table_folder(name: str, folders: pytest.TempPathFactory) -> str:
     """Give the folder of a set of tables, building it first if it is made up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     data = Path(os.environ["TEST_DATA_DIR"])
     kind, _, seed = name.partition("-")
     if kind not in ("awkward", "empty"):

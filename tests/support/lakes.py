@@ -39,6 +39,10 @@ def quotes(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, QUOTE_SCHEMA, list(rows))
 
 
+def tickers(spark: SparkSession, *names: str | None) -> DataFrame:
+    return frame(spark, "papel string", [(name,) for name in names])
+
+
 def payload(ticker: str | None, hour: int, price: object = 1, **more: object) -> str:
     return json.dumps({"papel": ticker, "process_date": f"2021-01-04 {hour:02}:00:00", "cotacao": price, **more})
 

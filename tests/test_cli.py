@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.lakes import QUOTE_SCHEMA, delivery, payload
-from tickermere.cli import main
+from tickermere.cli import build_parser, main, session_settings
 from tickermere.streaming.watch import JOB_NAMES
 
 
@@ -22,8 +22,12 @@ def test_a_lake_is_filled_repaired_and_queried(spark, awkward, tmp_path, capsys)
         ["replay", "--version", "2"],
         ["compact"],
         ["rebuild-serving"],
+        ["refresh", *custom_job, "--remember"],
+        ["put-in-force", "2"],
         ["refresh-all"],
-        ["refresh", *custom_job],
+        ["retire", "--watchlists", f"{awkward}/watchlists.parquet"],
+        ["lookup", "raw", "--keys", "HOT3"],
+        ["lookup", "serving", "--keys", "HOT3"],
         ["superseded"],
         ["sql", statement, "--output", f"{tmp_path}/answer"],
     ):
@@ -53,6 +57,14 @@ def test_every_stream_job_runs_on_a_lake(spark, awkward, lake, tmp_path, name):
     assert pq.read_table(tmp_path / "result").num_rows > 0
 
 
+def test_a_metastore_is_a_setting_of_the_session():
+    command = ["refresh", "--lake", "lake", "--contracts", "contracts"]
+    assert session_settings(build_parser().parse_args(command)) == {}
+    # The address is made up, and nothing connects to it.
+    settings = session_settings(build_parser().parse_args([*command, "--metastore", "thrift://catalog.invalid:9083"]))
+    assert sorted(settings.values()) == ["hive", "thrift://catalog.invalid:9083"]
+
+
 def test_a_query_runs_by_name(spark, awkward, capsys):
     main(["query", "prices.max_drawdown", "--tables", awkward])
     assert "trough_day" in capsys.readouterr().out

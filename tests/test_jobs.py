@@ -11,14 +11,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from tests.support.compare import assert_rows, at, records, tuples
-from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, payload, quote, quotes
-from tickermere.jobs import repair
-from tickermere.jobs.refresh import refresh, refresh_all, refresh_while
+from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, payload, quote, quotes, tickers
+from tickermere.jobs import keys, repair
+from tickermere.jobs.descriptors import VIEW_CONFIG, ViewField
+from tickermere.jobs.refresh import configure_job, refresh, refresh_all, refresh_while, rows_with_value
 from tickermere.jobs.scrape import scrape
-from tickermere.jobs.views import ViewField, query_zones, register_topic_view
+from tickermere.jobs.views import expose_zones, query_zones, register_topic_view
+from tickermere.operators.cleaning import cleaned_schema
 from tickermere.operators.validation import PER_MESSAGE, PRESENCE
 from tickermere.session import shared_folder
+from tickermere.sources.raw_zone import RawZone
 from tickermere.sources.topics import as_rejects
+from tickermere.stocks import CLEANING_RULES, TEMPLATE
 from tickermere.streaming.ingest import IncrementalRefresh, Ingestion, start_ingestion
 
 
@@ -202,6 +206,117 @@ def test_the_scraper_cleans_unknown_fields_and_reports_useless_pages(spark, lake
     assert message.items() >= {**extras, "papel": "A", "cotacao": None, "process_date": "2021-01-04 00:00:00"}.items()
 
 
+def test_scrapes_that_reuse_page_ids_lose_nothing_and_a_retry_adds_nothing(spark, lake):
+    dataset = replace(QUOTES, schema=cleaned_schema(TEMPLATE, CLEANING_RULES))
+    html = "<table class=w728><tr><td><span>Papel</span></td><td><span>A</span></td>"
+    for day in ("2021-01-04", "2021-01-04", "2021-01-05"):
+        fetches = [(0, at(day), "A", 200, html), (1, at(day), "A", 200, html + "<td><span>Novo</span></td><td><span>1")]
+        pages = frame(spark, "page_id long, fetched_at timestamp, papel string, http_status int, html string", fetches)
+        scrape(lake, dataset, pages, tickers(spark, "A"))
+    assert_rows(lake.topic("quotes").read().selectExpr("count(*)", "count(DISTINCT message_id)"), [(4, 4)])
+    merge = IncrementalRefresh(lake, dataset, PER_MESSAGE)
+    merge.step_bytes = 1
+    merge.catch_up()
+    assert_rows(merge.table.read().select("papel", "process_date"), [("A", at("2021-01-05"))])
+    Ingestion(lake, dataset, PER_MESSAGE).catch_up()
+    outcomes = repair.replay_fallback(lake, dataset, as_rejects(lake.topic("quotesFallback").read()))
+    assert outcomes.count() == repair.quarantine(lake, dataset).select("fallback_id").distinct().count() == 2
+
+
+def test_a_nested_contract_is_ingested_once_it_is_in_force(lake):
+    schema = T.StructType([*QUOTE_SCHEMA, *T.StructType.fromDDL("lot struct<n: int>")])
+    nested = replace(QUOTES, version=2, schema=schema)
+    both = replace(lake, contracts=[QUOTES, nested])
+    for hour in (1, 2):
+        publish(both, payload("A", hour, lot={"n": "7"}))
+        start_ingestion(both, "mesa", "quotes").awaitTermination()
+        both.put_in_force(nested)
+    assert_rows(refresh(both, "mesa", "quotes"), [(*quote("A", 2), {"n": 7})])
+    assert both.datasets_in_force() == [nested] and rejected(lake).count() == 1
+
+
+def test_a_stored_job_is_never_replaced_by_the_default(spark, lake):
+    lake.raw(QUOTES).append(quotes(spark, quote("A", 1, sector="x"), quote("A", 2)))
+    configure_job(lake, QUOTES, rows_with_value, field="setor", value="x")
+    for table in (refresh_all(lake)[0][1], refresh(lake, "mesa", "quotes")):
+        assert_rows(table, [quote("A", 1, sector="x")])
+
+
+def serve(lake, *entry_keys):
+    entries = frame(lake.spark, "entry_key string", [(key,) for key in entry_keys])
+    lake.serving(QUOTES).load(entries.selectExpr("*", "array(struct('setor', 'old')) AS hash_fields"))
+
+
+def served(lake):
+    return sorted(row["entry_key"] for row in records(lake.serving(QUOTES).entries()))
+
+
+def test_a_rebuild_removes_entries_without_raw_rows_as_its_preview_says(spark, lake):
+    serve(lake, "mesa:quotes:A", "mesa:quotes:GONE", "other:A")
+    lake.raw(QUOTES).append(quotes(spark, quote("A", 1, sector="new")))
+    expected = [("setor", 0, 1, 0, 1), ("cotacao", 0, 0, 1, 0), ("process_date", 0, 0, 1, 0)]
+    assert_rows(repair.preview_rebuild(lake, QUOTES), expected)
+    repair.rebuild_serving(lake, QUOTES)
+    assert served(lake) == ["mesa:quotes:A", "other:A"]
+    answers = keys.key_entries(lake, "mesa", "quotes", tickers(spark, "A", "A", "GONE", None))
+    assert_rows(answers.drop("fields"), [("A", True), ("GONE", False)])
+
+
+def test_retiring_archives_each_row_once_across_a_crash_and_a_rerun(spark, lake, monkeypatch):
+    rows = [quote("A", 1), quote(None, 1), quote("B", 1), quote("B", 1)]
+    lake.raw(QUOTES).append(quotes(spark, *rows))
+    lake.raw(QUOTES).compact()
+    refresh(lake, "mesa", "quotes")
+    serve(lake, "mesa:quotes:A", "mesa:quotes:C", "other:B")
+    append = RawZone.append
+
+    def append_then_crash(*arguments):
+        append(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(RawZone, "append", append_then_crash)
+        keys.retire_unlisted(lake, QUOTES, tickers(spark, "A", None))
+    keys.retire_unlisted(lake, QUOTES, tickers(spark, "A", None))
+    files = data_files(lake.root)
+    keys.retire_unlisted(lake, QUOTES, tickers(spark, "A"))
+    assert data_files(lake.root) == files and served(lake) == ["mesa:quotes:A", "other:B"]
+    assert_rows(lake.archive(QUOTES).read(["copies"]), [(*rows[2], 2)])
+    for zone in (lake.raw(QUOTES), lake.processed(QUOTES)):
+        assert_rows(zone.read(), rows[:2])
+
+
+def test_exposed_views_follow_writes_compactions_and_removals(spark, lake):
+    def counts():
+        views = "SELECT (SELECT count(*) FROM mesa_quotes_topic), count(*), sum(cotacao) FROM mesa_quotes_serving"
+        return tuple(spark.sql(views).first())
+
+    expose_zones(lake, [QUOTES])
+    assert counts() == (0, 0, None)
+    for payloads in ([payload(ticker, 1) for ticker in "ABCDEF"], [payload("A", 2, 5)]):
+        publish(lake, *payloads)
+        Ingestion(lake, QUOTES).catch_up()
+        lake.serving(QUOTES).compact()
+    assert counts() == (7, 6, 10.0)
+    lake.serving(QUOTES).keep_only(tickers(spark, "A"), QUOTES)
+    assert counts() == (7, 1, 5.0)
+    lake.serving(QUOTES).compact()
+    assert counts() == (7, 1, 5.0)
+
+
+def test_a_described_view_wins_and_reads_only_what_has_its_exact_shape(spark, lake):
+    fields = [
+        {"name": "n", "mapping": "a.b/c", "type": "BIGINT"},
+        {"name": "day", "mapping": "d", "type": "TIMESTAMP", "formatHint": "dd/MM/YYYY"},
+    ]
+    view = {"schemaName": "mesa", "tableName": "quotes", "topicName": "quotes", "message": {"fields": fields}}
+    lake.config(VIEW_CONFIG).write_text("quotes.json", json.dumps(view))
+    wrong = [json.dumps({"a.b": '{"c": 1}', "d": day}) for day in ("1/1/2021", "31/02/2021", "01/01/2021 x")]
+    publish(lake, '{"a.b": {"c": 1, "c": 2.99999999999999999999}, "d": "31/12/2020"}', *wrong)
+    found = query_zones(lake, [QUOTES], "SELECT n, day FROM mesa_quotes_topic")
+    assert_rows(found, [(2, at("2020-12-31")), *[(None, None)] * 3])
+
+
 def test_contracts_are_checked(lake):
     with pytest.raises(LookupError):
         lake.dataset("mesa", "quotes", version=2)

@@ -14,7 +14,7 @@ from tests.support.awkward import MALFORMED, ODD_NUMBERS
 from tests.support.compare import assert_rows, at, records, tuples
 from tests.support.lakes import QUOTE_SCHEMA, delivery, frame, payload
 from tickermere.operators import validation
-from tickermere.operators.messages import conform, decode_json, draft_schema, encode_json, infer_schema
+from tickermere.operators.messages import conform, decode_any, decode_json, encode_json, infer_schema
 
 NOT_QUITE_JSON = [
     *("{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{a: 1}", '{"a": "x\ty"}', '{"b": "\\x"}', '﻿{"a": 1}'),
@@ -75,6 +75,12 @@ def test_string_fields_take_numbers_as_written_and_other_values_as_compact_json(
     assert tuples(conform(message, ddl("a string, b string, c string, d string, n int"))) == [expected]
 
 
+def test_string_fields_keep_the_digits_of_nested_numbers(spark):
+    written = "[0.12345678901234567890123,1e999]", '{"k":[1.50,"2.50","#1"]}'
+    message = delivery(spark, f'{{"a": {written[0]}, "b": {written[1]}, "c": "[1.50]"}}')
+    assert tuples(conform(message, ddl("a string, b string, c string, n int"))) == [(*written, "[1.50]", None)]
+
+
 def test_names_are_exact_and_the_last_one_counts(spark):
     message = delivery(spark, '{"A": 9, "\\u0061": 1, "a": 2, "b": 3, "b": null, "c.d": 4, "c": {"d": 5}, "e`\'f": 6}')
     assert tuples(conform(message, ddl("a int, b int, `c.d` int, `e``'f` int"))) == [(2, None, 4, 6)]
@@ -119,9 +125,9 @@ def test_inferred_types(spark):
 
 def test_messages_can_be_flattened_without_a_contract(spark):
     messages = delivery(spark, '{"n": 1, "x": 1.5}', '{"n": 2, "o": {"k": true}}')
-    assert tuples(conform(messages, draft_schema(messages))) == [(1, None, 1.5), (2, '{"k":true}', None)]
-    with pytest.raises(ValueError, match="over 2 names"):
-        draft_schema(messages, max_fields=2)
+    members = decode_any(messages.union(delivery(spark, '{"n": 3, "n": null}', "{} x"))).select("members")
+    expected = [[("n", "1"), ("x", "1.5")], [("n", "2"), ("o", '{"k":true}')], [("n", None)], None]
+    assert [items for (items,) in tuples(members)] == expected
 
 
 @pytest.mark.parametrize(

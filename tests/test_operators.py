@@ -16,7 +16,7 @@ from tickermere.operators.joins import look_up_in_place
 from tickermere.operators.latest import latest_per_key, newest_versions
 from tickermere.operators.learning import k_means, least_squares, nearest_centroid
 from tickermere.operators.neighbours import nearest_neighbours
-from tickermere.operators.ordered import After, Before, running, sampled_chunks
+from tickermere.operators.ordered import CHUNK, After, Before, running, with_chunks
 from tickermere.operators.smoothing import exponential_averages
 
 POINTS = "name string, point array<double>"
@@ -54,28 +54,27 @@ def test_a_lookup_is_the_same_whichever_keys_are_heavy(spark, rng, heavy_keys):
     assert_rows(found, [(key, number, names.get(key)) for key, number in rows])
 
 
-def test_running_aggregates_carry_across_sampled_chunks(spark, rng):
+def test_running_aggregates_carry_across_chunks(spark, rng):
     keys, values = [None, "a", "hot", "hot"], [None, *range(99)]
     rows = [(rng.choice(keys), step, rng.choice(values)) for step in range(-1000, 1000)]
     table = frame(spark, "key string, step long, value int", rows)
-    chunk = sampled_chunks(table, ["key", "step"], rows_per_chunk=100)
-    sizes = [size for _, size in tuples(table.selectExpr(f"{chunk} AS chunk").groupBy("chunk").count())]
-    assert len(sizes) >= 15 and max(sizes) <= 250
+    chunked = with_chunks(table, ["key", "step"], rows_per_chunk=100)
+    assert max(size for _, size in tuples(chunked.groupBy(CHUNK).count())) <= 100
     window = "OVER (PARTITION BY key ORDER BY step ROWS BETWEEN"
     expected = table.selectExpr(
         "*",
         f"sum(value) {window} UNBOUNDED PRECEDING AND 1 PRECEDING)",
         f"min(value) {window} 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
     )
-    found = running(table, ["key"], ["step"], chunk, total=Before("sum", "value"), least=After("min", "value"))
-    assert_rows(found, tuples(expected))
+    found = running(chunked, ["key"], ["step"], CHUNK, total=Before("sum", "value"), least=After("min", "value"))
+    assert_rows(found.drop(CHUNK), tuples(expected))
 
 
 def test_a_key_that_is_hot_within_one_minute_is_still_cut_up(spark):
     key = "IF(id % 3 = 0, 'hot', string(id)) AS key"
     rows = spark.range(30_000).selectExpr(key, "timestamp_millis(id) AS `the time`")
-    chunks = rows.where("key = 'hot'").selectExpr(f"{sampled_chunks(rows, rows.columns, rows_per_chunk=500)} AS chunk")
-    assert max(size for _, size in tuples(chunks.groupBy("chunk").count())) <= 1000
+    chunks = with_chunks(rows, rows.columns, rows_per_chunk=500).where("key = 'hot'")
+    assert max(size for _, size in tuples(chunks.groupBy(CHUNK).count())) <= 500
 
 
 def test_exponential_averages_stay_exact_over_a_long_series(spark, rng):

@@ -3,16 +3,18 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.support.compare import assert_rows, at, records, tuples
-from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, quote, quotes
+from tests.support.lakes import QUOTE_SCHEMA, QUOTES, data_files, delivery, frame, quote, quotes, tickers
 from tickermere.lake import Lake
 from tickermere.sources import files, state
 from tickermere.sources.loads import LoadStore
-from tickermere.sources.state import MergingStore
+from tickermere.sources.state import DailyStore, KeyedStore, MergingStore
 from tickermere.sources.topics import KafkaTopic
 
 IDS = T.StructType().add("id", T.LongType())
@@ -85,27 +87,74 @@ def test_a_merging_store_compacts_and_removes_only_its_own_loads(spark, tmp_path
     for number in range(7):
         store.add(spark.range(number, number + 1), f"batch{number}")
     assert tuples(store.read()) == [(121,)]
-    assert len(store.loads.live_loads()[0]) <= 3
+    assert len(store.loads.new_loads()) <= 3
     assert store.loads.find("earlier-run") and not store.loads.find("batch2")
 
 
+def spoil(paths):
+    for path in paths:
+        path.write_text("made unreadable for this test")
+
+
+def test_batches_of_one_key_neither_read_nor_rewrite_other_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "LOADS_PER_GENERATION", 4)
+
+    def open_store(buckets):
+        def merge(rows):
+            return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+        return KeyedStore(spark, str(tmp_path), "id bigint, n bigint", merge, "id", buckets=buckets)
+
+    open_store(8).add(spark.range(100).selectExpr("id", "1 AS n"))
+    store, one = open_store(3), spark.range(7, 8).selectExpr("id", "1 AS n")
+    store.compact()
+    others = {path: path.read_bytes() for path in data_files(tmp_path) if 7 not in pq.read_table(path)[0].to_pylist()}
+    spoil(others)
+    for _ in range(9):
+        store.add(one)
+    assert tuples(store.lookup(one)) == [(7, 10)] and store.loads.generation() == 3
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert tuples(store.read().selectExpr("count(*)", "sum(n)")) == [(100, 109)]
+
+
+def test_a_daily_store_opens_only_the_days_concerned(spark, tmp_path):
+    store = DailyStore(spark, str(tmp_path), "seen timestamp", "seen")
+    days = [(at(f"2021-01-0{day} 12:00"),) for day in range(1, 8)]
+    store.add(frame(spark, "seen timestamp", [*days, (None,)]))
+    spoil(path for path in data_files(tmp_path) if not path.parent.name.endswith(("18630", "18631")))
+    assert_rows(store.within_span(frame(spark, "asked timestamp", days[2:4]), "asked"), days[2:4])
+
+
+def test_compaction_after_a_small_append_leaves_the_other_parts_alone(spark, lake):
+    raw, rows = lake.raw(QUOTES), [quote(f"T{number}", 1) for number in range(50)]
+    raw.append(quotes(spark, *rows))
+    raw.compact()
+    before = set(raw.read().inputFiles())
+    raw.append(quotes(spark, rows[7]))
+    raw.compact()
+    after = set(raw.read().inputFiles())
+    assert len(before) == 8 and len(before - after) == len(after - before) == 1
+    spoil(path for folder in raw.superseded() for path in data_files(folder))
+    assert len(raw.superseded()) == 3
+    assert_rows(raw.read(["copies"]), [(*row, 1 + (row == rows[7])) for row in rows])
+
+
 def test_odd_keys_come_back_unchanged_and_can_be_looked_up(spark, lake):
     rows = [quote(ticker, 1) for ticker in (None, "", " a", "A", "a", "a/b=%", "007", "x" * 500)]
     lake.raw(QUOTES).append(quotes(spark, *rows))
     replace(lake, buckets=3).raw(QUOTES).append(quotes(spark, *rows))
     assert_rows(lake.raw(QUOTES).read(), rows * 2)
     for row in rows:
-        assert_rows(lake.raw(QUOTES).lookup(row[1]), [row] * 2)
+        assert_rows(lake.raw(QUOTES).lookup(tickers(spark, row[1])), [row] * 2)
 
 
 def test_a_lookup_opens_no_other_bucket(spark, lake):
     raw = lake.raw(QUOTES)
     raw.append(quotes(spark, *(quote(f"T{number}", 1) for number in range(50))))
-    own = raw.lookup("T7").selectExpr("input_file_name()").first()[0]
-    for path in data_files(lake.root):
-        if path.parent.name not in own:
-            path.write_text("made unreadable for this test")
-    assert_rows(raw.lookup("T7"), [quote("T7", 1)])
+    own = raw.read().where("papel = 'T7'").selectExpr("input_file_name()").first()[0]
+    spoil(path for path in data_files(lake.root) if path.parent.name not in own)
+    assert_rows(raw.lookup(tickers(spark, "T7")), [quote("T7", 1)])
 
 
 def test_compaction_counts_copies_and_keeps_columns_outside_the_contract(spark, tmp_path):
@@ -151,12 +200,22 @@ def test_publications_get_rising_ids(spark, lake):
     assert_rows(topic.read().select("batch_id", "message_id", "payload"), expected)
 
 
+def test_numbering_follows_given_ids_and_then_reads_no_earlier_publication(spark, lake):
+    topic = lake.topic("notes")
+    topic.publish(delivery(spark, "a"))
+    topic.publish(delivery(spark, "b").selectExpr("*", "5 AS batch_id", "40 AS message_id"))
+    topic.publish(delivery(spark, "c"))
+    spoil(data_files(lake.root))
+    topic.publish(delivery(spark, "d"), "last")
+    assert tuples(spark.read.parquet(topic.loads.find("last")).select("batch_id", "message_id")) == [(7, 42)]
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
-    messages = frame(spark, "payload string, reasons array<string>", [("ação", ["malformed"])])
+    messages = frame(spark, "payload string, reasons array<string>, page_id long", [("ação", ["malformed"], 7)])
     consumed = KafkaTopic.to_records(messages).selectExpr(
         "*", "2 AS partition", "5L AS offset", "TIMESTAMP '2021-01-04 00:00:00Z' AS timestamp"
     )
-    expected = (5 * KafkaTopic.MAX_PARTITIONS + 2, None, 2, at("2021-01-04"), "ação", ["malformed"])
+    expected = (5 * KafkaTopic.MAX_PARTITIONS + 2, None, 2, at("2021-01-04"), "ação", ["malformed"], 7)
     assert tuples(KafkaTopic.from_records(consumed)) == [expected]
 
 

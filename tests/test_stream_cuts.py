@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
-from tickermere.plans import inputs, processed, serving, streams
+from tickermere.plans import ingestion, inputs, processed, serving, streams
 from tickermere.plans.packing import packed
 from tickermere.sources import state
 from tickermere.sources.topics import FolderTopic, as_rejects
@@ -128,6 +129,39 @@ def test_streamed_upserts_equal_one_merge(spark, awkward, in_order):
     assert_matches_sql(job.serving.fields(), awkward, serving.SERVING_UPSERT_SQL)
 
 
+def test_a_backlog_in_shuffled_files_is_committed_in_steps_and_survives_a_crash(spark, awkward):
+    lake, attempts = inputs.new_lake(spark, awkward, "serving_entries"), []
+    messages = inputs.messages(spark, awkward)
+    lake.topic("stock").publish(messages.repartition(5, "message_id"))
+
+    class CrashingOnce(Ingestion):
+        def process(self, batch, label):
+            attempts.append(label)
+            if len(attempts) == 2:
+                self.raw.append(self.split(batch)[0], label)
+                raise OSError("power cut")
+            super().process(batch, label)
+
+    job = CrashingOnce(lake, inputs.stock_dataset(lake))
+    job.step_bytes = messages.selectExpr("sum(length(payload)) * 2 div 5").first()[0]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.catch_up()
+    CrashingOnce(lake, inputs.stock_dataset(lake)).catch_up()
+    assert [label[-1] for label in attempts] == ["0", "1", "1", "2"]
+    sinks = packed(ingestion.both_sinks(lake).drop("reasons"), before=["message_id", "sink", "payload"])
+    assert_matches_sql(sinks, awkward, ingestion.INGEST_STOCK_STREAM_SQL)
+    assert_matches_sql(job.serving.fields(), awkward, serving.SERVING_UPSERT_SQL)
+
+
+def test_alerts_follow_arrival_order_across_the_steps_of_a_backlog(spark, awkward, topic, folder, shuffled):
+    for messages in shuffled:
+        topic.publish(messages)
+    job = PriceAlerts(spark, folder)
+    job.step_bytes = topic.read().selectExpr("sum(length(payload)) div 2").first()[0]
+    assert_matches_sql(run_twice(lambda: job, topic.read_stream).result(), awkward, streams.STREAM_PRICE_ALERTS_SQL)
+    assert len(list(Path(folder).glob("backlogs/*/done-*"))) == 3 and not list(Path(folder).glob("backlogs/*/steps"))
+
+
 def test_newest_serving_merge(spark, awkward, in_order):
     whole_lake = inputs.new_lake(spark, awkward, "serving_entries", "stock_messages")
     whole = NewestServingMerge(whole_lake, inputs.stock_dataset(whole_lake))

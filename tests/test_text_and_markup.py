@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import brute_force
-from tests.support.compare import at, records, tuples
+from tests.support.compare import assert_rows, at, records, tuples
 from tests.support.lakes import frame
-from tickermere.functions.markup import contains_table, find_tables
+from tickermere.functions.markup import contains_table, read_page
 from tickermere.functions.text import fold_texts
 from tickermere.operators.cleaning import CleaningRules, clean
-from tickermere.operators.pages import PageLayout, Section, assemble_records, extract_fields
+from tickermere.operators.pages import PageLayout, Section, assemble_records, extract_fields, page_cells, page_pairs
 from tickermere.stocks import PAGE_LAYOUT, TEMPLATE
 
 PIECES = [
@@ -29,18 +29,36 @@ PIECES = [
 @given(st.booleans(), st.lists(st.sampled_from(PIECES), max_size=30))
 def test_tables_are_those_of_a_full_parse(inside, pieces):
     html = "<table class=w728><tr><td><span>" * inside + "".join(pieces)
-    assert find_tables(html, "w728") == brute_force.tables(html)
+    found = read_page(html, "w728")
+    assert len(found.tables) == len(brute_force.tables(html)) and list(page_cells(found)) == brute_force.cells(html)
+    pairs = [(*place, *texts) for *place, texts in page_pairs(found, PAGE_LAYOUT.sections)]
+    assert pairs == brute_force.label_values(html)
     assert contains_table(html, "w728") == bool(brute_force.tables(html))
 
 
 def test_a_tag_that_the_end_of_the_page_cuts_off_is_no_text():
-    assert find_tables("<table class=w728><tr><td><span>12<b class='al", "w728") == [[[["12"]]]]
+    assert read_page("<table class=w728><tr><td><span>12<b class='al", "w728").span_text(0) == "12"
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script ", "<script>", "<b>", "</b>", "<"])
+def without_end_tags(rows):
+    return '<table class="w728">' + ("<tr>" + "<td><span>ab</span>" * 4) * rows + "</table>"
+
+
+def test_a_page_without_end_tags_is_held_in_linear_space():
+    assert list(map(len, read_page(without_end_tags(2500), "w728"))) == [1, 2500, 10_000, 10_000, 10_000]
+
+
+def test_a_page_without_end_tags_is_read_whole(spark):
+    pages = frame(spark, "size int, html string", [(rows, without_end_tags(rows)) for rows in (9, 300, 1000)])
+    expected = [(9, *brute_force.fields(without_end_tags(9))[0]), *((n, "ab", "ab", n * (n + 1)) for n in (300, 1000))]
+    assert_rows(extract_fields(pages, PAGE_LAYOUT), expected)
+    assert tuples(assemble_records(pages, PAGE_LAYOUT, TEMPLATE).select("extras")) == [([("ab", "ab")],)] * 3
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script ", "<script>", "<b>", "</b>", "<", "<tr><td><span>a"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
-    assert find_tables(piece * 100_000, "w728") == []
+    assert len(read_page("<table class=w728>" + piece * 100_000, "w728").tables) == 1
     assert time.process_time() - start < 2
 
 

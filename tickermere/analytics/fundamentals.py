@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import quoted
-from tickermere.functions.times import utc_day
+from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.clipping import sigma_clip
 from tickermere.operators.columns import LANE, stack_fields, with_lane
 from tickermere.operators.components import connected_components
@@ -17,7 +17,7 @@ from tickermere.operators.joins import join_on
 from tickermere.operators.latest import current_values
 from tickermere.operators.ranks import count_below, medians, value_ranks
 from tickermere.session import materialize
-from tickermere.stocks import IS_SNAPSHOT, KEY, RATIO_PREFIX, SNAPSHOT, TIME, ratio_fields
+from tickermere.stocks import IS_SNAPSHOT, KEY, RATIO_PREFIX, SNAPSHOT, TIME, price_ratio, ratio_fields
 
 PRICE_TO_EARNINGS = RATIO_PREFIX + "pl"
 AUDIT_TOLERANCE_PERCENT = 1
@@ -162,3 +162,27 @@ def lineages(history: DataFrame) -> DataFrame:
     members = materialize(placed.selectExpr(KEY, "coalesce(root, papel) AS lineage", "names"))
     sizes = members.groupBy("lineage").agg(F.expr("count(*) AS tickers"), F.expr("sum(names) AS company_names"))
     return join_on(members.drop("names"), sizes, ["lineage"])
+
+
+def backtest_ratios(history: DataFrame) -> DataFrame:
+    """Rank the tickers into fifths by each ratio at each month's end, and measure every fifth over the next month."""
+    ratios, group = ratio_fields(history), ["month_start", "field_name"]
+    closing = (F.expr(f"max(struct({TIME}, {name})).{name} AS {name}") for name in ("cotacao", *ratios))
+    following = "lead({}) OVER (PARTITION BY papel ORDER BY month_start)".format
+    growth = price_ratio(following("cotacao"), "cotacao")
+    month_ends = materialize(
+        history.where(f"{IS_SNAPSHOT} AND cotacao > 0")
+        .groupBy(KEY, F.expr(f"{utc_month(TIME)} AS month_start"))
+        .agg(*closing)
+        .selectExpr("*", f"IF({following('month_start')} = add_months(month_start, 1), {growth}, NULL) AS growth")
+    )
+    values = stack_fields(month_ends, ["month_start", "growth"], {name: name for name in ratios})
+    ranks = value_ranks(values, group, "field_value")
+    fifths = ranks.selectExpr(*group, "field_value", "int(1 + 5 * below div total) AS quintile")
+    placed = materialize(join_on(values.where("field_value IS NOT NULL"), fifths, [*group, "field_value"]))
+    fifth = [*group, "quintile"]
+    totals = placed.groupBy(*fifth).agg(
+        F.count("*").alias("tickers"), F.count("growth").alias("priced_tickers"), F.avg("growth").alias("mean_growth")
+    )
+    middle = medians(value_ranks(placed, fifth, "growth"), fifth, "growth")
+    return join_on(totals, middle.withColumnRenamed("median", "median_growth"), fifth, "left")

@@ -15,7 +15,7 @@ from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.columns import LANE, compute_once, with_every_field, with_lane
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import latest_times
-from tickermere.operators.ordered import After, Before, running, sampled_chunks
+from tickermere.operators.ordered import CHUNK, After, Before, running, with_chunks
 from tickermere.session import materialize
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
@@ -26,11 +26,6 @@ def _snapshot_rows(history: DataFrame, key: str, time: str) -> DataFrame:
     return history.where(f"{quoted(key)} IS NOT NULL AND {quoted(time)} IS NOT NULL")
 
 
-def _along_time(snapshots: DataFrame, source: DataFrame, key: str, time: str, **outputs: Before) -> DataFrame:
-    """Run through each key's distinct times, in chunks that are cut from ``source``, which is cheaper to sample."""
-    return running(snapshots, [key], [time], sampled_chunks(source, [key, time]), **outputs)
-
-
 def _distinct_times(history: DataFrame, key: str, time: str) -> DataFrame:
     return _snapshot_rows(history, key, time).select(quoted(key), quoted(time)).distinct()
 
@@ -58,16 +53,16 @@ def attribute_versions(history: DataFrame, key: str, time: str, attributes: Sequ
     """
     snapshot = [quoted(key), quoted(time)]
     greatest = F.expr(f"max(struct({name_list(attributes)})) AS _state")
-    snapshots = _snapshot_rows(history, key, time).groupBy(*snapshot).agg(greatest)
+    snapshots = with_chunks(_snapshot_rows(history, key, time).groupBy(*snapshot).agg(greatest), [key, time])
     previous = Before("max", f"struct({quoted(time)}, _state)")
     # ``_left`` counts the snapshots from this one on, so a version's length is the difference to the next start.
     starts = materialize(
-        _along_time(snapshots, history, key, time, _previous=previous, _later=After("sum", "1"))
+        running(snapshots, [key], [time], CHUNK, _previous=previous, _later=After("sum", "1"))
         .where("NOT _state <=> _previous._state")
-        .selectExpr(*snapshot, "_state", "coalesce(_later, 0) + 1 AS _left")
+        .selectExpr(*snapshot, CHUNK, "_state", "coalesce(_later, 0) + 1 AS _left")
     )
     following = After("min", f"struct({quoted(time)} AS time, _left)")
-    return _along_time(starts, starts, key, time, _earlier=Before("sum", "1"), _next=following).selectExpr(
+    return running(starts, [key], [time], CHUNK, _earlier=Before("sum", "1"), _next=following).selectExpr(
         quoted(key),
         "CAST(coalesce(_earlier, 0) + 1 AS INT) AS version_no",
         "_state.*",
@@ -86,7 +81,7 @@ def change_feed(history: DataFrame, key: str, time: str) -> DataFrame:
     greatest = struct_of({name: f"max({quoted(name)})" for name in fields})
     snapshots = _snapshot_rows(history, key, time).groupBy(quoted(key), quoted(time)).agg(F.expr(f"{greatest} AS _now"))
     times = _distinct_times(history, key, time)
-    links = _along_time(times, history, key, time, previous_date=Before("max", quoted(time)))
+    links = running(times, [key], [time], previous_date=Before("max", quoted(time)))
     earlier = snapshots.withColumnsRenamed({time: "previous_date", "_now": "_then"})
     changed = names_where({name: f"NOT _now.{quoted(name)} <=> _then.{quoted(name)}" for name in fields})
     # Both sides are as long as the history, which compresses too well for its file size to justify a broadcast.
@@ -152,7 +147,7 @@ def gaps(history: DataFrame, key: str, time: str, longer_than_seconds: int) -> D
     horizon = _snapshot_rows(history, key, time).agg(F.max(quoted(time))).scalar()
     micros = f"(unix_micros(coalesce(gap_end, _horizon)) - unix_micros({quoted(time)}))"
     return (
-        _along_time(_distinct_times(history, key, time), history, key, time, gap_end=After("min", quoted(time)))
+        running(_distinct_times(history, key, time), [key], [time], gap_end=After("min", quoted(time)))
         .withColumn("_horizon", horizon)
         .where(f"{micros} > {longer_than_seconds * 1_000_000}")
         .selectExpr(quoted(key), f"{quoted(time)} AS gap_start", "gap_end", f"{micros} div 1000000 AS gap_seconds")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.functions.markup import has_data_table
+from tickermere.functions.markup import count_data_tables, has_data_table
 from tickermere.functions.times import utc_day
-from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, name_fields, read_tables, unknown_fields
+from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, name_fields, unknown_fields
 
 
 def label_drift(pages: DataFrame, layout: PageLayout, template: Sequence[str]) -> DataFrame:
@@ -56,8 +56,9 @@ def layout_drift(pages: DataFrame, layout: PageLayout) -> DataFrame:
     Sections are told apart by position alone, so a page with a table too few or too many may be read wrongly.
     """
     return (
-        read_tables(pages.where(FETCH_SUCCEEDED), layout)
-        .groupBy(F.expr(f"{utc_day('fetched_at')} AS fetch_day"), F.expr("size(tables) AS data_tables"))
+        pages.where(FETCH_SUCCEEDED)
+        .withColumn("data_tables", count_data_tables("html", layout.table_class))
+        .groupBy(F.expr(f"{utc_day('fetched_at')} AS fetch_day"), "data_tables")
         .agg(
             F.expr("count(*) AS page_count"),
             F.expr("count(DISTINCT papel) AS tickers"),

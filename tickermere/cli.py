@@ -6,20 +6,28 @@ import argparse
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere import stocks
-from tickermere.datasets import VERSION_IN_FORCE, Dataset, read_contract_file, read_contracts
-from tickermere.jobs import repair
+from tickermere.datasets import Dataset, read_contract_file, read_contracts
+from tickermere.jobs import keys, repair
 from tickermere.jobs.end_to_end import carry_pages
-from tickermere.jobs.refresh import REFRESH_SECONDS, kept_per_key, publish_processed, refresh_all, refresh_while
+from tickermere.jobs.refresh import (
+    REFRESH_SECONDS,
+    configure_job,
+    kept_per_key,
+    publish_processed,
+    refresh_all,
+    refresh_while,
+)
 from tickermere.jobs.scrape import scrape
 from tickermere.jobs.views import query_zones
 from tickermere.lake import Lake
 from tickermere.operators import validation
 from tickermere.session import build_session
-from tickermere.sources.raw_zone import DEFAULT_BUCKETS
+from tickermere.sources.raw_zone import PERIODS, RawLayout
 from tickermere.sources.tables import read_table, spread
 from tickermere.sources.topics import as_rejects
 from tickermere.streaming.ingest import LIVE_INTERVAL, start_ingestion
@@ -31,6 +39,7 @@ POLICIES = {
     "strict": validation.STRICT,
     "presence": validation.PRESENCE,
 }
+LOOKUPS = {"raw": keys.key_history, "serving": keys.key_entries}
 
 Options = argparse.Namespace
 
@@ -42,7 +51,7 @@ def _lake(spark: SparkSession, options: Options) -> Lake:
         contracts = [read_contract_file(spark, options.schemas, options.source, options.dataset, options.key)]
     else:
         raise SystemExit("A schema file names no key, so --schemas needs --key")
-    return Lake(spark, options.lake, contracts, dict(options.seed), options.kafka, options.buckets)
+    return Lake(spark, options.lake, contracts, dict(options.seed), options.kafka, options.buckets, options.period)
 
 
 def _dataset(spark: SparkSession, options: Options) -> tuple[Lake, Dataset]:
@@ -51,10 +60,13 @@ def _dataset(spark: SparkSession, options: Options) -> tuple[Lake, Dataset]:
 
 
 def _pages_and_tickers(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
-    pages = spread(read_table(spark, options.pages), options.pages)
+    return spread(read_table(spark, options.pages)), _listed(spark, options, stocks.KEY)
+
+
+def _listed(spark: SparkSession, options: Options, key: str) -> DataFrame:
     if options.watchlists:
-        return pages, read_table(spark, options.watchlists)
-    return pages, spark.createDataFrame([(ticker,) for ticker in options.tickers.split(",")], [stocks.KEY])
+        return read_table(spark, options.watchlists)
+    return spark.createDataFrame([(value,) for value in options.tickers.split(",")], [key])
 
 
 def _scrape(spark: SparkSession, options: Options) -> DataFrame:
@@ -79,7 +91,10 @@ def _watch(spark: SparkSession, options: Options) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Replace the dataset's processed table."""
-    publish_processed(*_dataset(spark, options), options.job, **options.arguments)
+    lake, dataset = _dataset(spark, options)
+    publish_processed(lake, dataset, options.job, **options.arguments)
+    if options.remember and options.job:
+        configure_job(lake, dataset, options.job, **options.arguments)
 
 
 def _refresh_all(spark: SparkSession, options: Options) -> DataFrame:
@@ -93,7 +108,7 @@ def _carry(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the raw zone into few files, without identical rows."""
+    """Rewrite the parts of the raw zone that have new rows into few files, without identical rows."""
     lake, dataset = _dataset(spark, options)
     lake.raw(dataset).compact()
 
@@ -115,6 +130,25 @@ def _rebuild_serving(spark: SparkSession, options: Options) -> None:
     repair.rebuild_serving(*_dataset(spark, options))
 
 
+def _lookup(spark: SparkSession, options: Options) -> DataFrame:
+    """Read some keys from the raw zone or the serving store."""
+    lake, dataset = _dataset(spark, options)
+    wanted = _listed(spark, options, dataset.key)
+    return LOOKUPS[options.zone](replace(lake, contracts=[dataset]), dataset.source, dataset.name, wanted)
+
+
+def _retire(spark: SparkSession, options: Options) -> None:
+    """Archive all keys but the listed ones, and take them out of the table and the serving store."""
+    lake, dataset = _dataset(spark, options)
+    keys.retire_unlisted(lake, dataset, _listed(spark, options, dataset.key))
+
+
+def _put_in_force(spark: SparkSession, options: Options) -> None:
+    """Make a version of the contract the one that jobs load from now on."""
+    lake, dataset = _dataset(spark, options)
+    lake.put_in_force(dataset)
+
+
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List the folders that compactions and refreshes have made redundant."""
     lake, dataset = _dataset(spark, options)
@@ -153,7 +187,7 @@ def _seed(text: str) -> tuple[str, str]:
 
 
 def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
-    lake, pages, trigger, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, pages, listed, trigger, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     contracts = lake.add_mutually_exclusive_group(required=True)
     contracts.add_argument("--contracts", help="Parquet table of contracts")
@@ -162,22 +196,24 @@ def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
     lake.add_argument("--dataset", "--topic", default=stocks.DATASET)
     lake.add_argument("--key", help="field that identifies an entity, by default the contract's")
     lake.add_argument("--kafka", metavar="HOST:PORT", help="keep topics in Kafka instead of folders")
-    lake.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="folders per load of the raw zone")
+    lake.add_argument("--buckets", type=int, default=RawLayout.buckets, help="key buckets of raw zone and stores")
+    lake.add_argument("--period", choices=PERIODS, default=RawLayout.period, help="time span of a raw folder")
+    lake.add_argument("--metastore", metavar="URI", help="keep tables in this Hive metastore, not just the session")
     lake.add_argument("--seed", type=_seed, action="append", default=[], help="such as raw/bolsa/stock=PATH")
-    lake.set_defaults(version=VERSION_IN_FORCE)
+    lake.set_defaults(version=None)
     pages.add_argument("--pages", required=True, help="Parquet table of fetched pages")
-    tickers = pages.add_mutually_exclusive_group(required=True)
-    tickers.add_argument("--tickers", help="tickers, separated by commas")
-    tickers.add_argument("--watchlists", help="Parquet table with a column papel")
+    tickers = listed.add_mutually_exclusive_group(required=True)
+    tickers.add_argument("--tickers", "--keys", help="keys, separated by commas")
+    tickers.add_argument("--watchlists", help="Parquet table with the key as a column")
     trigger.add_argument("--every", default=LIVE_INTERVAL, help="interval between micro-batches")
     trigger.add_argument("--once", dest="every", action="store_const", const=None, help="stop after what has arrived")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
-    return lake, pages, trigger, output
+    return lake, pages, listed, trigger, output
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands."""
-    lake, pages, trigger, output = _option_groups()
+    lake, pages, listed, trigger, output = _option_groups()
     parser = argparse.ArgumentParser(prog="tickermere", description="A contract-driven data lake for company figures.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -186,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("scrape", _scrape, lake, pages, output)
+    command("scrape", _scrape, lake, pages, listed, output)
     ingest = command("ingest", _ingest, lake, trigger)
     ingest.add_argument("--policy", choices=POLICIES, default="batch")
     ingest.add_argument(
@@ -196,12 +232,16 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, lake)
     refresh.add_argument("--job", type=_function, metavar="MODULE:FUNCTION", help="replaces the default processing")
     refresh.add_argument("--arguments", type=json.loads, default={}, metavar="JSON", help="keywords for the job")
+    refresh.add_argument("--remember", action="store_true", help="use this job in all later refreshes too")
     command("refresh-all", _refresh_all, lake, output)
-    command("carry", _carry, lake, pages)
+    command("carry", _carry, lake, pages, listed)
     command("compact", _compact, lake)
     command("backfill", _backfill, lake)
-    command("replay", _replay, lake, output).add_argument("--version", type=int, default=VERSION_IN_FORCE)
+    command("replay", _replay, lake, output).add_argument("--version", type=int)
     command("rebuild-serving", _rebuild_serving, lake)
+    command("lookup", _lookup, lake, listed, output).add_argument("zone", choices=LOOKUPS)
+    command("retire", _retire, lake, listed)
+    command("put-in-force", _put_in_force, lake).add_argument("version", type=int)
     command("superseded", _superseded, lake)
     command("sql", _sql, lake, output).add_argument("statement")
     query = command("query", _query, output)
@@ -210,10 +250,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def session_settings(options: Options) -> dict[str, str]:
+    """Give the settings that a command's options ask of a new session."""
+    if not getattr(options, "metastore", None):
+        return {}
+    return {"spark.sql.catalogImplementation": "hive", "spark.hadoop.hive.metastore.uris": options.metastore}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
-    result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    result = options.run(SparkSession.getActiveSession() or build_session(settings=session_settings(options)), options)
     if result is None:
         return
     if options.output:

@@ -14,7 +14,9 @@ CONTRACT_TABLE_SCHEMA = (
 )
 VERSION_IN_FORCE = 1
 # The columns that the lake keeps beside a dataset's own.
-RESERVED_NAMES = frozenset("batch_id copies fallback_id key_bucket lake_generation lake_load message_id".split())
+RESERVED_NAMES = frozenset(
+    "batch_id copies fallback_id key_bucket lake_generation lake_load message_id page_id".split()
+)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ _DOUBLE_DIGITS = 15
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
-def _parse_object(payload: str, types: Mapping[str, str]) -> str:
+def _parse_object(payload: str, types: Mapping[str, str], well_formed: bool = False) -> str:
     """Read top-level members; null unless ``payload`` is exactly one JSON object whose members have these types.
 
     Spark's parsers ignore whatever follows the first value, so the payload is parsed between braces and counted
@@ -24,7 +24,7 @@ def _parse_object(payload: str, types: Mapping[str, str]) -> str:
     """
     schema = literal(f"body {struct_type(types)}, corrupt STRING")
     parsed = f"""from_json(concat('{{"body":', {payload}, '}}'), {schema}, {_STRICT})"""
-    is_single = f"json_array_length(concat('[', {payload}, ']')) = 1"
+    is_single = "true" if well_formed else f"json_array_length(concat('[', {payload}, ']')) = 1"
     return let("_parsed", parsed, f"IF(_parsed.corrupt IS NULL AND {is_single}, _parsed.body, NULL)")
 
 
@@ -40,26 +40,27 @@ def exact_members(payload: str, schema: T.StructType) -> str:
     """Like :func:`object_members`, but numbers keep every written digit that their field's type depends on.
 
     Spark passes fractions through a double. Where that could matter, the payload is read a second time with its
-    numbers put in quotes.
+    numbers put in quotes. The payload's own hash marks them, so that a text field can take the quotes off again.
     """
     members = object_members(payload, schema.names)
     signs = _signs_of_lost_digits(schema)
     if not signs:
         return members
     next_number = literal(rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({NUMBER_PATTERN})')
-    in_quotes = f"""regexp_replace({payload}, {next_number}, '$1"$2"')"""
+    mark = f"'#' || hex(xxhash64({payload})) || '#'"
+    in_quotes = f"""regexp_replace({payload}, {next_number}, '$1"' || _mark || '$2"')"""
     written = f"from_json({in_quotes}, {literal(struct_type(dict.fromkeys(signs, 'STRING')))})"
-    mended = {}
-    for field in schema:
-        first, second = (f"{reading}.{quoted(field.name)}" for reading in ("_members", "_written"))
-        if field.dataType == T.StringType():
-            second = f"IF({first} RLIKE {literal(signs[field.name])}, {second}, {first})"
-        mended[field.name] = second if field.name in signs else first
-    reread = let("_written", written, struct_of(mended))
+    mended = {name: f"_members.{quoted(name)}" for name in schema.names}
+    for name in signs:
+        text = f"_written.{quoted(name)}"
+        if schema[name].dataType == T.StringType():
+            text = f"""regexp_replace({text}, '"' || _mark || '([^"]*)"', '$1')"""
+        mended[name] = f"replace({text}, _mark)"
+    reread = let("_mark", mark, let("_written", written, struct_of(mended)))
     return let("_members", members, f"IF({_shows_any('_members', signs)}, {reread}, _members)")
 
 
-def members_with_numbers(payload: str, schema: T.StructType) -> str:
+def members_with_numbers(payload: str, schema: T.StructType, well_formed: bool = False) -> str:
     """Like :func:`exact_members`, but number fields are already typed by the rules of :func:`typed_value`.
 
     Most messages have plain numbers in their number fields, which the JSON parser types faster than the rules can.
@@ -74,7 +75,7 @@ def members_with_numbers(payload: str, schema: T.StructType) -> str:
     doubtful = _shows_any("_plain", _signs_of_lost_digits(field for field in schema if parsed[field.name] == "STRING"))
     choice = f"IF({unchanged} AND NOT {doubtful}, _typed, {_numbers_by_rules(payload, schema, numbers)})"
     typed = let("_typed", f"try_cast(_plain AS {struct_type(wanted)})", choice)
-    return let("_plain", _parse_object(payload, parsed), typed)
+    return let("_plain", _parse_object(payload, parsed, well_formed), typed)
 
 
 def _numbers_by_rules(payload: str, schema: T.StructType, numbers: Mapping[str, T.DataType]) -> str:
@@ -111,7 +112,7 @@ def _sign_of_lost_digits(data_type: T.DataType) -> str | None:
     """Give a pattern found in every text for which a trip through a double may have changed the typed value."""
     match data_type:
         case T.StringType():
-            return r'(?dm)^(?:-?\d+\.[\dE-]+|"-?Infinity")$'
+            return r'(?dm)^(?:-?\d+\.[\dE-]+$|"-?Infinity"$|[\[{].*(?:\d\.\d|Infinity))'
         case T.DecimalType() if data_type.precision < _DOUBLE_DIGITS:
             return rf"E|\.\d{{{data_type.scale + 1}}}"
         case T.DecimalType() | T.IntegralType():

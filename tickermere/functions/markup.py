@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,67 +25,85 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # The HTML elements that hold no other elements.
 _CHILDLESS = frozenset("area base br col embed hr img input link meta param script source style track wbr".split())
-# For each element of a data table, the element that it belongs to.
-_OWNER = {"tr": "table", "td": "tr", "span": "td"}
-_PAGE = "#page"
+_DATA_TABLE = "#table"
+# The parts of a data table, each with the kind of part that it holds.
+_HOLDS = {_DATA_TABLE: "tr", "tr": "td", "td": "span", "span": "#text"}
 
 
-def _read_tag(markup: str, css_class: str) -> tuple[str, str | None, bool, bool]:
-    """Give a tag's name, the element that owns it, and whether it opens and whether it closes an element."""
+class Page(NamedTuple):
+    """Each part of a page once, in document order. A part is the range of the next kind's parts that it holds."""
+
+    tables: list[range]
+    rows: list[range]
+    cells: list[range]
+    spans: list[range]
+    texts: list[str]
+
+    def span_text(self, span: int) -> str:
+        return "".join(self.texts[self.spans[span].start : self.spans[span].stop])
+
+
+def _read_tag(markup: str, css_class: str) -> tuple[str, str, bool, bool]:
+    """Give a tag's name, its kind of part, and whether it opens and whether it closes an element."""
     tag = _TAG.fullmatch(markup)
     if not tag or (name := tag[2].lower()) in _CHILDLESS:
-        return "", None, False, False
+        return "", "", False, False
     if tag[1]:
-        return name, None, False, True
-    owner = _OWNER.get(name)
+        return name, name, False, True
+    kind = name
     if name == "table":
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(tag[3])}
-        owner = _PAGE if css_class in unescape(values.get("class", "")).split() else None
-    return name, owner, True, _ATTRIBUTE.sub("", tag[3]).endswith("/")
+        kind = _DATA_TABLE if css_class in unescape(values.get("class", "")).split() else name
+    return name, kind, True, _ATTRIBUTE.sub("", tag[3]).endswith("/")
 
 
-def find_tables(html: str, css_class: str) -> list[list[list[list[str]]]]:
-    """Return the span texts of every cell of every row of every table of the class, in document order.
+def read_page(html: str, css_class: str) -> Page:
+    """Find the tables of the class with their rows, cells and spans, in time and space linear in the page.
 
-    An element belongs to all open elements of its owner's kind, at any depth. An end tag closes its nearest open
-    namesake with everything inside, and the end of the page closes the rest.
+    An element holds all that opens before it closes, at any depth. An end tag closes its nearest open namesake with
+    everything inside, and the end of the page closes the rest.
     """
-    parts = _MARKUP.split(html)
-    tags = {markup: _read_tag(markup, css_class) for markup in set(parts[1::2])}
-    tables: list[list] = []
-    stack: list[str] = []
-    opened: dict[str | None, list[list]] = defaultdict(list, {_PAGE: [tables]})
-    for markup, text in zip(parts[1::2], parts[2::2]):
-        name, owner, opens, closes = tags[markup]
+    pieces = _MARKUP.split(html)
+    tags = {markup: _read_tag(markup, css_class) for markup in set(pieces[1::2])}
+    parts: dict[str, list] = {kind: [] for kind in (*_HOLDS, "#text")}
+    stack: list[tuple[str, str, int]] = []
+    depth: dict[str, int] = defaultdict(int)
+
+    def close_innermost() -> str:
+        name, kind, place = stack.pop()
+        depth[name] -= 1
+        if kind in _HOLDS:
+            parts[kind][place] = range(parts[kind][place], len(parts[_HOLDS[kind]]))
+        return name
+
+    for markup, text in zip(pieces[1::2], pieces[2::2]):
+        name, kind, opens, closes = tags[markup]
         if opens:
-            content: list = []
-            for holder in opened[owner]:
-                holder.append(content)
-            stack.append(name)
-            opened[name].append(content)
-        if closes and opened[name]:
-            while (innermost := stack.pop()) != name:
-                opened[innermost].pop()
-            opened[name].pop()
-        if text:
-            for pieces in opened["span"]:
-                pieces.append(unescape(text))
-    return [[[list(map("".join, cell)) for cell in row] for row in table] for table in tables]
+            stack.append((name, kind, len(parts.get(kind, ()))))
+            depth[name] += 1
+            if kind in _HOLDS:
+                parts[kind].append(len(parts[_HOLDS[kind]]))
+        while closes and depth[name]:
+            closes = close_innermost() != name
+        if text and depth["span"]:
+            parts["#text"].append(unescape(text))
+    while stack:
+        close_innermost()
+    return Page(*parts.values())
 
 
 def contains_table(html: str, css_class: str) -> bool:
     """Tell whether the page has a table of the class, reading only as far as the first one."""
-    return any(_read_tag(markup[0], css_class)[1] == _PAGE for markup in _MARKUP.finditer(html))
+    return any(_read_tag(markup[0], css_class)[1] == _DATA_TABLE for markup in _MARKUP.finditer(html))
 
 
-def data_tables(html: str, css_class: str) -> Column:
-    """Apply :func:`find_tables` to a column of pages; a null page has no tables."""
+def count_data_tables(html: str, css_class: str) -> Column:
+    """Count the tables of the class in a column of pages; a null page has none."""
 
-    def tables(pages: pa.Array) -> pa.Array:
-        found = [find_tables(page.as_py() or "", css_class) for page in pages]
-        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.list_(pa.string())))))
+    def count(pages: pa.Array) -> pa.Array:
+        return pa.array([len(read_page(page.as_py() or "", css_class).tables) for page in pages], pa.int32())
 
-    return F.arrow_udf(tables, "array<array<array<array<string>>>>")(F.expr(html))
+    return F.arrow_udf(count, "int")(F.expr(html))
 
 
 def has_data_table(html: str, css_class: str) -> Column:

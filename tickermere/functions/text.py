@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickermere.functions.sql_text import literal
+# Python also counts four ASCII separators as white space, which Unicode does not.
+_WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
 
 
 @cache
@@ -36,8 +37,7 @@ def fold_texts(texts: str) -> Column:
 
 def tidy_value(text: str) -> str:
     """Remove line feeds and trim Unicode white space, which includes no-break spaces."""
-    edges = literal(r"(?U)\A\s++|(?<!\s)\s++\z")
-    return f"regexp_replace(replace({text}, char(10)), {edges}, '')"
+    return text.replace("\n", "").strip(_WHITE_SPACE)
 
 
 def field_name(folded_label: str) -> str:

@@ -13,10 +13,10 @@ from tickermere.streaming.ingest import Ingestion
 
 
 def carry_pages(lake: Lake, dataset: Dataset, pages: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Carry fetched pages into every zone, and return the processed table, whose ``message_id`` is the page's id.
+    """Carry fetched pages into every zone, and return the processed table, with each row's ``page_id``.
 
     Messages are judged one by one: a scrape is a single delivery, and one odd page should not reject all of it.
     """
     scrape(lake, dataset, pages, tickers)
     Ingestion(lake, dataset, PER_MESSAGE).catch_up()
-    return publish_processed(lake, dataset, lineage=True)
+    return publish_processed(lake, dataset, lineage=["page_id"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+import pkgutil
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,21 +18,47 @@ from tickermere.lake import Lake
 from tickermere.operators.latest import latest_per_key
 
 REFRESH_SECONDS = 300
+JOB_CONFIG = "refresh"
 
 # A job takes the raw rows, the key, the time field and any arguments of its own, and gives the rows to publish.
 Job = Callable[..., DataFrame]
 
 
+def configure_job(lake: Lake, dataset: Dataset, job: Job, **arguments: object) -> None:
+    """Store an importable job and its arguments in ``config/refresh/<table>.json``, for all later refreshes."""
+    settings = {"job": f"{job.__module__}:{job.__qualname__}", "arguments": arguments}
+    lake.config(JOB_CONFIG).write_text(f"{dataset.table_name}.json", json.dumps(settings, indent=2))
+
+
+def configured_job(lake: Lake, dataset: Dataset) -> tuple[Job, dict[str, object]]:
+    """Give the job and arguments that are stored for a dataset. The default keeps each key's newest rows."""
+    folder, name = lake.config(JOB_CONFIG), f"{dataset.table_name}.json"
+    if name not in folder.glob("*.json"):
+        return latest_per_key, {}
+    settings = json.loads(folder.read_text(name))
+    return pkgutil.resolve_name(settings["job"]), settings.get("arguments", {})
+
+
+def rows_with_value(rows: DataFrame, key: str, time: str, *, field: str, value: object) -> DataFrame:
+    """A job that keeps every row, however old, in which a field has the given value."""
+    return rows.where(F.col(quoted(field)) == value)
+
+
+def _processed(
+    lake: Lake, dataset: Dataset, job: Job | None = None, lineage: Sequence[str] = (), **arguments: object
+) -> DataFrame:
+    job, stored = (job, {}) if job else configured_job(lake, dataset)
+    return job(lake.raw(dataset).read(lineage), dataset.key, dataset.time_field, **stored | arguments)
+
+
 def publish_processed(
-    lake: Lake, dataset: Dataset, job: Job | None = None, *, lineage: bool = False, **arguments: object
+    lake: Lake, dataset: Dataset, job: Job | None = None, *, lineage: Sequence[str] = (), **arguments: object
 ) -> DataFrame:
-    """Replace a dataset's table by the result of ``job``, by default each key's newest rows, and read it back.
+    """Replace a dataset's table by the result of ``job``, by default its :func:`configured_job`, and read it back.
 
-    With ``lineage`` the table also tells which message each row came from.
+    ``lineage`` names columns to keep that tell where each row came from, such as ``message_id``.
     """
-    raw = lake.raw(dataset).read(["message_id"] if lineage else [])
-    rows = raw.transform(job or latest_per_key, dataset.key, dataset.time_field, **arguments)
-    return lake.processed(dataset).replace(rows)
+    return lake.processed(dataset).replace(_processed(lake, dataset, job, lineage, **arguments))
 
 
 def refresh(
@@ -41,7 +69,7 @@ def refresh(
 
 
 def refresh_all(lake: Lake, jobs: Mapping[str, Job] | None = None) -> list[tuple[Dataset, DataFrame]]:
-    """Refresh the table of every dataset that has a contract in force. ``jobs`` gives tables, by name, their own."""
+    """Refresh the table of every dataset that has a contract in force. ``jobs`` overrides, by table, their own."""
     return [
         (dataset, publish_processed(lake, dataset, (jobs or {}).get(dataset.table_name)))
         for dataset in lake.datasets_in_force()
@@ -69,9 +97,9 @@ def refresh_while(
 
     A refresh sees whole micro-batches only, and queries see whole refreshes only.
     """
-    raw, table = lake.raw(dataset), lake.processed(dataset)
+    table = lake.processed(dataset)
     while True:
         stopped = ingestion.awaitTermination(every_seconds)
-        published = table.replace(latest_per_key(raw.read(), dataset.key, dataset.time_field))
+        published = table.replace(_processed(lake, dataset))
         if stopped:
             return published

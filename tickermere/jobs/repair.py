@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
+from tickermere.functions.sql_text import quoted
 from tickermere.lake import Lake
 from tickermere.operators.joins import absent_from, join_on
 from tickermere.operators.latest import first_per_key, last_per_key, latest_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import ERROR_FIELD, STRICT, WHOLE_BATCH, Policy, accepted_messages, judge, route
 from tickermere.session import cached, materialize
-from tickermere.sources.loads import BUCKET, LoadStore
+from tickermere.sources.layouts import BUCKET
+from tickermere.sources.loads import LoadStore
 from tickermere.sources.topics import REJECT_SCHEMA
 
 
@@ -22,7 +24,7 @@ def _append_missing(lake: Lake, dataset: Dataset, messages: DataFrame, order: Se
     """Append the first of the messages for each key and time that the raw zone lacks, and read those rows back."""
     raw = lake.raw(dataset)
     snapshot = [dataset.key, dataset.time_field]
-    with cached(conform(messages, dataset.schema, keep=order)) as candidates:
+    with cached(conform(messages, dataset.schema, order, judged=True)) as candidates:
         stored = raw.append(first_per_key(absent_from(candidates, raw.read(), snapshot), snapshot, order))
     return candidates.limit(0) if stored is None else stored
 
@@ -66,7 +68,7 @@ def load_serving(lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH) ->
     """Apply the accepted messages of the retained topic to the serving store, and write the merged store out."""
     accepted = accepted_messages(lake.topic(dataset.name).read(), dataset.schema, policy)
     serving = lake.serving(dataset)
-    serving.upsert(conform(accepted, dataset.schema, keep=ARRIVAL), dataset)
+    serving.upsert(conform(accepted, dataset.schema, ARRIVAL, judged=True), dataset)
     serving.compact()
 
 
@@ -77,8 +79,13 @@ def _newest_raw_rows(lake: Lake, dataset: Dataset) -> DataFrame:
 
 
 def rebuild_serving(lake: Lake, dataset: Dataset) -> None:
-    """Make each key's newest raw row its serving entry. Ties are settled by the other fields, in name order."""
-    lake.serving(dataset).replace(_newest_raw_rows(lake, dataset), dataset)
+    """Make each key's newest raw row its serving entry, and remove the dataset's entries that have no raw rows.
+
+    Ties are settled by the other fields, in name order.
+    """
+    serving = lake.serving(dataset)
+    serving.keep_only(lake.raw(dataset).read().select(quoted(dataset.key)).distinct(), dataset)
+    serving.replace(_newest_raw_rows(lake, dataset), dataset)
 
 
 def preview_rebuild(lake: Lake, dataset: Dataset) -> DataFrame:

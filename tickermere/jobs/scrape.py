@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from tickermere.operators.joins import matching
 from tickermere.operators.messages import json_text
 from tickermere.operators.pages import FETCH_SUCCEEDED, PageLayout, assemble_records
 from tickermere.session import cached
+from tickermere.sources.loads import LoadStore, content_label
 from tickermere.sources.tables import read_table
 
 
@@ -54,24 +54,26 @@ def pages_to_messages(pages: DataFrame, layout: PageLayout, template: Sequence[s
 
 
 def scrape(lake: Lake, dataset: Dataset, pages: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Publish to the dataset's topic a message per usable page of the wanted tickers. Its id is the page's.
+    """Publish to the dataset's topic a message per usable page of the wanted tickers, in order of ``page_id``.
 
-    ``tickers`` has a column ``papel``. Their pages that give no record are added to a report in the job's folder, and
-    returned with the ``reason``.
+    The topic numbers the messages, and ``page_id`` travels beside them. A run is labelled by what it would publish, so
+    repeating it adds nothing. ``tickers`` has a column ``papel``. Their pages that give no record are added to a report
+    in the job's folder, and returned with the ``reason``.
     """
     wanted = matching(pages, tickers, [stocks.KEY]).selectExpr(
-        "page_id AS message_id",
+        "page_id",
         "papel AS requested",
         "fetched_at",
         "fetched_at AS received_at",
         f"{FETCH_SUCCEEDED} AS fetched",
         f"IF({FETCH_SUCCEEDED}, html, NULL) AS html",
     )
-    report = f"{lake.job_folder('scrape', dataset)}/skipped/run={uuid.uuid4()}"
+    reports = LoadStore(lake.spark, f"{lake.job_folder('scrape', dataset)}/skipped")
     with cached(pages_to_messages(wanted, stocks.PAGE_LAYOUT, stocks.TEMPLATE, stocks.CLEANING_RULES)) as results:
-        lake.topic(dataset.name).publish(results.where("payload IS NOT NULL"))
+        label = f"scrape-{content_label(results)}"
+        lake.topic(dataset.name).publish(results.where("payload IS NOT NULL").orderBy("page_id"), label)
         skipped = results.where("payload IS NULL").selectExpr(
-            "message_id AS page_id", "requested AS papel", "IF(fetched, 'no_data_table', 'fetch_failed') AS reason"
+            "page_id", "requested AS papel", "IF(fetched, 'no_data_table', 'fetch_failed') AS reason"
         )
-        skipped.hint("rebalance").write.parquet(report)
-    return read_table(lake.spark, report, skipped.schema)
+        report = reports.append(skipped.hint("rebalance"), label)
+    return read_table(lake.spark, report, skipped.schema).select(*skipped.columns) if report else skipped.limit(0)

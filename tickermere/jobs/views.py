@@ -4,69 +4,65 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
-from tickermere.functions.json_objects import object_members
-from tickermere.functions.json_values import typed_value
-from tickermere.functions.sql_text import let, literal, quoted
+from tickermere.functions.sql_text import literal, quoted
 from tickermere.functions.stored_text import from_stored_text
+from tickermere.jobs.descriptors import TopicView, ViewField, described_views
 from tickermere.lake import Lake
 from tickermere.operators.columns import VALUE, convert_columns
 from tickermere.operators.messages import conform
-from tickermere.sources.serving import entries_under
+from tickermere.sources.serving import as_entries, entries_under
 
 ENVELOPE = ("message_id", "partition_no", "received_at")
 
 
 @dataclass(frozen=True)
-class ViewField:
-    """A column of a topic view: the ``path`` of names that leads to its value, and for times an optional pattern."""
-
-    name: str
-    data_type: DataType
-    path: tuple[str, ...]
-    time_format: str | None = None
-
-    @property
-    def is_plain(self) -> bool:
-        """Tell whether the value is typed like a contract field of that name."""
-        return len(self.path) == 1 and not self.time_format
-
-    def from_member_text(self) -> str:
-        """Read the value from the text of its top-level member."""
-        text = quoted(self.path[0])
-        for name in self.path[1:]:
-            text = f"{object_members(text, [name])}.{quoted(name)}"
-        if self.time_format:
-            return f"try_to_timestamp({text} || ' Z', {literal(self.time_format + ' X')})"
-        return let("_found", text, typed_value("_found", self.data_type))
-
-
-def contract_view_fields(dataset: Dataset) -> list[ViewField]:
+class _Statement:
+    """Records projections and filters as SQL text. Spark resolves a view of text anew, files and all, at each query."""
+
+    sql: str
+
+    def selectExpr(self, *columns: str) -> _Statement:
+        return _Statement(f"SELECT {', '.join(columns)} FROM ({self.sql})")
+
+    def where(self, condition: str) -> _Statement:
+        return _Statement(f"SELECT * FROM ({self.sql}) WHERE {condition}")
+
+
+Rows = TypeVar("Rows", DataFrame, _Statement)
+
+
+def contract_view(dataset: Dataset) -> TopicView:
     """Derive a topic view from a contract. Decimals become doubles, so that the view shows them as they were sent."""
-    return [
+    fields = (
         ViewField(f.name, DoubleType() if isinstance(f.dataType, DecimalType) else f.dataType, path=(f.name,))
         for f in dataset.schema
-    ]
+    )
+    return TopicView(dataset.source, dataset.name, dataset.name, tuple(fields))
 
 
-def typed_topic(messages: DataFrame, fields: Sequence[ViewField]) -> DataFrame:
+def typed_topic(messages: Rows, fields: Sequence[ViewField]) -> Rows:
     """Show every message as a typed row, unvalidated. An unreadable value nulls only its own column."""
     uses = Counter(field.path[0] for field in fields)
     direct = {field.path[0]: field.data_type for field in fields if field.is_plain and uses[field.path[0]] == 1}
     members = StructType([StructField(name, direct.get(name, StringType())) for name in uses])
-    columns = [
-        f"{quoted(field.path[0]) if field.path[0] in direct else field.from_member_text()} AS {quoted(field.name)}"
-        for field in fields
-    ]
-    return conform(messages, members, ENVELOPE).selectExpr(*ENVELOPE, *columns)
 
+    def column(field: ViewField) -> str:
+        member = quoted(field.path[0])
+        value = member if field.path[0] in direct else field.from_member_text(member, "_sent")
+        return f"{value} AS {quoted(field.name)}"
+
+    decoded = conform(messages.selectExpr("*", "payload AS _sent"), members, [*ENVELOPE, "_sent"])
+    return decoded.selectExpr(*ENVELOPE, *map(column, fields))
 
-def typed_entries(entries: DataFrame, dataset: Dataset) -> DataFrame:
+
+def typed_entries(entries: Rows, dataset: Dataset) -> Rows:
     """Show a dataset's serving entries as rows. Numbers are typed; times stay the text that is stored."""
     own = entries_under(entries, dataset.serving_prefix, dataset.key)
     columns = {
@@ -79,25 +75,52 @@ def typed_entries(entries: DataFrame, dataset: Dataset) -> DataFrame:
 
 def register_topic_view(lake: Lake, dataset: Dataset, fields: Sequence[ViewField] | None = None) -> str:
     """Create the view ``<source>_<dataset>_topic`` over the messages retained so far, and return its name."""
-    rows = typed_topic(lake.topic(dataset.name).read(), fields or contract_view_fields(dataset))
-    return _register(rows, dataset, "topic")
+    view = contract_view(dataset)
+    return _register_topic(lake, replace(view, fields=tuple(fields or view.fields)))
 
 
 def register_serving_view(lake: Lake, dataset: Dataset) -> str:
     """Create the view ``<source>_<dataset>_serving`` over the present entries, and return its name."""
-    return _register(typed_entries(lake.serving(dataset).entries(), dataset), dataset, "serving")
+    typed_entries(lake.serving(dataset).entries(), dataset).createOrReplaceTempView(_serving_name(dataset))
+    return _serving_name(dataset)
 
 
 def query_zones(lake: Lake, datasets: Sequence[Dataset], sql: str) -> DataFrame:
-    """Answer SQL over the datasets' topic views, serving views and tables ``<source>.<dataset>``, as they are now."""
+    """Answer SQL over the topic views, serving views and tables ``<source>.<dataset>``, fixed as they are now."""
+    for view in _topic_views(lake, datasets):
+        _register_topic(lake, view)
     for dataset in datasets:
-        register_topic_view(lake, dataset)
         register_serving_view(lake, dataset)
         lake.processed(dataset).register()
     return lake.spark.sql(sql)
 
 
-def _register(rows: DataFrame, dataset: Dataset, zone: str) -> str:
-    name = quoted(f"{dataset.source}_{dataset.name}_{zone}")
-    rows.createOrReplaceTempView(name)
-    return name
+def expose_zones(lake: Lake, datasets: Sequence[Dataset]) -> None:
+    """Give the session the names of :func:`query_zones` for good: every later query sees what they hold by then.
+
+    Topics and stores show the writes of any process. A table shows the refreshes that go through the same catalog.
+    """
+    statements = {
+        view.name: typed_topic(_Statement(lake.topic(view.topic).live_sql()), view.fields)
+        for view in _topic_views(lake, datasets)
+    }
+    for dataset in datasets:
+        entries = as_entries(_Statement(lake.serving(dataset).live_sql()))
+        statements[_serving_name(dataset)] = typed_entries(entries, dataset)
+        lake.processed(dataset).register()
+    for name, statement in statements.items():
+        lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement.sql}")
+
+
+def _topic_views(lake: Lake, datasets: Sequence[Dataset]) -> list[TopicView]:
+    """Give the described views, and the contracts' own under the names that are left."""
+    return list({view.name.lower(): view for view in (*map(contract_view, datasets), *described_views(lake))}.values())
+
+
+def _register_topic(lake: Lake, view: TopicView) -> str:
+    typed_topic(lake.topic(view.topic).read(), view.fields).createOrReplaceTempView(view.name)
+    return view.name
+
+
+def _serving_name(dataset: Dataset) -> str:
+    return quoted(f"{dataset.source}_{dataset.name}_serving")

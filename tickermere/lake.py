@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from tickermere.datasets import VERSION_IN_FORCE, Dataset
 from tickermere.sources.catalog import PublishedTable
-from tickermere.sources.raw_zone import DEFAULT_BUCKETS, RawZone
+from tickermere.sources.files import Folder
+from tickermere.sources.layouts import DEFAULT_BUCKETS
+from tickermere.sources.raw_zone import RawLayout, RawZone
 from tickermere.sources.serving import ServingStore
 from tickermere.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -20,11 +22,13 @@ class Lake:
 
         <root>/topics/<topic>                 unless ``kafka_servers`` is given
         <root>/raw/<source>/<dataset>
+        <root>/archive/<source>/<dataset>     raw rows of retired keys
         <root>/serving/<source>/<dataset>
         <root>/processed/<source>/<dataset>
         <root>/jobs/<job>/<source>/<dataset>  checkpoints, state and reports
+        <root>/config                         contracts in force, refresh jobs and descriptors of topic views
 
-    ``seeds`` maps a place of the first three kinds, such as ``raw/bolsa/stock``, to existing Parquet data that it
+    ``seeds`` maps a topic, raw zone or serving store, such as ``raw/bolsa/stock``, to existing Parquet data that it
     starts with. Seeds are read where they lie and are never changed.
     """
 
@@ -34,16 +38,22 @@ class Lake:
     seeds: Mapping[str, str] = field(default_factory=dict)
     kafka_servers: str | None = None
     buckets: int = DEFAULT_BUCKETS
+    period: str = RawLayout.period
 
-    def dataset(self, source: str, name: str, key: str | None = None, version: int = VERSION_IN_FORCE) -> Dataset:
-        """Find a stored contract. ``key`` overrides the key that it names."""
+    def dataset(self, source: str, name: str, key: str | None = None, version: int | None = None) -> Dataset:
+        """Find a stored contract, by default the one in force. ``key`` overrides the key that it names."""
+        version = version or self._version_in_force(source, name)
         for contract in self.contracts:
             if (contract.source, contract.name, contract.version) == (source, name, version):
                 return replace(contract, key=key or contract.key)
         raise LookupError(f"There is no contract {source}/{name}/{version}")
 
     def datasets_in_force(self) -> list[Dataset]:
-        return [contract for contract in self.contracts if contract.version == VERSION_IN_FORCE]
+        return [one for one in self.contracts if one.version == self._version_in_force(one.source, one.name)]
+
+    def put_in_force(self, dataset: Dataset) -> None:
+        """Make this version the one that jobs load from their next start on. Stored rows need no rewriting."""
+        self.config("in-force").write_text(dataset.table_name, str(dataset.version))
 
     def topic(self, name: str) -> Topic:
         if self.kafka_servers:
@@ -52,16 +62,26 @@ class Lake:
 
     def raw(self, dataset: Dataset) -> RawZone:
         path, seed = self._place(f"raw/{dataset.source}/{dataset.name}")
-        return RawZone(self.spark, path, dataset, seed, self.buckets)
+        return RawZone(self.spark, path, dataset, seed, RawLayout(self.buckets, self.period))
+
+    def archive(self, dataset: Dataset) -> RawZone:
+        path = f"{self.root}/archive/{dataset.source}/{dataset.name}"
+        return RawZone(self.spark, path, dataset, layout=RawLayout(self.buckets, self.period))
 
     def serving(self, dataset: Dataset) -> ServingStore:
-        return ServingStore(self.spark, *self._place(f"serving/{dataset.source}/{dataset.name}"))
+        return ServingStore(self.spark, *self._place(f"serving/{dataset.source}/{dataset.name}"), self.buckets)
 
     def processed(self, dataset: Dataset) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.root}/processed/{dataset.source}", dataset.source, dataset.name)
 
+    def config(self, subject: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/config/{subject}")
+
     def job_folder(self, job: str, dataset: Dataset) -> str:
         return f"{self.root}/jobs/{job}/{dataset.source}/{dataset.name}"
 
+    def _version_in_force(self, source: str, name: str) -> int:
+        return int(self.config("in-force").read_text(f"{source}.{name}") or VERSION_IN_FORCE)
+
     def _place(self, place: str) -> tuple[str, str | None]:
         return f"{self.root}/{place}", self.seeds.get(place)

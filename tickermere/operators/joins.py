@@ -52,13 +52,3 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """
     known = matching(stored.select(*map(quoted, keys)), rows, keys).distinct()
     return join_on(rows, known, keys, "left_anti")
-
-
-def within_span(stored: DataFrame, stored_time: str, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
-    """Keep what is stored between the first and last time of ``rows``. The limits are literals, which scans can use."""
-    seconds = f"unix_seconds({quoted(time)})"
-    limits = rows.selectExpr(f"min({seconds}) - {margin_seconds}", f"max({seconds}) + {margin_seconds + 1}")
-    first, last = limits.first()
-    if first is None:
-        return stored.limit(0)
-    return stored.where(f"{quoted(stored_time)} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})")

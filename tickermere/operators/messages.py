@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tickermere.functions.json_objects import exact_members, member_kinds, members_with_numbers, object_members
 from tickermere.functions.json_values import finite, typed_value
-from tickermere.functions.sql_text import literal, name_list, quoted
+from tickermere.functions.sql_text import last_value_map, let, literal, name_list, quoted
 from tickermere.functions.times import TIME_FORMAT
 from tickermere.operators.columns import VALUE, compute_once, convert_columns
 
@@ -45,9 +45,12 @@ def type_members(decoded: DataFrame, schema: T.StructType, keep: Sequence[str] =
     return convert_columns(decoded, rules, keep)
 
 
-def conform(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Decode and type messages without validating them. Absent and unreadable values are null."""
-    decoded = compute_once(messages, members=members_with_numbers("payload", schema))
+def conform(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = (), judged: bool = False) -> DataFrame:
+    """Decode and type messages without validating them. Absent and unreadable values are null.
+
+    Messages that were ``judged`` to be well-formed are not checked for that again.
+    """
+    decoded = compute_once(messages, members=members_with_numbers("payload", schema, judged))
     rules = {field.name: (_member(field), _last_step(field.dataType)) for field in schema}
     return convert_columns(decoded, rules, keep)
 
@@ -87,10 +90,8 @@ def infer_schema(messages: DataFrame) -> DataFrame:
     return per_field.selectExpr("field_name", f"{inferred_type} AS inferred_type", "messages", "null_values")
 
 
-def draft_schema(messages: DataFrame, max_fields: int = 10_000) -> T.StructType:
-    """Turn :func:`infer_schema` into a schema for :func:`conform`. Nested values are kept as JSON text."""
-    fields = infer_schema(messages).take(max_fields + 1)
-    if len(fields) > max_fields:
-        raise ValueError(f"The messages have over {max_fields} names, which suggests that the names are data")
-    types = {"long": T.LongType(), "decimal": T.DecimalType(38), "double": T.DoubleType(), "boolean": T.BooleanType()}
-    return T.StructType([T.StructField(name, types.get(kind, T.StringType())) for name, kind, *_ in sorted(fields)])
+def decode_any(messages: DataFrame) -> DataFrame:
+    """Add ``members`` without a contract: a map from each top-level name to its text, null if malformed."""
+    parsed = "from_json(payload, 'MAP<STRING, STRING>')"
+    members = let("_all", parsed, last_value_map("map_keys(_all)", "map_values(_all)"))
+    return compute_once(messages, members=f"IF({object_members('payload', [])} IS NULL, NULL, {members})")

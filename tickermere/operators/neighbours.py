@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import let
-from tickermere.operators.ordered import Before, running, sampled_chunks
+from tickermere.operators.ordered import Before, running
 from tickermere.session import materialize
 
 POINTS_PER_BLOCK = 512
@@ -32,9 +32,8 @@ def nearest_neighbours(
     shifts = np.random.default_rng(0).random((curves if blocks > 1 else 1, dimensions))
     codes = ", ".join(_z_order(shift) for shift in shifts)
     on_curves = materialize(points.selectExpr("name", "point", f"posexplode(array({codes})) AS (curve, code)"))
-    chunk = sampled_chunks(on_curves, ["curve", "code", "name"])
     found = (
-        running(on_curves, ["curve"], ["code", "name"], chunk, earlier=Before("sum", "1"))
+        running(on_curves, ["curve"], ["code", "name"], earlier=Before("sum", "1"))
         .selectExpr("name", "point", "curve", f"floor(coalesce(earlier, 0) / {max(total, 1) / blocks}D) AS block")
         .groupBy("curve", "block")
         .applyInArrow(lambda block: _search_block(block, count), _FOUND)

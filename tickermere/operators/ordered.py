@@ -7,21 +7,19 @@ in. No task holds more than one chunk's rows, or one summary per chunk, of any g
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tickermere.functions.sql_text import let, literal, name_list, quoted
+from tickermere.functions.sql_text import name_list, quoted
 from tickermere.operators.joins import join_on
+from tickermere.session import materialize
 
 ROWS_PER_CHUNK = 20_000
-MAX_SAMPLED_CHUNKS = 8192
-SAMPLES_PER_CHUNK = 20
+CHUNK = "_sorted_chunk"
 
 
 @dataclass(frozen=True)
@@ -39,17 +37,21 @@ class After(Before):
     direction = "DESC"
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str, **outputs: Before) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str | None = None, **outputs: Before
+) -> DataFrame:
     """Add a column per running aggregate.
 
-    ``order`` must tell the rows of a group apart, and the expression ``chunk`` must never fall as ``order`` rises.
-    ``rows`` is read twice, so it should be cheap, cached or the direct result of a shuffle.
+    ``order`` must tell the rows of a group apart. The rows are cut by :func:`with_chunks`, unless there is a ``chunk``
+    expression that never falls as ``order`` rises. They are then read twice, so they should be cheap to read.
     """
+    if chunk is None:
+        return running(with_chunks(rows, [*keys, *order]), keys, order, CHUNK, **outputs).drop(CHUNK)
 
     def accumulated(partition: Sequence[str], first: Sequence[str], by: Sequence[str]) -> list[str]:
         return [
             f"""{output.function}({name}) OVER (
-                PARTITION BY {name_list(partition)}
+                PARTITION BY {name_list(partition) or 0}
                 ORDER BY {', '.join([*first, *(f'{quoted(column)} {output.direction}' for column in by)])}
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {name}"""
             for name, output in outputs.items()
@@ -71,26 +73,15 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: s
     )
 
 
-def sampled_chunks(rows: DataFrame, order: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK) -> str:
-    """Make a ``chunk`` expression that cuts the rows, sorted by ``order``, into about equal stretches.
+def with_chunks(rows: DataFrame, order: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``CHUNK``, which never falls as ``order`` rises and is shared by at most ``rows_per_chunk`` rows.
 
-    Put the group's keys first in ``order``: small groups then stay whole, and a hot one gets its share of the cuts.
-    A sample of bounded size places the cuts, and each row finds its chunk by binary search. The cuts decide only how
-    the work is shared, never the result.
+    The rows are sorted across the cluster and numbered within each task, so a hot group is spread like any other
+    stretch. They are then stored, which fixes the numbers.
     """
-    total = rows.count()
-    chunks = min(math.ceil(total / rows_per_chunk), MAX_SAMPLED_CHUNKS)
-    if chunks <= 1:
-        return "0"
-    position = f"struct({name_list(order)})"
-    sample = rows.select(*map(quoted, order)).sample(min(1.0, chunks * SAMPLES_PER_CHUNK / total), seed=0)
-    points = sample.selectExpr(f"transform(sort_array(collect_list({position})), point -> to_json(point))").first()[0]
-    step = max(1, len(points) // chunks)
-    cuts = points[step::step]
-    cut_array = f"from_json({literal('[' + ','.join(cuts) + ']')}, {literal(ArrayType(sample.schema).json())})"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(1, len(cuts).bit_length()))))
-    advance = f"IF(get({cut_array}, _passed + _stride - 1) <= _position, _passed + _stride, _passed)"
-    return let("_position", position, f"aggregate(array({strides}), 0, (_passed, _stride) -> {advance})")
+    columns = list(map(quoted, order))
+    in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {rows_per_chunk} AS {CHUNK}"))
 
 
 def as_of_join(rows: DataFrame, events: DataFrame, key: str, time: str, *, forward: bool = False) -> DataFrame:
@@ -109,5 +100,5 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: str, time: str, *, forwa
         .where(f"{quoted(key)} IS NOT NULL AND {quoted(time)} IS NOT NULL")
     )
     timeline = both.groupBy(*instant).agg(F.expr(f"{pick}(_event) AS _event"), F.expr("max(_asked) AS _asked"))
-    answers = running(timeline, [key], [time], sampled_chunks(both, [key, time]), nearest=scope(pick, "_event"))
+    answers = running(timeline, [key], [time], nearest=scope(pick, "_event"))
     return join_on(rows, answers.where("_asked").drop("_event", "_asked"), [key, time], "left")

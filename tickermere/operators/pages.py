@@ -1,21 +1,28 @@
 """Turns a table of fetched pages into records.
 
-Each step replaces one nested column of a page's row by the next: ``html``, ``tables``, ``pairs``, ``fields``. All
-other columns pass through. A page never leaves its task, so extraction needs no shuffle.
+Each step replaces ``html`` by what it finds there, and all other columns pass through. A page never leaves its task,
+so extraction needs no shuffle. Where end tags are missing, a cell lies in every earlier row; such repetitions are
+streamed or counted, never held.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from tickermere.functions.markup import data_tables
-from tickermere.functions.sql_text import last_value_map, let, literal, quoted, struct_of, text_array
+from tickermere.functions.markup import Page, read_page
+from tickermere.functions.sql_text import last_value_map, literal, quoted, struct_of, text_array
 from tickermere.functions.text import field_name, fold_texts, tidy_value
 from tickermere.operators.columns import VALUE, compute_once, convert_columns
 
+BATCH_BYTES = 4 * 1024 * 1024
 FETCH_SUCCEEDED = "(http_status <=> 200 AND html IS NOT NULL)"
 
 
@@ -37,72 +44,101 @@ class PageLayout:
     blank_names: tuple[str, ...] = ("",)
 
 
-def read_tables(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    """Replace ``html`` by ``tables``: span texts, nested by table, row and cell."""
-    return pages.withColumn("tables", data_tables("html", layout.table_class)).drop("html")
+def page_cells(page: Page) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Give the table, row and cell number of every cell, and the texts of its spans."""
+    for table_no, rows in enumerate(page.tables):
+        for row_no, row in enumerate(rows):
+            for cell_no, cell in enumerate(page.rows[row]):
+                yield table_no, row_no, cell_no, list(map(page.span_text, page.cells[cell]))
+
+
+def page_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Give the place of every value, with its qualified label and text. A label carries over cells without spans."""
+
+    @cache
+    def label_in(cell: int, pattern: str) -> str:
+        return pattern.format(page.span_text(page.cells[cell][-1]))
+
+    @cache
+    def value_in(cell: int) -> str:
+        return next(filter(None, map(tidy_value, map(page.span_text, reversed(page.cells[cell])))), "")
+
+    for table_no, (rows, section) in enumerate(zip(page.tables, sections)):
+        label = None
+        for row_no in range(section.header_rows, len(rows)):
+            for cell_no, cell in enumerate(page.rows[rows[row_no]]):
+                if cell_no % 2 == 0 and page.cells[cell]:
+                    label = label_in(cell, section.other_columns if cell_no else section.first_column)
+                elif cell_no % 2 and label is not None and (value := value_in(cell)):
+                    yield table_no, row_no, cell_no, [label, value]
+
+
+def _placed_texts(pages: DataFrame, layout: PageLayout, find: Callable[[Page], Iterator[tuple]]) -> DataFrame:
+    """Give a row per place that ``find`` yields, with its ``texts``, in batches of bounded size."""
+    found_type = StructType.fromDDL("table_no int, row_no int, cell_no int, texts array<string>")
+    arrow_type = to_arrow_type(found_type)
+
+    def rows_of(batch: pa.RecordBatch, held: list[tuple[int, tuple]]) -> pa.RecordBatch:
+        numbers, found = zip(*held)
+        others = batch.drop_columns("html").take(list(numbers))
+        columns = [*others.columns, *pa.array(found, arrow_type).flatten()]
+        return pa.record_batch(columns, [*others.schema.names, *found_type.names])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [], 0
+            for number, html in enumerate(batch["html"]):
+                for found in find(read_page(html.as_py() or "", layout.table_class)):
+                    held.append((number, found))
+                    size += 64 * (1 + len(found[-1])) + sum(map(len, found[-1]))
+                    if size > BATCH_BYTES:
+                        yield rows_of(batch, held)
+                        held, size = [], 0
+            if held:
+                yield rows_of(batch, held)
+
+    return pages.mapInArrow(emit, StructType([*pages.drop("html").schema, *found_type]))
 
 
 def extract_cells(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """Give a row per cell of the data tables: ``table_no``, ``row_no``, ``cell_no`` and ``spans``."""
-    return (
-        read_tables(pages, layout)
-        .selectExpr("* EXCEPT (tables)", "posexplode(tables) AS (table_no, table_rows)")
-        .selectExpr("* EXCEPT (table_rows)", "posexplode(table_rows) AS (row_no, cells)")
-        .selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (cell_no, spans)")
-    )
+    return _placed_texts(pages, layout, page_cells).withColumnRenamed("texts", "spans")
 
 
-def _qualified_label(pattern: str) -> str:
-    prefix, suffix = pattern.split("{}")
-    return f"concat({literal(prefix)}, try_element_at(spans, -1), {literal(suffix)})"
-
-
-def _filled_cells(table_no: int, section: Section) -> str:
-    """List the body cells of a table that say something: even cells give a label, odd cells a value."""
-    value = f"try_element_at(array_remove(transform(spans, span -> {tidy_value('span')}), ''), -1)"
-    text = f"""CASE
-        WHEN row_no < {section.header_rows} THEN NULL
-        WHEN cell_no % 2 = 1 THEN {value}
-        WHEN cell_no = 0 THEN {_qualified_label(section.first_column)}
-        ELSE {_qualified_label(section.other_columns)} END"""
-    cell = struct_of({"row_no": "row_no", "cell_no": "cell_no", "text": text})
-    row = f"transform(row_cells, (spans, cell_no) -> {cell})"
-    rows = f"transform(get(tables, {table_no}), (row_cells, row_no) -> {row})"
-    return f"filter(flatten({rows}), cell -> cell.text IS NOT NULL)"
-
-
-def _table_pairs(table_no: int, section: Section) -> str:
-    """Pair each label with the values up to the next label, so that a label carries over cells without spans."""
-    label_positions = "array_compact(transform(cells, (cell, at) -> IF(cell.cell_no % 2 = 0, at, NULL)))"
-    values = "slice(cells, at + 2, coalesce(get(labels, label_no + 1), size(cells)) - at - 1)"
-    pair = struct_of(
-        {
-            "table_no": str(table_no),
-            "row_no": "cell.row_no",
-            "cell_no": "cell.cell_no",
-            "label": "cells[at].text",
-            "value_text": "cell.text",
-        }
-    )
-    pairs = f"flatten(transform(labels, (at, label_no) -> transform({values}, cell -> {pair})))"
-    return let("cells", _filled_cells(table_no, section), let("labels", label_positions, pairs))
+def pair_cells(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    """Give a row per value: ``table_no``, ``row_no``, ``cell_no``, the qualified ``label`` and ``value_text``."""
+    pairs = _placed_texts(pages, layout, lambda page: page_pairs(page, layout.sections))
+    return pairs.selectExpr("* EXCEPT (texts)", "texts[0] AS label", "texts[1] AS value_text")
 
 
-def pair_cells(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    """Replace ``html`` by ``has_tables`` and by ``pairs``: positioned values with their qualified labels."""
-    per_table = ", ".join(_table_pairs(number, section) for number, section in enumerate(layout.sections))
-    pairs = f"flatten(array_compact(array({per_table})))"
-    return compute_once(read_tables(pages, layout), has_tables="size(tables) > 0", pairs=pairs).drop("tables")
+def _last_values(layout: PageLayout) -> Column:
+    """List each label once, in order of its last value, with that value and its count; null without tables."""
+    item = pa.struct({"label": pa.string(), "text": pa.string(), "count": pa.int64()})
+
+    def summarise(page: Page) -> list[tuple[str, str, int]] | None:
+        last: dict[str, tuple[str, str, int]] = {}
+        for *_, (label, value) in page_pairs(page, layout.sections):
+            last[label] = label, value, last.pop(label, (0,))[-1] + 1
+        return list(last.values()) if page.tables else None
+
+    def read_tables(pages: pa.Array) -> pa.Array:
+        found = [summarise(read_page(html.as_py() or "", layout.table_class)) for html in pages]
+        return pa.array(found, pa.list_(item))
+
+    return F.arrow_udf(read_tables, "array<struct<label: string, text: string, count: bigint>>")("html")
 
 
 def name_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    """Replace ``html`` by ``has_tables``, ``names`` and ``fields``.
+    """Replace ``html`` by ``has_tables``, ``names``, ``counts`` and ``fields``.
 
-    ``names`` has the field name of every value, in page order. ``fields`` maps each name that is not blank to its
-    last value, folded.
+    ``names`` has the field name of every distinct label, and ``counts`` its number of values. ``fields`` maps each
+    name that is not blank to its last value, folded.
     """
-    folded = pair_cells(pages, layout).withColumns(
-        {"labels": fold_texts("pairs.label"), "texts": fold_texts("pairs.value_text")}
+    found = pages.withColumn("found", _last_values(layout)).selectExpr(
+        "* EXCEPT (html, found)", "found IS NOT NULL AS has_tables", "coalesce(found, array()) AS pairs"
+    )
+    folded = found.withColumns(
+        {"labels": fold_texts("pairs.label"), "texts": fold_texts("pairs.text"), "counts": F.col("pairs.count")}
     )
     named = compute_once(folded, names=f"transform(labels, label -> {field_name('label')})")
     is_blank = f"array_contains({text_array(layout.blank_names)}, name)"
@@ -112,10 +148,11 @@ def name_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
 
 def extract_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """Give a row per page and field: ``field_name``, its last ``field_value`` and its number of ``occurrences``."""
-    occurrences = "CAST(size(names) - size(array_remove(names, entry.key)) AS BIGINT)"
+    own_counts = "zip_with(names, counts, (name, count) -> IF(name = entry.key, count, 0))"
+    occurrences = f"aggregate({own_counts}, 0L, (total, count) -> total + count)"
     field = struct_of({"field_name": "entry.key", "field_value": "entry.value", "occurrences": occurrences})
     return name_fields(pages, layout).selectExpr(
-        "* EXCEPT (has_tables, names, fields)", f"inline(transform(map_entries(fields), entry -> {field}))"
+        "* EXCEPT (has_tables, names, counts, fields)", f"inline(transform(map_entries(fields), entry -> {field}))"
     )
 
 
@@ -131,4 +168,4 @@ def assemble_records(pages: DataFrame, layout: PageLayout, template: Sequence[st
         raise ValueError(f"Page columns clash with template fields: {', '.join(map(quoted, sorted(clashes)))}")
     named = name_fields(pages, layout).selectExpr("*", f"{unknown_fields(template)} AS extras")
     lookups = {name: (literal(name), f"fields[{VALUE}]") for name in template}
-    return convert_columns(named, lookups, [name for name in named.columns if name not in ("names", "fields")])
+    return convert_columns(named, lookups, named.drop("names", "counts", "fields").columns)

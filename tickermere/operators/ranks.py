@@ -1,4 +1,4 @@
-"""Exact ranks and medians of decimal values in groups of any size."""
+"""Exact ranks and medians of numbers in groups of any size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickermere.functions.sql_text import literal, quoted
 from tickermere.operators.columns import stack_fields
@@ -15,8 +16,10 @@ from tickermere.operators.ordered import After, Before, running
 DISTINCT_VALUES_PER_CHUNK = 100_000
 
 
-def _value_chunk(rows: DataFrame, value: str) -> str:
-    """Cut a decimal column's range into chunks that can hold only so many distinct values."""
+def _value_chunk(rows: DataFrame, value: str) -> str | None:
+    """Cut a decimal column's range into chunks that can hold only so many distinct values. Others need sorting."""
+    if not isinstance(rows.schema[value].dataType, DecimalType):
+        return None
     return f"floor({quoted(value)} * {10 ** rows.schema[value].dataType.scale} / {DISTINCT_VALUES_PER_CHUNK}D)"
 
 

@@ -20,6 +20,7 @@ Rule = Callable[[StructType], str]
 
 # Older producers of fallback messages add their complaint to the payload, under this name.
 ERROR_FIELD = "error"
+BATCH_LANES = 64
 
 
 def unexpected_names(schema: StructType) -> str:
@@ -88,8 +89,7 @@ def route(judged: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """Split the result of :func:`judge` into accepted and rejected messages; each is in exactly one."""
     if not policy.whole_batch:
         return judged.where("size(reasons) = 0"), judged.where("size(reasons) > 0")
-    spoiled = _spoiled_batches(judged)
-    return join_on(judged, spoiled, ["batch_id"], "left_anti"), join_on(judged, spoiled, ["batch_id"], "left_semi")
+    return _against_spoiled(judged, judged, "left_anti"), _against_spoiled(judged, judged, "left_semi")
 
 
 def accepted_messages(messages: DataFrame, schema: StructType, policy: Policy) -> DataFrame:
@@ -97,8 +97,12 @@ def accepted_messages(messages: DataFrame, schema: StructType, policy: Policy) -
     judged = judge(messages, schema, policy)
     if not policy.whole_batch:
         return route(judged, policy)[0]
-    return join_on(messages, _spoiled_batches(judged), ["batch_id"], "left_anti")
+    return _against_spoiled(messages, judged, "left_anti")
 
 
-def _spoiled_batches(judged: DataFrame) -> DataFrame:
-    return judged.where("size(reasons) > 0").select("batch_id").distinct()
+def _against_spoiled(messages: DataFrame, judged: DataFrame, how: str) -> DataFrame:
+    """Join messages to the batches with a violation. One batch may be all there is, so each is dealt into lanes."""
+    spoiled = judged.where("size(reasons) > 0").select("batch_id").distinct()
+    in_every_lane = spoiled.selectExpr("batch_id", f"explode(sequence(0, {BATCH_LANES - 1})) AS _lane")
+    dealt = messages.selectExpr("*", f"pmod(hash(message_id), {BATCH_LANES}) AS _lane")
+    return join_on(dealt, in_every_lane, ["batch_id", "_lane"], how).drop("_lane")

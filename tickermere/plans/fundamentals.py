@@ -127,3 +127,27 @@ reach(papel, relative) AS (
 SELECT reach.papel, min(relative) AS lineage, count(DISTINCT relative) AS tickers, count(DISTINCT name) AS company_names
 FROM reach JOIN namings ON namings.papel = reach.relative GROUP BY reach.papel
 """
+
+
+def ratio_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test which ratios foretold prices, using at each month's end only what was known by then."""
+    return fundamentals.backtest_ratios(inputs.history(spark, sf_dir))
+
+
+RATIO_BACKTEST_SQL = f"""
+WITH closing AS (
+    SELECT *, date_trunc('month', {sql.day_of("process_date")})::DATE AS month_start FROM stock_history
+    WHERE papel IS NOT NULL AND process_date IS NOT NULL AND cotacao > 0
+    QUALIFY rank() OVER (PARTITION BY papel, month_start ORDER BY process_date DESC) = 1),
+ends AS (SELECT papel, month_start, max(cotacao) AS price, max(COLUMNS('^indicadores_.*')) FROM closing GROUP BY ALL),
+ranked AS (
+    SELECT *, (1 + 5 * (rank() OVER (peers ORDER BY known) - 1) // count(*) OVER peers)::INT AS quintile
+    FROM (UNPIVOT ends ON COLUMNS('^indicadores_.*') INTO NAME field_name VALUE known)
+    WINDOW peers AS (PARTITION BY month_start, field_name))
+SELECT ranked.month_start, field_name, quintile, count(*) AS tickers, count(later.price) AS priced_tickers,
+       avg(later.price::DOUBLE / ranked.price) AS mean_growth,
+       median(later.price::DOUBLE / ranked.price) AS median_growth
+FROM ranked LEFT JOIN ends AS later
+  ON later.papel = ranked.papel AND later.month_start = ranked.month_start + INTERVAL 1 MONTH
+GROUP BY ALL
+"""

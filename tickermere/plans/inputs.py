@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere import stocks
-from tickermere.datasets import VERSION_IN_FORCE, Dataset, read_contracts
+from tickermere.datasets import Dataset, read_contracts
 from tickermere.lake import Lake
 from tickermere.session import scratch_folder
 from tickermere.sources.tables import read_table, spread, stream_table, table_path
 from tickermere.sources.topics import MESSAGE_SCHEMA, REJECT_SCHEMA
-
-BACKLOG_BYTES_PER_CORE = 512 * 1024 * 1024
+from tickermere.streaming.job import default_step_bytes
 
 # The place that each table takes in a lake that starts from it.
 _PLACES = {
@@ -34,22 +33,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), _SCHEMAS.get(name))
 
 
-def spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table ahead of work that is heavy per row."""
-    return spread(table(spark, folder, name), table_path(folder, name))
-
-
 def stream_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the stock messages as a stream for a job that follows arrival order, which it restores in each batch."""
-    path = table_path(folder, "stock_messages")
-    return spread(stream_table(spark, path, MESSAGE_SCHEMA), path)
+    """Read the stock messages as a stream for a job that restores arrival order, and cuts its own steps."""
+    return stream_table(spark, table_path(folder, "stock_messages"), MESSAGE_SCHEMA)
 
 
 def stream_in_steps(spark: SparkSession, folder: str, name: str = "stock_messages") -> DataFrame:
     """Read messages as a stream of bounded micro-batches, for a job to which order does not matter."""
-    path = table_path(folder, name)
-    step = BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spread(stream_table(spark, path, _SCHEMAS[name], max_bytes=step), path)
+    return stream_table(spark, table_path(folder, name), _SCHEMAS[name], default_step_bytes(spark))
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +50,12 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read the retained stock messages."""
-    return spread_table(spark, folder, "stock_messages")
+    return table(spark, folder, "stock_messages")
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read the fetched stock pages."""
-    return spread_table(spark, folder, "stock_pages")
+    return spread(table(spark, folder, "stock_pages"))
 
 
 def new_lake(spark: SparkSession, folder: str, *seeds: str, contracts: Sequence[Dataset] | None = None) -> Lake:
@@ -83,7 +74,7 @@ def history_lake(spark: SparkSession, folder: str) -> Lake:
     return new_lake(spark, folder, "stock_history", contracts=[contract])
 
 
-def stock_dataset(lake: Lake, version: int = VERSION_IN_FORCE) -> Dataset:
+def stock_dataset(lake: Lake, version: int | None = None) -> Dataset:
     """Find a lake's stock contract."""
     return lake.dataset(stocks.SOURCE, stocks.DATASET, version=version)
 

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermere.analytics import message_quality
-from tickermere.jobs.views import register_topic_view
+from tickermere.jobs.descriptors import VIEW_CONFIG
+from tickermere.jobs.views import query_zones, register_topic_view
 from tickermere.operators.messages import conform, encode_json, infer_schema
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
-from tickermere.stocks import DATASET, PROPOSED_VERSION
+from tickermere.stocks import DATASET, PROPOSED_VERSION, SOURCE
+
+DESCRIBED_FIELDS = [
+    {"name": "ticker", "mapping": "papel", "type": "VARCHAR"},
+    {"name": "price", "mapping": "cotacao", "type": "DOUBLE"},
+    {"name": "change_2021", "mapping": "oscilacoes_2021", "type": "DOUBLE"},
+    {"name": "shares", "mapping": "nro_acoes", "type": "BIGINT"},
+    {"name": "attempt", "mapping": "coleta/tentativa", "type": "BIGINT"},
+    {"name": "lot_size", "mapping": "lote.minimo", "type": "BIGINT"},
+    {"name": "scraped_at", "mapping": "process_date", "type": "TIMESTAMP", "formatHint": "YYYY-MM-dd HH:mm:ss"},
+    {"name": "scraped_day_first", "mapping": "process_date", "type": "TIMESTAMP", "formatHint": "dd/MM/YYYY HH:mm:ss"},
+]
 
 
 def publish_records_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the whole history to a topic, as a new consumer would need it, and return the topic decoded again."""
-    history = inputs.spread_table(spark, sf_dir, "stock_history")
+    history = inputs.table(spark, sf_dir, "stock_history")
     topic = inputs.new_lake(spark, sf_dir, contracts=[]).topic(DATASET)
     topic.publish(encode_json(history))
     messages = topic.read().selectExpr("payload", "size(json_object_keys(payload)) AS name_count")
@@ -160,3 +174,31 @@ SELECT {sql.day_of("rejected_at")} AS rejected_day,
        count(*) AS messages, count(DISTINCT payload) AS distinct_payloads, count(DISTINCT papel) AS tickers
 FROM decoded GROUP BY ALL
 """
+
+
+def descriptor_topic_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expose the main and the fallback topic to SQL by stored descriptor files alone, and return both views."""
+    lake = inputs.new_lake(spark, sf_dir, "stock_messages")
+    dataset = inputs.stock_dataset(lake)
+    rejects = inputs.table(spark, sf_dir, "fallback_messages")
+    lake.topic(dataset.fallback_topic).publish(rejects.toDF("message_id", "received_at", "payload"))
+    columns, selects = ", ".join(field["name"] for field in DESCRIBED_FIELDS), []
+    for topic in (dataset.name, dataset.fallback_topic):
+        view = {"schemaName": SOURCE, "tableName": topic, "topicName": topic, "message": {"fields": DESCRIBED_FIELDS}}
+        lake.config(VIEW_CONFIG).write_text(f"{topic}.json", json.dumps(view))
+        selects.append(f"SELECT '{topic}' AS topic_name, message_id, {columns} FROM {SOURCE}_{topic}_topic")
+    return query_zones(lake, [dataset], " UNION ALL ".join(selects))
+
+
+_YEAR_FIRST = r"""CASE WHEN contains(texts['process_date'], '/')
+    THEN regexp_replace(texts['process_date'], '^(\d\d)/(\d\d)/(\d{4})', '\3-\2-\1') END"""
+_DESCRIBED_COLUMNS = f"""
+    papel AS ticker, {sql.fraction_from("texts['cotacao']")} AS price,
+    {sql.fraction_from("texts['oscilacoes_2021']")} AS change_2021, nro_acoes AS shares,
+    {sql.long_from("try(payload ->> '$.coleta.tentativa')")} AS attempt,
+    {sql.long_from("texts['lote.minimo']")} AS lot_size,
+    process_date AS scraped_at, {sql.time_from(_YEAR_FIRST)} AS scraped_day_first"""
+DESCRIPTOR_TOPIC_VIEWS_SQL = f"""
+(WITH {sql.MESSAGES} SELECT 'stock' AS topic_name, message_id, {_DESCRIBED_COLUMNS} FROM decoded)
+UNION ALL (WITH {sql.REJECTS} SELECT 'stockFallback', fallback_id, {_DESCRIBED_COLUMNS} FROM decoded)
+"""

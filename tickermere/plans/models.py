@@ -30,4 +30,4 @@ def fit_market_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn what is normal for each ticker in all numeric fields, and score every snapshot for scraping errors."""
-    return models.scraping_anomalies(inputs.spread_table(spark, sf_dir, "stock_history"))
+    return models.scraping_anomalies(inputs.table(spark, sf_dir, "stock_history"))

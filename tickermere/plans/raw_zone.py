@@ -1,15 +1,18 @@
-"""Upkeep of the raw zone."""
+"""Lookups in the raw zone, and its upkeep."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickermere.jobs.keys import key_history, retire_unlisted
+from tickermere.jobs.refresh import publish_processed
 from tickermere.jobs.repair import backfill_raw, replay_fallback
 from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.sources.raw_zone import COPIES
-from tickermere.stocks import PROPOSED_VERSION
+from tickermere.stocks import DATASET, PROPOSED_VERSION, SOURCE, TIME
 
 
 def raw_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ QUALIFY row_number() OVER (PARTITION BY papel, process_date ORDER BY batch_id, m
 def fallback_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the fallback topic under the proposed contract, and show what became of each message."""
     lake = inputs.new_lake(spark, sf_dir, "stock_history")
-    rejects = inputs.spread_table(spark, sf_dir, "fallback_messages")
+    rejects = inputs.table(spark, sf_dir, "fallback_messages")
     outcomes = replay_fallback(lake, inputs.stock_dataset(lake, PROPOSED_VERSION), rejects)
     return packed(outcomes, before=["fallback_id", "outcome"])
 
@@ -62,3 +65,38 @@ SELECT fallback_id,
        {sql.PACKED_PROPOSED}
 FROM fallback_messages LEFT JOIN recovered USING (fallback_id)
 """
+
+
+def raw_key_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the history in a raw zone laid out by ticker, and read the rows of the watchlist tickers from it."""
+    lake = inputs.new_lake(spark, sf_dir)
+    lake.raw(inputs.stock_dataset(lake)).append(inputs.history(spark, sf_dir))
+    return packed(key_history(lake, SOURCE, DATASET, inputs.table(spark, sf_dir, "watchlists")))
+
+
+RAW_KEY_LOOKUP_SQL = f"""SELECT {sql.PACKED} FROM stock_history SEMI JOIN watchlists USING (papel)"""
+
+
+def retire_unlisted_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the tickers that are on no watchlist, and count what each zone then holds per key."""
+    lake = inputs.new_lake(spark, sf_dir, "stock_history", "serving_entries")
+    dataset = inputs.stock_dataset(lake)
+    publish_processed(lake, dataset)
+    retire_unlisted(lake, dataset, inputs.table(spark, sf_dir, "watchlists"))
+    held = lake.serving(dataset).entries().selectExpr("'serving' AS zone", "entry_key AS key_value", f"NULL AS {TIME}")
+    for name, zone in {"raw": lake.raw, "archive": lake.archive, "processed": lake.processed}.items():
+        held = held.union(zone(dataset).read().select(F.lit(name), dataset.key, TIME))
+    return held.groupBy("zone", "key_value").agg(F.count("*").alias("row_count"), F.max(TIME).alias("newest_date"))
+
+
+RETIRE_UNLISTED_TICKERS_SQL = f"""
+WITH history AS (
+    SELECT papel, process_date, papel IS NULL OR coalesce(papel IN (SELECT papel FROM watchlists), false) AS stays
+    FROM stock_history)
+SELECT zone, key_value, count(*) AS row_count, max(process_date) AS newest_date
+FROM (SELECT IF(stays, 'raw', 'archive') AS zone, papel AS key_value, process_date FROM history
+      UNION ALL SELECT 'processed', papel, process_date FROM ({sql.newest("history")}) WHERE stays
+      UNION ALL SELECT 'serving', entry_key, NULL FROM serving_entries
+      WHERE NOT starts_with(entry_key, 'bolsa:stock:') OR substr(entry_key, 13) IN (SELECT papel FROM watchlists))
+GROUP BY ALL
+"""

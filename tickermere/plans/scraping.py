@@ -23,7 +23,7 @@ def _page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return inputs.spread_table(spark, sf_dir, "scraped_records")
+    return inputs.table(spark, sf_dir, "scraped_records")
 
 
 def page_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def page_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_label_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every value on a page with its label, qualified by section and column so that equal labels differ."""
-    return pair_cells(_page_texts(spark, sf_dir), PAGE_LAYOUT).selectExpr("page_id", "inline(pairs)")
+    return pair_cells(_page_texts(spark, sf_dir), PAGE_LAYOUT)
 
 
 def page_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,6 +91,6 @@ def scrape_pages_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark, sf_dir, contracts=[dataset])
     scrape(lake, dataset, inputs.pages(spark, sf_dir), inputs.table(spark, sf_dir, "watchlists"))
     messages = lake.topic(DATASET).read().selectExpr(
-        "message_id AS page_id", "payload", f"sort_array({unexpected_names(schema)}) AS extra_names"
+        "page_id", "payload", f"sort_array({unexpected_names(schema)}) AS extra_names"
     )
     return packed(conform(messages, schema, ["page_id", "extra_names"]), before=["page_id"], after=["extra_names"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickermere.jobs.keys import key_entries
 from tickermere.jobs.repair import load_serving, preview_rebuild, rebuild_serving
 from tickermere.jobs.views import register_serving_view
 from tickermere.operators.joins import join_on
@@ -11,7 +12,7 @@ from tickermere.plans import inputs
 from tickermere.plans import sql_parts as sql
 from tickermere.plans.packing import packed
 from tickermere.sources.serving import entries_under
-from tickermere.stocks import KEY
+from tickermere.stocks import DATASET, KEY, SOURCE
 from tickermere.streaming.ingest import NewestServingMerge
 
 
@@ -112,5 +113,23 @@ SELECT field_name, count(*) FILTER (held.field_value = rebuilt.field_value) AS k
        count(*) FILTER (held.field_value != rebuilt.field_value) AS changed_values,
        count(*) - count(held.field_value) AS added_values, count(*) - count(rebuilt.field_value) AS removed_values
 FROM entry_fields AS held FULL JOIN rebuilt USING (entry_key, field_name)
-WHERE entry_key IN (SELECT entry_key FROM rebuilt) GROUP BY field_name
+GROUP BY field_name
+"""
+
+
+def serving_key_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the dump into a store laid out by key, and fetch the watchlist tickers from it, telling hits from misses."""
+    lake = inputs.new_lake(spark, sf_dir)
+    lake.serving(inputs.stock_dataset(lake)).load(inputs.table(spark, sf_dir, "serving_entries"))
+    answers = key_entries(lake, SOURCE, DATASET, inputs.table(spark, sf_dir, "watchlists"))
+    return answers.selectExpr("*", "sort_array(map_entries(coalesce(fields, map()))) AS items").selectExpr(
+        KEY, "found", "items.key AS field_names", "items.value AS field_values"
+    )
+
+
+SERVING_KEY_LOOKUP_SQL = f"""
+WITH {sql.ENTRIES}
+SELECT papel, entry_key IS NOT NULL AS found, coalesce(list_sort(map_keys(texts)), []) AS field_names,
+       [texts[name] FOR name IN field_names] AS field_values
+FROM (SELECT DISTINCT papel FROM watchlists WHERE papel IS NOT NULL) LEFT JOIN served USING (papel)
 """

@@ -34,6 +34,18 @@ def time_from(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} || '+00' AS TIMESTAMPTZ) END"
 
 
+def _is_number(text: str) -> str:
+    return f"regexp_full_match({text}, '{_NUMBER}') AND isfinite(try_cast({text} AS DOUBLE))"
+
+
+def long_from(text: str) -> str:
+    return f"CASE WHEN {_is_number(text)} THEN try(trunc({text}::DECIMAL(38, 18))::BIGINT) END"
+
+
+def fraction_from(text: str, fraction_type: str = "DOUBLE") -> str:
+    return f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS {fraction_type}) END"
+
+
 def as_text(name: str, value: str | None = None) -> str:
     """Write a field, or another value of its type, as the serving store does."""
     if _SCHEMA[name].dataType == T.TimestampType():
@@ -59,12 +71,11 @@ def _packed(schema: T.StructType) -> str:
 def _typed_columns(schema: T.StructType, fraction_type: str) -> str:
     def typed(field: T.StructField) -> str:
         text = f"texts['{field.name}']"
-        is_number = f"regexp_full_match({text}, '{_NUMBER}') AND isfinite(try_cast({text} AS DOUBLE))"
         return {
             T.StringType(): text,
             T.TimestampType(): time_from(text),
-            T.LongType(): f"CASE WHEN {is_number} THEN try(trunc({text}::DECIMAL(38, 18))::BIGINT) END",
-            T.DoubleType(): f"CASE WHEN {is_number} THEN try_cast({text} AS {fraction_type}) END",
+            T.LongType(): long_from(text),
+            T.DoubleType(): fraction_from(text, fraction_type),
         }[field.dataType]
 
     return ", ".join(f"{typed(field)} AS {field.name}" for field in schema)
@@ -118,6 +129,7 @@ judged AS (
     FROM decoded),
 snapshots AS (SELECT * FROM decoded WHERE papel IS NOT NULL AND process_date IS NOT NULL)"""
 MESSAGES_UNROUNDED = _decoded("stock_messages", "message_id", _SCHEMA, 1, "DOUBLE")
+MESSAGES_UNDER_PROPOSAL = _decoded("stock_messages", "message_id", _PROPOSED_SCHEMA, 2)
 REJECTS = _decoded("fallback_messages", "fallback_id", _SCHEMA, 1)
 REJECTS_UNDER_PROPOSAL = _decoded("fallback_messages", "fallback_id", _PROPOSED_SCHEMA, 2)
 

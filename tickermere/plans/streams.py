@@ -107,7 +107,8 @@ FROM known
 
 def stream_topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monitor volume, invalid messages and delay per hour and partition of the topic."""
-    job = TopicHealth(spark, scratch_folder(spark, "topic-health"), inputs.stock_contract(spark, sf_dir))
+    contract = inputs.stock_contract(spark, sf_dir)
+    job = TopicHealth(spark, scratch_folder(spark, "topic-health"), contract, state_stores=4)
     job.run(inputs.stream_in_steps(spark, sf_dir))
     return job.result()
 

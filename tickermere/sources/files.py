@@ -8,6 +8,7 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,10 +43,18 @@ class Folder:
         found = self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(found[n].getPath().toString().split("/")[-depth:]) for n in range(len(found)))
 
-    def size(self) -> tuple[int, int]:
-        """Count the files, at any depth, and their bytes."""
-        summary = self._system.getContentSummary(self._as_path(self.path))
-        return summary.getFileCount(), summary.getLength()
+    def read_text(self, name: str) -> str:
+        """Read a small file; empty if there is none."""
+        path = self._as_path(self / name)
+        if not self._system.exists(path):
+            return ""
+        with closing(self._system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        with closing(self._system.create(self._as_path(self / name))) as stream:
+            stream.write(text.encode())
 
 
 class Draft(Folder):

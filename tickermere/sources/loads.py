@@ -1,8 +1,8 @@
 """Parquet folders to which a stream can append exactly once.
 
 Every append is a *load*: a folder that is written aside and renamed into place under a label. A micro-batch that is
-redone finds its label and writes nothing. Compaction opens a new *generation*, whose base load stands for all
-earlier generations::
+redone finds its label and writes nothing. Compaction opens a new *generation*, whose base takes in the earlier loads.
+It holds only the buckets that those loads touched; any other bucket stays in the last base that has it::
 
     <path>/lake_generation=00000001/lake_load=compacted.base/key_bucket=.../*.parquet
     <path>/lake_generation=00000001/lake_load=<label>/key_bucket=.../*.parquet
@@ -12,20 +12,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickermere.functions.sql_text import name_list, quoted
 from tickermere.sources.files import Draft, Folder, Janitor, escape_glob
+from tickermere.sources.layouts import BUCKET
 
 GENERATION = "lake_generation"
 LOAD = "lake_load"
-BUCKET = "key_bucket"
 
-_BASE = f"{LOAD}=compacted.base"
+_BASE_LABEL = "compacted.base"
+_BASE = f"{LOAD}={_BASE_LABEL}"
+_SCHEMA_LOAD = f"{LOAD}=empty.schema"
 
 
 class LoadStore:
@@ -56,66 +59,129 @@ class LoadStore:
             _write(rows, draft)
             if not draft.glob(f"{BUCKET}=*"):
                 return None
-            generation = max(self.folder.glob(f"{GENERATION}=*"), default=_generation(0))
-            draft.publish(f"{generation}/{LOAD}={label}")
+            draft.publish(f"{_generation(self.generation())}/{LOAD}={label}")
         return draft.path
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read all rows, with their ``BUCKET``. Without a schema, the result has every column of any file."""
-        return self.read_folders(*self._live_generations(), schema)
+        bases, newest = self._bases()
+        later = [name for name in self._generations() if name >= newest]
+        earlier = [name for name in bases.values() if name < newest]
+        return self._read([*earlier, *later], None if newest else self.seed, schema)
 
-    def live_loads(self) -> tuple[list[str], str | None]:
-        """Give the loads that readers see, and the seed unless compaction has taken it in."""
-        generations, seed = self._live_generations()
-        return self._loads(generations), seed
+    def generation(self) -> int:
+        """Give the number of the generation that takes new loads."""
+        return int(max(self._generations(), default=_generation(0)).partition("=")[2])
 
-    def read_folders(self, folders: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
-        """Read some generations or loads, and a seed."""
-        if schema is not None:
-            schema = StructType([*schema.toNullable(), StructField(BUCKET, StringType())])
-        parts = [self.spark.read.load(seed, "parquet", schema, mergeSchema=True)] if seed else []
-        if folders:
-            paths = [escape_glob(self.folder / name) for name in folders]
-            loads = self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path)
-            parts.append(loads.drop(GENERATION, LOAD))
-        if not parts:
-            return self.spark.createDataFrame([], schema or StructType()).limit(0)
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    def last_compaction(self) -> str:
+        """Name the newest generation that has a base; empty if none has."""
+        return max(self.folder.glob(f"{GENERATION}=*/{_BASE}"), default="").partition("/")[0]
+
+    def new_loads(self) -> list[str]:
+        """List the loads that no compaction has taken in yet."""
+        newest = self.last_compaction()
+        loads = self._loads(name for name in self._generations() if name >= newest)
+        return [name for name in loads if not name.endswith((_BASE, _SCHEMA_LOAD))]
 
     def superseded(self) -> list[str]:
         """List the folders that compaction has made redundant. They may be removed once no reader uses them."""
-        live, _ = self._live_generations()
-        return [self.folder / name for name in self.folder.glob(f"{GENERATION}=*") if live and name < live[0]]
-
-    def compact(self, rewrite: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
-        """Replace the present rows by ``rewrite(rows)``. Readers and appending writers carry on meanwhile."""
-        sealed, seed = self._live_generations()
-        if not sealed and not seed:
+        bases, newest = self._bases()
+        in_use = {"/".join(name.split("/")[:depth]) for name in bases.values() for depth in (1, 2, 3)}
+        folders = [name for name in self._generations() if name < newest]
+        for pattern in (f"{LOAD}=*", f"{_BASE}/{BUCKET}=*"):
+            partly_used = [name for name in folders if name in in_use and "/" not in name]
+            folders += [inner for name in partly_used for inner in self.folder.glob(f"{name}/{pattern}")]
+        return [self.folder / name for name in sorted(folders) if name not in in_use]
+
+    def compact(
+        self, rewrite: Callable[[DataFrame], DataFrame], schema: StructType | None = None, also: Iterable[str] = ()
+    ) -> None:
+        """Replace the rows of the buckets with new loads, and of ``also``, by ``rewrite(rows)``.
+
+        Rows come with their ``BUCKET`` and must stay in it; those of the seed have none yet. Readers and appending
+        writers carry on meanwhile.
+        """
+        bases, newest = self._bases()
+        seed, touched = None if newest else self.seed, {f"{BUCKET}={name}" for name in also}
+        if not (seed or touched or self.new_loads()):
             return
-        generation = _generation(int(max(sealed, default=_generation(0)).partition("=")[2]) + 1)
+        generation = _generation(self.generation() + 1)
         with Draft(self.folder, self.janitor) as opened:
             opened.create()
             opened.publish(generation)
-        loads = self._loads(sealed)
+        loads = [name for name in self.new_loads() if name < generation]
+        touched |= {name.rpartition("/")[2] for load in loads for name in self.folder.glob(f"{load}/{BUCKET}=*")}
         with Draft(self.folder, self.janitor) as base:
-            _write(rewrite(self.read_folders(sealed, seed, schema).drop(BUCKET)), base)
-            if self._loads(sealed) != loads:
+            _write(rewrite(self._read([*(bases[name] for name in touched & bases.keys()), *loads], seed, schema)), base)
+            if [name for name in self.new_loads() if name < generation] != loads:
                 raise RuntimeError(f"A load reached {self.folder.path} just as compaction began; compact again")
+            if (bases.keys() - touched).intersection(base.glob(f"{BUCKET}=*")):
+                raise RuntimeError(f"Compaction moved rows of {self.folder.path} into a bucket that it had not read")
+            for name in touched:
+                base.create(name)
             base.publish(f"{generation}/{_BASE}")
-        if self.janitor:
-            for name in sealed:
-                self.janitor.retire(self.folder / name, [self.folder / load for load in self._loads([name])])
+        for path in self.superseded() if self.janitor else ():
+            contents = self._loads([path.removeprefix(self.folder / "")])
+            self.janitor.retire(path, [self.folder / load for load in contents])
 
-    def _live_generations(self) -> tuple[list[str], str | None]:
-        """Give the generations from the newest one with a base on, and the seed unless a base includes it."""
-        newest_base = max(self.folder.glob(f"{GENERATION}=*/{_BASE}"), default="")
-        generations = [name for name in self.folder.glob(f"{GENERATION}=*") if name >= newest_base.split("/")[0]]
-        return generations, None if newest_base else self.seed
+    def live_sql(self, schema: StructType) -> str:
+        """Write a query for the rows as they are whenever it is run. A DataFrame would keep its list of files.
 
-    def _loads(self, generations: Sequence[str]) -> list[str]:
+        Spark takes the schema of such a query from a file, so a store without any gets an empty one. The query cannot
+        see that a compaction has left a bucket without rows.
+        """
+        if not self.folder.glob(f"{GENERATION}=*/{_SCHEMA_LOAD}"):
+            with Draft(self.folder) as draft:
+                self.spark.createDataFrame([], schema).limit(0).write.parquet(draft / f"{BUCKET}=none")
+                draft.publish(f"{_generation(self.generation())}/{_SCHEMA_LOAD}")
+        files = f"parquet.{quoted(escape_glob(self.folder.path))} WITH ('ignoreMissingFiles' = true)"
+        columns, bases = name_list(schema.names), f"{files} WHERE {LOAD} = '{_BASE_LABEL}'"
+        newest = f"(SELECT coalesce(max({GENERATION}), 0) FROM {bases})"
+        per_bucket = f"SELECT {BUCKET}, max({GENERATION}) FROM {bases} GROUP BY {BUCKET}"
+        parts = [
+            f"SELECT {columns} FROM {files} WHERE {LOAD} != '{_BASE_LABEL}' AND {GENERATION} >= {newest}",
+            f"SELECT {columns} FROM {bases} AND ({BUCKET}, {GENERATION}) IN ({per_bucket})",
+        ]
+        if self.seed:
+            view = f"seed_{uuid.uuid5(uuid.NAMESPACE_URL, self.seed).hex}"
+            self.spark.read.load(self.seed, "parquet", schema).createOrReplaceTempView(view)
+            parts.append(f"SELECT {columns} FROM {view} WHERE {newest} = 0")
+        return " UNION ALL ".join(parts)
+
+    def _read(self, folders: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
+        if schema is not None:
+            schema = StructType([*schema.toNullable(), StructField(BUCKET, StringType())])
+        parts = []
+        if seed:
+            rows = self.spark.read.load(seed, "parquet", schema, mergeSchema=True)
+            parts.append(rows.withColumn(BUCKET, F.lit(None).cast("string")))
+        if folders:
+            paths = [escape_glob(self.folder / name) for name in folders]
+            loads = self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path)
+            parts.append(loads.drop(GENERATION, LOAD))
+        if not parts:
+            return self.spark.createDataFrame([], schema or StructType()).limit(0)
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+    def _generations(self) -> list[str]:
+        return self.folder.glob(f"{GENERATION}=*")
+
+    def _bases(self) -> tuple[dict[str, str], str]:
+        """Give each bucket's folder in the last base that has it, and the generation of the newest base."""
+        newest = self.last_compaction()
+        folders = self.folder.glob(f"{GENERATION}=*/{_BASE}/{BUCKET}=*") if newest else []
+        return {name.rpartition("/")[2]: name for name in folders if name.partition("/")[0] <= newest}, newest
+
+    def _loads(self, generations: Iterable[str]) -> list[str]:
         return [load for generation in generations for load in self.folder.glob(f"{generation}/{LOAD}=*")]
 
 
+def content_label(rows: DataFrame) -> str:
+    """Make a label from the rows themselves, so that a job that is run again on the same rows appends nothing."""
+    digest = f"pmod(coalesce(sum(CAST(xxhash64({name_list(rows.columns)}) AS DECIMAL(20))), 0), {2**64})"
+    return "{}-{}".format(*rows.selectExpr("count(*)", digest).first())
+
+
 def _generation(number: int) -> str:
     return f"{GENERATION}={number:08d}"
 

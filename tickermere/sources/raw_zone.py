@@ -3,37 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickermere.datasets import Dataset
-from tickermere.functions.sql_text import literal, name_list, quoted
-from tickermere.sources.loads import BUCKET, LoadStore
+from tickermere.functions.sql_text import name_list, quoted
+from tickermere.functions.times import utc_day, utc_month
+from tickermere.operators.joins import join_on, matching
+from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, in_buckets_of, key_bucket
+from tickermere.sources.loads import LoadStore, content_label
 from tickermere.sources.tables import read_table
 
 # Optional columns beside the contract's, all bigint: where a row came from, and how many rows it stands for.
-LINEAGE = ("batch_id", "message_id", "fallback_id")
+LINEAGE = ("batch_id", "message_id", "fallback_id", "page_id")
 COPIES = "copies"
 
-DEFAULT_BUCKETS = 8
+PERIODS = {"day": utc_day, "month": utc_month}
 
 
-class RawZone:
-    """A dataset's raw rows, laid out by its partition field.
+@dataclass(frozen=True)
+class RawLayout:
+    """A folder per ``period`` of the time field and hash bucket of the partition field, such as ``2020-12-01_3of8``.
 
-    A folder per value would mean a file per ticker and micro-batch. Values are hashed into ``buckets`` folders instead
-    and sorted within the files, so a lookup still reads one folder per load and skips most of its row groups.
+    A folder per value would mean a file per ticker and micro-batch. Within the files, rows are sorted by that value.
+    Both settings may change during a zone's life.
     """
 
+    buckets: int = DEFAULT_BUCKETS
+    period: Literal["day", "month"] = "month"
+
+
+class RawZone:
+    """A dataset's raw rows."""
+
     def __init__(
-        self, spark: SparkSession, path: str, dataset: Dataset, seed: str | None = None, buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, path: str, dataset: Dataset, seed: str | None = None, layout: RawLayout = RawLayout()
     ):
         self.spark = spark
         self.dataset = dataset
-        self.buckets = buckets
+        self.layout = layout
         self.loads = LoadStore(spark, path, seed)
+        self._order = list(dict.fromkeys([BUCKET, dataset.partition_field, dataset.key, dataset.time_field]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame | None:
         """Append rows once per label. Returns the load read back, or None if there were no rows."""
@@ -44,21 +58,39 @@ class RawZone:
         """Read the contract's fields, and ``extra`` ones of ``LINEAGE`` or ``COPIES``; null where a file has none."""
         return self._read(extra).drop(BUCKET)
 
-    def lookup(self, value: object) -> DataFrame:
-        """Read the rows with one value of the partition field. Each load's folders say how many buckets it has."""
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """Read the rows whose partition field occurs in the one column of ``values``, null matching null.
+
+        Only the buckets that can hold them are opened, under every number of buckets that the zone has had.
+        """
         field = self.dataset.schema[self.dataset.partition_field]
-        wanted = f"CAST({'NULL' if value is None else literal(str(value))} AS {field.dataType.simpleString()})"
-        bucket = _bucket(wanted, f"CAST(substring_index({BUCKET}, 'of', -1) AS INT)")
-        rows = self._read().where(f"{BUCKET} IS NULL OR {BUCKET} = {bucket}")
-        return rows.where(f"{quoted(field.name)} <=> {wanted}").drop(BUCKET)
+        wanted = values.select(values[0].cast(field.dataType).alias(field.name))
+        counts = {self.layout.buckets, *(int(name.partition("-")[2]) for name in self.loads.folder.glob("_buckets-*"))}
+        buckets = f"explode(array({', '.join(key_bucket(quoted(field.name), count) for count in counts)}))"
+        rows = in_buckets_of(self._read(), wanted, buckets, stored=f"substring_index({BUCKET}, '_', -1)")
+        return matching(rows, wanted, [field.name]).drop(BUCKET)
 
     def compact(self) -> None:
-        """Rewrite the zone into few, sorted files, with identical rows folded into one that counts its ``copies``.
+        """Rewrite the folders with new rows into few, sorted files, folding identical rows into one with ``copies``.
 
         Columns outside the contract are kept. The old files stay in use until the new ones are complete.
         """
         self.loads.compact(self._folded)
 
+    def move_keys(self, keys: DataFrame, archive: RawZone) -> None:
+        """Move all rows of some distinct keys to another zone. They arrive there, once, before they leave here."""
+        key = [self.dataset.key]
+        buckets = [name for (name,) in matching(self._read(), keys, key).select(BUCKET).distinct().collect()]
+        since = self.loads.last_compaction().partition("=")[2]
+
+        def rewrite(rows: DataFrame) -> DataFrame:
+            leaving = join_on(rows, keys, key, "left_semi").drop(BUCKET)
+            archive.append(leaving, f"moved{since}-{content_label(leaving)}")
+            return self._laid_out(join_on(rows, keys, key, "left_anti"))
+
+        if buckets:
+            self.loads.compact(rewrite, also=filter(None, buckets))
+
     def superseded(self) -> list[str]:
         """List the folders that compaction has made redundant."""
         return self.loads.superseded()
@@ -67,27 +99,35 @@ class RawZone:
         schema = StructType([*self.dataset.schema, *(StructField(name, LongType()) for name in extra)])
         return self.loads.read(schema)
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Give a bucket to the rows that have none."""
+        self.loads.folder.create(f"_buckets-{self.layout.buckets}")
+        period = PERIODS[self.layout.period](quoted(self.dataset.time_field))
+        bucket = f"concat_ws('_', {period}, {key_bucket(quoted(self.dataset.partition_field), self.layout.buckets)})"
+        return rows.withColumn(BUCKET, F.expr(f"coalesce({BUCKET}, {bucket})" if BUCKET in rows.columns else bucket))
+
     def _folded(self, rows: DataFrame) -> DataFrame:
-        content = [name for name in rows.columns if name not in (*LINEAGE, COPIES)]
+        """Shuffle once, into ranges of the files' order. That splits a hot key by time, and identical rows meet."""
+        order = list(map(quoted, self._order))
+        content = [name for name in rows.columns if name not in (*self._order, *LINEAGE, COPIES)]
         weight = f"coalesce({COPIES}, 1)" if COPIES in rows.columns else "1"
         first_origin = [F.min(name).alias(name) for name in LINEAGE if name in rows.columns]
-        folded = rows.groupBy(F.expr(f"struct({name_list(content)}) AS _row")).agg(
-            F.expr(f"sum({weight}) AS {COPIES}"), *first_origin
+        return (
+            self._with_bucket(rows)
+            .repartitionByRange(*order)
+            .groupBy(*order, F.expr(f"struct({name_list(content)}) AS _row"))
+            .agg(F.expr(f"sum({weight}) AS {COPIES}"), *first_origin)
+            .selectExpr("_row.*", "* EXCEPT (_row)")
+            .sortWithinPartitions(*order)
         )
-        return self._laid_out(folded.selectExpr("_row.*", "* EXCEPT (_row)"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together. Rebalancing merges small shards into one task and splits a hot one."""
-        key, field = quoted(self.dataset.key), quoted(self.dataset.partition_field)
-        shards = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        shards = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.layout.buckets)
         return (
-            rows.withColumn(BUCKET, F.expr(_bucket(field, str(self.buckets))))
-            .withColumn("_shard", F.expr(f"pmod(hash({key}), {shards})"))
+            self._with_bucket(rows)
+            .withColumn("_shard", F.expr(f"pmod(hash({quoted(self.dataset.key)}), {shards})"))
             .hint("rebalance", BUCKET, "_shard")
             .drop("_shard")
-            .sortWithinPartitions(*dict.fromkeys([BUCKET, field, key, quoted(self.dataset.time_field)]))
+            .sortWithinPartitions(*map(quoted, self._order))
         )
-
-
-def _bucket(value: str, buckets: str) -> str:
-    return f"concat(pmod(xxhash64({value}), {buckets}), 'of', {buckets})"

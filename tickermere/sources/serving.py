@@ -14,22 +14,56 @@ from tickermere.operators.columns import compute_once
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import last_per_key
 from tickermere.operators.messages import ARRIVAL
-from tickermere.sources.state import WRITE_NO, MergingStore
+from tickermere.sources.layouts import DEFAULT_BUCKETS
+from tickermere.sources.state import WRITE_NO, KeyedStore
 
 _ITEMS = "array<struct<field_name: string, field_value: string>>"
-# ``message_id`` is the last message that wrote to the entry. A write with ``replaces`` voids the earlier ones.
+# ``message_id`` is the last message that wrote to the entry. A write with ``replaces`` voids the earlier ones, and
+# with null ``hash_fields`` it removes the entry.
 STORE_SCHEMA = f"entry_key string, hash_fields {_ITEMS}, message_id bigint, replaces boolean"
 
+# Merging plays each entry's writes in order. An entry has at most one per load, and compaction bounds the loads.
+_HISTORY = f"sort_array(collect_list(struct({WRITE_NO}, replaces, message_id, hash_fields))) AS history"
+_PLAYED = f"""aggregate(history, CAST(NULL AS {_ITEMS}), (held, write) ->
+    IF(write.replaces OR held IS NULL, write.hash_fields, concat(held, write.hash_fields)))"""
+_MERGED = (
+    "entry_key",
+    f"CAST(map_entries({field_map(_PLAYED)}) AS {_ITEMS}) AS hash_fields",
+    "element_at(history, -1).message_id AS message_id",
+    "true AS replaces",
+)
+
 
 class ServingStore:
     """Entries of any number of datasets. ``seed`` is a dump of ``entry_key`` and ``hash_fields`` to start from."""
 
-    def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
-        self.store = MergingStore(spark, path, STORE_SCHEMA, _merge_writes, seed)
+    def __init__(self, spark: SparkSession, path: str, seed: str | None = None, buckets: int = DEFAULT_BUCKETS):
+        self.store = KeyedStore(spark, path, STORE_SCHEMA, _merge_writes, "entry_key", seed, buckets)
 
     def entries(self, only: DataFrame | None = None) -> DataFrame:
         """Read ``entry_key``, ``message_id`` and the map ``fields`` of all entries, or of the keys in ``only``."""
-        return compute_once(self.store.read(only), fields=field_map("hash_fields")).drop("hash_fields", "replaces")
+        return as_entries(self.store.read() if only is None else self.store.lookup(only))
+
+    def fetch(self, keys: DataFrame, dataset: Dataset) -> DataFrame:
+        """Add ``found`` and ``fields`` to distinct values of a dataset's key, opening only their buckets."""
+        asked = keys.selectExpr("*", f"{_entry_key(dataset, dataset.serving_prefix)} AS entry_key")
+        answers = join_on(asked, self.entries(only=asked), ["entry_key"], "left")
+        return answers.selectExpr(quoted(dataset.key), "fields IS NOT NULL AS found", "fields")
+
+    def live_sql(self) -> str:
+        """Write a query for the merged writes as they are whenever it is run. See :func:`as_entries`."""
+        writes = self.store.loads.live_sql(self.store.stored_schema)
+        return f"SELECT {', '.join(_MERGED)} FROM (SELECT entry_key, {_HISTORY} FROM ({writes}) GROUP BY entry_key)"
+
+    def load(self, dump: DataFrame) -> None:
+        """Write whole entries, given as ``entry_key`` and ``hash_fields``."""
+        self.store.add(dump.selectExpr("entry_key", "hash_fields", "NULL AS message_id", "true AS replaces"))
+
+    def keep_only(self, rows: DataFrame, dataset: Dataset) -> None:
+        """Remove the dataset's entries whose key is not among the rows. Entries under other prefixes stay."""
+        kept = rows.selectExpr(f"{_entry_key(dataset, dataset.serving_prefix)} AS entry_key")
+        removed = join_on(self._entries_of(dataset), kept, ["entry_key"], "left_anti")
+        self.load(removed.selectExpr("entry_key", "NULL AS hash_fields"))
 
     def fields(self) -> DataFrame:
         """Read a row per entry and field."""
@@ -55,12 +89,13 @@ class ServingStore:
         self.store.add(_as_writes(rows, dataset, dataset.serving_prefix, replaces=True), label)
 
     def compare(self, rows: DataFrame, dataset: Dataset) -> DataFrame:
-        """Count per field what :meth:`replace` would do with these rows, without writing anything."""
+        """Count per field what :meth:`replace` and :meth:`keep_only` would do with these rows, without writing."""
         writes = _as_writes(rows, dataset, dataset.serving_prefix, replaces=True)
         proposed = writes.selectExpr("entry_key", "map_from_entries(hash_fields) AS proposed")
-        both = "map_zip_with(coalesce(fields, map()), proposed, (name, old, new) -> struct(old AS old, new AS new))"
+        both = """map_zip_with(coalesce(fields, map()), coalesce(proposed, map()),
+            (name, old, new) -> struct(old AS old, new AS new))"""
         return (
-            join_on(proposed, self.entries(), ["entry_key"], "left")
+            proposed.join(self._entries_of(dataset), "entry_key", "full")
             .selectExpr(f"explode({both}) AS (field_name, texts)")
             .groupBy("field_name")
             .agg(
@@ -91,6 +126,15 @@ class ServingStore:
         """List the folders that compaction has made redundant."""
         return self.store.loads.superseded()
 
+    def _entries_of(self, dataset: Dataset) -> DataFrame:
+        return entries_under(self.entries(), dataset.serving_prefix, dataset.key)
+
+
+def as_entries(merged: DataFrame) -> DataFrame:
+    """Turn merged writes into ``entry_key``, ``message_id`` and the map ``fields``."""
+    present = compute_once(merged.where("hash_fields IS NOT NULL"), fields=field_map("hash_fields"))
+    return present.selectExpr("entry_key", "message_id", "fields")
+
 
 def entries_under(entries: DataFrame, prefix: str, key: str) -> DataFrame:
     """Keep the entries whose key starts with ``prefix``, and add the rest of that key as the column ``key``."""
@@ -120,17 +164,4 @@ def _as_writes(rows: DataFrame, dataset: Dataset, prefix: str, replaces: bool) -
 
 
 def _merge_writes(writes: DataFrame) -> DataFrame:
-    """Play each entry's writes in order. An entry has at most one per load, and compaction bounds the loads."""
-    history = f"sort_array(collect_list(struct({WRITE_NO}, replaces, message_id, hash_fields)))"
-    items = f"""aggregate(history, CAST(array() AS {_ITEMS}),
-        (held, write) -> IF(write.replaces, write.hash_fields, concat(held, write.hash_fields)))"""
-    return (
-        writes.groupBy("entry_key")
-        .agg(F.expr(f"{history} AS history"))
-        .selectExpr(
-            "entry_key",
-            f"map_entries({field_map(items)}) AS hash_fields",
-            "element_at(history, -1).message_id AS message_id",
-            "true AS replaces",
-        )
-    )
+    return writes.groupBy("entry_key").agg(F.expr(_HISTORY)).selectExpr(*_MERGED)

@@ -1,67 +1,126 @@
-"""Keyed state that a micro-batch updates without reading or rewriting it."""
+"""State that a micro-batch updates by appending, and of which it reads and compacts only the buckets it touches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickermere.functions.sql_text import quoted
 from tickermere.operators.joins import matching
 from tickermere.sources.files import Janitor
+from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, day_bucket, in_buckets_of, in_days_between, key_bucket
 from tickermere.sources.loads import LoadStore
 
 # The column that tells ``merge`` in which order rows were added. It is null for the seed.
 WRITE_NO = "write_no"
 LOADS_PER_GENERATION = 32
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class MergingStore:
     """Each batch appends its own contribution, in merged form, and ``merge`` combines several contributions into one.
 
-    Merging happens when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact it. One writer at a
-    time may use a store.
+    Merging happens when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact what they touched.
+    One writer at a time may use a store. This one has a single bucket, which suits state of a fixed size.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        seed: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, seed: str | None = None):
         self.loads = LoadStore(spark, path, seed, Janitor())
         self.merge = merge
-        self._fields = StructType.fromDDL(schema).fields
-        self._stored = StructType([*self._fields, StructField(WRITE_NO, IntegerType())])
+        self.schema = StructType.fromDDL(schema)
+        self.stored_schema = StructType([*self.schema, StructField(WRITE_NO, LongType())])
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a contribution, unless one with this label is there."""
         if label and self.loads.find(label):
             return
-        earlier = len(self.loads.live_loads()[0])
-        if earlier >= LOADS_PER_GENERATION:
+        earlier = len(self.loads.new_loads())
+        if earlier + bool(self.loads.last_compaction()) >= LOADS_PER_GENERATION:
             self.compact()
-            earlier = 1
-        self.loads.append(self._conformed(rows, f"{earlier} AS {WRITE_NO}"), label)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Read the merged rows, or just those whose key columns occur in ``only``."""
-        loads, seed = self.loads.live_loads()
-        rows = self.loads.read_folders(loads, seed, self._stored)
-        wanted = rows if only is None else matching(rows, only, only.columns)
-        return self._conformed(self.merge(wanted) if len(loads) + bool(seed) > 1 else wanted)
+            earlier = 0
+        self.loads.append(self._laid_out(rows, earlier + 1), label)
 
-    def contributions(self) -> DataFrame:
-        """Read the rows as they are stored, unmerged."""
-        return self._conformed(self.loads.read(self._stored))
+    def read(self) -> DataFrame:
+        """Read the merged rows."""
+        return self._merged(lambda rows: rows)
 
     def compact(self) -> None:
-        """Write the merged rows out, so that later reads have less to merge."""
-        self.loads.compact(lambda rows: self._conformed(self.merge(rows), f"0 AS {WRITE_NO}"), self._stored)
+        """Write the buckets with new contributions out in merged form, so that later reads have less to merge."""
+        self.loads.compact(lambda rows: self._laid_out(self.merge(rows), 0), self.stored_schema)
+
+    def _bucket(self) -> str:
+        return "'0of1'"
+
+    def _merged(self, narrow: Merge) -> DataFrame:
+        rows = self.loads.read(self.stored_schema)
+        loads = {path.rpartition(f"/{BUCKET}=")[0].rpartition("/")[2] for path in rows.inputFiles()}
+        return self._conformed(self.merge(narrow(rows)) if len(loads) > 1 else narrow(rows))
+
+    def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
+        numbered = self._conformed(rows).selectExpr("*", f"{write_no}L AS {WRITE_NO}", f"{self._bucket()} AS {BUCKET}")
+        return numbered.hint("rebalance", BUCKET)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(_cast, self.schema))
+
+
+class KeyedStore(MergingStore):
+    """State hashed by ``key``. The store keeps the number of ``buckets`` that it was first written with."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge,
+        key: str,
+        seed: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, path, schema, merge, seed)
+        self.key = key
+        self._buckets = buckets
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Read the merged rows whose key occurs in ``keys``."""
+        keys = keys.selectExpr(_cast(self.schema[self.key]))
+        return self._merged(lambda rows: matching(in_buckets_of(rows, keys, self._bucket()), keys, [self.key]))
+
+    def _bucket_count(self) -> int:
+        noted = self.loads.folder.glob("_buckets-*")
+        return int(noted[0].partition("-")[2]) if noted else self._buckets
+
+    def _bucket(self) -> str:
+        return key_bucket(quoted(self.key), self._bucket_count())
+
+    def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
+        self.loads.folder.create(f"_buckets-{self._bucket_count()}")
+        return super()._laid_out(rows, write_no).sortWithinPartitions(BUCKET, quoted(self.key))
+
+
+class DailyStore(MergingStore):
+    """State laid out by the day of ``time``, which ``merge`` must not change."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, merge: Merge = lambda rows: rows):
+        super().__init__(spark, path, schema, merge)
+        self.time = quoted(time)
+
+    def within_span(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
+        """Read, unmerged, what is stored between the first and last ``time`` of ``rows``."""
+        seconds = f"unix_seconds({quoted(time)})"
+        limits = rows.selectExpr(f"min({seconds}) - {margin_seconds}", f"max({seconds}) + {margin_seconds + 1}")
+        (first, last), stored = limits.first(), self.loads.read(self.schema)
+        if first is None:
+            return self._conformed(stored.limit(0))
+        between = f"{self.time} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
+        return self._conformed(in_days_between(stored, first, last).where(between))
+
+    def _bucket(self) -> str:
+        return day_bucket(self.time)
+
 
-    def _conformed(self, rows: DataFrame, *more: str) -> DataFrame:
-        casts = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._fields)
-        return rows.selectExpr(*casts, *more)
+def _cast(field: StructField) -> str:
+    return f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"

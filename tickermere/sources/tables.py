@@ -7,10 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickermere.sources.files import Folder, escape_glob
-
-MIN_BYTES_PER_TASK = 64 * 1024
-MAX_SPREAD_BYTES = 256 * 1024 * 1024
+from tickermere.sources.files import escape_glob
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,12 +32,9 @@ def stream_table(spark: SparkSession, path: str, schema: StructType | str, max_b
     return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows of a small table among the cores, ahead of work that is heavy per row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over the session's shuffle partitions, ahead of work that costs far more than moving them.
 
-    Text compresses so well that a few megabytes, which Spark gives to one task, can be minutes of parsing. Large
-    tables have splits enough and are left alone.
+    Pages compress so well, and differ so much in length, that equal file splits can be minutes of parsing apart.
     """
-    files, size = Folder(rows.sparkSession, path).size()
-    tasks = min(size // MIN_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks >= 2 * files > 0 and size <= MAX_SPREAD_BYTES else rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tickermere.sources.loads import BUCKET, LoadStore
-from tickermere.sources.tables import read_table, spread, stream_table
+from tickermere.sources.layouts import BUCKET
+from tickermere.sources.loads import LoadStore
+from tickermere.sources.tables import read_table, stream_table
 
-# ``batch_id`` names the delivery that a message came with. ``reasons`` is set on fallback topics only.
+# ``batch_id`` names the delivery that a message came with. ``reasons`` is set on fallback topics only, and
+# ``page_id`` on messages that were scraped from a page.
 MESSAGE_SCHEMA = (
-    "message_id bigint, batch_id bigint, partition_no int, received_at timestamp, payload string, reasons array<string>"
+    "message_id bigint, batch_id bigint, partition_no int, received_at timestamp, payload string, "
+    "reasons array<string>, page_id bigint"
 )
 REJECT_SCHEMA = "fallback_id bigint, rejected_at timestamp, payload string"
+_LAST_IDS = "_last_ids"
 
 
 class Topic(Protocol):
@@ -26,8 +31,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Read all retained messages."""
 
-    def read_stream(self) -> DataFrame:
-        """Read the messages as a stream, from the earliest."""
+    def read_stream(self, max_bytes: int | None = None) -> DataFrame:
+        """Read the messages as a stream, from the earliest. ``max_bytes`` of files per micro-batch gives up order."""
+
+    def live_sql(self) -> str:
+        """Write a query for the messages that are retained whenever it is run."""
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append messages, of which only ``payload`` is needed. ``label`` identifies a publication that is redone."""
@@ -46,34 +54,40 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, retained: str | None = None):
         self.spark = spark
-        self.loads = LoadStore(spark, path)
-        self.retained = retained
+        self.loads = LoadStore(spark, path, retained)
         self.schema = StructType.fromDDL(MESSAGE_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._after_retained(self.loads.read(self.schema).drop(BUCKET), read_table)
+        return self.loads.read(self.schema).drop(BUCKET)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_bytes: int | None = None) -> DataFrame:
         self.loads.folder.create()
-        return self._after_retained(stream_table(self.spark, self.loads.folder.path, self.schema), stream_table)
+        paths = filter(None, [self.loads.seed, self.loads.folder.path])
+        return reduce(DataFrame.unionByName, (stream_table(self.spark, path, self.schema, max_bytes) for path in paths))
+
+    def live_sql(self) -> str:
+        return self.loads.live_sql(self.schema)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        defaults = {"partition_no": "0", "received_at": "current_timestamp()", "reasons": "NULL"}
-        if not {"batch_id", "message_id"} <= set(messages.columns):
-            last_batch, last_message = self._last_ids()
-            defaults["batch_id"] = f"{last_batch + 1}"
-            defaults["message_id"] = f"{last_message + 1} + monotonically_increasing_id()"
+        if label and self.loads.find(label):
+            return
+        defaults = {"partition_no": "0", "received_at": "current_timestamp()", "reasons": "NULL", "page_id": "NULL"}
+        numbering = not {"batch_id", "message_id"} <= set(messages.columns)
+        if numbering:
+            last = json.loads(self.loads.folder.read_text(_LAST_IDS) or "null") or _greatest_ids(self.read())
+            defaults |= {"batch_id": f"{last[0] + 1}", "message_id": f"{last[1] + 1} + monotonically_increasing_id()"}
         values = defaults | {name: name for name in messages.columns}
         columns = (f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        self.loads.append(messages.selectExpr(*columns), label)
+        # The note of the last ids is blank whenever it may be behind; only then is the whole topic scanned for them.
+        self.loads.folder.write_text(_LAST_IDS, "")
+        load = self.loads.append(messages.selectExpr(*columns), label)
+        if numbering:
+            added = _greatest_ids(read_table(self.spark, load, self.schema)) if load else last
+            self.loads.folder.write_text(_LAST_IDS, json.dumps(list(map(max, last, added))))
 
-    def _after_retained(self, published: DataFrame, read: Callable[..., DataFrame]) -> DataFrame:
-        if not self.retained:
-            return published
-        return spread(read(self.spark, self.retained, self.schema), self.retained).unionByName(published)
 
-    def _last_ids(self) -> tuple[int, int]:
-        return tuple(self.read().selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(message_id), -1)").first())
+def _greatest_ids(messages: DataFrame) -> list[int]:
+    return list(messages.selectExpr("coalesce(max(batch_id), -1)", "coalesce(max(message_id), -1)").first())
 
 
 class KafkaTopic:
@@ -84,6 +98,7 @@ class KafkaTopic:
     """
 
     MAX_PARTITIONS = 1 << 16
+    MESSAGES_PER_CORE = 50_000
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
@@ -93,8 +108,14 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+    def read_stream(self, max_bytes: int | None = None) -> DataFrame:
+        limit = self.MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", limit))
+
+    def live_sql(self) -> str:
+        view = f"kafka_{uuid.uuid4().hex}"
+        self.read().createTempView(view)
+        return f"SELECT * FROM {view}"
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self.to_records(messages).write.format("kafka").options(topic=self.name, **self.connection).save()
@@ -102,24 +123,24 @@ class KafkaTopic:
     @classmethod
     def from_records(cls, records: DataFrame) -> DataFrame:
         """Turn Kafka records into messages. Ids follow each partition's order."""
-        reasons = "CAST(get(filter(headers, header -> header.key = 'reasons'), 0).value AS STRING)"
+        header = "CAST(get(filter(headers, header -> header.key = '{}'), 0).value AS STRING)".format
         return records.selectExpr(
             f"`offset` * {cls.MAX_PARTITIONS} + `partition` AS message_id",
             "CAST(NULL AS BIGINT) AS batch_id",
             "`partition` AS partition_no",
             "`timestamp` AS received_at",
             "CAST(value AS STRING) AS payload",
-            f"from_json({reasons}, 'ARRAY<STRING>') AS reasons",
+            f"from_json({header('reasons')}, 'ARRAY<STRING>') AS reasons",
+            f"try_cast({header('page_id')} AS BIGINT) AS page_id",
         )
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
-        """Turn messages into unkeyed Kafka records. Reasons travel in a header, so the payload stays unchanged."""
-        columns = [F.expr("CAST(payload AS BINARY) AS value")]
-        if "reasons" in messages.columns:
-            header = "named_struct('key', 'reasons', 'value', CAST(to_json(reasons) AS BINARY))"
-            columns.append(F.expr(f"array({header}) AS headers"))
-        return messages.select(*columns)
+        """Turn messages into unkeyed Kafka records. Reasons and lineage travel in headers, beside the payload."""
+        texts = {"reasons": "to_json(reasons)", "page_id": "string(page_id)"}
+        present = (name for name in texts if name in messages.columns)
+        headers = ", ".join(f"named_struct('key', '{name}', 'value', binary({texts[name]}))" for name in present)
+        return messages.selectExpr("binary(payload) AS value", *([f"array({headers}) AS headers"] if headers else []))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": True, **self.connection}

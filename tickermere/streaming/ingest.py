@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickermere.datasets import Dataset
+from tickermere.functions.sql_text import quoted
 from tickermere.lake import Lake
-from tickermere.operators.joins import absent_from
+from tickermere.operators.joins import absent_from, join_on
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Policy, judge, route
 from tickermere.session import cached
-from tickermere.streaming.job import StreamJob
+from tickermere.streaming.job import SteppedJob
 
 LIVE_INTERVAL = "2 seconds"
 
 
-class ValidatingJob(StreamJob):
+class ValidatingJob(SteppedJob):
     """A job over one dataset's messages, each judged by its contract."""
 
     def __init__(self, lake: Lake, dataset: Dataset, name: str, policy: Policy):
         super().__init__(lake.spark, lake.job_folder(name, dataset))
         self.dataset = dataset
         self.policy = policy
+        self.whole_deliveries = policy.whole_batch
         self.topic = lake.topic(dataset.name)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ class ValidatingJob(StreamJob):
     def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give the accepted messages as typed rows, and the rejected ones as they came."""
         accepted, rejected = route(batch, self.policy)
-        return conform(accepted, self.dataset.schema, keep=ARRIVAL), rejected
+        return conform(accepted, self.dataset.schema, [*ARRIVAL, "page_id"], judged=True), rejected
 
 
 class Ingestion(ValidatingJob):
@@ -75,8 +77,8 @@ class NewestServingMerge(ValidatingJob):
 class IncrementalRefresh(ValidatingJob):
     """Keeps the processed table current from the topic, reading the raw zone only to start it.
 
-    The table has a further column, ``message_id``, and no other job may publish it meanwhile. Every increment writes
-    a new version of the table, which has a row or so per key; choose the interval by that size.
+    The table has a further column, ``message_id``, and no other job may publish it meanwhile. An increment ranks only
+    its own keys, but writes a new version of the table, which has a row or so per key; choose the interval by that.
     """
 
     def __init__(self, lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH):
@@ -88,19 +90,21 @@ class IncrementalRefresh(ValidatingJob):
         if self.is_resuming():
             self.table.register()
         else:
-            self._publish_latest(self.raw.read(["message_id"]))
+            self.table.replace(self._latest(self.raw.read(["message_id"])))
         return super().start(messages, every)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(self.split(batch)[0].drop("batch_id")) as accepted:
+        with cached(self.split(batch)[0].drop("batch_id", "page_id")) as accepted:
             if not accepted.isEmpty():
-                held = self.table.read()
+                key = [self.dataset.key]
+                table, keys = self.table.read(), accepted.select(quoted(self.dataset.key)).distinct()
+                held, untouched = join_on(table, keys, key, "left_semi"), join_on(table, keys, key, "left_anti")
                 # The table may have started with messages that the ingestion had already stored.
-                news = absent_from(accepted, held, [self.dataset.key, "message_id"])
-                self._publish_latest(held.unionByName(news), label)
+                news = absent_from(accepted, held, [*key, self.dataset.time_field, "message_id"])
+                self.table.replace(untouched.unionByName(self._latest(held.unionByName(news))), label)
 
-    def _publish_latest(self, rows: DataFrame, label: str | None = None) -> None:
-        self.table.replace(latest_per_key(rows, self.dataset.key, self.dataset.time_field), label)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.dataset.key, self.dataset.time_field)
 
 
 def start_ingestion(

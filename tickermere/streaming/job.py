@@ -1,14 +1,28 @@
-"""What all stream jobs share: a checkpoint, triggers, and a label per micro-batch."""
+"""What all stream jobs share: a checkpoint, triggers, and a label per unit of work."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickermere.operators.joins import join_on
+from tickermere.operators.ordered import Before, running
 from tickermere.session import cached
-from tickermere.sources.files import Folder
+from tickermere.sources.files import Draft, Folder
+from tickermere.sources.tables import read_table
+
+STEP_BYTES_PER_CORE = 128 * 1024 * 1024
+# A delivery that may be split is cut only between blocks of this many message ids.
+IDS_PER_BLOCK = 256
+_MESSAGE_BYTES = "coalesce(octet_length(payload), 0) + 64"
+
+
+def default_step_bytes(spark: SparkSession) -> int:
+    """Give the bytes of a backlog that the cluster should take on at once."""
+    return STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 class StreamJob(ABC):
@@ -22,11 +36,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """Declare the streaming part of the plan."""
+        """Turn messages into the rows that :meth:`process` takes."""
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
-        """Write one cached micro-batch to the sinks. A batch that is redone has the same label."""
+        """Write cached rows to the sinks. Work that is redone has the same label."""
 
     def is_resuming(self) -> bool:
         """Tell whether an earlier run has begun a micro-batch."""
@@ -35,7 +49,7 @@ class StreamJob(ABC):
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Close a micro-batch at the interval ``every``, without end. By default, stop after what has arrived."""
         return (
-            self.prepare(messages)
+            self._streaming_plan(messages)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -47,10 +61,78 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, and wait until that is done."""
         self.start(messages).awaitTermination()
 
+    def _streaming_plan(self, messages: DataFrame) -> DataFrame:
+        return self.prepare(messages)
+
     def _process_epoch(self, batch: DataFrame, epoch: int) -> None:
-        # The query id belongs to the checkpoint, so labels stay distinct when a new checkpoint counts from 0 again.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if "batch_id" in batch.columns:
-            batch = batch.fillna({"batch_id": epoch})
         with cached(batch):
-            self.process(batch, f"{query_id}-{epoch}")
+            self.process(batch, _label(batch, epoch))
+
+
+class SteppedJob(StreamJob):
+    """A job that works a backlog off in arrival order, in steps of about ``step_bytes``, each committed on its own.
+
+    A topic's files are in no order and a delivery may span several, so a limit on the source cannot do this. A
+    micro-batch of more than one step is dealt once into a folder per step, from which a restart carries on.
+    """
+
+    # Whether all messages of a ``batch_id`` must be in one step, however many they are.
+    whole_deliveries = False
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.step_bytes = default_step_bytes(spark)
+
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A micro-batch that is redone must fall into the same steps, also on a cluster of another size.
+        checkpoint = Folder(self.spark, f"{self.folder}/checkpoint")
+        if noted := checkpoint.read_text("step_bytes"):
+            self.step_bytes = int(noted)
+        else:
+            checkpoint.write_text("step_bytes", str(self.step_bytes))
+        return super().start(messages, every)
+
+    def _streaming_plan(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def _process_epoch(self, batch: DataFrame, epoch: int) -> None:
+        messages, label = batch.fillna({"batch_id": epoch}), _label(batch, epoch)
+        backlog = Folder(self.spark, f"{self.folder}/backlogs/{label}")
+        if backlog.glob("done"):
+            return
+        if not backlog.glob("steps") and _size(messages) <= self.step_bytes:
+            self._process_step(messages, label)
+            return
+        with Draft(backlog) as steps:
+            if not backlog.glob("steps"):
+                self._with_steps(messages).hint("rebalance", "step").write.partitionBy("step").parquet(steps.path)
+                steps.publish("steps")
+            for number in sorted(int(name.partition("=")[2]) for name in backlog.glob("steps/step=*")):
+                if not backlog.glob(f"done-{number}"):
+                    step = read_table(self.spark, backlog / f"steps/step={number}", messages.schema)
+                    self._process_step(step, f"{label}-{number}")
+                    backlog.create(f"done-{number}")
+            backlog.create("done")
+            steps.discard()
+
+    def _with_steps(self, messages: DataFrame) -> DataFrame:
+        block = "0" if self.whole_deliveries else f"floor(message_id / {IDS_PER_BLOCK})"
+        blocks, unit = messages.withColumn("_block", F.expr(block)), ["batch_id", "_block"]
+        sizes = blocks.groupBy(*unit).agg(F.expr(f"sum({_MESSAGE_BYTES}) AS bytes"))
+        placed = running(sizes, [], unit, earlier=Before("sum", "bytes"))
+        steps = placed.selectExpr(*unit, f"coalesce(earlier, 0) div {self.step_bytes} AS step")
+        return join_on(blocks, steps, unit).drop("_block")
+
+    def _process_step(self, messages: DataFrame, label: str) -> None:
+        # A step lies in a few files or partitions of the topic, and decoding it is heavy.
+        with cached(self.prepare(messages.repartition(self.spark.sparkContext.defaultParallelism))) as batch:
+            self.process(batch, label)
+
+
+def _size(messages: DataFrame) -> int:
+    return messages.selectExpr(f"coalesce(sum({_MESSAGE_BYTES}), 0)").first()[0]
+
+
+def _label(batch: DataFrame, epoch: int) -> str:
+    """The query id belongs to the checkpoint, so labels stay distinct when a new checkpoint counts from 0 again."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch}"

@@ -11,13 +11,13 @@ from tickermere.datasets import Dataset, required_fields
 from tickermere.functions.sql_text import quoted
 from tickermere.functions.times import HOUR, parse_time, seconds_between, utc_hour
 from tickermere.operators.columns import LANE, with_lane
-from tickermere.operators.joins import matching, within_span
+from tickermere.operators.joins import matching
 from tickermere.operators.latest import first_per_key, last_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.ordered import as_of_join
 from tickermere.operators.validation import STRICT, is_valid
 from tickermere.session import settings
-from tickermere.sources.state import WRITE_NO, MergingStore
+from tickermere.sources.state import WRITE_NO, DailyStore, MergingStore
 from tickermere.streaming.job import StreamJob
 
 RECOVERY_SECONDS = 24 * HOUR
@@ -26,7 +26,6 @@ RECOVERY_SECONDS = 24 * HOUR
 TRACKED_KEYS = 3000
 HOT_SHARE = 0.0075
 
-HEALTH_STATE_STORES = 4
 _HEALTH_KEY = ("partition_no", "hour_start")
 
 
@@ -34,17 +33,19 @@ class TopicHealth(StreamJob):
     """Keeps volume, invalid messages and delay per partition and hour.
 
     The running totals live in Spark's state store, which gains a row per partition and hour and needs no watermark.
+    A new checkpoint gets ``state_stores`` of them, by default the session's shuffle partitions; a few are enough.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset):
+    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset, state_stores: int | None = None):
         super().__init__(spark, folder)
         self.dataset = dataset
+        self.state_stores = state_stores
         schema = """partition_no int, hour_start timestamp, messages bigint, payload_bytes bigint,
             malformed bigint, invalid bigint, max_delay_seconds bigint"""
-        self.figures = MergingStore(
-            spark, f"{folder}/figures", schema, lambda rows: last_per_key(rows, _HEALTH_KEY, [WRITE_NO])
+        self.figures = DailyStore(
+            spark, f"{folder}/figures", schema, "hour_start", lambda rows: last_per_key(rows, _HEALTH_KEY, [WRITE_NO])
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ class TopicHealth(StreamJob):
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query opens a state store per shuffle partition, and takes their number from the session as it starts.
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(HEALTH_STATE_STORES)}):
+        changes = {"spark.sql.shuffle.partitions": str(self.state_stores)} if self.state_stores else {}
+        with settings(self.spark, changes):
             return super().start(messages, every)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -132,9 +134,9 @@ class RejectRecovery(StreamJob):
         self.key = quoted(dataset.key)
         key_column = f"{self.key} {dataset.schema[dataset.key].dataType.simpleString()}"
         successor = "message_id bigint, received_at timestamp"
-        self.arrivals = MergingStore(spark, f"{folder}/arrivals", f"{key_column}, {successor}", lambda rows: rows)
+        self.arrivals = DailyStore(spark, f"{folder}/arrivals", f"{key_column}, {successor}", "received_at")
         schema = f"fallback_id bigint, {key_column}, rejected_at timestamp, {successor}"
-        self.matches = MergingStore(spark, f"{folder}/matches", schema, _earliest_successors)
+        self.matches = DailyStore(spark, f"{folder}/matches", schema, "rejected_at", _earliest_successors)
 
     @staticmethod
     def both(rejects: DataFrame, messages: DataFrame) -> DataFrame:
@@ -151,8 +153,8 @@ class RejectRecovery(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         arrivals = batch.where("fallback_id IS NULL").select(self.key, "message_id", "received_at")
         rejects = batch.where("fallback_id IS NOT NULL").select("fallback_id", self.key, "rejected_at")
-        candidates = arrivals.unionByName(self._stored_near(self.arrivals, "received_at", rejects, "rejected_at"))
-        waiting = self._stored_near(self.matches, "rejected_at", arrivals, "received_at").select(*rejects.columns)
+        candidates = arrivals.unionByName(self._stored_near(self.arrivals, rejects, "rejected_at"))
+        waiting = self._stored_near(self.matches, arrivals, "received_at").select(*rejects.columns)
         matched = as_of_join(
             rejects.unionByName(waiting.distinct()),
             candidates.withColumnRenamed("received_at", "rejected_at"),
@@ -174,7 +176,7 @@ class RejectRecovery(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _stored_near(self, store: MergingStore, stored_time: str, news: DataFrame, new_time: str) -> DataFrame:
+    def _stored_near(self, store: DailyStore, news: DataFrame, new_time: str) -> DataFrame:
         """Read the stored rows that share a key with ``news`` and lie within the recovery time of its span."""
-        near = within_span(store.contributions(), stored_time, news, new_time, RECOVERY_SECONDS)
+        near = store.within_span(news, new_time, RECOVERY_SECONDS)
         return matching(near, news, [self.dataset.key])

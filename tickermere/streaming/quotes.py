@@ -7,19 +7,22 @@ instead of sending each ticker's messages through one task of the state store.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickermere.functions.times import HOUR, MINUTE, period_no, seconds_between, utc_hour
-from tickermere.operators.joins import absent_from, join_on, within_span
+from tickermere.operators.joins import absent_from, join_on
 from tickermere.operators.latest import first_per_key, latest_times
 from tickermere.operators.messages import ARRIVAL
-from tickermere.operators.ordered import Before, running, sampled_chunks
-from tickermere.sources.loads import BUCKET, LoadStore
-from tickermere.sources.state import MergingStore
+from tickermere.operators.ordered import Before, running
+from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS
+from tickermere.sources.loads import LoadStore
+from tickermere.sources.state import DailyStore, KeyedStore
 from tickermere.stocks import KEY, SNAPSHOT, TIME, message_quotes, message_snapshots, price_ratio
-from tickermere.streaming.job import StreamJob
+from tickermere.streaming.job import SteppedJob, StreamJob
 
 LATE_AFTER_SECONDS = 24 * HOUR
 ALERT_PERCENT = 5
@@ -28,7 +31,7 @@ SESSION_GAP_SECONDS = 30 * MINUTE
 _SNAPSHOT_COLUMNS = "papel string, process_date timestamp"
 
 
-class AppendingJob(StreamJob):
+class AppendingJob(SteppedJob):
     """A job whose result only grows."""
 
     result_schema: str
@@ -41,23 +44,28 @@ class AppendingJob(StreamJob):
         return self.sink.read(StructType.fromDDL(self.result_schema)).drop(BUCKET)
 
 
-class Deduplication(AppendingJob):
-    """Passes on the first arrival of each snapshot. The sink itself is the memory of what has passed."""
+class Deduplication(SteppedJob):
+    """Passes on the first arrival of each snapshot. The sink itself, laid out by day, remembers what has passed."""
 
-    result_schema = f"{_SNAPSHOT_COLUMNS}, message_id bigint, received_at timestamp, cotacao decimal(10,2)"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{_SNAPSHOT_COLUMNS}, message_id bigint, received_at timestamp, cotacao decimal(10,2)"
+        self.sink = DailyStore(spark, f"{folder}/result", schema, TIME)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_quotes(messages, [*ARRIVAL, "received_at"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        passed = within_span(self.result(), TIME, batch, TIME)
-        firsts = first_per_key(absent_from(batch, passed, SNAPSHOT), SNAPSHOT, ARRIVAL)
-        self.sink.append(firsts.drop("batch_id"), label)
+        unseen = absent_from(batch, self.sink.within_span(batch, TIME), SNAPSHOT)
+        self.sink.add(first_per_key(unseen, SNAPSHOT, ARRIVAL), label)
+
+    def result(self) -> DataFrame:
+        return self.sink.read()
 
 
 def _greatest_before(batch: DataFrame, value: str) -> DataFrame:
     """Add ``earlier``: the greatest ``value`` among the ticker's messages that arrived before, within the batch."""
-    return running(batch, [KEY], ARRIVAL, sampled_chunks(batch, [KEY, *ARRIVAL]), earlier=Before("max", value))
+    return running(batch, [KEY], ARRIVAL, earlier=Before("max", value))
 
 
 def _known_quotes(quotes: DataFrame) -> DataFrame:
@@ -72,10 +80,10 @@ class PriceAlerts(AppendingJob):
         "cotacao decimal(10,2), previous_cotacao decimal(10,2), move_ratio double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         schema = "papel string, quote struct<time: timestamp, batch: bigint, message: bigint, price: decimal(10,2)>"
-        self.known = MergingStore(spark, f"{folder}/known", schema, _known_quotes)
+        self.known = KeyedStore(spark, f"{folder}/known", schema, _known_quotes, KEY, buckets=buckets)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_quotes(messages, ARRIVAL).where("cotacao > 0")
@@ -85,7 +93,7 @@ class PriceAlerts(AppendingJob):
         quotes = batch.selectExpr(
             "*", "struct(process_date AS time, ~batch_id AS batch, ~message_id AS message, cotacao AS price) AS quote"
         )
-        stored = self.known.read(only=batch.select(KEY)).withColumnRenamed("quote", "stored")
+        stored = self.known.lookup(batch).withColumnRenamed("quote", "stored")
         alerts = (
             join_on(_greatest_before(quotes, "quote"), stored, [KEY], "left")
             .selectExpr("*", "greatest(stored, earlier) AS known")
@@ -108,11 +116,10 @@ class ArrivalStates(AppendingJob):
 
     result_schema = f"message_id bigint, {_SNAPSHOT_COLUMNS}, known_date timestamp, arrival_state string"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self.known = MergingStore(
-            spark, f"{folder}/known", _SNAPSHOT_COLUMNS, lambda times: latest_times(times, KEY, TIME)
-        )
+        latest = partial(latest_times, key=KEY, time=TIME)
+        self.known = KeyedStore(spark, f"{folder}/known", _SNAPSHOT_COLUMNS, latest, KEY, buckets=buckets)
 
     def start_from(self, history: DataFrame) -> None:
         """Take the known times from stored snapshots, unless the job has begun already."""
@@ -123,7 +130,7 @@ class ArrivalStates(AppendingJob):
         return message_snapshots(messages, ARRIVAL)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        stored = self.known.read(only=batch.select(KEY)).withColumnRenamed(TIME, "stored")
+        stored = self.known.lookup(batch).withColumnRenamed(TIME, "stored")
         labelled = join_on(_greatest_before(batch, TIME), stored, [KEY], "left").selectExpr(
             "message_id",
             *SNAPSHOT,
@@ -156,7 +163,7 @@ class HourlyBars(StreamJob):
         prices = ", ".join(f"{name}_price decimal(10,2)" for name in ("open", "high", "low", "close"))
         times = ", ".join(f"{name} timestamp" for name in ("open_time", "close_time"))
         schema = f"papel string, hour_start timestamp, {prices}, messages bigint, {times}"
-        self.bars = MergingStore(spark, f"{folder}/bars", schema, _merge_bars)
+        self.bars = DailyStore(spark, f"{folder}/bars", schema, "hour_start", _merge_bars)
         self.late = LoadStore(spark, f"{folder}/late")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -206,10 +213,10 @@ def _merge_sessions(runs: DataFrame) -> DataFrame:
 class ScrapeSessions(StreamJob):
     """Keeps each ticker's runs of scraping. A late message may extend a session or join two."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         schema = "papel string, first_time timestamp, last_time timestamp, messages bigint"
-        self.sessions = MergingStore(spark, f"{folder}/sessions", schema, _merge_sessions)
+        self.sessions = KeyedStore(spark, f"{folder}/sessions", schema, _merge_sessions, KEY, buckets=buckets)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_snapshots(messages)

@@ -7,29 +7,32 @@ from pyspark.sql import DataFrame
 from tickermere.datasets import Dataset
 from tickermere.lake import Lake
 from tickermere.sources.topics import as_rejects
+from tickermere.streaming.job import SteppedJob, default_step_bytes
 from tickermere.streaming.monitoring import HotKeys, RejectRecovery, TopicHealth
 from tickermere.streaming.quotes import ArrivalStates, Deduplication, HourlyBars, PriceAlerts, ScrapeSessions
 
-_PLAIN_JOBS = {"deduplicate": Deduplication, "bars": HourlyBars, "alerts": PriceAlerts, "sessions": ScrapeSessions}
-JOB_NAMES = (*_PLAIN_JOBS, "arrivals", "health", "hot-keys", "recovery")
+_DAILY_JOBS = {"deduplicate": Deduplication, "bars": HourlyBars}
+_KEYED_JOBS = {"alerts": PriceAlerts, "sessions": ScrapeSessions, "arrivals": ArrivalStates}
+_CONTRACT_JOBS = {"health": TopicHealth, "recovery": RejectRecovery}
+JOB_NAMES = (*_DAILY_JOBS, *_KEYED_JOBS, *_CONTRACT_JOBS, "hot-keys")
 
 
 def watch(lake: Lake, dataset: Dataset, name: str, every: str | None = None) -> DataFrame:
     """Run a job from where it last stopped, without end if ``every`` is an interval, and return its result."""
     spark, folder = lake.spark, lake.job_folder(name, dataset)
-    messages = lake.topic(dataset.name).read_stream()
-    match name:
-        case "arrivals":
-            job = ArrivalStates(spark, folder)
-            job.start_from(lake.raw(dataset).read())
-        case "health":
-            job = TopicHealth(spark, folder, dataset)
-        case "hot-keys":
-            job = HotKeys(spark, folder, dataset.key)
-        case "recovery":
-            job = RejectRecovery(spark, folder, dataset)
-            messages = job.both(as_rejects(lake.topic(dataset.fallback_topic).read_stream()), messages)
-        case _:
-            job = _PLAIN_JOBS[name](spark, folder)
+    if name == "hot-keys":
+        job = HotKeys(spark, folder, dataset.key)
+    elif name in _CONTRACT_JOBS:
+        job = _CONTRACT_JOBS[name](spark, folder, dataset)
+    elif name in _KEYED_JOBS:
+        job = _KEYED_JOBS[name](spark, folder, lake.buckets)
+    else:
+        job = _DAILY_JOBS[name](spark, folder)
+    max_bytes = None if isinstance(job, SteppedJob) else default_step_bytes(spark)
+    messages = lake.topic(dataset.name).read_stream(max_bytes)
+    if name == "arrivals":
+        job.start_from(lake.raw(dataset).read())
+    if name == "recovery":
+        messages = job.both(as_rejects(lake.topic(dataset.fallback_topic).read_stream(max_bytes)), messages)
     job.start(messages, every).awaitTermination()
     return job.result()
