@@ -68,14 +68,25 @@ def test_crowded_buckets_of_unlike_sets_match_brute_force(spark, monkeypatch):
     assert_rows(near_duplicate_components(frame(spark, rows), width=1, percent=65), brute_force(rows, 1, 65))
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    compared, verify = [], near_duplicates._verify
+@pytest.fixture
+def compared(monkeypatch):
+    counts, verify = [], near_duplicates._verify
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
+def test_near_and_distant_variants_of_one_text_take_few_comparisons(spark, compared):
+    rows = [(n, edited(prose(0, 150), n, n % 6)) for n in range(800)]
+    assert_rows(near_duplicate_components(frame(spark, rows)), brute_force(rows))
+    assert sum(compared) < 20 * len(rows)
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, compared):
     rows = [(n, edited(prose(0, 150), n, 1)) for n in range(1500)]
     assert_rows(near_duplicate_components(frame(spark, rows)).groupBy("component_id").count(), [(0, 1500)])
     assert sum(compared) < 10 * len(rows)

@@ -2,56 +2,33 @@
 
 1. Documents with equal sets become one node, so copies cost nothing further.
 2. A set is put aside if too many of its shingles occur in no other set for it to have a partner.
-3. The remaining sets meet in buckets, by their PartEnum signatures.
-4. Buckets are settled in rounds. A few pivots are compared with the members not yet connected to them, and leave;
-   a bucket is done once its members are connected. A group of n near copies takes about n comparisons, not n².
+3. The remaining sets meet by their PartEnum signatures. The holders of a signature are compared with one of them,
+   which connects a group of n near copies in about n comparisons instead of n².
+4. Where that leaves the holders of a signature unconnected, they are settled among themselves, exactly.
 
 Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.llm.arrays import flatten, list_cells, mix, offsets_of, run_starts, sorted_distinct
+from tickermere.llm.arrays import list_cells, offsets_of
 from tickermere.llm.partenum import PartEnum
+from tickermere.llm.shingles import SLICE_BYTES, count_unshared, shingle_sets
 from tickermere.llm.spans import enclose, restore
-from tickermere.llm.tasks import attach, group_count, parcels, slices, text_bytes, with_computed
-from tickermere.llm.words import NOT_WHITE_SPACE, Words, window_hashes
+from tickermere.llm.tasks import attach, text_bytes, with_computed
 from tickermere.operators.components import connected_components
 from tickermere.operators.joins import join_on
-from tickermere.session import materialize
+from tickermere.session import materialize, stored
 
-SHINGLES_PER_TALLY = 1_500_000
 MEMBERS_PER_SLICE = 1000
 PIVOT_GROWTH = 32
-SLICE_BYTES = 4 << 20
-_SEVERAL = 0
-
-
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Give each text's distinct shingles as sorted hashes. From one to ``width`` words are one shingle."""
-    words = Words.of(texts, NOT_WHITE_SPACE)
-    hashes = words.hashes()
-    windows = mix(window_hashes(hashes, width))
-    return [
-        sorted_distinct(windows[first : last - width + 1])
-        if last - first >= width
-        else mix(window_hashes(hashes[first:last], max(last - first, 1)))
-        for first, last in zip(words.offsets.tolist(), words.offsets[1:].tolist())
-    ]
-
-
-def _identify(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Name each set by the two halves of a 128-bit hash."""
-    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
-    return halves[0::2], halves[1::2]
+_ROW = ["doc_id", "version"]
 
 
 def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -62,25 +39,20 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     text without words, or null, links with nothing. Rows that share an id are each judged by their own text, and a row
     with a null id links like any other but never names a component.
     """
-    texts = documents.select("doc_id", text_bytes().alias("text"))
-
-    def describe(batch: pa.Array) -> tuple:
-        sets = shingle_sets(batch, width)
-        return *_identify(sets), list(map(len, sets))
-
-    described = with_computed(texts, [F.col("text")], describe, "high long, low long, n_shingles long", SLICE_BYTES)
-    profiles = materialize(described.drop("text"))
-    classes = profiles.where("n_shingles > 0").groupBy("high", "low", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    nodes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
-
-    unshared = _count_unshared(texts, width, nodes.agg(F.sum("n_shingles")).first()[0])
-    hopeless = F.col("unshared") * 100 > F.col("n_shingles") * (100 - percent)
-    hopeful = nodes.join(unshared, (nodes["high"] == unshared["owner"]) & hopeless, "left_anti")
-    sets = _sets_of(texts, hopeful, width)
-    roots = _connect(_buckets(sets, PartEnum(percent)), sets, percent)
-
-    rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    scheme = PartEnum(percent)
+    texts = documents.select("doc_id", F.xxhash64(text_bytes()).alias("version"), text_bytes().alias("text"))
+    profiles = materialize(_profiles(texts, width))
+    classes = profiles.where("n_shingles > 0").groupBy("high", "low", "n_shingles")
+    nodes = classes.agg(F.min("doc_id").alias("least_id"), F.min(F.struct(*_ROW)).alias("row"))
+    nodes = materialize(nodes.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row"))
+
+    sets = materialize(_hopeful_sets(texts, nodes, width, percent))
+    stars = materialize(_stars(sets, scheme))
+    roots = connected_components(_verify(stars, sets, percent))
+    roots = _settle(_unconnected(stars, roots), roots, sets, percent)
+
+    rooted = materialize(_with_roots(nodes, roots))
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = join_on(rooted, names, ["root"]).select("high", "low", "component_id")
     components = join_on(profiles, named, ["high", "low"], "left")
     return components.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
@@ -96,108 +68,120 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     return restore(judged.where("goes IS NULL").drop("goes", "repeats").unionByName(once), documents.columns)
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give each distinct shingle once, with its only owner or else ``_SEVERAL``."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    heads = run_starts(shingles)
-    least = np.minimum.reduceat(owners, heads)
-    return shingles[heads], np.where(least == np.maximum.reduceat(owners, heads), least, _SEVERAL)
-
-
-def _count_unshared(texts: DataFrame, width: int, total: int | None) -> DataFrame:
-    """Count, per ``owner`` set, the shingles that no other set has.
-
-    A batch sends each shingle once, so a common one burdens no tally. Within a tally 32 bits stand for a shingle; a
-    collision lowers a count, which only lets a set through.
-    """
-    tallies = np.uint64(group_count(texts.sparkSession, total, SHINGLES_PER_TALLY))
+def _profiles(texts: DataFrame, width: int) -> DataFrame:
+    """Replace each text by the size of its set and the halves, ``high`` and ``low``, of the set's 128-bit hash."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
-            sets = shingle_sets(part["text"], width)
-            names, numbers = np.unique(_identify(sets)[0], return_inverse=True)
-            numbers = (numbers + 1).astype(np.min_scalar_type(len(names)))
-            shingles, owners = _sole_owners(np.concatenate(sets), np.repeat(numbers, list(map(len, sets))))
-            # Runs of one owner compress well in the shuffle.
-            order = np.argsort(owners, kind="stable")
-            shingles, owners = shingles[order], np.append(_SEVERAL, names)[owners[order]]
-            yield pa.record_batch(parcels((shingles >> 32) % tallies, keys=shingles.astype(np.uint32), owners=owners))
+    def describe(batch: pa.Array) -> tuple:
+        sets = shingle_sets(batch, width)
+        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
+        return halves[0::2], halves[1::2], list(map(len, sets))
 
-    def tally(table: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(flatten(table["keys"], np.uint32)[0], flatten(table["owners"], np.int64)[0])
-        return pa.table(pa.array(owners[owners != _SEVERAL]).value_counts().flatten(), ["owner", "unshared"])
+    schema = "high long, low long, n_shingles long"
+    return with_computed(texts, [F.col("text")], describe, schema, SLICE_BYTES).drop("text")
 
-    sent = texts.select("text").mapInArrow(send, "address long, keys binary, owners binary")
-    counts = sent.groupBy("address").applyInArrow(tally, "owner long, unshared long")
-    return counts.groupBy("owner").agg(F.sum("unshared").alias("unshared"))
 
+def _hash_lists(rows: list[np.ndarray]) -> list[pa.Array]:
+    return [list_cells(np.concatenate(rows).view(np.int64), offsets_of(list(map(len, rows))))]
 
-def _hash_lists(rows: list[np.ndarray]) -> pa.Array:
-    return list_cells(np.concatenate(rows).view(np.int64), offsets_of(list(map(len, rows))))
 
+def _hopeful_sets(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Give the ``shingles`` of each ``node`` that shares enough of them with the others to have a partner."""
 
-def _sets_of(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Store the ``shingles`` of each ``node``, read from the document that stands for it."""
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        return attach(texts, chosen.select(*_ROW, "node"), _ROW, "inner").select("node", "text")
 
-    def shingle(batch: pa.Array) -> tuple:
-        sets = shingle_sets(batch, width)
-        return _identify(sets)[0], _hash_lists(sets)
+    def shingle(batch: pa.Array) -> list[pa.Array]:
+        return _hash_lists(shingle_sets(batch, width))
 
-    chosen = attach(texts, nodes.select("doc_id", "node", "high"), ["doc_id"], "inner")
-    sets = with_computed(chosen, [F.col("text")], shingle, "found long, shingles array<long>", SLICE_BYTES)
-    return materialize(sets.where("found = high").select("node", "shingles").dropDuplicates(["node"]))
+    unshared = count_unshared(texts_of(nodes), width, nodes.agg(F.sum("n_shingles")).first()[0])
+    hopeful = nodes.join(unshared, "node").where(f"unshared * 100 <= n_shingles * {100 - percent}")
+    sets = with_computed(texts_of(hopeful.dropDuplicates(["node"])), [F.col("text")], shingle, "shingles array<long>")
+    return sets.select("node", "shingles").dropDuplicates(["node"])
 
 
-def _buckets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Give the ``bucket`` and ``node`` of each shared signature. Signatures with the same nodes are one bucket."""
+def _stars(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Pair each ``node`` with the least holder, the ``pivot``, of its signatures. ``crowded`` ones have over two."""
 
     def sign(rows: pa.ListArray) -> list[pa.Array]:
-        return [_hash_lists([scheme.signatures(row.values.to_numpy().view(np.uint64)) for row in rows])]
+        return _hash_lists([scheme.signatures(row.values.to_numpy().view(np.uint64)) for row in rows])
 
     signed = with_computed(sets, [F.col("shingles")], sign, "signatures array<long>")
     postings = signed.select("node", F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.expr("bit_xor(xxhash64(node)) AS bucket"), F.expr("count(*) AS size"))
-    return join_on(postings, holders.where("size > 1"), ["signature"]).select("bucket", "node").distinct()
-
-
-def _connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Settle all buckets, and give the ``root`` of every linked ``node`` that is not itself one."""
-    roots = members.sparkSession.createDataFrame([], "node long, root long").limit(0)
-    members, pivots = members.withColumn("root", F.col("node")), 0
-    while not (members := materialize(_unsettled(members, pivots))).isEmpty():
-        links = _verify(_candidates(members), sets, percent)
-        roots = connected_components(roots.union(links))
-        staying = members.where("NOT pivot").select("bucket", "node")
-        members = join_on(staying, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-        pivots = max(pivots, 1) * PIVOT_GROWTH
+    holders = postings.groupBy("signature").agg(F.min("node").alias("pivot"), F.count("*").alias("holders"))
+    pairs = join_on(postings, holders.where("holders > 1"), ["signature"]).where("node != pivot")
+    return pairs.groupBy("node", "pivot").agg(F.expr("max(holders) > 2 AS crowded"))
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs of ``node`` and ``pivot`` that reach the threshold."""
+    both = pairs.join(sets.toDF("node", "own"), "node").join(sets.toDF("pivot", "other"), "pivot")
+    reached = f"size(array_intersect(own, other)) * {100 + percent}L >= (size(own) + size(other)) * {percent}L"
+    return both.where(reached).select("node", "pivot")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return join_on(rows.drop("root"), roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _unconnected(stars: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give the nodes that share a pivot with a node of another component. Any link not yet known joins two of them."""
+    members = _with_roots(stars.where("crowded"), roots)
+    divided = members.groupBy("pivot").agg(F.expr("min(root) < max(root) AS divided")).where("divided")
+    return join_on(members, divided, ["pivot"], "left_semi").select("node").distinct()
+
+
+def _settle(nodes: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add all links among some nodes to ``roots``.
+
+    In each round a few pivots per bucket are compared with the members not yet connected to them, and leave. A bucket
+    is done once its members are connected, and the pivots grow in number until all buckets are.
+    """
+    members, pivots = _rare_shingle_buckets(sets.join(nodes, "node"), percent), 0
+    while not (members := stored(_unsettled(_with_roots(members, roots), pivots))).isEmpty():
+        roots = connected_components(roots.union(_verify(_candidates(members), sets, percent)))
+        members, pivots = members.where("NOT leads"), max(pivots, 1) * PIVOT_GROWTH
     return roots
 
 
+def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Put each set into a bucket per shingle that could be the rarest one it shares with a partner (Xiao et al., 2008).
+
+    Such a partner lacks all the rarer shingles, which limits its size to ``reach``. Sets that have only common passages
+    in common, or are distant variants of one text, fall apart here. Shingles of the same sets are one bucket.
+    """
+    postings = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    counts = postings.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(node)) AS bucket"))
+    shared = join_on(postings, counts.where("holders > 1"), ["shingle"]).groupBy("node", "size", "holders", "bucket")
+    overlap = "sum(count) OVER (PARTITION BY node ORDER BY holders DESC, bucket DESC)"
+    reach = f"{overlap} * {100 + percent} div {percent} - size AS reach"
+    members = shared.count().selectExpr("bucket", "node", "size", reach)
+    return stored(members.where(f"reach * 100 >= size * {percent}L"))
+
+
 def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
-    """Keep the buckets that span components. Pick their least node, and about ``pivots`` outside their largest one."""
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"), F.min("least").alias("least"), F.max(F.struct("size", "root")).alias("largest")
+    """Keep the buckets that span components. The most typical member ``leads``, and about ``pivots`` outsiders do."""
+    parts = members.groupBy("bucket", "root").agg(
+        F.expr("count(*) AS members"),
+        F.expr("min(size) AS smallest"),
+        F.expr("max(struct(reach - size AS slack, node)) AS typical"),
     )
-    drawn = f"root != largest.root AND pmod(xxhash64(node, {pivots}), size - largest.size) < {pivots}"
-    return join_on(members, buckets.where("size > largest.size"), ["bucket"]).selectExpr(
-        "bucket", "node", "root", f"node = least OR {drawn} AS pivot", f"ceil(size / {MEMBERS_PER_SLICE}) AS slices"
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("sum(members) AS members"),
+        F.expr("min(smallest) AS smallest"),
+        F.expr("max(typical).node AS typical"),
+        F.expr("max(struct(members, root)) AS main"),
     )
+    drawn = f"root != main.root AND pmod(xxhash64(node, {pivots}), members - main.members) < {pivots}"
+    role = f"node = typical OR {drawn} AS leads", f"ceil(members / {MEMBERS_PER_SLICE}) AS slices"
+    divided = join_on(members, buckets.where("members > main.members"), ["bucket"]).where("reach >= smallest")
+    return divided.selectExpr("bucket", "node", "size", "reach", "root", *role)
 
 
 def _candidates(members: DataFrame) -> DataFrame:
     """Pair each pivot with its bucket's members of other components. Large buckets are dealt out in slices."""
-    end = "struct(node, root)"
-    pivots = members.where("pivot").selectExpr("bucket", "explode(sequence(0L, slices - 1)) AS slice", f"{end} AS a")
+    end = "struct(node, size, reach, root)"
+    pivots = members.where("leads").selectExpr("bucket", "explode(sequence(0L, slices - 1)) AS slice", f"{end} AS a")
     others = members.selectExpr("bucket", "pmod(xxhash64(node), slices) AS slice", f"{end} AS b")
-    pairs = pivots.join(others, ["bucket", "slice"]).where("a.root != b.root")
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Give the two roots of each pair that reaches the threshold."""
-    for end in ("b", "a"):
-        pairs = pairs.join(sets.toDF(f"{end}_node", f"{end}_set"), F.expr(f"{end}.node = {end}_node"))
-    reached = f"size(array_intersect(a_set, b_set)) * {100 + percent}L >= (size(a_set) + size(b_set)) * {percent}L"
-    return pairs.where(reached).selectExpr("b.root AS node", "a.root AS root")
+    possible = "a.root != b.root AND a.size <= b.reach AND b.size <= a.reach"
+    pairs = pivots.join(others, ["bucket", "slice"]).where(possible)
+    return pairs.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS pivot").distinct()
