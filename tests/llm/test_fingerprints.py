@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 from tests.support.compare import assert_rows, records
 from tickermere.llm.arrays import flatten
-from tickermere.llm.fingerprints import fingerprints_of, likeness, parse, with_fingerprints, with_phrases
+from tickermere.llm.fingerprints import SKETCH_SIZE, fingerprints_of, likeness, parse, with_fingerprints, with_phrases
 
 
 def phrases(text):
@@ -44,15 +45,15 @@ def test_equal_names_mark_equal_bytes(spark):
             assert len(content) >= 8 and spelled.setdefault(phrase["name"], content) == content
 
 
-def test_likeness_estimates_the_share_of_common_phrases(spark):
-    text, other = prose(0, 2000), prose(1, 2000)
-    variants = [text[: len(text) * tenths // 10] + other[len(text) * tenths // 10 :] for tenths in (0, 3, 6, 9)]
-    rows = frame(spark, enumerate([*variants, "x" + text, text])).withColumn("base", F.lit(text))
-    printed = with_fingerprints(rows, {"text": "one", "base": "other"})
+def test_likeness_estimates_the_share_of_common_phrases_without_bias(spark):
+    texts = [prose(seed, 1000) for seed in range(201)]
+    pairs = [(texts[n], texts[n][: 25 * n] + texts[n + 1][25 * n :]) for n in range(200)]
+    printed = with_fingerprints(spark.createDataFrame(pairs, ["a", "b"]), {"a": "one", "b": "other"})
+    errors = []
     for row in records(printed.withColumn("near", likeness("one", "other"))):
-        first, second = (Counter(name for name, _, _ in phrases(side)) for side in (row["text"], text))
-        exact = (first & second).total() / (first | second).total()
-        assert row["near"] == pytest.approx(exact, abs=0 if exact == 1 else 0.16)
+        first, second = (Counter(name for name, _, _ in phrases(row[side])) for side in "ab")
+        errors.append(row["near"] - (first & second).total() / (first | second).total())
+    assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.5 / SKETCH_SIZE**0.5
 
 
 @pytest.mark.parametrize("rows", [[], [*enumerate([*ODD_TEXTS, prose(0, 300_000)]), (None, "x"), (3, "a")]], ids=len)
