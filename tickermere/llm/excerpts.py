@@ -36,6 +36,8 @@ ANCHORS_PER_TALLY = 1_000_000
 WINDOWS_PER_STEP = 1 << 15
 # The bytes of a passage that share a route, at up to 1/256, 1/16 and all of the copies that a route may hold.
 _PIECE_BYTES = np.array([16384, 1024, 64])
+_REPORTS = "address long, keys binary, blocks binary, places binary, copies binary, sender long"
+_REPLIES = "address long, keys binary, routes binary"
 _EXCERPTS = "route long, doc_id long, version long, start long, text binary"
 
 
@@ -91,12 +93,13 @@ class _Router:
         several = np.minimum.reduceat(documents, heads) < np.maximum.reduceat(documents, heads)
         copies = np.add.reduceat(((ends - starts) // self.length + 1)[order], heads).clip(max=self.max_copies + 1)
         keys, places = keys[order[heads]], np.minimum.reduceat(starts[order], heads) // _PIECE_BYTES[-1]
-        # In text order, the places compress well in the shuffle.
+        # In text order, the high bits of the places form runs, which the shuffle compresses.
         order = np.argsort(places)
         sent = parcels(
             keys[order] >> 32,
             keys=keys[order].astype(np.uint32),
-            places=places[order].astype(np.uint32),
+            blocks=(places[order] >> 8).astype(np.uint32),
+            places=places[order].astype(np.uint8),
             copies=np.where(several, copies, -copies)[order].astype(np.int32),
         )
         return pa.table({**sent, "sender": pa.repeat(pack["pack"][0], len(sent["address"]))})
@@ -106,7 +109,8 @@ class _Router:
         keys, offsets = flatten(reports["keys"], np.uint32)
         order = np.argsort(keys)
         keys, senders = keys[order], reports["sender"].to_numpy()[owners(offsets)[order]]
-        places, copies = flatten(reports["places"], np.uint32)[0][order], flatten(reports["copies"], np.int32)[0][order]
+        places = (flatten(reports["blocks"], np.uint32)[0] << 8 | flatten(reports["places"])[0])[order]
+        copies = flatten(reports["copies"], np.int32)[0][order]
         twins = keys[1:] == keys[:-1]
         shared = (copies > 0) | np.append(twins, False) | np.append(False, twins)
         keys, senders, places, copies = keys[shared], senders[shared], places[shared], np.abs(copies[shared])
@@ -144,11 +148,7 @@ def shared_excerpts(texts: DataFrame, total_bytes: int, length: int, max_copies:
     router = _Router(length, group_count(spark, total_bytes * 4 // length, ANCHORS_PER_TALLY), max_copies)
     pack = F.pmod(F.xxhash64("doc_id", "version"), F.lit(group_count(spark, total_bytes, PACK_BYTES)))
     packed = texts.select(pack.alias("pack"), "doc_id", "version", "text")
-    reports = packed.groupBy("pack").applyInArrow(
-        lambda table: router.report(table), "address long, keys binary, places binary, copies binary, sender long"
-    )
-    replies = reports.groupBy("address").applyInArrow(
-        lambda table: router.reply(table), "address long, keys binary, routes binary"
-    )
+    reports = packed.groupBy("pack").applyInArrow(lambda table: router.report(table), _REPORTS)
+    replies = reports.groupBy("address").applyInArrow(lambda table: router.reply(table), _REPLIES)
     met = packed.groupBy("pack").cogroup(replies.groupBy("address"))
     return met.applyInArrow(lambda table, routes: router.cut(table, routes), _EXCERPTS)

@@ -18,7 +18,7 @@ from tickermere.llm.run_index import RunIndex, joined_text
 from tickermere.llm.spans import cut_spans, enclose, restore_without_spans
 from tickermere.llm.tasks import attach, group_count, text_bytes
 from tickermere.operators.joins import join_on
-from tickermere.session import materialize
+from tickermere.session import materialize, stored
 
 SHARD_BYTES = 1 << 18
 MAX_COPIES = 1 << 14
@@ -54,14 +54,14 @@ def _with_matches(documents: DataFrame, length: int, max_copies: int) -> DataFra
     originals = attach(texts, copies.select("doc_id", "version"), ["doc_id", "version"], "left_anti")
 
     total_bytes = digests.agg(F.sum("end")).first()[0] or 0
-    excerpts = materialize(shared_excerpts(originals, total_bytes, length, max_copies))
+    excerpts = stored(shared_excerpts(originals, total_bytes, length, max_copies))
     crowded = F.col("route") == CROWDED
     matches = _match_in_shards(excerpts.where(~crowded), length)
     matches = matches.unionByName(_match_by_window(excerpts.where(crowded), length)).unionByName(copies)
     spans = matches.groupBy("doc_id", F.col("version").alias(_VERSION))
     spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = documents.drop("spans").withColumn(_VERSION, version)
-    return attach(rows, spans, ["doc_id", _VERSION], "left", "64 + 32L * size(spans)").drop(_VERSION)
+    return join_on(rows, materialize(spans), ["doc_id", _VERSION], "left").drop(_VERSION)
 
 
 def _after_the_first(rows: DataFrame, key: str) -> DataFrame:
