@@ -127,7 +127,7 @@ def test_messages_can_be_flattened_without_a_contract(spark):
     messages = delivery(spark, '{"n": 1, "x": 1.5}', '{"n": 2, "o": {"k": true}}')
     members = decode_any(messages.union(delivery(spark, '{"n": 3, "n": null}', "{} x"))).select("members")
     expected = [[("n", "1"), ("x", "1.5")], [("n", "2"), ("o", '{"k":true}')], [("n", None)], None]
-    assert [items for (items,) in tuples(members)] == expected
+    assert [items and sorted(items) for (items,) in tuples(members)] == expected
 
 
 @pytest.mark.parametrize(

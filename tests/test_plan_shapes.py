@@ -8,8 +8,10 @@ from tests.support.lakes import executed_plan
 from tickermere.analytics.history import daily_sketches
 from tickermere.analytics.prices import daily_bars, top_movers
 from tickermere.jobs.scrape import pages_to_messages
+from tickermere.jobs.views import contract_view, typed_topic
 from tickermere.operators.joins import join_on
 from tickermere.operators.latest import last_per_key, latest_per_key
+from tickermere.operators.messages import conform
 from tickermere.operators.validation import PER_MESSAGE, accepted_messages
 from tickermere.plans import inputs
 from tickermere.plans.serving import serving_view
@@ -37,6 +39,26 @@ def test_validation_stays_in_the_jvm_and_decodes_each_message_once(spark, awkwar
     assert "Python" not in plan and "Exchange" not in plan and plan.count("from_json(") == 1
 
 
+def test_a_judged_message_is_not_checked_for_its_form_again(spark, awkward):
+    schema, messages = inputs.stock_contract(spark, awkward).schema, inputs.messages(spark, awkward)
+    plans = [executed_plan(conform(messages, schema, judged=judged)) for judged in (False, True)]
+    assert plans[0].count("lengthOfJsonArray") == plans[1].count("lengthOfJsonArray") + 1
+
+
+def test_the_topic_view_decodes_its_optional_columns_once_and_only_on_demand(spark, awkward):
+    view = typed_topic(inputs.messages(spark, awkward), contract_view(inputs.stock_contract(spark, awkward)).fields)
+    narrow, one_more, whole = map(executed_plan, (view.select("papel", "cotacao"), view.select("setor"), view))
+    assert "nro_acoes" not in narrow and narrow.count("from_json(") < whole.count("from_json(")
+    assert whole.count("from_json(") == one_more.count("from_json(")
+
+
+def test_raw_compaction_shuffles_once(spark, awkward, monkeypatch):
+    lake, plans = inputs.history_lake(spark, awkward), []
+    monkeypatch.setattr("tickermere.sources.loads._write", lambda rows, draft: (plans.append(rows), draft.create()))
+    lake.raw(inputs.stock_dataset(lake)).compact()
+    assert executed_plan(plans[0]).partition("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_daily_bars_read_three_columns_and_push_their_filter_down(spark, awkward):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(daily_bars(inputs.history(spark, awkward)))

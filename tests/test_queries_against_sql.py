@@ -16,3 +16,10 @@ CASES = queries_with_sql(MODULES)
 def test_query_matches_its_sql(spark, tables, name):
     query, statement = CASES[name]
     assert_matches_sql(query(spark, tables), tables, statement)
+
+
+@pytest.mark.parametrize("name", ["snapshot_change_feed", "company_profile_history", "scrape_gaps"])
+def test_query_matches_its_sql_when_tickers_span_chunks(spark, awkward, name):
+    query, statement = CASES[name]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(query(spark, awkward), awkward, statement)

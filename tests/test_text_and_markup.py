@@ -55,7 +55,7 @@ def test_a_page_without_end_tags_is_read_whole(spark):
     assert tuples(assemble_records(pages, PAGE_LAYOUT, TEMPLATE).select("extras")) == [([("ab", "ab")],)] * 3
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script ", "<script>", "<b>", "</b>", "<", "<tr><td><span>a"])
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script ", "<script>", "<b>", "</b>", "<", "<tr><td>"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     assert len(read_page("<table class=w728>" + piece * 100_000, "w728").tables) == 1

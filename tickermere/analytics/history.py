@@ -75,22 +75,25 @@ def attribute_versions(history: DataFrame, key: str, time: str, attributes: Sequ
 def change_feed(history: DataFrame, key: str, time: str) -> DataFrame:
     """Name the fields that changed at each snapshot. Rows of one time count once, by each field's greatest value.
 
-    Only the times are put in order. The wide rows meet their predecessors in joins on key and time, which are unique.
+    Only the times are sorted into chunks. Each wide row goes to its chunk, and the last of a chunk to the next too.
     """
-    fields = [name for name in history.columns if name not in (key, time)]
+    snapshot, fields = [quoted(key), quoted(time)], [name for name in history.columns if name not in (key, time)]
     greatest = struct_of({name: f"max({quoted(name)})" for name in fields})
-    snapshots = _snapshot_rows(history, key, time).groupBy(quoted(key), quoted(time)).agg(F.expr(f"{greatest} AS _now"))
-    times = _distinct_times(history, key, time)
-    links = running(times, [key], [time], previous_date=Before("max", quoted(time)))
-    earlier = snapshots.withColumnsRenamed({time: "previous_date", "_now": "_then"})
+    snapshots = _snapshot_rows(history, key, time).groupBy(*snapshot).agg(F.expr(f"{greatest} AS _now"))
+    times = with_chunks(_distinct_times(history, key, time), [key, time])
+    places = running(times, [key], [time], CHUNK, _next=After("min", CHUNK))
+    before = f"OVER (PARTITION BY {quoted(key)}, _visited ORDER BY {quoted(time)})"
+    pairs = (
+        snapshots.join(places.hint("shuffle_hash"), [key, time])
+        .selectExpr("*", f"explode(IF(_next > {CHUNK}, array({CHUNK}, _next), array({CHUNK}))) AS _visited")
+        .selectExpr("*", f"lag({quoted(time)}) {before} AS previous_date", f"lag(_now) {before} AS _then")
+        .where(f"_visited = {CHUNK}")
+    )
     changed = names_where({name: f"NOT _now.{quoted(name)} <=> _then.{quoted(name)}" for name in fields})
-    # Both sides are as long as the history, which compresses too well for its file size to justify a broadcast.
-    linked = snapshots.join(links.hint("merge"), [key, time], "left")
-    pairs = linked.join(earlier.hint("merge"), [key, "previous_date"], "left")
     return (
         compute_once(pairs, changed_fields=changed)
         .where("previous_date IS NULL OR size(changed_fields) > 0")
-        .select(quoted(key), quoted(time), "previous_date", "changed_fields")
+        .select(*snapshot, "previous_date", "changed_fields")
     )
 
 

@@ -33,12 +33,16 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class ViewField:
-    """A column of a topic view: the ``path`` of names that leads to its value, and for times an optional pattern."""
+    """A column of a topic view: the ``path`` of names that leads to its value, and for times an optional pattern.
+
+    Columns that are not ``common`` are decoded together, and only for a query that uses one of them.
+    """
 
     name: str
     data_type: T.DataType
     path: tuple[str, ...]
     time_format: str | None = None
+    common: bool = True
 
     @property
     def is_plain(self) -> bool:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from tickermere.datasets import Dataset
+from tickermere.functions.json_objects import exact_members
 from tickermere.functions.sql_text import literal, quoted
 from tickermere.functions.stored_text import from_stored_text
 from tickermere.jobs.descriptors import TopicView, ViewField, described_views
 from tickermere.lake import Lake
-from tickermere.operators.columns import VALUE, convert_columns
-from tickermere.operators.messages import conform
+from tickermere.operators.columns import VALUE, compute_once, convert_columns
+from tickermere.operators.messages import typed_record
 from tickermere.sources.serving import as_entries, entries_under
 
 ENVELOPE = ("message_id", "partition_no", "received_at")
@@ -40,25 +41,31 @@ Rows = TypeVar("Rows", DataFrame, _Statement)
 
 def contract_view(dataset: Dataset) -> TopicView:
     """Derive a topic view from a contract. Decimals become doubles, so that the view shows them as they were sent."""
-    fields = (
-        ViewField(f.name, DoubleType() if isinstance(f.dataType, DecimalType) else f.dataType, path=(f.name,))
-        for f in dataset.schema
-    )
-    return TopicView(dataset.source, dataset.name, dataset.name, tuple(fields))
+
+    def column(field: StructField) -> ViewField:
+        data_type = DoubleType() if isinstance(field.dataType, DecimalType) else field.dataType
+        common = not field.nullable or field.name in (dataset.key, dataset.time_field)
+        return ViewField(field.name, data_type, (field.name,), common=common)
+
+    return TopicView(dataset.source, dataset.name, dataset.name, tuple(map(column, dataset.schema)))
 
 
 def typed_topic(messages: Rows, fields: Sequence[ViewField]) -> Rows:
     """Show every message as a typed row, unvalidated. An unreadable value nulls only its own column."""
     uses = Counter(field.path[0] for field in fields)
-    direct = {field.path[0]: field.data_type for field in fields if field.is_plain and uses[field.path[0]] == 1}
-    members = StructType([StructField(name, direct.get(name, StringType())) for name in uses])
+    types = {field.path[0]: field.data_type for field in fields if field.is_plain and uses[field.path[0]] == 1}
+    deferred = [field for field in fields if field.path[0] in types and not field.common]
+    rest = StructType([StructField(field.path[0], field.data_type) for field in deferred])
+    texts = StructType([StructField(name, types.get(name, StringType())) for name in uses if name not in rest.names])
 
     def column(field: ViewField) -> str:
         member = quoted(field.path[0])
-        value = member if field.path[0] in direct else field.from_member_text(member, "_sent")
+        value = f"_rest.{member}" if field in deferred else field.from_member_text(f"_common.{member}", "payload")
         return f"{value} AS {quoted(field.name)}"
 
-    decoded = conform(messages.selectExpr("*", "payload AS _sent"), members, [*ENVELOPE, "_sent"])
+    decoded = compute_once(messages, _common=exact_members("payload", texts))
+    if deferred:
+        decoded = decoded.selectExpr("*", f"IF(_common IS NULL, NULL, {typed_record('payload', rest)}) AS _rest")
     return decoded.selectExpr(*ENVELOPE, *map(column, fields))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickermere.functions.json_objects import exact_members, member_kinds, members_with_numbers, object_members
-from tickermere.functions.json_values import finite, typed_value
-from tickermere.functions.sql_text import last_value_map, let, literal, name_list, quoted
+from tickermere.functions.json_values import typed_value
+from tickermere.functions.sql_text import last_value_map, let, literal, name_list, quoted, struct_of
 from tickermere.functions.times import TIME_FORMAT
 from tickermere.operators.columns import VALUE, compute_once, convert_columns
 
@@ -55,14 +55,20 @@ def conform(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
     return convert_columns(decoded, rules, keep)
 
 
+def typed_record(payload: str, schema: T.StructType) -> str:
+    """Do what :func:`conform` does to a well-formed payload in one expression, which Catalyst drops if it is unused."""
+    fields = {field.name: _last_step(field.dataType, _member(field)) for field in schema}
+    return let("members", members_with_numbers(payload, schema, well_formed=True), struct_of(fields))
+
+
 def _member(field: T.StructField) -> str:
     return f"members.{quoted(field.name)}"
 
 
-def _last_step(data_type: T.DataType) -> str:
+def _last_step(data_type: T.DataType, member: str = VALUE) -> str:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return finite(VALUE)
-    return VALUE if isinstance(data_type, T.NumericType) else typed_value(VALUE, data_type)
+        return f"IF(abs({member}) < double('Infinity'), {member}, NULL)"
+    return member if isinstance(data_type, T.NumericType) else typed_value(member, data_type)
 
 
 def infer_schema(messages: DataFrame) -> DataFrame:

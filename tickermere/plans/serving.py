@@ -113,7 +113,7 @@ SELECT field_name, count(*) FILTER (held.field_value = rebuilt.field_value) AS k
        count(*) FILTER (held.field_value != rebuilt.field_value) AS changed_values,
        count(*) - count(held.field_value) AS added_values, count(*) - count(rebuilt.field_value) AS removed_values
 FROM entry_fields AS held FULL JOIN rebuilt USING (entry_key, field_name)
-GROUP BY field_name
+WHERE starts_with(entry_key, 'bolsa:stock:') GROUP BY field_name
 """
 
 
