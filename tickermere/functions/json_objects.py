@@ -20,11 +20,13 @@ def _parse_object(payload: str, types: Mapping[str, str], well_formed: bool = Fa
     """Read top-level members; null unless ``payload`` is exactly one JSON object whose members have these types.
 
     Spark's parsers ignore whatever follows the first value, so the payload is parsed between braces and counted
-    between brackets: no trailing text is valid in both places.
+    between brackets: no trailing text is valid in both places. Most payloads end with their only closing brace, so
+    nothing can trail and they need no count.
     """
     schema = literal(f"body {struct_type(types)}, corrupt STRING")
     parsed = f"""from_json(concat('{{"body":', {payload}, '}}'), {schema}, {_STRICT})"""
-    is_single = "true" if well_formed else f"json_array_length(concat('[', {payload}, ']')) = 1"
+    is_flat = f"instr({payload}, '}}') = length({payload})"
+    is_single = "true" if well_formed else f"({is_flat} OR json_array_length(concat('[', {payload}, ']')) = 1)"
     return let("_parsed", parsed, f"IF(_parsed.corrupt IS NULL AND {is_single}, _parsed.body, NULL)")
 
 
