@@ -12,6 +12,7 @@ from tests.support.compare import assert_rows, records, run_sql, tuples
 from tickermere.analytics.models import PROFILE_RATIOS, VALUE_INPUTS, scraping_anomalies, sector_proposals
 from tickermere.plans import fundamentals, history, inputs, models, prices, streams
 from tickermere.plans import sql_parts as sql
+from tickermere.sources.tables import spread
 
 
 def select(tables, statement):
@@ -170,7 +171,7 @@ def test_every_snapshot_gets_a_finite_anomaly_score(spark, tables):
 def test_anomaly_scores_find_the_errors_that_the_audit_proves(spark, large):
     """The model never sees that price times shares is market value, so the audit is an independent label."""
     proven = {row[:2] for row in select(large, fundamentals.MARKET_VALUE_AUDIT_SQL)}
-    scored = scraping_anomalies(inputs.spread_table(spark, large, "stock_history"))
+    scored = scraping_anomalies(spread(inputs.history(spark, large)))
     suspects = {row[:2] for row in tuples(scored.where("is_suspect"))}
     assert len(proven & suspects) >= 0.9 * len(proven)
     assert len(proven & suspects) >= 0.8 * len(suspects)

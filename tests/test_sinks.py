@@ -1,7 +1,9 @@
 """The raw zone, the serving store, topics and published tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from threading import Event, current_thread, main_thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +93,35 @@ def test_a_merging_store_compacts_and_removes_only_its_own_loads(spark, tmp_path
     assert store.loads.find("earlier-run") and not store.loads.find("batch2")
 
 
+def test_batches_carry_on_in_order_while_a_store_is_compacted_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "LOADS_PER_GENERATION", 3)
+    begun, released = Event(), Event()
+
+    def last_written(rows):
+        if current_thread() is not main_thread():
+            begun.set()
+            assert released.wait(60)
+        return rows.selectExpr(f"max_by(id, {state.WRITE_NO}) AS id")
+
+    store = MergingStore(spark, str(tmp_path), "id bigint", last_written)
+    with ThreadPoolExecutor(1) as store.upkeep:
+        for number in range(5):
+            store.add(spark.range(number, number + 1))
+            assert number < 3 or begun.wait(60)
+        assert tuples(store.read()) == [(4,)] and not store.loads.last_compaction()
+        released.set()
+    store.add(spark.range(5, 6))
+    assert tuples(store.read()) == [(5,)] and len(store.loads.new_loads()) == 2
+
+
+def test_a_read_that_a_compaction_overtakes_sees_each_row_once(spark, store, monkeypatch):
+    store.append(spark.range(2))
+    seen_at_first = store._bases()
+    store.compact(lambda rows: rows)
+    monkeypatch.setattr(store, "_bases", lambda: seen_at_first)
+    assert ids(store) == [0, 1]
+
+
 def spoil(paths):
     for path in paths:
         path.write_text("made unreadable for this test")

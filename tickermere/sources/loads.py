@@ -67,12 +67,16 @@ class LoadStore:
         bases, newest = self._bases()
         later = [name for name in self._generations() if name >= newest]
         earlier = [name for name in bases.values() if name < newest]
-        return self._read([*earlier, *later], None if newest else self.seed, schema)
+        return self._read([*earlier, *later], newest, schema)
 
     def generation(self) -> int:
         """Give the number of the generation that takes new loads."""
         return int(max(self._generations(), default=_generation(0)).partition("=")[2])
 
+    def count_loads(self, generation: int) -> int:
+        """Count the loads of a generation, its base included."""
+        return len(self._loads([_generation(generation)]))
+
     def last_compaction(self) -> str:
         """Name the newest generation that has a base; empty if none has."""
         return max(self.folder.glob(f"{GENERATION}=*/{_BASE}"), default="").partition("/")[0]
@@ -102,8 +106,8 @@ class LoadStore:
         writers carry on meanwhile.
         """
         bases, newest = self._bases()
-        seed, touched = None if newest else self.seed, {f"{BUCKET}={name}" for name in also}
-        if not (seed or touched or self.new_loads()):
+        touched = {f"{BUCKET}={name}" for name in also}
+        if not (touched or self.new_loads() or (self.seed and not newest)):
             return
         generation = _generation(self.generation() + 1)
         with Draft(self.folder, self.janitor) as opened:
@@ -111,8 +115,9 @@ class LoadStore:
             opened.publish(generation)
         loads = [name for name in self.new_loads() if name < generation]
         touched |= {name.rpartition("/")[2] for load in loads for name in self.folder.glob(f"{load}/{BUCKET}=*")}
+        rows = self._read([*(bases[name] for name in touched & bases.keys()), *loads], newest, schema)
         with Draft(self.folder, self.janitor) as base:
-            _write(rewrite(self._read([*(bases[name] for name in touched & bases.keys()), *loads], seed, schema)), base)
+            _write(rewrite(rows), base)
             if [name for name in self.new_loads() if name < generation] != loads:
                 raise RuntimeError(f"A load reached {self.folder.path} just as compaction began; compact again")
             if (bases.keys() - touched).intersection(base.glob(f"{BUCKET}=*")):
@@ -148,16 +153,20 @@ class LoadStore:
             parts.append(f"SELECT {columns} FROM {view} WHERE {newest} = 0")
         return " UNION ALL ".join(parts)
 
-    def _read(self, folders: Sequence[str], seed: str | None, schema: StructType | None) -> DataFrame:
+    def _read(self, folders: Sequence[str], compaction: str, schema: StructType | None) -> DataFrame:
+        """Read folders as of a compaction: with the seed if there has been none, and without any later base."""
         if schema is not None:
             schema = StructType([*schema.toNullable(), StructField(BUCKET, StringType())])
         parts = []
-        if seed:
-            rows = self.spark.read.load(seed, "parquet", schema, mergeSchema=True)
+        if self.seed and not compaction:
+            rows = self.spark.read.load(self.seed, "parquet", schema, mergeSchema=True)
             parts.append(rows.withColumn(BUCKET, F.lit(None).cast("string")))
         if folders:
             paths = [escape_glob(self.folder / name) for name in folders]
             loads = self.spark.read.load(paths, "parquet", schema, mergeSchema=True, basePath=self.folder.path)
+            if LOAD in loads.columns:
+                later = F.col(GENERATION) > int(compaction.partition("=")[2] or 0)
+                loads = loads.where(~(later & (F.col(LOAD).cast("string") == _BASE_LABEL)))
             parts.append(loads.drop(GENERATION, LOAD))
         if not parts:
             return self.spark.createDataFrame([], schema or StructType()).limit(0)

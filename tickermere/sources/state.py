@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Executor, Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -23,8 +24,9 @@ Merge = Callable[[DataFrame], DataFrame]
 class MergingStore:
     """Each batch appends its own contribution, in merged form, and ``merge`` combines several contributions into one.
 
-    Merging happens when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact what they touched.
-    One writer at a time may use a store. This one has a single bucket, which suits state of a fixed size.
+    Merging happens when the store is read, and every ``LOADS_PER_GENERATION`` batches to compact what they touched;
+    with an ``upkeep`` executor, batches do not wait for that. One writer at a time may use a store. This one has a
+    single bucket, which suits state of a fixed size.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, seed: str | None = None):
@@ -32,16 +34,21 @@ class MergingStore:
         self.merge = merge
         self.schema = StructType.fromDDL(schema)
         self.stored_schema = StructType([*self.schema, StructField(WRITE_NO, LongType())])
+        self.upkeep: Executor | None = None
+        self._compaction: Future | None = None
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a contribution, unless one with this label is there."""
         if label and self.loads.find(label):
             return
-        earlier = len(self.loads.new_loads())
-        if earlier + bool(self.loads.last_compaction()) >= LOADS_PER_GENERATION:
+        generation, earlier = self.loads.generation(), len(self.loads.new_loads())
+        due = earlier + bool(self.loads.last_compaction()) >= LOADS_PER_GENERATION
+        if due and not self.upkeep:
             self.compact()
-            earlier = 0
-        self.loads.append(self._laid_out(rows, earlier + 1), label)
+        # The number rises within a generation, and also if a compaction takes earlier loads in meanwhile.
+        self.loads.append(self._laid_out(rows, generation << 32 | self.loads.count_loads(generation) + 1), label)
+        if due and self.upkeep:
+            self._compact_aside()
 
     def read(self) -> DataFrame:
         """Read the merged rows."""
@@ -51,6 +58,14 @@ class MergingStore:
         """Write the buckets with new contributions out in merged form, so that later reads have less to merge."""
         self.loads.compact(lambda rows: self._laid_out(self.merge(rows), 0), self.stored_schema)
 
+    def _compact_aside(self) -> None:
+        """Start a compaction unless one is running. The failure of the last one is raised here."""
+        if self._compaction is None:
+            self._compaction = self.upkeep.submit(self.compact)
+        elif self._compaction.done():
+            finished, self._compaction = self._compaction, None
+            finished.result()
+
     def _bucket(self) -> str:
         return "'0of1'"
 

@@ -51,6 +51,7 @@ class Ingestion(ValidatingJob):
         super().__init__(lake, dataset, "ingest", policy)
         self.raw = lake.raw(dataset)
         self.serving = lake.serving(dataset)
+        self.stores = [self.serving.store]
         self.serving_prefix = serving_prefix or dataset.serving_prefix
         self.fallback = lake.topic(dataset.fallback_topic)
 
@@ -68,6 +69,7 @@ class NewestServingMerge(ValidatingJob):
     def __init__(self, lake: Lake, dataset: Dataset, policy: Policy = STRICT):
         super().__init__(lake, dataset, "serve-newest", policy)
         self.serving = lake.serving(dataset)
+        self.stores = [self.serving.store]
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(self.split(batch)[0]) as accepted:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +12,7 @@ from tickermere.operators.joins import join_on
 from tickermere.operators.ordered import Before, running
 from tickermere.session import cached
 from tickermere.sources.files import Draft, Folder
+from tickermere.sources.state import MergingStore
 from tickermere.sources.tables import read_table
 
 STEP_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -33,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.stores: list[MergingStore] = []
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -47,7 +49,12 @@ class StreamJob(ABC):
         return bool(Folder(self.spark, self.folder).glob("checkpoint/offsets/[0-9]*"))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Close a micro-batch at the interval ``every``, without end. By default, stop after what has arrived."""
+        """Close a micro-batch at the interval ``every``, without end. By default, stop after what has arrived.
+
+        A job on an interval compacts its ``stores`` beside the micro-batches, so that none of them is held up.
+        """
+        for store in self.stores:
+            store.upkeep = ThreadPoolExecutor(1) if every else None
         return (
             self._streaming_plan(messages)
             .writeStream.outputMode(self.output_mode)

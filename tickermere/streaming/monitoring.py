@@ -47,6 +47,7 @@ class TopicHealth(StreamJob):
         self.figures = DailyStore(
             spark, f"{folder}/figures", schema, "hour_start", lambda rows: last_per_key(rows, _HEALTH_KEY, [WRITE_NO])
         )
+        self.stores = [self.figures]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         schema, time = self.dataset.schema, self.dataset.time_field
@@ -97,6 +98,7 @@ class HotKeys(StreamJob):
         self.summary = MergingStore(
             spark, f"{folder}/summary", f"sketch {sketch_type.simpleString()}, messages bigint", _combine_sketches
         )
+        self.stores = [self.summary]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return conform(messages, StructType([StructField(self.key, StringType())])).dropna()
@@ -137,6 +139,7 @@ class RejectRecovery(StreamJob):
         self.arrivals = DailyStore(spark, f"{folder}/arrivals", f"{key_column}, {successor}", "received_at")
         schema = f"fallback_id bigint, {key_column}, rejected_at timestamp, {successor}"
         self.matches = DailyStore(spark, f"{folder}/matches", schema, "rejected_at", _earliest_successors)
+        self.stores = [self.arrivals, self.matches]
 
     @staticmethod
     def both(rejects: DataFrame, messages: DataFrame) -> DataFrame:

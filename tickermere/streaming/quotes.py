@@ -51,6 +51,7 @@ class Deduplication(SteppedJob):
         super().__init__(spark, folder)
         schema = f"{_SNAPSHOT_COLUMNS}, message_id bigint, received_at timestamp, cotacao decimal(10,2)"
         self.sink = DailyStore(spark, f"{folder}/result", schema, TIME)
+        self.stores = [self.sink]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_quotes(messages, [*ARRIVAL, "received_at"])
@@ -84,6 +85,7 @@ class PriceAlerts(AppendingJob):
         super().__init__(spark, folder)
         schema = "papel string, quote struct<time: timestamp, batch: bigint, message: bigint, price: decimal(10,2)>"
         self.known = KeyedStore(spark, f"{folder}/known", schema, _known_quotes, KEY, buckets=buckets)
+        self.stores = [self.known]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_quotes(messages, ARRIVAL).where("cotacao > 0")
@@ -120,6 +122,7 @@ class ArrivalStates(AppendingJob):
         super().__init__(spark, folder)
         latest = partial(latest_times, key=KEY, time=TIME)
         self.known = KeyedStore(spark, f"{folder}/known", _SNAPSHOT_COLUMNS, latest, KEY, buckets=buckets)
+        self.stores = [self.known]
 
     def start_from(self, history: DataFrame) -> None:
         """Take the known times from stored snapshots, unless the job has begun already."""
@@ -164,6 +167,7 @@ class HourlyBars(StreamJob):
         times = ", ".join(f"{name} timestamp" for name in ("open_time", "close_time"))
         schema = f"papel string, hour_start timestamp, {prices}, messages bigint, {times}"
         self.bars = DailyStore(spark, f"{folder}/bars", schema, "hour_start", _merge_bars)
+        self.stores = [self.bars]
         self.late = LoadStore(spark, f"{folder}/late")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -217,6 +221,7 @@ class ScrapeSessions(StreamJob):
         super().__init__(spark, folder)
         schema = "papel string, first_time timestamp, last_time timestamp, messages bigint"
         self.sessions = KeyedStore(spark, f"{folder}/sessions", schema, _merge_sessions, KEY, buckets=buckets)
+        self.stores = [self.sessions]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_snapshots(messages)
