@@ -18,7 +18,7 @@ from tickermere.llm.quality import fit_quality, score_quality
 from tickermere.llm.sampling import SampleBound, balanced_sample, in_fold
 
 OFFSETS = np.array([0, 1, 1, 7, 10])
-ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(0, 60_000)]), (None, "no id"), *[(99, "twice over")] * 2]
+ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(0, 60_000), "a\n" * 40_000]), (None, "no id"), *[(99, "twice over")] * 2]
 
 
 def random_field():
@@ -35,7 +35,7 @@ def test_forward_backward_equals_enumeration():
         weights = np.exp(paths @ (features[first:last] @ field.weights) + links)
         marginals.extend(weights @ paths / weights.sum())
         loss -= np.log(weights[(paths == states[first:last]).all(axis=1)].sum() / weights.sum())
-    assert field.marginals(features, OFFSETS) == pytest.approx(marginals)
+    assert field.marginals(features @ field.weights, OFFSETS) == pytest.approx(marginals)
     assert field.loss(features, OFFSETS, states)[0] == pytest.approx(loss)
 
 

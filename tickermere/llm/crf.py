@@ -17,25 +17,25 @@ class ChainField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Give each position's probability of state 1, given its whole chain."""
-        factors, _ = self._factors(features, offsets)
+    def marginals(self, log_odds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Give each position's probability of state 1, given the ``features @ weights`` of its whole chain."""
+        factors, _ = self._factors(log_odds, offsets)
         return _forward_backward(factors, offsets)[0][:, 1].sum(axis=0)
 
     def loss(self, features: np.ndarray, offsets: np.ndarray, states: np.ndarray) -> tuple[float, np.ndarray]:
         """Give the negative log-likelihood of ``states``, and its gradient by the weights and then the transitions."""
-        factors, linked = self._factors(features, offsets)
+        factors, linked = self._factors(features @ self.weights, offsets)
         excess, log_partition = _forward_backward(factors, offsets)
         observed = np.roll(states, 1), states, np.arange(len(states))
         excess[observed] -= 1
         gradient = np.append(excess[:, 1].sum(axis=0) @ features, excess @ linked)
         return log_partition - np.log(factors[observed]).sum(), gradient
 
-    def _factors(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _factors(self, log_odds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weigh each (previous state, state, position). At the start of a chain the previous state has no say."""
-        linked = np.ones(len(features) + 1)
+        linked = np.ones(len(log_odds) + 1)
         linked[offsets] = 0
-        half = (features @ self.weights).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS) / 2
+        half = log_odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS) / 2
         return np.exp(self.transitions[:, :, None] * linked[:-1] + np.stack([-half, half])), linked[:-1]
 
 

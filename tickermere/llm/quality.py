@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.llm.arrays import flatten, list_cells, mix, offsets_of, owners, true_runs
+from tickermere.llm.arrays import flatten, list_cells, mix, offsets_of, owner_at, owners, true_runs
 from tickermere.llm.crf import ChainField, fit_field
 from tickermere.llm.sampling import SampleBound, balanced_sample
 from tickermere.llm.tasks import text_bytes, with_computed
@@ -29,6 +30,9 @@ _KIND_OF = bytes(next((n for n, kind in enumerate(_KINDS) if byte in kind), len(
 _SENTENCE_ENDS = list(b".?\"")
 SHORT_WORD, LONG_WORD = 3, 15
 TRAINING_CHAIN = 16
+LINES_PER_STEP = 1 << 14
+# A line may have two bytes, and its features take two hundred.
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -68,11 +72,12 @@ def _word_shares(words: Words, line_starts: np.ndarray) -> list[np.ndarray]:
     return [np.diff(offsets_of(flag)[bounds]) / np.maximum(np.diff(bounds), 1) for flag in flags]
 
 
-def _in_context(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _in_context(features: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """Put beside each line's features those of its two neighbours, and a constant. A missing neighbour is the line."""
-    line, chain = np.arange(len(features)), owners(offsets)
-    before, after = np.maximum(line - 1, offsets[chain]), np.minimum(line + 1, offsets[chain + 1] - 1)
-    return np.column_stack([features, features[before], features[after], np.ones(len(features))])
+    for line in np.array_split(np.arange(len(features)), len(features) // LINES_PER_STEP + 1):
+        chain = owner_at(offsets, line)
+        before, after = np.maximum(line - 1, offsets[chain]), np.minimum(line + 1, offsets[chain + 1] - 1)
+        yield np.column_stack([features[line], features[before], features[after], np.ones(len(line))])
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,9 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Give each text's score and those of its lines."""
         lines = Lines.of(texts)
-        features = _in_context((lines.features - self.centre) / self.scale, lines.offsets)
-        good = self.field.marginals(features, lines.offsets).round(9)
+        steps = _in_context((lines.features - self.centre) / self.scale, lines.offsets)
+        log_odds = np.concatenate([features @ self.field.weights for features in steps])
+        good = self.field.marginals(log_odds, lines.offsets).round(9)
         text_of = owners(lines.offsets)
         total = np.bincount(text_of, lines.lengths, len(texts))
         scores = np.bincount(text_of, good * lines.lengths, len(texts)) / np.maximum(total, 1)
@@ -117,7 +123,7 @@ def fit_quality(
     centre, spread = (features.mean(axis=0), features.std(axis=0)) if len(states) else np.zeros((2, width))
     scale = np.maximum(spread, 0.05)
     chains = np.append(np.arange(0, len(states), TRAINING_CHAIN), len(states))
-    field = fit_field(_in_context((features - centre) / scale, chains), chains, states, penalty)
+    field = fit_field(np.vstack([*_in_context((features - centre) / scale, chains)]), chains, states, penalty)
     return QualityModel(centre, scale, field)
 
 
@@ -126,4 +132,5 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     Nothing is shuffled. A text without such lines, null included, scores 0.
     """
-    return with_computed(documents, [text_bytes()], model.judge, "score double, line_scores array<double>")
+    schema = "score double, line_scores array<double>"
+    return with_computed(documents, [text_bytes()], model.judge, schema, SLICE_BYTES)
