@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -38,10 +38,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """Load a tokenizer without truncation or padding. Refuse one whose tokens depend on neighbouring stretches."""
+    """Load a tokenizer that neither cuts nor adds ids. Refuse one whose tokens depend on neighbouring stretches."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     apart, _ = library_encoder(tokenizer)(pa.array([probe]))
     if apart.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
@@ -52,10 +53,14 @@ def load_tokenizer(path: str) -> Tokenizer:
 def library_encoder(tokenizer: Tokenizer) -> StretchMap:
     """Encode stretches with the tokenizers library, adding no special tokens."""
 
-    def encode(stretches: list[str]) -> Iterable[list[int]]:
-        # A task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(stretches, add_special_tokens=False))
+    def encode(stretches: list[str]) -> Iterator[list[int]]:
+        # A call costs as much as a word, so the plain words go in one text, which would be cut between them again.
+        words = [stretch for stretch in stretches if stretch[0] == " " and stretch[1:].isalpha()]
+        joined = tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, ends = joined.ids, [end for _, end in joined.offsets]
+        bounds = np.searchsorted(ends, np.cumsum(list(map(len, words))), "right").tolist()
+        known = {word: ids[first:last] for word, first, last in zip(words, [0, *bounds], bounds)}
+        return (known.get(text) or tokenizer.encode(text, add_special_tokens=False).ids for text in stretches)
 
     return StretchMap(encode)
 
