@@ -14,6 +14,7 @@ from tickermere.operators.latest import last_per_key, latest_per_key
 from tickermere.operators.messages import conform
 from tickermere.operators.validation import PER_MESSAGE, accepted_messages
 from tickermere.plans import inputs
+from tickermere.plans.scraping import page_records
 from tickermere.plans.serving import serving_view
 from tickermere.session import settings
 from tickermere.stocks import CLEANING_RULES, PAGE_LAYOUT, TEMPLATE
@@ -33,6 +34,10 @@ def test_scraping_needs_no_shuffle_and_parses_each_page_once(spark, awkward):
     assert "Exchange" not in plan and plan.count("tables(html") == 1
 
 
+def test_a_filter_on_records_does_not_parse_the_pages_again(spark, awkward):
+    assert executed_plan(page_records(spark, awkward)).partition("Initial Plan")[0].count("tables(html") == 1
+
+
 def test_validation_stays_in_the_jvm_and_decodes_each_message_once(spark, awkward):
     schema = inputs.stock_contract(spark, awkward).schema
     plan = executed_plan(accepted_messages(inputs.table(spark, awkward, "stock_messages"), schema, PER_MESSAGE))

@@ -134,9 +134,8 @@ def name_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
     ``names`` has the field name of every distinct label, and ``counts`` its number of values. ``fields`` maps each
     name that is not blank to its last value, folded.
     """
-    found = pages.withColumn("found", _last_values(layout)).selectExpr(
-        "* EXCEPT (html, found)", "found IS NOT NULL AS has_tables", "coalesce(found, array()) AS pairs"
-    )
+    read = pages.withColumn("found", _last_values(layout))
+    found = compute_once(read, has_tables="found IS NOT NULL", pairs="coalesce(found, array())").drop("html", "found")
     folded = found.withColumns(
         {"labels": fold_texts("pairs.label"), "texts": fold_texts("pairs.text"), "counts": F.col("pairs.count")}
     )

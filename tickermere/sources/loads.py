@@ -98,12 +98,16 @@ class LoadStore:
         return [self.folder / name for name in sorted(folders) if name not in in_use]
 
     def compact(
-        self, rewrite: Callable[[DataFrame], DataFrame], schema: StructType | None = None, also: Iterable[str] = ()
+        self,
+        rewrite: Callable[[DataFrame], DataFrame],
+        schema: StructType | None = None,
+        also: Iterable[str] = (),
+        targets: Callable[[DataFrame], Iterable[str]] | None = None,
     ) -> None:
         """Replace the rows of the buckets with new loads, and of ``also``, by ``rewrite(rows)``.
 
-        Rows come with their ``BUCKET`` and must stay in it; those of the seed have none yet. Readers and appending
-        writers carry on meanwhile.
+        Rows come with their ``BUCKET``, those of the seed with none. If they may move to other buckets, ``targets``
+        names those, so that they are rewritten too. Readers and appending writers carry on meanwhile.
         """
         bases, newest = self._bases()
         touched = {f"{BUCKET}={name}" for name in also}
@@ -115,14 +119,20 @@ class LoadStore:
             opened.publish(generation)
         loads = [name for name in self.new_loads() if name < generation]
         touched |= {name.rpartition("/")[2] for load in loads for name in self.folder.glob(f"{load}/{BUCKET}=*")}
-        rows = self._read([*(bases[name] for name in touched & bases.keys()), *loads], newest, schema)
+
+        def touched_rows() -> DataFrame:
+            return self._read([*(bases[name] for name in touched & bases.keys()), *loads], newest, schema)
+
+        if targets and bases:
+            touched |= {f"{BUCKET}={name}" for name in targets(touched_rows())}
         with Draft(self.folder, self.janitor) as base:
-            _write(rewrite(rows), base)
+            _write(rewrite(touched_rows()), base)
             if [name for name in self.new_loads() if name < generation] != loads:
                 raise RuntimeError(f"A load reached {self.folder.path} just as compaction began; compact again")
             if (bases.keys() - touched).intersection(base.glob(f"{BUCKET}=*")):
                 raise RuntimeError(f"Compaction moved rows of {self.folder.path} into a bucket that it had not read")
-            for name in touched:
+            # A bucket that has lost all its rows still needs a folder, to supersede the earlier one.
+            for name in touched & bases.keys():
                 base.create(name)
             base.publish(f"{generation}/{_BASE}")
         for path in self.superseded() if self.janitor else ():

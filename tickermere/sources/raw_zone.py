@@ -27,10 +27,10 @@ PERIODS = {"day": utc_day, "month": utc_month}
 
 @dataclass(frozen=True)
 class RawLayout:
-    """A folder per ``period`` of the time field and hash bucket of the partition field, such as ``2020-12-01_3of8``.
+    """A load has a folder per hash bucket of the partition field, such as ``3of8``, sorted by that field.
 
-    A folder per value would mean a file per ticker and micro-batch. Within the files, rows are sorted by that value.
-    Both settings may change during a zone's life.
+    A folder per value would mean a file per ticker and micro-batch. Compaction splits the buckets by ``period`` of the
+    time field, as in ``2020-12-01_3of8``. Both settings may change during a zone's life.
     """
 
     buckets: int = DEFAULT_BUCKETS
@@ -75,12 +75,12 @@ class RawZone:
 
         Columns outside the contract are kept. The old files stay in use until the new ones are complete.
         """
-        self.loads.compact(self._folded)
+        self.loads.compact(self._folded, targets=lambda rows: _buckets_of(self._with_period(rows)))
 
     def move_keys(self, keys: DataFrame, archive: RawZone) -> None:
         """Move all rows of some distinct keys to another zone. They arrive there, once, before they leave here."""
         key = [self.dataset.key]
-        buckets = [name for (name,) in matching(self._read(), keys, key).select(BUCKET).distinct().collect()]
+        buckets = _buckets_of(matching(self._read(), keys, key))
         since = self.loads.last_compaction().partition("=")[2]
 
         def rewrite(rows: DataFrame) -> DataFrame:
@@ -102,10 +102,15 @@ class RawZone:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         """Give a bucket to the rows that have none."""
         self.loads.folder.create(f"_buckets-{self.layout.buckets}")
-        period = PERIODS[self.layout.period](quoted(self.dataset.time_field))
-        bucket = f"concat_ws('_', {period}, {key_bucket(quoted(self.dataset.partition_field), self.layout.buckets)})"
+        bucket = key_bucket(quoted(self.dataset.partition_field), self.layout.buckets)
         return rows.withColumn(BUCKET, F.expr(f"coalesce({BUCKET}, {bucket})" if BUCKET in rows.columns else bucket))
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        """Put the period before the buckets that have none. Rows without a time stay where they are."""
+        period = PERIODS[self.layout.period](quoted(self.dataset.time_field))
+        dated = f"IF(contains({BUCKET}, '_'), {BUCKET}, concat_ws('_', {period}, {BUCKET}))"
+        return self._with_bucket(rows).withColumn(BUCKET, F.expr(dated))
+
     def _folded(self, rows: DataFrame) -> DataFrame:
         """Shuffle once, into ranges of the files' order. That splits a hot key by time, and identical rows meet."""
         order = list(map(quoted, self._order))
@@ -113,7 +118,7 @@ class RawZone:
         weight = f"coalesce({COPIES}, 1)" if COPIES in rows.columns else "1"
         first_origin = [F.min(name).alias(name) for name in LINEAGE if name in rows.columns]
         return (
-            self._with_bucket(rows)
+            self._with_period(rows)
             .repartitionByRange(*order)
             .groupBy(*order, F.expr(f"struct({name_list(content)}) AS _row"))
             .agg(F.expr(f"sum({weight}) AS {COPIES}"), *first_origin)
@@ -131,3 +136,7 @@ class RawZone:
             .drop("_shard")
             .sortWithinPartitions(*map(quoted, self._order))
         )
+
+
+def _buckets_of(rows: DataFrame) -> list[str | None]:
+    return [name for (name,) in rows.select(BUCKET).distinct().collect()]
