@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.llm.arrays import list_cells, offsets_of
 from tickermere.llm.partenum import PartEnum
-from tickermere.llm.shingles import SLICE_BYTES, count_unshared, shingle_sets
+from tickermere.llm.shingles import SLICE_BYTES, count_unshared, set_hashes, shingle_sets
 from tickermere.llm.spans import enclose, restore
 from tickermere.llm.tasks import attach, text_bytes, with_computed
 from tickermere.operators.components import connected_components
@@ -46,7 +45,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     nodes = classes.agg(F.min("doc_id").alias("least_id"), F.min(F.struct(*_ROW)).alias("row"))
     nodes = materialize(nodes.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row"))
 
-    sets = materialize(_hopeful_sets(texts, nodes, width, percent))
+    sets = materialize(_hopeful_sets(texts, profiles, nodes, width, percent))
     stars = materialize(_stars(sets, scheme))
     roots = connected_components(_verify(stars, sets, percent))
     roots = _settle(_unconnected(stars, roots), roots, sets, percent)
@@ -73,8 +72,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
 
     def describe(batch: pa.Array) -> tuple:
         sets = shingle_sets(batch, width)
-        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
-        return halves[0::2], halves[1::2], list(map(len, sets))
+        return *set_hashes(sets), list(map(len, sets))
 
     schema = "high long, low long, n_shingles long"
     return with_computed(texts, [F.col("text")], describe, schema, SLICE_BYTES).drop("text")
@@ -84,19 +82,19 @@ def _hash_lists(rows: list[np.ndarray]) -> list[pa.Array]:
     return [list_cells(np.concatenate(rows).view(np.int64), offsets_of(list(map(len, rows))))]
 
 
-def _hopeful_sets(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+def _hopeful_sets(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Give the ``shingles`` of each ``node`` that shares enough of them with the others to have a partner."""
 
-    def texts_of(chosen: DataFrame) -> DataFrame:
-        return attach(texts, chosen.select(*_ROW, "node"), _ROW, "inner").select("node", "text")
-
     def shingle(batch: pa.Array) -> list[pa.Array]:
         return _hash_lists(shingle_sets(batch, width))
 
-    unshared = count_unshared(texts_of(nodes), width, nodes.agg(F.sum("n_shingles")).first()[0])
-    hopeful = nodes.join(unshared, "node").where(f"unshared * 100 <= n_shingles * {100 - percent}")
-    sets = with_computed(texts_of(hopeful.dropDuplicates(["node"])), [F.col("text")], shingle, "shingles array<long>")
-    return sets.select("node", "shingles").dropDuplicates(["node"])
+    copies = join_on(profiles.select(*_ROW).distinct(), nodes.select(*_ROW), _ROW, "left_anti")
+    originals = attach(texts, copies, _ROW, "left_anti").select("text")
+    unshared = count_unshared(originals, width, nodes.agg(F.sum("n_shingles")).first()[0])
+    enough = F.expr(f"high = set_hash AND unshared * 100 <= n_shingles * {100 - percent}")
+    hopeful = attach(texts, nodes.join(unshared, enough, "left_semi").select(*_ROW, "node"), _ROW, "inner")
+    sets = with_computed(hopeful.select("node", "text"), [F.col("text")], shingle, "shingles array<long>")
+    return sets.drop("text").dropDuplicates(["node"])
 
 
 def _stars(sets: DataFrame, scheme: PartEnum) -> DataFrame:

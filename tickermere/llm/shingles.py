@@ -15,7 +15,7 @@ from tickermere.llm.words import NOT_WHITE_SPACE, Words, window_hashes
 
 SHINGLES_PER_TALLY = 1_500_000
 SLICE_BYTES = 4 << 20
-_REPLY = ["sender", "rows", "counts", "nodes"]
+_REPLY = ["sender", "rows", "counts", "names"]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -31,25 +31,31 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     ]
 
 
+def set_hashes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Name each set by the two halves of a 128-bit hash."""
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
+    return halves[0::2].copy(), halves[1::2].copy()
+
+
 def count_unshared(texts: DataFrame, width: int, total_shingles: int | None) -> DataFrame:
-    """Give the ``unshared`` shingles of each ``node``, from rows of ``node`` and a binary ``text``.
+    """Give, for each binary ``text``, the first half of its ``set_hash`` and its number of ``unshared`` shingles.
 
     Each batch sends its distinct shingles to tallies, by hash, and hears back how many of each row's were alone there.
     A common shingle thus costs one entry per batch. Within a tally 32 bits stand for a shingle; a collision can only
-    lower a count. The batch's list of nodes travels with its first parcel.
+    lower a count. The batch's list of sets travels with its first parcel.
     """
     tallies = np.uint64(group_count(texts.sparkSession, total_shingles, SHINGLES_PER_TALLY))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
-            yield _report(shingle_sets(part["text"], width), part["node"].to_numpy(), tallies)
+            yield _report(shingle_sets(part["text"], width), tallies)
 
-    reports = texts.mapInArrow(send, "address long, keys binary, rows binary, sender long, nodes binary")
-    replies = reports.groupBy("address").applyInArrow(_reply, "sender long, rows binary, counts binary, nodes binary")
-    return replies.groupBy("sender").applyInArrow(_add_up, "node long, unshared long")
+    reports = texts.mapInArrow(send, "address long, keys binary, rows binary, sender long, names binary")
+    replies = reports.groupBy("address").applyInArrow(_reply, "sender long, rows binary, counts binary, names binary")
+    return replies.groupBy("sender").applyInArrow(_add_up, "set_hash long, unshared long")
 
 
-def _report(sets: list[np.ndarray], nodes: np.ndarray, tallies: np.uint64) -> pa.RecordBatch:
+def _report(sets: list[np.ndarray], tallies: np.uint64) -> pa.RecordBatch:
     """Number the rows from 1, and send each shingle with its only row, or 0 if it has several."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
@@ -59,9 +65,9 @@ def _report(sets: list[np.ndarray], nodes: np.ndarray, tallies: np.uint64) -> pa
     rows = np.repeat(np.arange(1, len(sets) + 1, dtype=np.int32), list(map(len, sets))) * (copies == 1)
     shingles, rows = shingles[copies > 0], rows[copies > 0]
     sent = parcels((shingles >> 32) % tallies, keys=shingles.astype(np.uint32), rows=rows)
-    size = len(sent["address"])
-    listed = pa.array([b"" if number else nodes.tobytes() for number in range(size)], pa.binary())
-    return pa.record_batch({**sent, "sender": np.full(size, xxhash.xxh3_64_intdigest(nodes) >> 1), "nodes": listed})
+    size, (names, _) = len(sent["address"]), set_hashes(sets)
+    listed = pa.array([b"" if number else names.tobytes() for number in range(size)], pa.binary())
+    return pa.record_batch({**sent, "sender": np.full(size, xxhash.xxh3_64_intdigest(names) >> 1), "names": listed})
 
 
 def _reply(reports: pa.Table) -> pa.Table:
@@ -73,10 +79,10 @@ def _reply(reports: pa.Table) -> pa.Table:
     report, (rows, _) = owners(offsets), flatten(reports["rows"], np.int32)
     runs = run_starts(report, rows)
     sent = parcels(report[runs], rows=rows[runs], counts=np.add.reduceat(alone, runs, dtype=np.int32))
-    return pa.table([reports["sender"], sent["rows"], sent["counts"], reports["nodes"]], _REPLY)
+    return pa.table([reports["sender"], sent["rows"], sent["counts"], reports["names"]], _REPLY)
 
 
 def _add_up(replies: pa.Table) -> pa.Table:
-    nodes, _ = flatten(replies["nodes"], np.int64)
-    totals = np.bincount(*(flatten(replies[name], np.int32)[0] for name in ("rows", "counts")), len(nodes) + 1)
-    return pa.table({"node": nodes, "unshared": totals[1:].astype(np.int64)})
+    names, _ = flatten(replies["names"], np.int64)
+    totals = np.bincount(*(flatten(replies[name], np.int32)[0] for name in ("rows", "counts")), len(names) + 1)
+    return pa.table({"set_hash": names, "unshared": totals[1:].astype(np.int64)})
