@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support.compare import assert_rows, read_rows, records
-from tickermere.llm.chat import INSTRUCT, ChatTemplate, Style, format_chats, read_back, validate_turn_order
+from tickermere.llm.chat import INSTRUCT, ChatTemplate, Style, audit_chats, format_chats, validate_turn_order
 from tickermere.llm.queries import corpus_table
 
 TURNS = "conv_id long, turn long, role string, text string"
+DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
@@ -55,13 +56,13 @@ def test_any_rows_read_back_as_they_were(spark):
     roles = [*ROLES.values(), None, "[SAYS]</s>"]
     rows = [(rng.choice([None, *range(40)]), rng.choice([None, *range(20)]), rng.choice(roles), text) for text in texts]
     turns = spark.createDataFrame(rows * 2, TURNS).withColumns({"valid": F.lit("clash"), "segments": F.lit(0)})
-    assert_rows(read_back(format_chats(turns)).drop("formatted_chars", "valid"), expected_digests(rows * 2))
+    assert_rows(audit_chats(turns).select(*DIGESTS), expected_digests(rows * 2))
 
 
 def test_tables_read_back_as_they_were(spark, corpus):
-    digests = read_back(format_chats(corpus_table(spark, corpus, "conversations")))
+    digests = audit_chats(corpus_table(spark, corpus, "conversations"))
     rows = [tuple(row.values()) for row in read_rows(corpus, "conversations")]
-    assert_rows(digests.drop("formatted_chars", "valid"), expected_digests(rows))
+    assert_rows(digests.select(*DIGESTS), expected_digests(rows))
 
 
 def test_a_template_declares_markers_losses_and_order(spark):

@@ -25,7 +25,7 @@ from tickermere.operators.joins import join_on
 
 START, BROKEN = "start", "broken"
 TURN_BITS_PER_STEP = 12
-_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 @dataclass(frozen=True)
@@ -151,24 +151,32 @@ def validate_turn_order(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
     return blocks.groupBy("conv_id").agg(composed).select("conv_id", *verdict)
 
 
+def emit_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Add its ``segments`` to every row of ``role`` and ``text``, without a shuffle. A null text or role is empty."""
+    return turns.withColumn("segments", template.segments(F.col("role").cast("string"), F.col("text")))
+
+
+def with_verdicts(rows: DataFrame, turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Add what :func:`validate_turn_order` says of ``turns`` to any rows with their ``conv_id``."""
+    return join_on(rows.drop("final_state", "valid"), validate_turn_order(turns, template), ["conv_id"])
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Add to each row of ``conv_id``, ``turn``, ``role`` and ``text`` its ``segments`` and its conversation's verdict.
 
-    Every row is formatted, repeated ones and those of invalid conversations too; filter on ``valid`` to train. A null
-    text or role is empty, and rows with a null ``conv_id`` are one conversation.
+    Every row is formatted, repeated ones and those of invalid conversations too; filter on ``valid`` to train. Rows
+    with a null ``conv_id`` are one conversation.
     """
-    verdicts = validate_turn_order(turns, template)
-    judged = join_on(turns.drop("final_state", "valid"), verdicts, ["conv_id"])
-    return judged.withColumn("segments", template.segments(F.col("role").cast("string"), F.col("text")))
+    return emit_segments(with_verdicts(turns, turns, template), template)
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Digest each conversation's turns and learned text as they read from its segments, to audit a formatted set.
+def audit_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Format each conversation, and digest its turns and learned text as they read back from the segments alone.
 
     Turns are in order of ``turn``, nulls last, with ties ordered by role and text. SHA-256 cannot be split, so each
     conversation streams through one task, in constant memory.
     """
-    fields = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    fields = StructType([turns.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     schema = to_arrow_schema(fields)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +186,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
             yield pa.record_batch(list(map(list, zip(*block))), schema=schema)
 
     order = "conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.asc_nulls_last("text")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return ordered.select("conv_id", "segments", "valid").mapInArrow(digest, fields)
+    ordered = turns.repartition("conv_id").sortWithinPartitions(*order)
+    digests = emit_segments(ordered, template).select("conv_id", "segments").mapInArrow(digest, fields)
+    return with_verdicts(digests, turns, template)
 
 
 def _digest(rows: Iterable[dict], template: ChatTemplate) -> tuple:
@@ -194,4 +203,4 @@ def _digest(rows: Iterable[dict], template: ChatTemplate) -> tuple:
         text = unescape("".join(segment["text"] for segment in row["segments"] if segment["loss"]))
         loss_chars += len(text)
         learned.update(text.encode())
-    return n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, row["valid"]
+    return n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
