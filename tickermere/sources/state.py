@@ -70,9 +70,12 @@ class MergingStore:
         return "'0of1'"
 
     def _merged(self, narrow: Merge) -> DataFrame:
-        rows = self.loads.read(self.stored_schema)
-        loads = {path.rpartition(f"/{BUCKET}=")[0].rpartition("/")[2] for path in rows.inputFiles()}
-        return self._conformed(self.merge(narrow(rows)) if len(loads) > 1 else narrow(rows))
+        """One contribution needs no merging. They are counted twice, since a writer or compaction may be at work."""
+        before, rows = self._contributions(), narrow(self.loads.read(self.stored_schema))
+        return self._conformed(self.merge(rows) if before > 1 or self._contributions() > 1 else rows)
+
+    def _contributions(self) -> int:
+        return len(self.loads.new_loads()) + bool(self.loads.seed or self.loads.last_compaction())
 
     def _laid_out(self, rows: DataFrame, write_no: int) -> DataFrame:
         numbered = self._conformed(rows).selectExpr("*", f"{write_no}L AS {WRITE_NO}", f"{self._bucket()} AS {BUCKET}")
