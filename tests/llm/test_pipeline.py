@@ -13,7 +13,8 @@ from tickermere.llm.stretches import tokenizer_file
 CLASHING = ("score", "lang_pred", "component_id", "spans", "kept", "contaminated", "others", "ids", "a.b")
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_what_it_should_also_when_nothing_fits_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickermere.llm.tasks.BROADCAST_BYTES", 0)
     folder = write_corpus(tmp_path)
     documents = corpus_table(spark, folder)
     nameless = documents.where("doc_id = 8").withColumn("doc_id", F.lit(None))
