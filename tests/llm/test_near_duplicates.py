@@ -4,12 +4,14 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
 from tests.support.compare import assert_matches_sql, assert_rows
-from tickermere.llm import near_duplicates, queries
+from tickermere.llm import near_duplicates, queries, shingles
 from tickermere.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from tickermere.llm.partenum import PartEnum
 
@@ -68,6 +70,30 @@ def test_crowded_buckets_of_unlike_sets_match_brute_force(spark, monkeypatch):
     assert_rows(near_duplicate_components(frame(spark, rows), width=1, percent=65), brute_force(rows, 1, 65))
 
 
+def test_tallies_that_heard_different_runs_of_a_task_still_give_lower_bounds():
+    sets = shingles.shingle_sets(pa.array([f"{prose(0, 50)} {prose(n, 10 * n)}".encode() for n in range(1, 9)]), 5)
+
+    def bounds(*runs):
+        reports = [pa.table(shingles._report(run, np.uint64(len(runs)), 0)) for run in runs]
+        heard = [report.filter(pc.field("address") == tally) for tally, report in enumerate(reports)]
+        replies = pa.concat_tables(map(shingles._reply, heard))
+        totals = [shingles._add_up(replies.filter(pc.field("sender") == one)) for one in replies["sender"].unique()]
+        return dict(zip(*pa.concat_tables(totals).to_pydict().values()))
+
+    whole, mixed = bounds(sets, sets, sets), bounds(sets, sets[::-1], sets)
+    assert sorted(whole.values()) == list(range(10, 90, 10))
+    assert mixed != whole and all(count <= whole[name] for name, count in mixed.items())
+
+
+def test_no_link_is_lost_when_counts_of_unshared_shingles_go_missing(spark, monkeypatch):
+    def half_of_them(*arguments):
+        return shingles.count_unshared(*arguments).where("set_hash > 0")
+
+    monkeypatch.setattr(near_duplicates, "count_unshared", half_of_them)
+    rows = [(n, edited(prose(n // 2, 150), n, 1)) for n in range(40)]
+    assert_rows(near_duplicate_components(frame(spark, rows)), brute_force(rows))
+
+
 @pytest.fixture
 def compared(monkeypatch):
     counts, verify = [], near_duplicates._verify

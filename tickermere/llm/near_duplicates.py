@@ -91,8 +91,8 @@ def _hopeful_sets(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, width
     copies = join_on(profiles.select(*_ROW).distinct(), nodes.select(*_ROW), _ROW, "left_anti")
     originals = attach(texts, copies, _ROW, "left_anti").select("text")
     unshared = count_unshared(originals, width, nodes.agg(F.sum("n_shingles")).first()[0])
-    enough = F.expr(f"high = set_hash AND unshared * 100 <= n_shingles * {100 - percent}")
-    hopeful = attach(texts, nodes.join(unshared, enough, "left_semi").select(*_ROW, "node"), _ROW, "inner")
+    hopeless = F.expr(f"high = set_hash AND unshared * 100 > n_shingles * {100 - percent}")
+    hopeful = attach(texts, nodes.join(unshared, hopeless, "left_anti").select(*_ROW, "node"), _ROW, "inner")
     sets = with_computed(hopeful.select("node", "text"), [F.col("text")], shingle, "shingles array<long>")
     return sets.drop("text").dropDuplicates(["node"])
 

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickermere.llm.arrays import flatten, mix, owners, run_starts, sorted_distinct
 from tickermere.llm.tasks import group_count, parcels, slices
@@ -38,24 +40,29 @@ def set_hashes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_unshared(texts: DataFrame, width: int, total_shingles: int | None) -> DataFrame:
-    """Give, for each binary ``text``, the first half of its ``set_hash`` and its number of ``unshared`` shingles.
+    """Give the first half of each binary ``text``'s ``set_hash``, with a lower bound on its ``unshared`` shingles.
 
     Each batch sends its distinct shingles to tallies, by hash, and hears back how many of each row's were alone there.
     A common shingle thus costs one entry per batch. Within a tally 32 bits stand for a shingle; a collision can only
     lower a count. The batch's list of sets travels with its first parcel.
+
+    A task that is run again may batch its rows differently, after some tallies have answered the first run. Counts
+    are then partial and sets may be missing, so a missing set has the bound 0.
     """
     tallies = np.uint64(group_count(texts.sparkSession, total_shingles, SHINGLES_PER_TALLY))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
-            yield _report(shingle_sets(part["text"], width), tallies)
+        parts = (part for batch in batches for part in slices(batch, SLICE_BYTES))
+        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+            yield _report(shingle_sets(part["text"], width), tallies, number)
 
     reports = texts.mapInArrow(send, "address long, keys binary, rows binary, sender long, names binary")
     replies = reports.groupBy("address").applyInArrow(_reply, "sender long, rows binary, counts binary, names binary")
-    return replies.groupBy("sender").applyInArrow(_add_up, "set_hash long, unshared long")
+    counts = replies.groupBy("sender").applyInArrow(_add_up, "set_hash long, unshared long")
+    return counts.groupBy("set_hash").agg(F.min("unshared").alias("unshared"))
 
 
-def _report(sets: list[np.ndarray], tallies: np.uint64) -> pa.RecordBatch:
+def _report(sets: list[np.ndarray], tallies: np.uint64, batch_no: int) -> pa.RecordBatch:
     """Number the rows from 1, and send each shingle with its only row, or 0 if it has several."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
@@ -67,7 +74,8 @@ def _report(sets: list[np.ndarray], tallies: np.uint64) -> pa.RecordBatch:
     sent = parcels((shingles >> 32) % tallies, keys=shingles.astype(np.uint32), rows=rows)
     size, (names, _) = len(sent["address"]), set_hashes(sets)
     listed = pa.array([b"" if number else names.tobytes() for number in range(size)], pa.binary())
-    return pa.record_batch({**sent, "sender": np.full(size, xxhash.xxh3_64_intdigest(names) >> 1), "names": listed})
+    sender = xxhash.xxh3_64_intdigest(names, seed=batch_no) >> 1
+    return pa.record_batch({**sent, "sender": np.full(size, sender), "names": listed})
 
 
 def _reply(reports: pa.Table) -> pa.Table:
@@ -85,4 +93,4 @@ def _reply(reports: pa.Table) -> pa.Table:
 def _add_up(replies: pa.Table) -> pa.Table:
     names, _ = flatten(replies["names"], np.int64)
     totals = np.bincount(*(flatten(replies[name], np.int32)[0] for name in ("rows", "counts")), len(names) + 1)
-    return pa.table({"set_hash": names, "unshared": totals[1:].astype(np.int64)})
+    return pa.table({"set_hash": names, "unshared": totals[1 : len(names) + 1].astype(np.int64)})
