@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
 from tests.support.compare import assert_rows, read_rows
-from tickermere.llm import queries
+from tickermere.llm import queries, repeats
 from tickermere.llm.arrays import flatten
 from tickermere.llm.excerpts import CROWDED, shared_excerpts
 from tickermere.llm.repeats import find_repeats, remove_repeats
@@ -98,6 +98,19 @@ def test_routes_are_bounded_and_unique_text_is_left_out(spark):
     assert sizes.pop(CROWDED) and max(sizes.values()) <= 64 * 200
 
 
+def test_a_flood_of_identical_rows_is_indexed_once(spark, monkeypatch):
+    indexed = []
+
+    def noting(texts, *arguments):
+        indexed.extend(row.doc_id for row in texts.collect())
+        return shared_excerpts(texts, *arguments)
+
+    monkeypatch.setattr(repeats, "shared_excerpts", noting)
+    text = prose(0, 40)
+    assert_repeats(spark, [*[(1, text), (2, text), (3, f"{text}!")] * 300, (4, f"!{text}")], 50)
+    assert sorted(indexed) == [1, 3, 4]
+
+
 def test_removal_keeps_whole_characters_and_the_other_columns(spark):
     shared = prose(0, 30)
     rows = [(1, f"é{shared}é"), (2, f"<©{shared}è>"), (3, shared), (4, None), (5, "")]

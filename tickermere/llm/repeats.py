@@ -22,6 +22,7 @@ from tickermere.session import materialize, stored
 
 SHARD_BYTES = 1 << 18
 MAX_COPIES = 1 << 14
+_ROW = ["doc_id", "version"]
 _VERSION = "_text_version"
 _MATCHES = "doc_id long, version long, start long, end long"
 
@@ -48,10 +49,10 @@ def _with_matches(documents: DataFrame, length: int, max_copies: int) -> DataFra
     version = F.xxhash64(text_bytes())
     texts = documents.select(F.col("doc_id").cast("long"), version.alias("version"), text_bytes().alias("text"))
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
-    digest = "unhex(sha2(text, 256)) AS digest"
-    digests = materialize(texts.selectExpr("doc_id", "version", digest, "length(text) AS end"))
-    copies = materialize(_after_the_first(digests, "digest").selectExpr("doc_id", "version", "0L AS start", "end"))
-    originals = attach(texts, copies.select("doc_id", "version"), ["doc_id", "version"], "left_anti")
+    described = texts.selectExpr(*_ROW, "unhex(sha2(text, 256)) AS digest", "length(text) AS end")
+    digests = materialize(described.groupBy(*described.columns).count())
+    copies = materialize(_after_the_first(digests, "digest").selectExpr(*_ROW, "0L AS start", "end"))
+    originals = _originals(texts, copies.select(*_ROW), digests.where("count > 1").select(*_ROW))
 
     total_bytes = digests.agg(F.sum("end")).first()[0] or 0
     excerpts = stored(shared_excerpts(originals, total_bytes, length, max_copies))
@@ -64,6 +65,14 @@ def _with_matches(documents: DataFrame, length: int, max_copies: int) -> DataFra
     return join_on(rows, materialize(spans), ["doc_id", _VERSION], "left").drop(_VERSION)
 
 
+def _originals(texts: DataFrame, copies: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each text that is no copy once. All ``repeated`` rows of one id and text would go to one task."""
+    single = attach(texts, copies.union(repeated), _ROW, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(attach(texts, repeated.subtract(copies), _ROW, "left_semi").dropDuplicates(_ROW))
+
+
 def _after_the_first(rows: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key a smaller ``doc_id`` has too."""
     firsts = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
