@@ -188,6 +188,13 @@ def test_odd_rows_are_stored_in_order_and_never_overwritten(spark, tmp_path):
     assert_rows(with_checksums(read_tokens(spark, str(tmp_path))), stored(rows))
 
 
+def test_an_id_that_half_the_rows_share_is_split_among_shards(spark, tmp_path):
+    rows = [(n if n % 2 else None, prose(n, 12, "aéñ日z")) for n in range(1600)]
+    write_tokens(frame(spark, rows), str(tmp_path), tokenizer_file(queries.BPE_FILE), queries.END_ID, OrcLayout(8))
+    assert max(orc.ORCFile(name).nrows for name in Path(tmp_path, "tokens").glob("*.orc")) < 300
+    assert_rows(with_checksums(read_tokens(spark, str(tmp_path))), stored(rows))
+
+
 def scanned_rows(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

@@ -20,6 +20,7 @@ from tickermere.llm.arrays import list_cells, offsets_of
 from tickermere.llm.stretches import SLICE_BYTES, library_encoder, load_tokenizer
 from tickermere.llm.tasks import share, shuffle_partitions, slices, text_bytes, with_computed
 
+OPENING_BYTES = 32
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 
@@ -68,7 +69,9 @@ def write_tokens(
             written += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    dealt = texts.repartitionByRange(layout.shards or shuffle_partitions(spark), "doc_id")
+    # The texts' openings let the ranges split an id that many rows share, null above all.
+    opening = F.substring("text", 1, OPENING_BYTES)
+    dealt = texts.repartitionByRange(layout.shards or shuffle_partitions(spark), "doc_id", opening)
     ordered = dealt.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
     ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
