@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickermere.functions.sql_text import quoted
 from tickermere.llm.arrays import binary_cells, run_starts
+from tickermere.llm.sieve import CAPACITY, sift
 from tickermere.operators.joins import join_on
 from tickermere.session import materialize
 
@@ -79,11 +80,18 @@ def attach(documents: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     """Join facts about some documents, one row per key, to the documents.
 
     The facts are stored and measured by the expression ``row_bytes``. Up to ``BROADCAST_BYTES`` they are broadcast,
-    so that the texts stay where they are; beyond that both sides are shuffled. The rows are the same either way.
+    so that the texts stay where they are. Beyond that, the texts that pass a Bloom filter of the keys are shuffled, or
+    all texts if the keys would saturate it. The rows are the same in every case.
     """
     facts = materialize(facts)
-    size = facts.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return join_on(documents, F.broadcast(facts) if size <= BROADCAST_BYTES else facts, keys, how)
+    count, size = facts.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    if size <= BROADCAST_BYTES:
+        return join_on(documents, F.broadcast(facts), keys, how)
+    if count > CAPACITY:
+        return join_on(documents, facts, keys, how)
+    concerned, others = sift(documents, facts, keys, count)
+    joined = join_on(concerned, facts, keys, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
