@@ -134,7 +134,8 @@ def _settle(nodes: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -
     In each round a few pivots per bucket are compared with the members not yet connected to them, and leave. A bucket
     is done once its members are connected, and the pivots grow in number until all buckets are.
     """
-    members, pivots = _rare_shingle_buckets(sets.join(nodes, "node"), percent), 0
+    sets = attach(sets, nodes, ["node"], "left_semi")
+    members, pivots = _rare_shingle_buckets(sets, percent), 0
     while not (members := stored(_unsettled(_with_roots(members, roots), pivots))).isEmpty():
         roots = connected_components(roots.union(_verify(_candidates(members), sets, percent)))
         members, pivots = members.where("NOT leads"), max(pivots, 1) * PIVOT_GROWTH
