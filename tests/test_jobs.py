@@ -144,6 +144,24 @@ def test_a_restart_keeps_the_increments_after_the_starting_version_is_gone(lake,
     assert job.table.read().count() == 2
 
 
+def test_an_increment_rewrites_only_its_own_bucket(spark, lake):
+    others = [quote(f"T{number}", 1) for number in range(60)]
+    lake.raw(QUOTES).append(quotes(spark, quote("A", 1), *others))
+    publish(lake, payload("A", 2))
+    job = IncrementalRefresh(lake, QUOTES)
+    job.catch_up()
+    files = set(job.table.read().inputFiles())
+    publish(lake, payload("A", 3))
+    job.catch_up()
+    assert len(files) == 8 and len(files ^ set(job.table.read().inputFiles())) == 2
+    assert [len(data_files(folder)) for folder in job.table.superseded()] == [1]
+    spark.sql("DROP TABLE mesa.quotes")
+    assert lake.processed(QUOTES).register()
+    assert_rows(job.table.read().drop("message_id"), [quote("A", 3), *others])
+    assert_rows(refresh(lake, "mesa", "quotes"), [quote("A", 1), *others])
+    assert len(job.table.superseded()) == 3
+
+
 def test_a_second_backfill_inserts_nothing(spark, lake):
     lake.raw(QUOTES).append(quotes(spark, quote("A", 1), quote("A", 1)))
     publish(lake, payload("A", 1, 9), payload("B", 1, 2), payload("B", 1, 3))

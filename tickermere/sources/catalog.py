@@ -2,20 +2,51 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickermere.functions.sql_text import literal, quoted
 from tickermere.sources.files import Draft, Folder, Janitor
+from tickermere.sources.layouts import BUCKET, key_bucket
+
+_BUCKETING = "_bucketing"
+
+
+@dataclass(frozen=True)
+class _Bucketing:
+    """How a table with these ``columns`` is hashed by ``key``, and which of the ``versions`` holds each bucket."""
+
+    key: str
+    buckets: int
+    columns: str
+    versions: Mapping[str, str]
+
+    @property
+    def bucket(self) -> str:
+        return f"{key_bucket(quoted(self.key), self.buckets)} AS {BUCKET}"
+
+    def write(self, rows: DataFrame, draft: Draft, version: str, replaced: Iterable[str] = ()) -> None:
+        """Write the buckets of a version. The ``replaced`` ones get a folder even if they have lost all their rows."""
+        rows.selectExpr("*", self.bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(draft.path)
+        for name in replaced:
+            draft.create(f"{BUCKET}={name}")
+        written = {name.partition("=")[2]: version for name in draft.glob(f"{BUCKET}=*")}
+        draft.write_text(_BUCKETING, json.dumps(asdict(self) | {"versions": {**self.versions, **written}}))
 
 
 class PublishedTable:
     """An external Parquet table. Each version is a folder of its own, and publishing repoints the table.
 
     Overwriting a table in place takes its files from under running queries. Here they finish on the version they
-    started with, and a failed refresh leaves the table as it was.
+    started with, and a failed refresh leaves the table as it was. A table in buckets has the further partition column
+    ``key_bucket``, and is repointed one bucket at a time.
     """
 
     def __init__(self, spark: SparkSession, database_path: str, database: str, table: str):
@@ -24,46 +55,104 @@ class PublishedTable:
         self.name = f"{self.database}.{quoted(table)}"
         self.folder = Folder(spark, f"{database_path}/{table}")
         self.janitor = Janitor()
+        self._pointed: Mapping[str, str] = {}
 
     def read(self) -> DataFrame:
         """Read the table by its name in the catalog."""
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(BUCKET)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish the rows as a new version, unless a version has this label already, and read the table back."""
-        label = label or uuid.uuid4().hex
-        if not self.folder.glob(f"version-????????-{label}"):
-            with Draft(self.folder, self.janitor) as draft:
-                rows.hint("rebalance").write.parquet(draft.path)
-                previous = max(self._versions(), default="version-0")
-                draft.publish(f"version-{int(previous.split('-')[1]) + 1:08d}-{label}")
-            self.janitor.retire(self.folder / previous)
-        self.register()
-        return self.read()
+        return self._publish(lambda draft, _: rows.hint("rebalance").write.parquet(draft.path), label)
+
+    def replace_in_buckets(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like :meth:`replace`, but with a partition per hash bucket of ``key``, which :meth:`update` needs."""
+        bucketing = _Bucketing(key, buckets, rows.schema.toNullable().toDDL(), {})
+        return self._publish(lambda draft, version: bucketing.write(rows, draft, version))
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
+        """Replace the rows of the buckets that hold ``keys`` by ``change(rows)``, which may add no other keys.
+
+        A table without buckets is changed as a whole.
+        """
+        bucketing = self._bucketing()
+        if bucketing is None:
+            return self.replace(change(self.read()), label)
+        touched = [name for (name,) in keys.selectExpr(bucketing.bucket).distinct().collect()]
+        rows = self.spark.table(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        return self._publish(lambda draft, version: bucketing.write(change(rows), draft, version, touched), label)
 
     def register(self) -> bool:
         """Point the catalog at the newest version. Returns False if none has been published."""
         versions = self._versions()
         if not versions:
             return False
-        path = self.folder / versions[-1]
-        schema = self.spark.read.parquet(path).schema
         database_path = posixpath.dirname(self.folder.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(database_path)}")
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table, so replacing it would destroy its data")
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(path)}")
-            self.spark.catalog.refreshTable(self.name)
-            if self.read().schema.simpleString() == schema.simpleString():
-                return True
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.catalog.createTable(self.name, path, "parquet", schema)
+        if bucketing := self._bucketing(versions[-1]):
+            self._register_buckets(bucketing)
+        else:
+            path = self.folder / versions[-1]
+            schema = self.spark.read.parquet(path).schema
+            if not self._repoint(path, schema):
+                self.spark.catalog.createTable(self.name, path, "parquet", schema)
         return True
 
     def superseded(self) -> list[str]:
-        """List the folders of earlier versions. They may be removed once no query uses them."""
-        return [self.folder / name for name in self._versions()[:-1]]
+        """List the folders of versions that the table has left behind. They may be removed once no query uses them."""
+        versions = self._versions()
+        in_use = self._in_use(versions[-1]) if versions else ()
+        return [self.folder / name for name in versions if name not in in_use]
+
+    def _publish(self, write: Callable[[Draft, str], None], label: str | None = None) -> DataFrame:
+        label = label or uuid.uuid4().hex
+        if not self.folder.glob(f"version-????????-{label}"):
+            previous = max(self._versions(), default="version-0")
+            version = f"version-{int(previous.split('-')[1]) + 1:08d}-{label}"
+            with Draft(self.folder, self.janitor) as draft:
+                write(draft, version)
+                draft.publish(version)
+            for name in self._in_use(previous) - self._in_use(version):
+                self.janitor.retire(self.folder / name)
+        self.register()
+        return self.read()
+
+    def _repoint(self, path: str, schema: StructType) -> bool:
+        """Move the catalog's entry to ``path``. Returns False if there is none, or it was dropped for its schema."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table, so replacing it would destroy its data")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(path)}")
+        self.spark.catalog.refreshTable(self.name)
+        if self.spark.table(self.name).schema.simpleString() == schema.simpleString():
+            return True
+        self.spark.sql(f"DROP TABLE {self.name}")
+        return False
+
+    def _register_buckets(self, bucketing: _Bucketing) -> None:
+        columns = f"{bucketing.columns}, {BUCKET} STRING"
+        if not self._repoint(self.folder.path, StructType.fromDDL(columns)):
+            place = f"PARTITIONED BY ({BUCKET}) LOCATION {literal(self.folder.path)}"
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {place}")
+        listed = {name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for name in listed - bucketing.versions.keys():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({BUCKET} = {literal(name)})")
+        for name, version in bucketing.versions.items():
+            partition, path = f"PARTITION ({BUCKET} = {literal(name)})", self.folder / f"{version}/{BUCKET}={name}"
+            if name not in listed:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD {partition} LOCATION {literal(path)}")
+            elif self._pointed.get(name) != version:
+                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {literal(path)}")
+        self._pointed = bucketing.versions
+
+    def _bucketing(self, version: str | None = None) -> _Bucketing | None:
+        noted = self.folder.read_text(f"{version or self._versions()[-1]}/{_BUCKETING}")
+        return _Bucketing(**json.loads(noted)) if noted else None
+
+    def _in_use(self, version: str) -> set[str]:
+        bucketing = self._bucketing(version)
+        return {version, *(bucketing.versions.values() if bucketing else ())}
 
     def _versions(self) -> list[str]:
         return self.folder.glob("version-*")

@@ -79,8 +79,8 @@ class NewestServingMerge(ValidatingJob):
 class IncrementalRefresh(ValidatingJob):
     """Keeps the processed table current from the topic, reading the raw zone only to start it.
 
-    The table has a further column, ``message_id``, and no other job may publish it meanwhile. An increment ranks only
-    its own keys, but writes a new version of the table, which has a row or so per key; choose the interval by that.
+    The table has a further column, ``message_id``, and no other job may publish it meanwhile. It has as many hash
+    buckets as the raw zone. An increment ranks only its own keys, and reads and rewrites only their buckets.
     """
 
     def __init__(self, lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH):
@@ -92,18 +92,21 @@ class IncrementalRefresh(ValidatingJob):
         if self.is_resuming():
             self.table.register()
         else:
-            self.table.replace(self._latest(self.raw.read(["message_id"])))
+            newest = self._latest(self.raw.read(["message_id"]))
+            self.table.replace_in_buckets(newest, self.dataset.key, self.raw.layout.buckets)
         return super().start(messages, every)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(self.split(batch)[0].drop("batch_id", "page_id")) as accepted:
             if not accepted.isEmpty():
-                key = [self.dataset.key]
-                table, keys = self.table.read(), accepted.select(quoted(self.dataset.key)).distinct()
-                held, untouched = join_on(table, keys, key, "left_semi"), join_on(table, keys, key, "left_anti")
-                # The table may have started with messages that the ingestion had already stored.
-                news = absent_from(accepted, held, [*key, self.dataset.time_field, "message_id"])
-                self.table.replace(untouched.unionByName(self._latest(held.unionByName(news))), label)
+                self.table.update(accepted, lambda rows: self._merged(rows, accepted), label)
+
+    def _merged(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
+        key, keys = [self.dataset.key], accepted.select(quoted(self.dataset.key)).distinct()
+        held, untouched = join_on(rows, keys, key, "left_semi"), join_on(rows, keys, key, "left_anti")
+        # The table may have started with messages that the ingestion had already stored.
+        news = absent_from(accepted, held, [*key, self.dataset.time_field, "message_id"])
+        return untouched.unionByName(self._latest(held.unionByName(news)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.dataset.key, self.dataset.time_field)
