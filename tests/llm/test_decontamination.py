@@ -1,5 +1,6 @@
 """Benchmark windows are found exactly, whatever the size of the benchmark."""
 
+import pickle
 import random
 import re
 
@@ -69,6 +70,15 @@ def test_hash_collisions_are_not_hits(monkeypatch):
     assert n_hit.tolist() == [0, 2] and items.to_pylist() == [[], ["2"]]
 
 
+def test_the_broadcast_set_is_a_small_multiple_of_the_benchmark_whatever_the_width():
+    texts = [prose(seed, 1 + seed) for seed in range(400)]
+    items = pa.table({"item_id": list(map(str, range(len(texts)))), "text": texts})
+    for width in (13, 50):
+        windows = WindowSet(items, width)
+        sieves = sum(table.sieve.nbytes for table in windows.by_width.values())
+        assert sieves < 9 << 20 and len(pickle.dumps(windows)) - sieves < 8 * sum(map(len, texts))
+
+
 def test_documents_go_from_a_twentieth_on_and_spans_always(spark):
     item = prose(0, 13, "xyz")
     rows = [(1, f"{prose(1, 247)} {item}"), (2, f"{item.upper()}. {prose(2, 248)}"), (3, item), (4, None), (5, "clean")]

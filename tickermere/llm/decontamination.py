@@ -31,7 +31,8 @@ from tickermere.llm.tasks import attach, share, text_bytes, with_computed
 from tickermere.llm.words import Words, byte_class, window_hashes
 
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-SIEVE_BITS = 22
+# A sieve of hashes has at least 2 ** SPARE_BITS cells per window, but no more than 2 ** MAX_SIEVE_BITS in all.
+SPARE_BITS, MAX_SIEVE_BITS = 6, 23
 _VERSION, _NEW_ITEMS = "_text_version", "_new_item_ids"
 
 
@@ -45,16 +46,21 @@ class Rule:
 
     width: int = 13
     percent: int = 5
-    block_bytes: int = 4 << 20
+    block_bytes: int = 12 << 20
 
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of one width, in order of their hashes, with their words and the items that hold them."""
+    """The distinct windows of one width, in order of their hashes, with the items that hold them.
 
+    Windows overlap, so each is only its start within ``codes``, the words of the whole block.
+    """
+
+    width: int
     sieve: np.ndarray
     hashes: np.ndarray
     codes: np.ndarray
+    starts: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
 
@@ -66,26 +72,31 @@ class _Windows:
         hashes = window_hashes(hashes, width)[starts[firsts]]
         order = np.argsort(hashes)
         holders = sorted_distinct(np.argsort(order)[numbers] << 32 | owner_at(words.offsets, starts))
-        sieve = np.zeros(1 << SIEVE_BITS, bool)
-        sieve[hashes >> (64 - SIEVE_BITS)] = True
+        sieve = np.zeros(1 << min(len(order).bit_length() + SPARE_BITS, MAX_SIEVE_BITS), bool)
+        sieve[_cells(hashes, sieve)] = True
         item_offsets = np.searchsorted(holders >> 32, np.arange(len(order) + 1))
-        return cls(sieve, hashes[order], codes[firsts[order]], holders.astype(np.int32), item_offsets)
+        places = (values.astype(np.int32) for values in (starts[firsts[order]], holders, item_offsets))
+        return cls(width, sieve, hashes[order], words.codes, *places)
 
     def occurrences(self, words: Words, hashes: np.ndarray, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the first word and the window of each occurrence within one text."""
-        width = self.codes.shape[1]
-        hashes = window_hashes(hashes, width)
-        starts = np.flatnonzero(self.sieve[(hashes >> (64 - SIEVE_BITS)).view(np.int64)])
-        starts = starts[starts + width <= words.offsets[owner_at(words.offsets, starts) + 1]]
+        hashes = window_hashes(hashes, self.width)
+        starts = np.flatnonzero(self.sieve[_cells(hashes, self.sieve)])
+        starts = starts[starts + self.width <= words.offsets[owner_at(words.offsets, starts) + 1]]
         first, last = (np.searchsorted(self.hashes, hashes[starts], side) for side in ("left", "right"))
         starts, windows = np.repeat(starts, last - first), ranges(first, last)
-        for place in range(width):
+        for place in range(self.width):
             found = words.spellings.take(words.codes[starts + place])
-            same = pc.equal(found, spellings.take(self.codes[windows, place])).to_numpy(zero_copy_only=False)
+            wanted = spellings.take(self.codes[self.starts[windows] + place])
+            same = pc.equal(found, wanted).to_numpy(zero_copy_only=False)
             starts, windows = starts[same], windows[same]
         return starts, windows
 
 
+def _cells(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(sieve) - 1)
+
+
 class WindowSet:
     """The windows of a block of benchmark items. An item of fewer words than ``width``, but not none, is one window."""
 
