@@ -17,7 +17,7 @@ from tickermere.lake import Lake
 from tickermere.sources import files, state
 from tickermere.sources.loads import LoadStore
 from tickermere.sources.state import DailyStore, KeyedStore, MergingStore
-from tickermere.sources.topics import KafkaTopic
+from tickermere.sources.topics import FolderTopic, KafkaTopic
 
 IDS = T.StructType().add("id", T.LongType())
 
@@ -154,7 +154,25 @@ def test_a_daily_store_opens_only_the_days_concerned(spark, tmp_path):
     days = [(at(f"2021-01-0{day} 12:00"),) for day in range(1, 8)]
     store.add(frame(spark, "seen timestamp", [*days, (None,)]))
     spoil(path for path in data_files(tmp_path) if not path.parent.name.endswith(("18630", "18631")))
-    assert_rows(store.within_span(frame(spark, "asked timestamp", days[2:4]), "asked"), days[2:4])
+    assert_rows(store.around(frame(spark, "asked timestamp", days[2:4]), "asked"), days[2:4])
+
+
+def test_a_stray_old_time_does_not_open_the_days_since(spark, tmp_path):
+    store = DailyStore(spark, str(tmp_path), "seen timestamp", "seen")
+    old, days = (at("1969-12-31 23:00"),), [(at(f"2021-01-0{day} 12:00"),) for day in range(1, 8)]
+    store.add(frame(spark, "seen timestamp", [old, *days]))
+    spoil(path for path in data_files(tmp_path) if not path.parent.name.endswith(("day-1", "18633", "18634")))
+    asked = frame(spark, "asked timestamp", [old, days[-1], (None,)])
+    assert_rows(store.around(asked, "asked"), [old, days[-1]])
+    assert_rows(store.around(asked, "asked", margin_seconds=24 * 3600), [old, *days[-2:]])
+    assert_rows(store.around(asked.where("asked IS NULL"), "asked"), [])
+
+
+def test_consumers_share_what_one_task_has_published(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    topic.publish(spark.range(0, 200_000, 1, 1).selectExpr("sha2(string(id), 512) AS payload"))
+    (file,) = data_files(tmp_path)
+    assert pq.read_metadata(file).num_row_groups >= 5 and topic.read().count() == 200_000
 
 
 def test_compaction_after_a_small_append_leaves_the_other_parts_alone(spark, lake):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickermere.functions.sql_text import literal
 from tickermere.functions.times import DAY, period_no
 
 BUCKET = "key_bucket"
@@ -27,6 +30,7 @@ def in_buckets_of(rows: DataFrame, wanted: DataFrame, bucket: str, stored: str =
     return rows.where(F.col(BUCKET).isNull() | F.expr(stored).isin(names))
 
 
-def in_days_between(rows: DataFrame, first_second: int, last_second: int) -> DataFrame:
-    """Open only the day buckets that overlap a span."""
-    return rows.where(f"try_cast(substr({BUCKET}, 4) AS BIGINT) BETWEEN {first_second // DAY} AND {last_second // DAY}")
+def in_days(rows: DataFrame, days: Iterable[int]) -> DataFrame:
+    """Open only the buckets of some days since the epoch, of which there must be at least one."""
+    names = ", ".join(literal(f"day{day}") for day in sorted(days))
+    return rows.where(f"{BUCKET} IN ({names})")

@@ -47,16 +47,16 @@ class LoadStore:
         found = self.folder.glob(f"{GENERATION}=*/{LOAD}={label}")
         return self.folder / found[0] if found else None
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str | None:
+    def append(self, rows: DataFrame, label: str | None = None, **options: object) -> str | None:
         """Append the rows, unless the label is taken. Returns the load's path, or None if there were no rows.
 
-        Earlier loads are not listed, so the cost does not grow with their number.
+        Earlier loads are not listed, so the cost does not grow with their number. ``options`` go to the Parquet writer.
         """
         label = label or str(uuid.uuid4())
         if existing := self.find(label):
             return existing
         with Draft(self.folder, self.janitor) as draft:
-            _write(rows, draft)
+            _write(rows, draft, **options)
             if not draft.glob(f"{BUCKET}=*"):
                 return None
             draft.publish(f"{_generation(self.generation())}/{LOAD}={label}")
@@ -205,6 +205,6 @@ def _generation(number: int) -> str:
     return f"{GENERATION}={number:08d}"
 
 
-def _write(rows: DataFrame, draft: Draft) -> None:
+def _write(rows: DataFrame, draft: Draft, **options: object) -> None:
     bucketed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, F.lit("0of1"))
-    bucketed.write.partitionBy(BUCKET).parquet(draft.path)
+    bucketed.write.options(**options).partitionBy(BUCKET).parquet(draft.path)

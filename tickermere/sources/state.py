@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickermere.functions.sql_text import quoted
+from tickermere.functions.times import DAY
 from tickermere.operators.joins import matching
 from tickermere.sources.files import Janitor
-from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, day_bucket, in_buckets_of, in_days_between, key_bucket
+from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, day_bucket, in_buckets_of, in_days, key_bucket
 from tickermere.sources.loads import LoadStore
 
 # The column that tells ``merge`` in which order rows were added. It is null for the seed.
@@ -126,15 +127,21 @@ class DailyStore(MergingStore):
         super().__init__(spark, path, schema, merge)
         self.time = quoted(time)
 
-    def within_span(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
-        """Read, unmerged, what is stored between the first and last ``time`` of ``rows``."""
-        seconds = f"unix_seconds({quoted(time)})"
-        limits = rows.selectExpr(f"min({seconds}) - {margin_seconds}", f"max({seconds}) + {margin_seconds + 1}")
-        (first, last), stored = limits.first(), self.loads.read(self.schema)
-        if first is None:
+    def around(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
+        """Read, unmerged, at least what is stored within the margin of any ``time`` of ``rows``.
+
+        Only the days of those times are opened, so one stray old row does not open all the days since.
+        """
+        second = f"unix_seconds({quoted(time)})"
+        reaches = rows.selectExpr(f"{second} - {margin_seconds} AS since", f"{second} + {margin_seconds + 1} AS until")
+        day_spans = f"collect_set(struct(floor(since / {DAY}), floor(until / {DAY})))"
+        first, last, spans = reaches.dropna().selectExpr("min(since)", "max(until)", day_spans).first()
+        stored = self.loads.read(self.schema)
+        if not spans:
             return self._conformed(stored.limit(0))
+        days = {day for first_day, last_day in spans for day in range(first_day, last_day + 1)}
         between = f"{self.time} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
-        return self._conformed(in_days_between(stored, first, last).where(between))
+        return self._conformed(in_days(stored, days).where(between))
 
     def _bucket(self) -> str:
         return day_bucket(self.time)

@@ -50,8 +50,11 @@ class FolderTopic:
     """A topic in a folder, with one publisher at a time. ``retained`` is a table of messages that it starts with.
 
     A publication appears all at once and a micro-batch takes everything that is new, so a delivery is never split.
+    JSON compresses well and is slow to decode, so row groups are small: consumers share a file without a shuffle.
     """
 
+    ROW_GROUP_BYTES = 4 << 20
+
     def __init__(self, spark: SparkSession, path: str, retained: str | None = None):
         self.spark = spark
         self.loads = LoadStore(spark, path, retained)
@@ -80,7 +83,8 @@ class FolderTopic:
         columns = (f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         # The note of the last ids is blank whenever it may be behind; only then is the whole topic scanned for them.
         self.loads.folder.write_text(_LAST_IDS, "")
-        load = self.loads.append(messages.selectExpr(*columns), label)
+        layout = {"parquet.block.size": self.ROW_GROUP_BYTES}
+        load = self.loads.append(messages.selectExpr(*columns), label, **layout)
         if numbering:
             added = _greatest_ids(read_table(self.spark, load, self.schema)) if load else last
             self.loads.folder.write_text(_LAST_IDS, json.dumps(list(map(max, last, added))))
@@ -94,7 +98,8 @@ class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector.
 
     Kafka records no deliveries, so ``batch_id`` is null here and a stream job fills in its micro-batch. Publishing is
-    at least once: a publication that is redone is sent again.
+    at least once: a publication that is redone is sent again. A partition is read in ranges of offsets, so that a
+    topic with few partitions, or a hot one, does not pass through one task.
     """
 
     MAX_PARTITIONS = 1 << 16
@@ -144,4 +149,5 @@ class KafkaTopic:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": True, **self.connection}
-        return self.from_records(reader.format("kafka").options(**options).load())
+        in_ranges = reader.format("kafka").option("maxRecordsPerPartition", self.MESSAGES_PER_CORE)
+        return self.from_records(in_ranges.options(**options).load())

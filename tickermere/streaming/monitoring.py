@@ -180,6 +180,6 @@ class RejectRecovery(StreamJob):
         return self.matches.read()
 
     def _stored_near(self, store: DailyStore, news: DataFrame, new_time: str) -> DataFrame:
-        """Read the stored rows that share a key with ``news`` and lie within the recovery time of its span."""
-        near = store.within_span(news, new_time, RECOVERY_SECONDS)
+        """Read the stored rows that share a key with ``news`` and may lie within the recovery time of one."""
+        near = store.around(news, new_time, RECOVERY_SECONDS)
         return matching(near, news, [self.dataset.key])

@@ -57,7 +57,7 @@ class Deduplication(SteppedJob):
         return message_quotes(messages, [*ARRIVAL, "received_at"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        unseen = absent_from(batch, self.sink.within_span(batch, TIME), SNAPSHOT)
+        unseen = absent_from(batch, self.sink.around(batch, TIME), SNAPSHOT)
         self.sink.add(first_per_key(unseen, SNAPSHOT, ARRIVAL), label)
 
     def result(self) -> DataFrame:
