@@ -1,5 +1,6 @@
 """Reading HTML, folding text and parsing Portuguese values. The broken markup is made up for the tests."""
 
+import random
 import sys
 import time
 import unicodedata
@@ -14,7 +15,15 @@ from tests.support.lakes import frame
 from tickermere.functions.markup import contains_table, read_page
 from tickermere.functions.text import fold_texts
 from tickermere.operators.cleaning import CleaningRules, clean
-from tickermere.operators.pages import PageLayout, Section, assemble_records, extract_fields, page_cells, page_pairs
+from tickermere.operators.pages import (
+    PageLayout,
+    Section,
+    assemble_records,
+    extract_fields,
+    last_values,
+    page_cells,
+    page_pairs,
+)
 from tickermere.stocks import PAGE_LAYOUT, TEMPLATE
 
 PIECES = [
@@ -48,6 +57,27 @@ def test_a_page_without_end_tags_is_held_in_linear_space():
     assert list(map(len, read_page(without_end_tags(2500), "w728"))) == [1, 2500, 10_000, 10_000, 10_000]
 
 
+def test_last_values_sum_up_all_pairs_however_rows_nest():
+    rng, sections = random.Random(0), [Section(0, "first {}", "other {}"), Section(1)]
+    cells = ["<td>", "</td>", "<td></td>", "<td><span>{}</span>", "<td><span>{}</td>"]
+    pieces = ["<table class=t>", "<tr>", "</tr>", *cells]
+    for _ in range(3000):
+        chosen = rng.choices(pieces, [rng.random() for _ in pieces], k=rng.randrange(50))
+        page = read_page("<table class=t>" + "".join(piece.format(rng.choice(" abcdef")) for piece in chosen), "t")
+        expected = {}
+        for *_, (label, value) in page_pairs(page, sections):
+            expected[label] = label, value, expected.pop(label, (0,))[-1] + 1
+        assert last_values(page, sections) == list(expected.values())
+
+
+@pytest.mark.parametrize("empty_rows", [0, 20_000])
+def test_a_page_without_end_tags_is_summed_up_in_linear_time(empty_rows):
+    html = without_end_tags(10_000).replace("</table>", "<tr><td>" * empty_rows)
+    start = time.thread_time()
+    assert last_values(read_page(html, "w728"), PAGE_LAYOUT.sections) == [("ab", "ab", 10_000 * 10_001)]
+    assert time.thread_time() - start < 5
+
+
 def test_a_page_without_end_tags_is_read_whole(spark):
     pages = frame(spark, "size int, html string", [(rows, without_end_tags(rows)) for rows in (9, 300, 1000)])
     expected = [(9, *brute_force.fields(without_end_tags(9))[0]), *((n, "ab", "ab", n * (n + 1)) for n in (300, 1000))]

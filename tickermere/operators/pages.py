@@ -7,6 +7,8 @@ streamed or counted, never held.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -52,8 +54,8 @@ def page_cells(page: Page) -> Iterator[tuple[int, int, int, list[str]]]:
                 yield table_no, row_no, cell_no, list(map(page.span_text, page.cells[cell]))
 
 
-def page_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Give the place of every value, with its qualified label and text. A label carries over cells without spans."""
+def _cell_readers(page: Page) -> tuple[Callable[[int, str], str], Callable[[int], str]]:
+    """Give functions that read a cell as a label, which is its last span, and as a value, its last non-empty one."""
 
     @cache
     def label_in(cell: int, pattern: str) -> str:
@@ -63,6 +65,12 @@ def page_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[int, i
     def value_in(cell: int) -> str:
         return next(filter(None, map(tidy_value, map(page.span_text, reversed(page.cells[cell])))), "")
 
+    return label_in, value_in
+
+
+def page_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Give the place of every value, with its qualified label and text. A label carries over cells without spans."""
+    label_in, value_in = _cell_readers(page)
     for table_no, (rows, section) in enumerate(zip(page.tables, sections)):
         label = None
         for row_no in range(section.header_rows, len(rows)):
@@ -73,6 +81,52 @@ def page_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[int, i
                     yield table_no, row_no, cell_no, [label, value]
 
 
+def last_values(page: Page, sections: Sequence[Section]) -> list[tuple[str, str, int]]:
+    """Sum up :func:`page_pairs`: each label once, in order of its last value, with that value and its count."""
+    last, counts = {}, Counter()
+    for place, label, value, copies in _counted_pairs(page, sections):
+        last[label] = max(last.get(label, ()), (place, value))
+        counts[label] += copies
+    return [(label, last[label][1], counts[label]) for label in sorted(last, key=last.get)]
+
+
+def _counted_pairs(page: Page, sections: Sequence[Section]) -> Iterator[tuple[tuple[int, int, int], str, str, int]]:
+    """Give the last place of each pair, its label and value, and the number of rows that have it.
+
+    A row's tail starts at its first label beyond the first column, and does not depend on what came before. Rows
+    without end tags end together and so share their tails, which are read once for all of them.
+    """
+    label_in, value_in = _cell_readers(page)
+    filled = [cell for cell, spans in enumerate(page.cells) if spans]
+    by_parity = [[cell for cell in filled if cell % 2 == parity] for parity in (0, 1)]
+
+    def filled_between(start: int, stop: int) -> Iterator[int]:
+        return map(filled.__getitem__, range(bisect_left(filled, start), bisect_left(filled, stop)))
+
+    for table_no, (rows, section) in enumerate(zip(page.tables, sections)):
+        label, tails = None, defaultdict(lambda: defaultdict(list))
+        for row in rows[section.header_rows :]:
+            start, stop = page.rows[row].start, page.rows[row].stop
+            for cell in filled_between(start, stop):
+                if cell == start:
+                    label = label_in(cell, section.first_column)
+                elif cell % 2 == start % 2:
+                    tails[stop, cell % 2][cell].append(row)
+                    label_cells = by_parity[cell % 2]
+                    label = label_in(label_cells[bisect_left(label_cells, stop) - 1], section.other_columns)
+                    break
+                elif label is not None and (value := value_in(cell)):
+                    yield (table_no, row, cell), label, value, 1
+        for (stop, parity), joining in tails.items():
+            copies = last_row = 0
+            for cell in filled_between(min(joining), stop):
+                if cell % 2 == parity:
+                    label = label_in(cell, section.other_columns)
+                    copies, last_row = copies + len(joining[cell]), max([last_row, *joining[cell]])
+                elif value := value_in(cell):
+                    yield (table_no, last_row, cell), label, value, copies
+
+
 def _placed_texts(pages: DataFrame, layout: PageLayout, find: Callable[[Page], Iterator[tuple]]) -> DataFrame:
     """Give a row per place that ``find`` yields, with its ``texts``, in batches of bounded size."""
     found_type = StructType.fromDDL("table_no int, row_no int, cell_no int, texts array<string>")
@@ -111,15 +165,12 @@ def pair_cells(pages: DataFrame, layout: PageLayout) -> DataFrame:
     return pairs.selectExpr("* EXCEPT (texts)", "texts[0] AS label", "texts[1] AS value_text")
 
 
-def _last_values(layout: PageLayout) -> Column:
-    """List each label once, in order of its last value, with that value and its count; null without tables."""
+def _summaries(layout: PageLayout) -> Column:
+    """Apply :func:`last_values` to the column ``html``; null without tables."""
     item = pa.struct({"label": pa.string(), "text": pa.string(), "count": pa.int64()})
 
     def summarise(page: Page) -> list[tuple[str, str, int]] | None:
-        last: dict[str, tuple[str, str, int]] = {}
-        for *_, (label, value) in page_pairs(page, layout.sections):
-            last[label] = label, value, last.pop(label, (0,))[-1] + 1
-        return list(last.values()) if page.tables else None
+        return last_values(page, layout.sections) if page.tables else None
 
     def read_tables(pages: pa.Array) -> pa.Array:
         found = [summarise(read_page(html.as_py() or "", layout.table_class)) for html in pages]
@@ -134,7 +185,7 @@ def name_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
     ``names`` has the field name of every distinct label, and ``counts`` its number of values. ``fields`` maps each
     name that is not blank to its last value, folded.
     """
-    read = pages.withColumn("found", _last_values(layout))
+    read = pages.withColumn("found", _summaries(layout))
     found = compute_once(read, has_tables="found IS NOT NULL", pairs="coalesce(found, array())").drop("html", "found")
     folded = found.withColumns(
         {"labels": fold_texts("pairs.label"), "texts": fold_texts("pairs.text"), "counts": F.col("pairs.count")}
