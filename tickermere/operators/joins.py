@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tickermere.functions.sql_text import quoted
 from tickermere.session import materialize
 
+# The largest hash table that is broadcast, and what a row takes in one beside its values.
+BROADCAST_BYTES = 64 << 20
+_ROW_BYTES = 64
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, null matching null. ``right`` should have one row per key; ``left`` may be skewed.
@@ -22,6 +26,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a narrow table. Spark's own estimate follows the files that it came from, however few rows are left."""
+    lengths = " + ".join(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in table.columns)
+    return table.selectExpr(f"coalesce(sum({_ROW_BYTES} + {lengths}), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def hashed(table: DataFrame) -> DataFrame:
+    """Make a narrow table the hashed side of joins. The other side is never sorted, and is moved only if need be."""
+    return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
+
+
 def find_heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
     """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
     sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))

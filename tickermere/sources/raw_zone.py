@@ -13,7 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import name_list, quoted
 from tickermere.functions.times import utc_day, utc_month
-from tickermere.operators.joins import join_on, matching
+from tickermere.operators.joins import hashed, join_on, matching
+from tickermere.operators.sizing import tasks_for
 from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, in_buckets_of, key_bucket
 from tickermere.sources.loads import LoadStore, content_label
 from tickermere.sources.tables import read_table
@@ -47,11 +48,17 @@ class RawZone:
         self.dataset = dataset
         self.layout = layout
         self.loads = LoadStore(spark, path, seed)
+        # Whether the writer limits the size of its loads itself, as a stream does by its steps.
+        self.bounded_loads = False
         self._order = list(dict.fromkeys([BUCKET, dataset.partition_field, dataset.key, dataset.time_field]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame | None:
-        """Append rows once per label. Returns the load read back, or None if there were no rows."""
-        path = self.loads.append(self._laid_out(rows), label)
+        """Append rows once per label. Returns the load read back, or None if there were no rows.
+
+        The rows are counted and sampled first. With ``bounded_loads`` they are read only once.
+        """
+        lay_out = self._in_shards if self.bounded_loads else self._laid_out
+        path = (label and self.loads.find(label)) or self.loads.append(lay_out(rows), label)
         return path and read_table(self.spark, path, rows.schema).drop(BUCKET)
 
     def read(self, extra: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +86,8 @@ class RawZone:
 
     def move_keys(self, keys: DataFrame, archive: RawZone) -> None:
         """Move all rows of some distinct keys to another zone. They arrive there, once, before they leave here."""
-        key = [self.dataset.key]
-        buckets = _buckets_of(matching(self._read(), keys, key))
+        key, keys = [self.dataset.key], hashed(keys)
+        buckets = _buckets_of(join_on(self._read(), keys, key, "left_semi"))
         since = self.loads.last_compaction().partition("=")[2]
 
         def rewrite(rows: DataFrame) -> DataFrame:
@@ -126,7 +133,15 @@ class RawZone:
             .sortWithinPartitions(*order)
         )
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Cut the files' order into as many ranges as it takes for each to fit in a task."""
+        return rows.repartitionByRange(tasks_for(rows), *map(quoted, self._order))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Sort any number of rows into the files' order. A hot key is split by time."""
+        return self._in_ranges(self._with_bucket(rows)).sortWithinPartitions(*map(quoted, self._order))
+
+    def _in_shards(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together. Rebalancing merges small shards into one task and splits a hot one."""
         shards = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.layout.buckets)
         return (

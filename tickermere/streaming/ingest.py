@@ -50,6 +50,7 @@ class Ingestion(ValidatingJob):
     def __init__(self, lake: Lake, dataset: Dataset, policy: Policy = WHOLE_BATCH, serving_prefix: str | None = None):
         super().__init__(lake, dataset, "ingest", policy)
         self.raw = lake.raw(dataset)
+        self.raw.bounded_loads = True
         self.serving = lake.serving(dataset)
         self.stores = [self.serving.store]
         self.serving_prefix = serving_prefix or dataset.serving_prefix
