@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.compare import tuples
 from tests.support.lakes import QUOTES, tickers
 from tests.support.work import measured
 from tickermere.jobs.keys import retire_unlisted
@@ -44,3 +45,11 @@ def test_retiring_moves_each_row_once_and_in_small_tasks(spark, lake, history, n
     kept, archived = rows_per_file(lake.raw(QUOTES)), rows_per_file(lake.archive(QUOTES))
     assert sum(kept) == sum(archived) == 2000 and max(kept + archived) < 400
     assert 2e6 < work.shuffled_bytes < 5e6
+
+
+def test_compaction_takes_as_many_tasks_as_its_rows_need(lake, history, small_tasks):
+    raw = lake.raw(QUOTES)
+    raw.append(history.union(history))
+    raw.compact()
+    assert max(rows_per_file(raw)) < 200
+    assert tuples(raw.read(["copies"]).groupBy("copies").count()) == [(2, 4000)]

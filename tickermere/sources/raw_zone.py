@@ -125,8 +125,7 @@ class RawZone:
         weight = f"coalesce({COPIES}, 1)" if COPIES in rows.columns else "1"
         first_origin = [F.min(name).alias(name) for name in LINEAGE if name in rows.columns]
         return (
-            self._with_period(rows)
-            .repartitionByRange(*order)
+            self._in_ranges(self._with_period(rows))
             .groupBy(*order, F.expr(f"struct({name_list(content)}) AS _row"))
             .agg(F.expr(f"sum({weight}) AS {COPIES}"), *first_origin)
             .selectExpr("_row.*", "* EXCEPT (_row)")
