@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.lakes import QUOTES, tickers
+from tests.support.lakes import QUOTES, executed_plan, tickers
 from tests.support.work import measured
-from tickermere.jobs.keys import retire_unlisted
+from tickermere.jobs.keys import key_history, retire_unlisted
 from tickermere.session import settings
 
 
@@ -53,3 +53,13 @@ def test_compaction_takes_as_many_tasks_as_its_rows_need(lake, history, small_ta
     raw.compact()
     assert max(rows_per_file(raw)) < 200
     assert tuples(raw.read(["copies"]).groupBy("copies").count()) == [(2, 4000)]
+
+
+@pytest.mark.parametrize("join", ["BroadcastHashJoin", "ShuffledHashJoin"])
+def test_a_lookup_never_sorts_the_stored_rows(spark, lake, history, no_broadcasts, monkeypatch, join):
+    if join == "ShuffledHashJoin":
+        monkeypatch.setattr("tickermere.operators.joins.BROADCAST_BYTES", 0)
+    lake.raw(QUOTES).append(history)
+    found = key_history(lake, "mesa", "quotes", tickers(spark, "HOT", "HOT", "T1", "absent", None))
+    plan = executed_plan(found)
+    assert join in plan and "Sort" not in plan and found.count() == 2200

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import quoted
 from tickermere.lake import Lake
-from tickermere.operators.joins import join_on, matching
+from tickermere.operators.joins import hashed, join_on
 from tickermere.session import materialize
 
 
@@ -20,7 +20,9 @@ def key_history(lake: Lake, source: str, name: str, keys: DataFrame) -> DataFram
     """Read all raw rows of the keys. If the zone is laid out by key, only their buckets are opened."""
     dataset = lake.dataset(source, name)
     raw, wanted = lake.raw(dataset), _distinct_keys(keys, dataset)
-    return raw.lookup(wanted) if dataset.partition_field == dataset.key else matching(raw.read(), wanted, [dataset.key])
+    if dataset.partition_field == dataset.key:
+        return raw.lookup(wanted)
+    return join_on(raw.read(), hashed(wanted), [dataset.key], "left_semi")
 
 
 def key_entries(lake: Lake, source: str, name: str, keys: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import name_list, quoted
 from tickermere.functions.times import utc_day, utc_month
-from tickermere.operators.joins import hashed, join_on, matching
+from tickermere.operators.joins import hashed, join_on
 from tickermere.operators.sizing import tasks_for
 from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, in_buckets_of, key_bucket
 from tickermere.sources.loads import LoadStore, content_label
@@ -75,7 +75,7 @@ class RawZone:
         counts = {self.layout.buckets, *(int(name.partition("-")[2]) for name in self.loads.folder.glob("_buckets-*"))}
         buckets = f"explode(array({', '.join(key_bucket(quoted(field.name), count) for count in counts)}))"
         rows = in_buckets_of(self._read(), wanted, buckets, stored=f"substring_index({BUCKET}, '_', -1)")
-        return matching(rows, wanted, [field.name]).drop(BUCKET)
+        return join_on(rows, hashed(wanted.distinct()), [field.name], "left_semi").drop(BUCKET)
 
     def compact(self) -> None:
         """Rewrite the folders with new rows into few, sorted files, folding identical rows into one with ``copies``.
