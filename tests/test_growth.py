@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import tuples
+from tests.support.compare import assert_rows, tuples
 from tests.support.lakes import QUOTES, executed_plan, tickers
 from tests.support.work import measured
+from tickermere.analytics.history import conflicts
 from tickermere.jobs.keys import key_history, retire_unlisted
 from tickermere.session import settings
 
@@ -63,3 +64,12 @@ def test_a_lookup_never_sorts_the_stored_rows(spark, lake, history, no_broadcast
     found = key_history(lake, "mesa", "quotes", tickers(spark, "HOT", "HOT", "T1", "absent", None))
     plan = executed_plan(found)
     assert join in plan and "Sort" not in plan and found.count() == 2200
+
+
+def test_conflicts_leave_single_rows_where_they_are(spark, history, no_broadcasts):
+    other = history.where("cotacao = 3999").selectExpr("cotacao", "papel", "process_date", "'other' AS setor")
+    keyless = history.where("cotacao < 2").selectExpr("cotacao", "NULL", "NULL", "NULL")
+    with measured(spark) as work:
+        found = conflicts(history.union(other).union(keyless), "papel", "process_date").drop("process_date")
+        assert_rows(found, [("T19", 2, 2, ["setor"], True), (None, 2, 2, ["cotacao"], True)])
+    assert 0 < work.shuffled_bytes < 1e6

@@ -13,7 +13,7 @@ from tickermere.functions.sql_text import name_list, names_where, quoted, struct
 from tickermere.functions.stored_text import to_stored_text
 from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.columns import LANE, compute_once, with_every_field, with_lane
-from tickermere.operators.joins import join_on
+from tickermere.operators.joins import join_on, sifted
 from tickermere.operators.latest import latest_times
 from tickermere.operators.ordered import CHUNK, After, Before, running, with_chunks
 from tickermere.session import materialize
@@ -98,10 +98,10 @@ def change_feed(history: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def conflicts(history: DataFrame, key: str, time: str) -> DataFrame:
-    """Describe the keys and times that have several rows. Only those rows are compared field by field."""
+    """Describe the keys and times that have several rows. Only those rows are moved and compared field by field."""
     snapshot = [quoted(key), quoted(time)]
-    repeated = history.groupBy(*snapshot).count().where("count > 1").drop("count")
-    involved = join_on(history, repeated, [key, time], "left_semi")
+    repeated = materialize(history.groupBy(*snapshot).count().where("count > 1").drop("count"))
+    involved = join_on(sifted(history, repeated, [key, time]), repeated, [key, time], "left_semi")
     variants = involved.groupBy(*map(quoted, history.columns)).agg(F.expr("count(*) AS _copies"))
     differs = "(min({0}) != max({0}) OR count({0}) BETWEEN 1 AND count(*) - 1)"
     differing = names_where({name: differs.format(quoted(name)) for name in history.columns if name not in (key, time)})

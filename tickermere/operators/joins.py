@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.functions.sql_text import quoted
+from tickermere.functions.sql_text import name_list, quoted
 from tickermere.session import materialize
 
 # The largest hash table that is broadcast, and what a row takes in one beside its values.
 BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 64
+# A sieve has at most this many words of 64 bits. It lets about 1% of strangers through at three million keys.
+SIEVE_WORDS = 1 << 19
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +39,19 @@ def hashed(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not in ``wanted``. An exact step must follow.
+
+    The sieve is a Bloom filter, broadcast as a table of bounded size in which each key sets four bits of one word. It
+    never drops a wanted row, provided that the keys have the same types on both sides.
+    """
+    digest = f"xxhash64({name_list(keys)})"
+    word = f"pmod({digest}, {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def find_heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
     """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
     sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))
