@@ -2,12 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows, tuples
-from tests.support.lakes import QUOTES, executed_plan, tickers
+from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import conflicts
 from tickermere.jobs.keys import key_history, retire_unlisted
+from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.session import settings
 
 
@@ -73,3 +75,12 @@ def test_conflicts_leave_single_rows_where_they_are(spark, history, no_broadcast
         found = conflicts(history.union(other).union(keyless), "papel", "process_date").drop("process_date")
         assert_rows(found, [("T19", 2, 2, ["setor"], True), (None, 2, 2, ["cotacao"], True)])
     assert 0 < work.shuffled_bytes < 1e6
+
+
+def test_decimals_are_parsed_directly_and_still_follow_the_rules(spark):
+    numbers = ["1.005", "-1.005", "0.00" + "4" + "9" * 50, "99999999.995", "7", "1e2", "1e-999999999", "true", "[1]"]
+    texts = ["1.5", "1,5", "+1", "007", ".5", "1e2", "\N{ARABIC-INDIC DIGIT ONE}", r"1\u002c5", "", " 1"]
+    messages = delivery(spark, *(f'{{"price" :\t{value}}}' for value in [*numbers, *map('"{}"'.format, texts)]))
+    schema = StructType.fromDDL("price decimal(10, 2)")
+    assert tuples(conform(messages, schema)) == tuples(type_members(decode_json(messages, schema), schema))
+    assert "StructField(price,DoubleType" not in executed_plan(conform(messages, schema))

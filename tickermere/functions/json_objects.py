@@ -12,6 +12,8 @@ from tickermere.functions.sql_text import let, literal, matches, quoted, struct_
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # A double is faithful to this many digits.
 _DOUBLE_DIGITS = 15
+# Values that the parser must not make decimals of: it takes strings such as "1,5", and expands any exponent.
+_DOUBTFUL_DECIMAL = r':\s*+(?:"(?:[-+.,eE\p{Nd}]|\\u....)++"|[-.\d]++[eE])'
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
@@ -25,7 +27,9 @@ def _parse_object(payload: str, types: Mapping[str, str], well_formed: bool = Fa
     """
     schema = literal(f"body {struct_type(types)}, corrupt STRING")
     parsed = f"""from_json(concat('{{"body":', {payload}, '}}'), {schema}, {_STRICT})"""
-    is_flat = f"instr({payload}, '}}') = length({payload})"
+    # Cutting bytes is far cheaper than counting characters.
+    all_but_last = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
+    is_flat = f"(endswith({payload}, '}}') AND NOT contains({all_but_last}, '}}'))"
     is_single = "true" if well_formed else f"({is_flat} OR json_array_length(concat('[', {payload}, ']')) = 1)"
     return let("_parsed", parsed, f"IF(_parsed.corrupt IS NULL AND {is_single}, _parsed.body, NULL)")
 
@@ -66,18 +70,18 @@ def members_with_numbers(payload: str, schema: T.StructType, well_formed: bool =
     """Like :func:`exact_members`, but number fields are already typed by the rules of :func:`typed_value`.
 
     Most messages have plain numbers in their number fields, which the JSON parser types faster than the rules can.
-    Its result is taken if it converts to the fields' types and back unchanged.
+    The rules take over where the parser fails, or might read a value otherwise than they do.
     """
     numbers = {field.name: field.dataType for field in schema if isinstance(field.dataType, T.NumericType)}
     if not numbers:
         return exact_members(payload, schema)
-    parsed = {field.name: _parser_type(field.dataType) for field in schema}
-    wanted = {name: numbers.get(name, T.StringType()).simpleString() for name in schema.names}
-    unchanged = f"CAST(_typed AS {struct_type(parsed)}) = _plain"
-    doubtful = _shows_any("_plain", _signs_of_lost_digits(field for field in schema if parsed[field.name] == "STRING"))
-    choice = f"IF({unchanged} AND NOT {doubtful}, _typed, {_numbers_by_rules(payload, schema, numbers)})"
-    typed = let("_typed", f"try_cast(_plain AS {struct_type(wanted)})", choice)
-    return let("_plain", _parse_object(payload, parsed, well_formed), typed)
+    types = {name: numbers.get(name, T.StringType()).simpleString() for name in schema.names}
+    plain = _parse_object(payload, types, well_formed)
+    if any(isinstance(data_type, T.DecimalType) for data_type in numbers.values()):
+        plain = f"IF({payload} RLIKE {literal(_DOUBTFUL_DECIMAL)}, NULL, {plain})"
+    doubtful = _shows_any("_plain", _signs_of_lost_digits(field for field in schema if field.name not in numbers))
+    by_rules = _numbers_by_rules(payload, schema, numbers)
+    return let("_plain", plain, f"IF(_plain IS NULL OR {doubtful}, {by_rules}, _plain)")
 
 
 def _numbers_by_rules(payload: str, schema: T.StructType, numbers: Mapping[str, T.DataType]) -> str:
@@ -91,13 +95,6 @@ def _numbers_by_rules(payload: str, schema: T.StructType, numbers: Mapping[str,
     return let("_texts", exact_members(payload, schema), let("_numbers", struct_of(arrays), struct_of(fields)))
 
 
-def _parser_type(data_type: T.DataType) -> str:
-    """Choose a type that the JSON parser fills strictly. For decimals it would also take strings such as ``1,5``."""
-    if isinstance(data_type, T.DecimalType):
-        return "DOUBLE" if data_type.precision < _DOUBLE_DIGITS else "STRING"
-    return data_type.simpleString() if isinstance(data_type, T.NumericType) else "STRING"
-
-
 def _signs_of_lost_digits(fields: Iterable[T.StructField]) -> dict[str, str]:
     return {field.name: sign for field in fields if (sign := _sign_of_lost_digits(field.dataType))}
 
