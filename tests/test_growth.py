@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tests.support.compare import assert_rows, tuples
 from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
 from tests.support.work import measured
-from tickermere.analytics.history import conflicts
+from tickermere.analytics.history import conflicts, month_ends
 from tickermere.jobs.keys import key_history, retire_unlisted
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.session import settings
@@ -84,3 +84,10 @@ def test_decimals_are_parsed_directly_and_still_follow_the_rules(spark):
     schema = StructType.fromDDL("price decimal(10, 2)")
     assert tuples(conform(messages, schema)) == tuples(type_members(decode_json(messages, schema), schema))
     assert "StructField(price,DoubleType" not in executed_plan(conform(messages, schema))
+
+
+def test_month_ends_move_only_the_closing_rows(spark, history, no_broadcasts):
+    with measured(spark) as work:
+        found = month_ends(history, "papel", "process_date").drop("month_start")
+        assert_rows(found, tuples(history.where("cotacao = 3998 OR cotacao > 3980 AND papel != 'HOT'")))
+    assert 0 < work.shuffled_bytes < 1e6

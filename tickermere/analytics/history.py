@@ -40,7 +40,7 @@ def month_ends(history: DataFrame, key: str, time: str) -> DataFrame:
     reigns = closing.selectExpr("*", f"lead(_month) OVER (PARTITION BY {quoted(key)} ORDER BY _month) AS _next")
     months = "filter(_calendar, month -> month >= _month AND (_next IS NULL OR month < _next))"
     return (
-        join_on(dated, reigns, [key, time])
+        join_on(sifted(dated, closing, [key, time]), reigns, [key, time])
         .withColumn("_calendar", calendar)
         .selectExpr(f"explode({months}) AS month_start", "* EXCEPT (_month, _next, _calendar)")
     )
