@@ -9,6 +9,8 @@ from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import conflicts, month_ends
 from tickermere.jobs.keys import key_history, retire_unlisted
+from tickermere.jobs.views import typed_entries
+from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.session import settings
 
@@ -91,3 +93,18 @@ def test_month_ends_move_only_the_closing_rows(spark, history, no_broadcasts):
         found = month_ends(history, "papel", "process_date").drop("month_start")
         assert_rows(found, tuples(history.where("cotacao = 3998 OR cotacao > 3980 AND papel != 'HOT'")))
     assert 0 < work.shuffled_bytes < 1e6
+
+
+def test_a_refresh_drops_old_rows_of_light_keys_in_the_scan(spark, history, tmp_path):
+    history.repartition(50).selectExpr("*", "cotacao % 40 AS key").write.parquet(str(tmp_path / "rows"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1mb"}), measured(spark) as work:
+        newest = latest_per_key(spark.read.parquet(str(tmp_path / "rows")), "key", heavy_keys=1).drop("key")
+        assert_rows(newest, tuples(history.where("cotacao >= 3960")))
+    assert 0 < work.shuffled_bytes < 5e5
+
+
+def test_the_serving_view_types_numbers_only_on_demand(spark):
+    entries = spark.range(1).selectExpr("'mesa:quotes:' || id AS entry_key", "map('cotacao', id || '.5') AS fields")
+    view = typed_entries(entries, QUOTES)
+    assert "RLIKE" not in executed_plan(view.select("papel", "process_date"))
+    assert tuples(view.select("papel", "cotacao")) == [("0", 0.5)]

@@ -54,6 +54,7 @@ def names_where(conditions: Mapping[str, str]) -> str:
 
 def last_value_map(names: str, values: str) -> str:
     """Zip two arrays into a map in which a repeated name keeps its last value."""
-    last_values = "transform(_unique, _name -> _values[array_position(_names, _name) - 1])"
+    searched = "transform(_unique, _name -> _values[array_position(_names, _name) - 1])"
+    last_values = f"IF(size(_unique) = size(_names), _values, {searched})"
     unique = let("_unique", "array_distinct(_names)", f"map_from_arrays(_unique, {last_values})")
     return let("_names", f"reverse({names})", let("_values", f"reverse({values})", unique))

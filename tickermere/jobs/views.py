@@ -77,7 +77,7 @@ def typed_entries(entries: Rows, dataset: Dataset) -> Rows:
         for field in dataset.schema
         if field.name != dataset.key
     }
-    return convert_columns(own, columns, ["entry_key", dataset.key])
+    return convert_columns(own, columns, ["entry_key", dataset.key], on_demand=True)
 
 
 def register_topic_view(lake: Lake, dataset: Dataset, fields: Sequence[ViewField] | None = None) -> str:

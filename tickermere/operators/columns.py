@@ -22,12 +22,15 @@ def compute_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct_of(columns)}))")
 
 
-def convert_columns(rows: DataFrame, conversions: Mapping[str, tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+def convert_columns(
+    rows: DataFrame, conversions: Mapping[str, tuple[str, str]], keep: Sequence[str], on_demand: bool = False
+) -> DataFrame:
     """Select ``keep`` and a column per entry ``name: (input, rule)``, where the rule is an expression of ``VALUE``.
 
     Columns that share a rule are converted together as an array. The plan then has one copy of each rule, and the
     generated code stays small enough for the JVM to compile, however wide the table is. A converted column that is
-    named in ``keep`` takes its place there.
+    named in ``keep`` takes its place there. With ``on_demand``, a query skips the rules whose columns it does not use,
+    but a filter on such a column applies its rule again.
     """
     inputs: dict[str, list[str]] = {}
     outputs = {name: quoted(name) for name in keep}
@@ -42,7 +45,11 @@ def convert_columns(rows: DataFrame, conversions: Mapping[str, tuple[str, str]],
         f"_converted_{number}": f"transform(array({', '.join(values)}), {VALUE} -> {rule})"
         for number, (rule, values) in enumerate(inputs.items())
     }
-    return (compute_once(rows, **arrays) if arrays else rows).selectExpr(*outputs.values())
+    if on_demand:
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in arrays.items()))
+    elif arrays:
+        rows = compute_once(rows, **arrays)
+    return rows.selectExpr(*outputs.values())
 
 
 def with_lane(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import name_list, quoted, struct_of
-from tickermere.operators.joins import find_heavy_keys, join_on
+from tickermere.operators.joins import find_heavy_keys, join_on, sifted
 
 # The most keys that are ever broadcast.
 HEAVY_KEYS = 100_000
@@ -22,7 +22,8 @@ def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str, time: str = "process_date", heavy_keys: int = HEAVY_KEYS) -> DataFrame:
     """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key."""
     heavy = find_heavy_keys(rows, key, heavy_keys, f"array(struct(max({quoted(time)}) AS time)) AS _times")
-    return _keep_newest(rows, key, time, 1, heavy).drop("version_rank")
+    candidates = sifted(rows, latest_times(rows, key, time), [key, time])
+    return _keep_newest(candidates, key, time, 1, heavy).drop("version_rank")
 
 
 def newest_versions(

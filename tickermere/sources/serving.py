@@ -132,7 +132,7 @@ class ServingStore:
 
 def as_entries(merged: DataFrame) -> DataFrame:
     """Turn merged writes into ``entry_key``, ``message_id`` and the map ``fields``."""
-    present = compute_once(merged.where("hash_fields IS NOT NULL"), fields=field_map("hash_fields"))
+    present = compute_once(merged, fields=field_map("hash_fields")).where("fields IS NOT NULL")
     return present.selectExpr("entry_key", "message_id", "fields")
 
 
