@@ -13,6 +13,7 @@ from tickermere.jobs.views import typed_entries
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.session import settings
+from tickermere.sources.tables import spread
 
 
 @pytest.fixture
@@ -108,3 +109,8 @@ def test_the_serving_view_types_numbers_only_on_demand(spark):
     view = typed_entries(entries, QUOTES)
     assert "RLIKE" not in executed_plan(view.select("papel", "process_date"))
     assert tuples(view.select("papel", "cotacao")) == [("0", 0.5)]
+
+
+def test_more_pages_make_more_tasks_and_not_larger_ones(spark):
+    tasks = spread(spark.range(0, 50_000, 1, 1)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tuples(tasks.selectExpr("sum(count)", "max(count)")) == [(50_000, 2000)]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import posixpath
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickermere.sources.files import escape_glob
 
+SPREAD_ROWS = 2000
+
 
 def table_path(folder: str, name: str) -> str:
     """Give the path of a table, which may be one file or a folder of files."""
@@ -33,8 +36,10 @@ def stream_table(spark: SparkSession, path: str, schema: StructType | str, max_b
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over the session's shuffle partitions, ahead of work that costs far more than moving them.
+    """Deal rows evenly over the shuffle partitions, or more tasks, ahead of work that costs far more than moving them.
 
-    Pages compress so well, and differ so much in length, that equal file splits can be minutes of parsing apart.
+    Pages compress so well, and differ so much in length, that equal file splits can be minutes of parsing apart. A task
+    gets about ``SPREAD_ROWS`` at most, which also bounds the batch that its Python worker holds, in any session.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, ceil(rows.count() / SPREAD_ROWS)))
