@@ -8,10 +8,12 @@ from tests.support.compare import assert_rows, tuples
 from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import conflicts, month_ends
+from tickermere.analytics.page_quality import label_drift
 from tickermere.jobs.keys import key_history, retire_unlisted
 from tickermere.jobs.views import typed_entries
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
+from tickermere.operators.pages import PageLayout, Section
 from tickermere.session import settings
 from tickermere.sources.tables import spread
 
@@ -114,3 +116,13 @@ def test_the_serving_view_types_numbers_only_on_demand(spark):
 def test_more_pages_make_more_tasks_and_not_larger_ones(spark):
     tasks = spread(spark.range(0, 50_000, 1, 1)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert tuples(tasks.selectExpr("sum(count)", "max(count)")) == [(50_000, 2000)]
+
+
+def test_one_python_worker_reads_and_folds_the_pages_of_a_task(spark):
+    html = "'<table class=d><tr><td><span>Ação N.</span></td><td><span>São ' || id || '</span></td></tr></table>'"
+    pages = spark.range(0, 600, 1, 1).selectExpr(
+        "id AS page_id", "'A' AS papel", "timestamp_seconds(id) AS fetched_at", f"IF(id < 300, NULL, {html}) AS html"
+    )
+    drift = label_drift(pages, PageLayout("d", (Section(),)), ["papel"]).drop("first_seen", "last_seen")
+    assert executed_plan(drift).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
+    assert tuples(drift) == [("acao_n", 300, 1, "Sao 599")]

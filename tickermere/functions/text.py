@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 
 import pyarrow as pa
@@ -21,16 +22,21 @@ def _dropped_characters() -> str:
     return "[." + "".join(filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1)))) + "]"
 
 
+def text_folder() -> Callable[[pa.Array], pa.Array]:
+    """Give the function behind :func:`fold_texts`, for strings that are in a Python worker already."""
+    dropped = _dropped_characters()
+    return lambda texts: pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), dropped, "")
+
+
 def fold_texts(texts: str) -> Column:
     """Fold every element of an array: NFKD, then no combining marks and no dots. ``Ação S.A.`` gives ``Acao SA``.
 
     Spark has no Unicode normalization, so two Arrow kernels run over each batch's flat buffer of strings.
     """
-    dropped = _dropped_characters()
+    folded = text_folder()
 
     def fold(arrays: pa.Array) -> pa.Array:
-        folded = pc.replace_substring_regex(pc.utf8_normalize(arrays.values, "NFKD"), dropped, "")
-        return pa.ListArray.from_arrays(arrays.offsets, folded, mask=arrays.is_null())
+        return pa.ListArray.from_arrays(arrays.offsets, folded(arrays.values), mask=arrays.is_null())
 
     return F.arrow_udf(fold, "array<string>")(F.expr(texts))
 

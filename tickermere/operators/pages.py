@@ -21,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from tickermere.functions.markup import Page, read_page
 from tickermere.functions.sql_text import last_value_map, literal, quoted, struct_of, text_array
-from tickermere.functions.text import field_name, fold_texts, tidy_value
+from tickermere.functions.text import field_name, text_folder, tidy_value
 from tickermere.operators.columns import VALUE, compute_once, convert_columns
 
 BATCH_BYTES = 4 * 1024 * 1024
+# What is found on this many pages is held as Python objects, before it is packed into Arrow.
+PAGES_AT_ONCE = 256
 FETCH_SUCCEEDED = "(http_status <=> 200 AND html IS NOT NULL)"
 
 
@@ -166,15 +168,23 @@ def pair_cells(pages: DataFrame, layout: PageLayout) -> DataFrame:
 
 
 def _summaries(layout: PageLayout) -> Column:
-    """Apply :func:`last_values` to the column ``html``; null without tables."""
+    """Apply :func:`last_values` to the column ``html``, and fold labels and texts; null without tables."""
     item = pa.struct({"label": pa.string(), "text": pa.string(), "count": pa.int64()})
+    folded = text_folder()
 
     def summarise(page: Page) -> list[tuple[str, str, int]] | None:
         return last_values(page, layout.sections) if page.tables else None
 
+    def read_some(pages: pa.Array) -> pa.Array:
+        summaries = [summarise(read_page(html.as_py() or "", layout.table_class)) for html in pages]
+        found = pa.array(summaries, pa.list_(item))
+        labels, texts, counts = found.values.flatten()
+        items = pa.StructArray.from_arrays([folded(labels), folded(texts), counts], fields=list(item))
+        return pa.ListArray.from_arrays(found.offsets, items, mask=found.is_null())
+
     def read_tables(pages: pa.Array) -> pa.Array:
-        found = [summarise(read_page(html.as_py() or "", layout.table_class)) for html in pages]
-        return pa.array(found, pa.list_(item))
+        starts = range(0, max(1, len(pages)), PAGES_AT_ONCE)
+        return pa.concat_arrays([read_some(pages.slice(start, PAGES_AT_ONCE)) for start in starts])
 
     return F.arrow_udf(read_tables, "array<struct<label: string, text: string, count: bigint>>")("html")
 
@@ -187,9 +197,7 @@ def name_fields(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """
     read = pages.withColumn("found", _summaries(layout))
     found = compute_once(read, has_tables="found IS NOT NULL", pairs="coalesce(found, array())").drop("html", "found")
-    folded = found.withColumns(
-        {"labels": fold_texts("pairs.label"), "texts": fold_texts("pairs.text"), "counts": F.col("pairs.count")}
-    )
+    folded = found.selectExpr("*", "pairs.label AS labels", "pairs.text AS texts", "pairs.count AS counts")
     named = compute_once(folded, names=f"transform(labels, label -> {field_name('label')})")
     is_blank = f"array_contains({text_array(layout.blank_names)}, name)"
     fields = f"map_filter({last_value_map('names', 'texts')}, (name, text) -> NOT {is_blank})"
