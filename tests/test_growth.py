@@ -14,8 +14,10 @@ from tickermere.jobs.views import typed_entries
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.pages import PageLayout, Section
+from tickermere.operators.validation import WHOLE_BATCH, route
 from tickermere.session import settings
 from tickermere.sources.tables import spread
+from tickermere.streaming.ingest import Ingestion
 
 
 @pytest.fixture
@@ -126,3 +128,22 @@ def test_one_python_worker_reads_and_folds_the_pages_of_a_task(spark):
     drift = label_drift(pages, PageLayout("d", (Section(),)), ["papel"]).drop("first_seen", "last_seen")
     assert executed_plan(drift).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
     assert tuples(drift) == [("acao_n", 300, 1, "Sao 599")]
+
+
+def test_a_backlog_is_shuffled_once_on_its_way_to_the_fallback_topic(spark, lake, history, no_broadcasts):
+    lake.topic("quotes").publish(history.selectExpr("cotacao div 10 AS batch_id", "setor AS payload"))
+    job = Ingestion(lake, QUOTES)
+    job.step_bytes = 3_000_000
+    with measured(spark) as work:
+        job.catch_up()
+    assert job.fallback.read().count() == 4000 and 2e6 < work.shuffled_bytes < 5e6
+
+
+def test_batches_are_routed_alike_when_too_many_are_spoiled_to_broadcast(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("tickermere.operators.joins.BROADCAST_BYTES", 0)
+    judged = spark.range(4).selectExpr(
+        "id AS message_id", "id div 2 AS batch_id", "IF(id = 3, array('malformed'), array()) AS reasons"
+    )
+    accepted, rejected = route(judged, WHOLE_BATCH)
+    assert_rows(accepted, [(0, 0, []), (1, 0, [])])
+    assert_rows(rejected, [(2, 1, []), (3, 1, ["malformed"])])

@@ -12,8 +12,9 @@ from tickermere.datasets import required_fields
 from tickermere.functions.json_values import typed_value
 from tickermere.functions.sql_text import let, names_where, quoted, text_array
 from tickermere.operators.columns import compute_once
-from tickermere.operators.joins import join_on
+from tickermere.operators.joins import fits_broadcast, join_on
 from tickermere.operators.messages import decode_json
+from tickermere.session import materialize
 
 # A rule gives, for a contract, an expression that lists a decoded message's violations.
 Rule = Callable[[StructType], str]
@@ -89,7 +90,7 @@ def route(judged: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """Split the result of :func:`judge` into accepted and rejected messages; each is in exactly one."""
     if not policy.whole_batch:
         return judged.where("size(reasons) = 0"), judged.where("size(reasons) > 0")
-    return _against_spoiled(judged, judged, "left_anti"), _against_spoiled(judged, judged, "left_semi")
+    return _split_by_batch(judged, _spoiled_batches(judged))
 
 
 def accepted_messages(messages: DataFrame, schema: StructType, policy: Policy) -> DataFrame:
@@ -97,12 +98,23 @@ def accepted_messages(messages: DataFrame, schema: StructType, policy: Policy) -
     judged = judge(messages, schema, policy)
     if not policy.whole_batch:
         return route(judged, policy)[0]
-    return _against_spoiled(messages, judged, "left_anti")
+    return _split_by_batch(messages, materialize(_spoiled_batches(judged)))[0]
 
 
-def _against_spoiled(messages: DataFrame, judged: DataFrame, how: str) -> DataFrame:
-    """Join messages to the batches with a violation. One batch may be all there is, so each is dealt into lanes."""
-    spoiled = judged.where("size(reasons) > 0").select("batch_id").distinct()
-    in_every_lane = spoiled.selectExpr("batch_id", f"explode(sequence(0, {BATCH_LANES - 1})) AS _lane")
-    dealt = messages.selectExpr("*", f"pmod(hash(message_id), {BATCH_LANES}) AS _lane")
-    return join_on(dealt, in_every_lane, ["batch_id", "_lane"], how).drop("_lane")
+def _spoiled_batches(judged: DataFrame) -> DataFrame:
+    return judged.where("size(reasons) > 0").select("batch_id").distinct()
+
+
+def _split_by_batch(messages: DataFrame, spoiled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the messages outside and inside the spoiled batches. They move only if those are too many to broadcast.
+
+    One batch may then hold most of the messages, so each is dealt into lanes.
+    """
+    if fits_broadcast(spoiled):
+        spoiled, keys = spoiled.hint("broadcast"), ["batch_id"]
+    else:
+        spoiled = spoiled.selectExpr("batch_id", f"explode(sequence(0, {BATCH_LANES - 1})) AS _lane")
+        messages = messages.selectExpr("*", f"pmod(hash(message_id), {BATCH_LANES}) AS _lane")
+        keys = ["batch_id", "_lane"]
+    outside, inside = (join_on(messages, spoiled, keys, how).drop("_lane") for how in ("left_anti", "left_semi"))
+    return outside, inside

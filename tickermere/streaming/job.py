@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickermere.operators.joins import join_on
+from tickermere.operators.joins import hashed, join_on
 from tickermere.operators.ordered import Before, running
 from tickermere.session import cached
 from tickermere.sources.files import Draft, Folder
@@ -18,6 +18,8 @@ from tickermere.sources.tables import read_table
 STEP_BYTES_PER_CORE = 128 * 1024 * 1024
 # A delivery that may be split is cut only between blocks of this many message ids.
 IDS_PER_BLOCK = 256
+# Small row groups let all cores share the files of a step without a shuffle.
+_STEP_LAYOUT = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary#payload": False}
 _MESSAGE_BYTES = "coalesce(octet_length(payload), 0) + 64"
 
 
@@ -108,11 +110,13 @@ class SteppedJob(StreamJob):
         if backlog.glob("done"):
             return
         if not backlog.glob("steps") and _size(messages) <= self.step_bytes:
-            self._process_step(messages, label)
+            # A single step lies in a few files or partitions of the topic, and decoding it is heavy.
+            self._process_step(messages.repartition(self.spark.sparkContext.defaultParallelism), label)
             return
         with Draft(backlog) as steps:
             if not backlog.glob("steps"):
-                self._with_steps(messages).hint("rebalance", "step").write.partitionBy("step").parquet(steps.path)
+                dealt = self._with_steps(messages).hint("rebalance", "step")
+                dealt.write.options(**_STEP_LAYOUT).partitionBy("step").parquet(steps.path)
                 steps.publish("steps")
             for number in sorted(int(name.partition("=")[2]) for name in backlog.glob("steps/step=*")):
                 if not backlog.glob(f"done-{number}"):
@@ -128,11 +132,10 @@ class SteppedJob(StreamJob):
         sizes = blocks.groupBy(*unit).agg(F.expr(f"sum({_MESSAGE_BYTES}) AS bytes"))
         placed = running(sizes, [], unit, earlier=Before("sum", "bytes"))
         steps = placed.selectExpr(*unit, f"coalesce(earlier, 0) div {self.step_bytes} AS step")
-        return join_on(blocks, steps, unit).drop("_block")
+        return join_on(blocks, hashed(steps), unit).drop("_block")
 
     def _process_step(self, messages: DataFrame, label: str) -> None:
-        # A step lies in a few files or partitions of the topic, and decoding it is heavy.
-        with cached(self.prepare(messages.repartition(self.spark.sparkContext.defaultParallelism))) as batch:
+        with cached(self.prepare(messages)) as batch:
             self.process(batch, label)
 
 
