@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tests.support.compare import assert_rows, tuples
 from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
 from tests.support.work import measured
-from tickermere.analytics.history import conflicts, month_ends
+from tickermere.analytics.history import change_feed, conflicts, month_ends
 from tickermere.analytics.page_quality import label_drift
 from tickermere.jobs.keys import key_history, retire_unlisted
 from tickermere.jobs.views import typed_entries
@@ -147,3 +147,18 @@ def test_batches_are_routed_alike_when_too_many_are_spoiled_to_broadcast(spark,
     accepted, rejected = route(judged, WHOLE_BATCH)
     assert_rows(accepted, [(0, 0, []), (1, 0, [])])
     assert_rows(rejected, [(2, 1, []), (3, 1, ["malformed"])])
+
+
+def test_the_change_feed_moves_light_keys_once_and_into_enough_tasks(spark, history, small_tasks):
+    with measured(spark) as work:
+        feed = change_feed(history, "papel", "process_date")
+        assert len(feed.collect()) == 4000
+    assert 2e6 < work.shuffled_bytes < 5e6 and feed.rdd.getNumPartitions() == 16
+
+
+def test_the_change_feed_is_the_same_when_keys_are_cut_into_chunks(history):
+    rows = history.selectExpr("cotacao div 50 AS cotacao", "papel", "process_date")
+    rows = rows.union(rows.where("cotacao % 7 = 0"))
+    whole = tuples(change_feed(rows, "papel", "process_date"))
+    assert len(whole) == 11 * 80
+    assert_rows(change_feed(rows, "papel", "process_date", rows_per_chunk=300), whole)

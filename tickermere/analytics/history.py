@@ -13,9 +13,10 @@ from tickermere.functions.sql_text import name_list, names_where, quoted, struct
 from tickermere.functions.stored_text import to_stored_text
 from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.columns import LANE, compute_once, with_every_field, with_lane
-from tickermere.operators.joins import join_on, sifted
+from tickermere.operators.joins import hashed, join_on, sifted
 from tickermere.operators.latest import latest_times
-from tickermere.operators.ordered import CHUNK, After, Before, running, with_chunks
+from tickermere.operators.ordered import CHUNK, ROWS_PER_CHUNK, After, Before, running, with_chunks
+from tickermere.operators.sizing import tasks_for
 from tickermere.session import materialize
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
@@ -72,20 +73,29 @@ def attribute_versions(history: DataFrame, key: str, time: str, attributes: Sequ
     )
 
 
-def change_feed(history: DataFrame, key: str, time: str) -> DataFrame:
+def change_feed(history: DataFrame, key: str, time: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Name the fields that changed at each snapshot. Rows of one time count once, by each field's greatest value.
 
-    Only the times are sorted into chunks. Each wide row goes to its chunk, and the last of a chunk to the next too.
+    A key with few rows is one chunk. Of a hot key only the times are sorted into chunks; each of its snapshots goes to
+    its chunk, and the last of a chunk to the next too. The chunks are dealt to as many tasks as the rows need.
     """
     snapshot, fields = [quoted(key), quoted(time)], [name for name in history.columns if name not in (key, time)]
-    greatest = struct_of({name: f"max({quoted(name)})" for name in fields})
-    snapshots = _snapshot_rows(history, key, time).groupBy(*snapshot).agg(F.expr(f"{greatest} AS _now"))
-    times = with_chunks(_distinct_times(history, key, time), [key, time])
+    greatest = F.expr(f"{struct_of({name: f'max({quoted(name)})' for name in fields})} AS _now")
+    rows = _snapshot_rows(history, key, time)
+    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"))
+    hot_keys = hashed(materialize(sizes.where(f"_rows > {rows_per_chunk}").drop("_rows")))
+    hot, light = (join_on(rows, hot_keys, [key], how) for how in ("left_semi", "left_anti"))
+    times = with_chunks(hot.select(*snapshot).distinct(), [key, time], rows_per_chunk)
     places = running(times, [key], [time], CHUNK, _next=After("min", CHUNK))
+    visits = f"explode(IF(_next > {CHUNK}, array({CHUNK}, _next), array({CHUNK}))) AS _visited"
+    chunked = hot.groupBy(*snapshot).agg(greatest).join(places.hint("shuffle_hash"), [key, time])
     before = f"OVER (PARTITION BY {quoted(key)}, _visited ORDER BY {quoted(time)})"
     pairs = (
-        snapshots.join(places.hint("shuffle_hash"), [key, time])
-        .selectExpr("*", f"explode(IF(_next > {CHUNK}, array({CHUNK}, _next), array({CHUNK}))) AS _visited")
+        chunked.selectExpr(*snapshot, "_now.*", CHUNK, visits)
+        .unionByName(light.selectExpr("*", f"0L AS {CHUNK}", "0L AS _visited"))
+        .repartition(tasks_for(rows), quoted(key), "_visited")
+        .groupBy(quoted(key), "_visited", quoted(time), CHUNK)
+        .agg(greatest)
         .selectExpr("*", f"lag({quoted(time)}) {before} AS previous_date", f"lag(_now) {before} AS _then")
         .where(f"_visited = {CHUNK}")
     )
