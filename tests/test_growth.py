@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows, tuples
-from tests.support.lakes import QUOTES, delivery, executed_plan, tickers
+from tests.support.lakes import QUOTES, delivery, executed_plan, payload, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import change_feed, conflicts, month_ends
 from tickermere.analytics.page_quality import label_drift
@@ -17,7 +17,7 @@ from tickermere.operators.pages import PageLayout, Section
 from tickermere.operators.validation import WHOLE_BATCH, route
 from tickermere.session import settings
 from tickermere.sources.tables import spread
-from tickermere.streaming.ingest import Ingestion
+from tickermere.streaming.ingest import IncrementalRefresh, Ingestion
 
 
 @pytest.fixture
@@ -162,3 +162,14 @@ def test_the_change_feed_is_the_same_when_keys_are_cut_into_chunks(history):
     whole = tuples(change_feed(rows, "papel", "process_date"))
     assert len(whole) == 11 * 80
     assert_rows(change_feed(rows, "papel", "process_date", rows_per_chunk=300), whole)
+
+
+def test_a_merge_shuffles_the_untouched_rows_only_to_write_them(spark, lake, history, no_broadcasts):
+    lake.raw(QUOTES).append(history.withColumn("papel", history.cotacao.cast("string")))
+    job = IncrementalRefresh(lake, QUOTES)
+    job.topic.publish(delivery(spark, payload("first", 1)))
+    job.catch_up()
+    job.topic.publish(delivery(spark, *(payload(f"N{number}", 1) for number in range(50))))
+    with measured(spark) as work:
+        job.catch_up()
+    assert job.table.read().count() == 4051 and 2e6 < work.shuffled_bytes < 6e6

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import quoted
 from tickermere.lake import Lake
-from tickermere.operators.joins import absent_from, join_on
+from tickermere.operators.joins import absent_from, hashed, join_on
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import ARRIVAL, conform
 from tickermere.operators.validation import PRESENCE, STRICT, WHOLE_BATCH, Policy, judge, route
@@ -103,7 +103,7 @@ class IncrementalRefresh(ValidatingJob):
                 self.table.update(accepted, lambda rows: self._merged(rows, accepted), label)
 
     def _merged(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
-        key, keys = [self.dataset.key], accepted.select(quoted(self.dataset.key)).distinct()
+        key, keys = [self.dataset.key], hashed(accepted.select(quoted(self.dataset.key)).distinct())
         held, untouched = join_on(rows, keys, key, "left_semi"), join_on(rows, keys, key, "left_anti")
         # The table may have started with messages that the ingestion had already stored.
         news = absent_from(accepted, held, [*key, self.dataset.time_field, "message_id"])
