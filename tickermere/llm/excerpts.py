@@ -16,18 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermere.llm.arrays import (
-    GOLDEN,
-    binary_cells,
-    covered,
-    flatten,
-    mix,
-    offsets_of,
-    owner_at,
-    owners,
-    ranges,
-    run_starts,
-)
+from tickermere.llm.arrays import GOLDEN, covered, flatten, mix, offsets_of, owner_at, owners, run_starts
 from tickermere.llm.tasks import group_count, parcels
 
 CROWDED = -1
@@ -133,7 +122,8 @@ class _Router:
         rows, skipped = owner_at(offsets, starts), starts - offsets_of(ends - starts)[:-1]
         heads = run_starts(routes, rows, skipped)
         rows, starts, ends = rows[heads], starts[heads], np.maximum.reduceat(ends, heads) + self.length - 1
-        texts = binary_cells(data[ranges(starts, ends)], offsets_of(ends - starts)).cast(pa.binary())
+        joined = data.tobytes()
+        texts = pa.array([joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
         columns = [routes[heads], pack["doc_id"].take(rows), pack["version"].take(rows), starts - offsets[rows], texts]
         return pa.table(columns, ["route", "doc_id", "version", "start", "text"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermere.llm.arrays import flatten, mix, owners, run_starts, sorted_distinct
-from tickermere.llm.tasks import group_count, parcels, slices
+from tickermere.llm.tasks import bound_batches, group_count, parcels, task_slices
 from tickermere.llm.words import NOT_WHITE_SPACE, Words, window_hashes
 
 SHINGLES_PER_TALLY = 1_500_000
@@ -49,11 +49,11 @@ def count_unshared(texts: DataFrame, width: int, total_shingles: int | None) ->
     A task that is run again may batch its rows differently, after some tallies have answered the first run. Counts
     are then partial and sets may be missing, so a missing set has the bound 0.
     """
+    bound_batches(texts.sparkSession)
     tallies = np.uint64(group_count(texts.sparkSession, total_shingles, SHINGLES_PER_TALLY))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in slices(batch, SLICE_BYTES))
-        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+        for number, part in enumerate(task_slices(batches, SLICE_BYTES), TaskContext.get().partitionId() << 32):
             yield _report(shingle_sets(part["text"], width), tallies, number)
 
     reports = texts.mapInArrow(send, "address long, keys binary, rows binary, sender long, names binary")

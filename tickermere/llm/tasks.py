@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -20,6 +22,9 @@ from tickermere.operators.joins import join_on
 from tickermere.session import materialize
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that crosses this size, and so usually fits a buffer of 4 MiB.
+BATCH_BYTES = 4_000_000
 BROADCAST_BYTES = 32 << 20
 _RESULT = "_computed_result"
 
@@ -38,6 +43,31 @@ def slices(batch: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> It
         yield batch
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it was given a size of its own.
+
+    By default up to 64 MiB of texts travel at once, and a task holds several copies of them outside the heap. Spark
+    reads the setting when a result is computed, so it has to stay in the session.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its tasks, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def task_slices(batches: Iterator[pa.Array | pa.RecordBatch], max_bytes: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Give the ``slices`` of a task's batches. Release first what earlier tasks' models took, and last its own."""
+    release_memory()
+    for batch in batches:
+        yield from slices(batch, max_bytes)
+    release_memory()
+
+
 def with_computed(
     rows: DataFrame, inputs: Sequence[Column], compute: Callable, schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -45,14 +75,14 @@ def with_computed(
 
     Only the inputs travel to Python, so the other columns may have any type and Catalyst can still prune them.
     """
+    bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, max_bytes):
-                columns = [pa.array(column, field.type) for column, field in zip(compute(*part.flatten()), result_type)]
-                yield pa.StructArray.from_arrays(columns, fields=list(result_type))
+        for part in task_slices(batches, max_bytes):
+            columns = [pa.array(column, field.type) for column, field in zip(compute(*part.flatten()), result_type)]
+            yield pa.StructArray.from_arrays(columns, fields=list(result_type))
 
     # Catalyst would evaluate a deterministic function again for each filter on its result.
     function = F.arrow_udf(run, fields).asNondeterministic()
