@@ -1,12 +1,16 @@
 """Encoding, counting and storing tokens agree with the tokenizers library."""
 
+import cProfile
 import hashlib
+import pstats
 import random
 import struct
 import zlib
-from itertools import count, cycle, islice
+from itertools import count, cycle, islice, product
 from pathlib import Path
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -106,6 +110,32 @@ def test_forgetting_stretches_changes_nothing(monkeypatch):
     assert len(lengths.remembered) <= 4000
 
 
+def test_new_words_cost_neither_offsets_nor_python_calls_of_their_own():
+    library = Tokenizer.from_file(tokenizer_file(queries.BPE_FILE))
+    watched = Mock(wraps=library, model=library.model)
+    encoder, words = library_encoder(watched), list(map("".join, product(" \n", *["aBéж日st"] * 5)))
+    texts = pa.array(["".join(words)])
+    with cProfile.Profile() as profile:
+        ids, _ = encoder(texts)
+    assert ids.tolist() == library_ids(library, "".join(words))
+    assert not watched.encode.called
+    assert pstats.Stats(profile).total_calls < len(words) // 4
+
+
+def test_words_that_normalizing_resizes_or_splits_keep_their_own_ids(path):
+    library = Tokenizer.from_file(path)
+    words = [" \u023ab", " \u1e9e", " ab", "\n\u0958x", " \u1100\u1161", " İz", " \u212a", " " + "long" * 20, "\nend"]
+    encoder = library_encoder(library)
+    for text in ("".join(words), "".join(reversed(words))):
+        assert encoder(pa.array([text]))[0].tolist() == library_ids(library, text)
+
+
+def test_stretches_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr("tickermere.llm.stretches.stretch_hashes", lambda cells: np.zeros(len(cells), np.uint64))
+    spell, text = StretchMap(lambda stretches: map(str.encode, stretches)), prose(0, 300)
+    assert [spell(pa.array([text]))[0].tolist() for _ in range(2)] == [list(text.encode())] * 2
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, path):
     library = Tokenizer.from_file(path)
     rows = [*enumerate([*ODD_TEXTS, prose(1, 40_000), "".join(prose(2, 9000).split())]), (None, "x"), *[(7, "y")] * 2]

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickermere.llm.arrays import binary_cells, flatten
+from tickermere.llm.arrays import GOLDEN, binary_cells, flatten, mix
 from tickermere.llm.words import byte_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -23,10 +23,15 @@ SLICE_BYTES = 6 << 20
 REMEMBERED_STRETCHES = 650_000
 REMEMBERED_BYTES = 48
 STRETCHES_PER_CALL = 2048
+SLOT_BITS = 21
+SLOTS_PER_STRETCH = 3
 
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LETTERS = byte_class(rb"[A-Za-z]")
 # Punctuation that is part of neither contractions nor the usual special tokens.
 _MARKS = byte_class(rb"[!#$%&()*,.:;?]")
+# Letters after one character of white space. The lower case of İ ends in a mark, which would split its word.
+_PLAIN_WORD = r"^[ \n][^\PLİ]+$"
 # Made-up text with each kind of gap between each kind of word.
 _GAPS = (" ", "  ", "\n", " \n\n ", "\xa0 ", *string.punctuation)
 _PROBE = "".join(word + gap for word in ("ab", "7", "!", "é", "'s") for gap in _GAPS)
@@ -52,17 +57,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def library_encoder(tokenizer: Tokenizer) -> StretchMap:
     """Encode stretches with the tokenizers library, adding no special tokens."""
-
-    def encode(stretches: list[str]) -> Iterator[list[int]]:
-        # A call costs as much as a word, so the plain words go in one text, which would be cut between them again.
-        words = [stretch for stretch in stretches if stretch[0] == " " and stretch[1:].isalpha()]
-        joined = tokenizer.encode("".join(words), add_special_tokens=False)
-        ids, ends = joined.ids, [end for _, end in joined.offsets]
-        bounds = np.searchsorted(ends, np.cumsum(list(map(len, words))), "right").tolist()
-        known = {word: ids[first:last] for word, first, last in zip(words, [0, *bounds], bounds)}
-        return (known.get(text) or tokenizer.encode(text, add_special_tokens=False).ids for text in stretches)
-
-    return StretchMap(encode)
+    return _LibraryEncoder(tokenizer)
 
 
 def stretch_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,32 +73,148 @@ def stretch_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def stretch_hashes(stretches: pa.Array) -> np.ndarray:
+    """Hash each stretch eight bytes at a time, as far as stretches are remembered. The high bits are the good ones."""
+    data, offsets = flatten(stretches)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    sizes = np.diff(offsets)
+    hashes = eights[offsets[:-1]] & _FIRST_BYTES.take(sizes, mode="clip")
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, REMEMBERED_BYTES, 8):
+        left = sizes[longer] - done
+        hashes[longer] = mix(hashes[longer]) ^ (eights[offsets[longer] + done] & _FIRST_BYTES.take(left, mode="clip"))
+        longer = longer[left > 8]
+    hashes *= GOLDEN
+    return hashes
+
+
+class _Remembered:
+    """Numbered stretches and their results, in flat arrays: a few dozen bytes each, looked up a batch at a time.
+
+    A hash only suggests an entry, whose stretch is then compared. Entry 0 is empty, and stands for none.
+    """
+
+    def __init__(self) -> None:
+        self.stretches = self.results = pa.array([b""], pa.large_binary())
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.stretches) - 1
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def find(self, stretches: pa.Array) -> np.ndarray:
+        """Give the entry of each stretch."""
+        return self._find(stretches, stretch_hashes(stretches), SLOTS_PER_STRETCH)
+
+    def _find(self, stretches: pa.Array, hashes: np.ndarray, tries: int) -> np.ndarray:
+        entries = self.slots.take((hashes >> (64 - SLOT_BITS)).view(np.int64))
+        differs = pc.not_equal(self.stretches.take(entries), stretches).to_numpy(zero_copy_only=False)
+        taken = np.flatnonzero(differs & (entries > 0))
+        entries[taken] = self._find(stretches.take(taken), mix(hashes[taken]), tries - 1) if tries > 1 else 0
+        return entries
+
+    def add(self, stretches: pa.Array, results: pa.Array) -> None:
+        """Give stretches the next entries. One whose slots are all taken will not be found again."""
+        entries, hashes = len(self.stretches) + np.arange(len(stretches)), stretch_hashes(stretches)
+        self.stretches = pa.concat_arrays([self.stretches, stretches])
+        self.results = pa.concat_arrays([self.results, results])
+        for _ in range(SLOTS_PER_STRETCH):
+            slots = hashes >> (64 - SLOT_BITS)
+            free = self.slots[slots] == 0
+            self.slots[slots[free]] = entries[free]
+            waiting = self.slots[slots] != entries
+            entries, hashes = entries[waiting], mix(hashes[waiting])
+
+    def keep_first(self, count: int) -> None:
+        """Forget all later entries."""
+        if count < len(self):
+            self.slots[self.slots > count] = 0
+            self.stretches, self.results = self.stretches[: count + 1], self.results[: count + 1]
+
+
 class StretchMap:
     """Joins, for each text of a batch, the integers that ``function`` gives for each of a list of stretches."""
 
     def __init__(self, function: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
         self.function = function
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = _Remembered()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flatten(texts)
         cuts = stretch_offsets(data, offsets)
-        stretches = binary_cells(data, cuts).dictionary_encode()
-        results = self._results(stretches.dictionary.to_numpy(zero_copy_only=False).tolist())
-        values, value_offsets = flatten(pa.array(results, pa.large_binary()).take(stretches.indices), np.int32)
+        values, value_offsets = flatten(self._results(binary_cells(data, cuts)), np.int32)
         return values, value_offsets[np.searchsorted(cuts, offsets)]
 
-    def _results(self, stretches: list[bytes]) -> list[bytes]:
-        results = list(map(self.remembered.get, stretches))
-        unknown = iter([place for place, result in enumerate(results) if result is None])
-        while places := list(islice(unknown, STRETCHES_PER_CALL)):
-            computed = self.function([stretches[place].decode(errors="replace") for place in places])
-            for place, numbers in zip(places, computed):
-                results[place] = array("i", numbers).tobytes()
-                if len(stretches[place]) <= REMEMBERED_BYTES:
-                    self.remembered[stretches[place]] = results[place]
-            if len(self.remembered) > REMEMBERED_STRETCHES:
-                # Common words were met early, so the latest are the ones to forget.
-                for _ in range(len(self.remembered) - REMEMBERED_STRETCHES * 3 // 4):
-                    self.remembered.popitem()
+    def _results(self, stretches: pa.Array) -> pa.Array:
+        entries = self.remembered.find(stretches)
+        places = np.flatnonzero(entries == 0)
+        unknown = stretches.take(places).dictionary_encode()
+        # Long stretches go last, to be forgotten after this batch.
+        long = pc.binary_length(unknown.dictionary).to_numpy() > REMEMBERED_BYTES
+        order = np.argsort(long, kind="stable")
+        entries[places] = len(self.remembered) + 1 + np.argsort(order, kind="stable")[unknown.indices.to_numpy()]
+        new = unknown.dictionary.take(order)
+        self.remembered.add(new, self._computed(new))
+        results = self.remembered.results.take(entries)
+        short = len(self.remembered) - np.count_nonzero(long)
+        # Common words were met early, so the latest are the ones to forget.
+        self.remembered.keep_first(short if short <= REMEMBERED_STRETCHES else REMEMBERED_STRETCHES * 3 // 4)
         return results
+
+    def _computed(self, stretches: pa.Array) -> pa.Array:
+        return _in_calls(self._each, stretches)
+
+    def _each(self, stretches: pa.Array) -> pa.Array:
+        texts = [stretch.decode(errors="replace") for stretch in stretches.to_numpy(zero_copy_only=False)]
+        values, offsets = [], [0]
+        for numbers in self.function(texts):
+            values.extend(numbers)
+            offsets.append(len(values))
+        return binary_cells(np.array(values, np.int32), np.array(offsets))
+
+
+def _in_calls(compute: Callable[[pa.Array], pa.Array], stretches: pa.Array) -> pa.Array:
+    parts = (stretches.slice(start, STRETCHES_PER_CALL) for start in range(0, len(stretches), STRETCHES_PER_CALL))
+    return pa.chunked_array(map(compute, parts), pa.large_binary()).combine_chunks()
+
+
+def _ids_without_offsets(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    # A task has one core, and the library's idle threads would spin on the others.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
+class _LibraryEncoder(StretchMap):
+    """A text costs the library as much as a word, so plain words go in one text, and its ids are cut between them."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(partial(_ids_without_offsets, tokenizer))
+        self.tokenizer = tokenizer
+        self.word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if self.word_end else {}
+        ids = list(vocabulary.values())
+        self.sizes = np.zeros(max(ids, default=0) + 1, np.int32)
+        self.sizes[ids] = [len(token.removesuffix(self.word_end)) for token in vocabulary]
+        self.closes = np.zeros(len(self.sizes), bool)
+        self.closes[ids] = [token.endswith(self.word_end) for token in vocabulary]
+
+    def _computed(self, stretches: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(stretches.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [_in_calls(self._joined, stretches.filter(plain)), _in_calls(self._each, stretches.filter(~plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~plain, kind="stable"), kind="stable"))
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        data, offsets = flatten(words)
+        text = data.tobytes().decode()
+        # Offsets are costly, and not needed if the tokens themselves mark ends just where the words have theirs.
+        if self.word_end:
+            ids = np.fromiter(next(self.function([text])), np.int32)
+            lasts = np.flatnonzero(self.closes[ids])
+            if np.array_equal(np.cumsum(self.sizes[ids])[lasts], np.cumsum(np.diff(offsets) - 1)):
+                return binary_cells(ids, np.append(0, lasts + 1))
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        word_ends = np.cumsum(pc.utf8_length(words.view(pa.large_string())).to_numpy())
+        bounds = np.searchsorted([end for _, end in encoding.offsets], word_ends, "right")
+        return binary_cells(np.array(encoding.ids, np.int32), np.append(0, bounds))

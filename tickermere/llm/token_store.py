@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickermere.llm.arrays import list_cells, offsets_of
 from tickermere.llm.stretches import SLICE_BYTES, library_encoder, load_tokenizer
-from tickermere.llm.tasks import share, shuffle_partitions, slices, text_bytes, with_computed
+from tickermere.llm.tasks import bound_batches, share, shuffle_partitions, task_slices, text_bytes, with_computed
 
 OPENING_BYTES = 32
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -57,11 +57,12 @@ def write_tokens(
     of their texts. The texts are shuffled once, before they are encoded; other columns are not read.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     encoder = share(spark, library_encoder(load_tokenizer(tokenizer_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for part in (part for batch in batches for part in slices(batch, SLICE_BYTES)):
+        for part in task_slices(batches, SLICE_BYTES):
             ids, offsets = encoder.value(part["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             encoded = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets), "ids": list_cells(ids, offsets)}
