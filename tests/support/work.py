@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     shuffled_bytes: int = 0
+    rows_read: int = 0
 
 
 def _shuffled_bytes(spark: SparkSession) -> int:
@@ -20,9 +22,22 @@ def _shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def _rows_read(spark: SparkSession, tag: str) -> int:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """Give figures that are filled in when the block ends. The session must be a local one."""
-    work, before = Work(), _shuffled_bytes(spark)
-    yield work
+    work, before, tag = Work(), _shuffled_bytes(spark), uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
     work.shuffled_bytes = _shuffled_bytes(spark) - before
+    work.rows_read = _rows_read(spark, tag)

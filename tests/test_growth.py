@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows, tuples
-from tests.support.lakes import QUOTES, delivery, executed_plan, payload, tickers
+from tests.support.lakes import QUOTES, delivery, executed_plan, payload, quote, quotes, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import change_feed, conflicts, month_ends
 from tickermere.analytics.page_quality import label_drift
@@ -14,6 +14,7 @@ from tickermere.jobs.views import typed_entries
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.pages import PageLayout, Section
+from tickermere.operators.sizing import in_even_tasks
 from tickermere.operators.validation import WHOLE_BATCH, route
 from tickermere.session import settings
 from tickermere.sources.tables import spread
@@ -48,6 +49,34 @@ def rows_per_file(zone):
     return [pq.read_metadata(path.removeprefix("file://")).num_rows for path in zone.read().inputFiles()]
 
 
+def test_an_append_reads_its_rows_twice_and_sorts_them_in_small_tasks(spark, lake, history, small_tasks):
+    raw = lake.raw(QUOTES)
+    with measured(spark) as work:
+        raw.append(history)
+    assert work.rows_read == 2 * 4000 and max(rows_per_file(raw)) < 260
+    assert_rows(raw.read(), tuples(history))
+    files = [pq.ParquetFile(path.removeprefix("file://")).read().to_pydict() for path in raw.read().inputFiles()]
+    snapshots = [list(zip(file["papel"], file["process_date"])) for file in files]
+    assert len(files) < 20 + lake.buckets and all(held == sorted(held) for held in snapshots)
+
+
+def test_an_append_keeps_the_rows_of_light_keys_together(lake, history, small_tasks):
+    raw = lake.raw(QUOTES)
+    raw.append(history.withColumn("papel", (history.cotacao % 400).cast("string")))
+    assert raw.read().selectExpr("papel", "input_file_name()").distinct().count() < 440
+
+
+def test_an_append_keeps_null_keys_null_times_and_repeats(spark, lake):
+    raw, rows = lake.raw(QUOTES), [quote(None, 1), quote("", 1), quote("A", 1), (None, "A", None, ""), (None,) * 4] * 2
+    assert raw.append(quotes(spark)) is None
+    assert_rows(raw.append(quotes(spark, *rows)), rows)
+
+
+@pytest.mark.parametrize("sizes", [{}, {0: 1, 7: 5000}])
+def test_wrong_group_sizes_lose_no_rows(spark, small_tasks, sizes):
+    assert_rows(in_even_tasks(spark.range(30), "id % 3", sizes, ["id"]), [(number,) for number in range(30)])
+
+
 def test_retiring_moves_each_row_once_and_in_small_tasks(spark, lake, history, no_broadcasts, small_tasks):
     lake.raw(QUOTES).append(history)
     with measured(spark) as work:

raw_read_mixed_files: append without a sampling scan

Symptom: Every append to the raw zone read its rows three times, twice with all columns.
Evidence: On 1,338,110 history rows, each of the three appends counted its rows, decoded them all to sample key ranges, and decoded them again to write; the sampling scans took 23 of 141 task CPU seconds.
Fix: Count the rows per hash group of keys in one narrow scan and cut equal tasks from those counts, so nothing is sampled. Tasks still grow in number with the rows, hot keys are still split, and files stay bucketed and sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1201 -> 1203 s, shuffle 1.22 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.03 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 4343 -> 4082 s, shuffle 7.18 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 28.40 -> 17.53 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 210 -> 176 MB; with hot keys, at 1 GB of input CPU 1249 -> 1327 s, shuffle 1.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.08 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickermere.functions.sql_text import name_list
 
 # A number takes eight bytes in a sort or a hash table, so this is about 128 MB of rows without long texts.
 VALUES_PER_TASK = 16_000_000
@@ -12,8 +18,31 @@ VALUES_PER_TASK = 16_000_000
 LEAST_SHARE = 1 / 16
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count the rows, and give a number of tasks each of which can hold its share of them in memory."""
-    full_tasks = rows.count() * len(rows.columns) / VALUES_PER_TASK
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Give a number of tasks each of which can hold its share of the rows in memory. ``count`` saves counting them."""
+    full_tasks = (rows.count() if count is None else count) * len(rows.columns) / VALUES_PER_TASK
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, ceil(full_tasks / LEAST_SHARE))
     return max(1, busy_cores, ceil(full_tasks))
+
+
+def in_even_tasks(rows: DataFrame, group: str, sizes: Mapping[int, int], split_by: Sequence[str]) -> DataFrame:
+    """Line up groups of known ``sizes`` by their number, the expression ``group``, and cut the line into equal tasks.
+
+    Unlike a shuffle into ranges, this does not compute all columns of all rows an extra time to sample them. A group
+    that reaches over a cut is split by a hash of ``split_by``. The sizes are broadcast, so the number of groups must
+    be bounded. They only decide the balance: rows of a group without a size are hashed over all tasks.
+    """
+    numbers = sorted(sizes)
+    counts = [sizes[number] for number in numbers]
+    *starts, total = accumulate(counts, initial=0)
+    line = rows.sparkSession.createDataFrame(
+        pa.table({"_group": numbers, "_start": starts, "_size": counts}), "_group bigint, _start bigint, _size bigint"
+    )
+    tasks, digest = tasks_for(rows, total), f"xxhash64({name_list(split_by)})"
+    task = f"coalesce((_start + pmod({digest}, _size)) div {max(1, ceil(total / tasks))}, pmod({digest}, {tasks}))"
+    return (
+        rows.join(F.broadcast(line), F.expr(f"{group} = _group"), "left")
+        .selectExpr("* EXCEPT (_group, _start, _size)", f"int({task}) AS _task")
+        .repartitionById(tasks, "_task")
+        .drop("_task")
+    )

@@ -14,7 +14,7 @@ from tickermere.datasets import Dataset
 from tickermere.functions.sql_text import name_list, quoted
 from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.joins import hashed, join_on
-from tickermere.operators.sizing import tasks_for
+from tickermere.operators.sizing import in_even_tasks, tasks_for
 from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, in_buckets_of, key_bucket
 from tickermere.sources.loads import LoadStore, content_label
 from tickermere.sources.tables import read_table
@@ -24,6 +24,8 @@ LINEAGE = ("batch_id", "message_id", "fallback_id", "page_id")
 COPIES = "copies"
 
 PERIODS = {"day": utc_day, "month": utc_month}
+# The rows of a load are counted in about this many groups of keys, however many rows and keys there are.
+KEY_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class RawZone:
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame | None:
         """Append rows once per label. Returns the load read back, or None if there were no rows.
 
-        The rows are counted and sampled first. With ``bounded_loads`` they are read only once.
+        The rows are counted first, by their keys alone. With ``bounded_loads`` they are read only once.
         """
         lay_out = self._in_shards if self.bounded_loads else self._laid_out
         path = (label and self.loads.find(label)) or self.loads.append(lay_out(rows), label)
@@ -93,7 +95,7 @@ class RawZone:
         def rewrite(rows: DataFrame) -> DataFrame:
             leaving = join_on(rows, keys, key, "left_semi").drop(BUCKET)
             archive.append(leaving, f"moved{since}-{content_label(leaving)}")
-            return self._laid_out(join_on(rows, keys, key, "left_anti"))
+            return self._laid_out(join_on(rows, keys, key, "left_anti"), folders=len(buckets))
 
         if buckets:
             self.loads.compact(rewrite, also=filter(None, buckets))
@@ -136,9 +138,16 @@ class RawZone:
         """Cut the files' order into as many ranges as it takes for each to fit in a task."""
         return rows.repartitionByRange(tasks_for(rows), *map(quoted, self._order))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Sort any number of rows into the files' order. A hot key is split by time."""
-        return self._in_ranges(self._with_bucket(rows)).sortWithinPartitions(*map(quoted, self._order))
+    def _laid_out(self, rows: DataFrame, folders: int = 0) -> DataFrame:
+        """Sort any number of rows into files, in equal tasks. A hot key is spread over several by its times.
+
+        A bucket's groups of keys are numbered in a row, so a task writes to few folders. Rows that come with periods
+        lie in more ``folders`` than the layout has buckets, and each then gets fewer groups.
+        """
+        rows, per_folder = self._with_bucket(rows), max(1, KEY_GROUPS // max(folders, self.layout.buckets))
+        group = f"hash({BUCKET}) * {per_folder}L + pmod(hash({quoted(self.dataset.key)}), {per_folder})"
+        sizes = dict(rows.groupBy(F.expr(group)).count().collect())
+        return in_even_tasks(rows, group, sizes, self._order).sortWithinPartitions(*map(quoted, self._order))
 
     def _in_shards(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together. Rebalancing merges small shards into one task and splits a hot one."""
