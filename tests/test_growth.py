@@ -137,6 +137,21 @@ def test_a_refresh_drops_old_rows_of_light_keys_in_the_scan(spark, history, tmp_
     assert 0 < work.shuffled_bytes < 5e5
 
 
+def test_the_newest_rows_are_found_in_two_scans(spark, history):
+    with measured(spark) as work:
+        newest = tuples(latest_per_key(history, "papel"))
+    assert_rows(history.where("cotacao = 3998 OR cotacao > 3980 AND papel != 'HOT'"), newest)
+    assert 2 * 4000 <= work.rows_read < 2 * 4000 + 100
+
+
+@pytest.mark.parametrize("heavy_keys", [1, 1000])
+def test_the_newest_rows_include_null_keys_null_times_and_repeats(spark, heavy_keys):
+    kept = [quote(None, 2), quote("", 1), quote("A", 2), quote("A", 2), (None, "B", None, "x"), (None, "B", None, "y")]
+    older = [quote(None, 1), (None,) * 4, quote("A", 1), (None, "A", None, None)]
+    assert_rows(latest_per_key(quotes(spark, *older, *kept), "papel", heavy_keys=heavy_keys), kept)
+    assert_rows(latest_per_key(quotes(spark), "papel", heavy_keys=heavy_keys), [])
+
+
 def test_the_serving_view_types_numbers_only_on_demand(spark):
     entries = spark.range(1).selectExpr("'mesa:quotes:' || id AS entry_key", "map('cotacao', id || '.5') AS fields")
     view = typed_entries(entries, QUOTES)

@@ -52,10 +52,14 @@ def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
-def find_heavy_keys(rows: DataFrame, key: str, at_most: int, *aggregates: str) -> DataFrame:
-    """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that."""
-    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"), *map(F.expr, aggregates))
-    return sizes.where(F.expr(f"_rows * {at_most}D") > rows.selectExpr("count(*)").scalar()).drop("_rows")
+def find_heavy_keys(rows: DataFrame, key: str, at_most: int, *, counted: bool = False) -> DataFrame:
+    """Find the keys with more than one part in ``at_most`` of the rows, of which there must be fewer than that.
+
+    Rows that are ``counted`` already come as one per key, with its number of ``_rows``, and keep their other columns.
+    """
+    sizes = rows if counted else rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows"))
+    total = rows.selectExpr("sum(_rows)" if counted else "count(*)")
+    return sizes.where(F.expr(f"_rows * {at_most}D") > total.scalar()).drop("_rows")
 
 
 def look_up_in_place(rows: DataFrame, table: DataFrame, key: str, heavy_keys: int = 1000) -> DataFrame:

@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 
 from tickermere.functions.sql_text import name_list, quoted, struct_of
 from tickermere.operators.joins import find_heavy_keys, join_on, sifted
+from tickermere.session import materialize
 
 # The most keys that are ever broadcast.
 HEAVY_KEYS = 100_000
 
 
-def latest_times(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each key's greatest time, null if it has none."""
-    return rows.groupBy(quoted(key)).agg(F.max(quoted(time)).alias(time))
+def latest_times(rows: DataFrame, key: str, time: str, *aggregates: str) -> DataFrame:
+    """Give each key's greatest time, null if it has none, and any further ``aggregates`` of its rows."""
+    return rows.groupBy(quoted(key)).agg(F.max(quoted(time)).alias(time), *map(F.expr, aggregates))
 
 
 def latest_per_key(rows: DataFrame, key: str, time: str = "process_date", heavy_keys: int = HEAVY_KEYS) -> DataFrame:
-    """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key."""
-    heavy = find_heavy_keys(rows, key, heavy_keys, f"array(struct(max({quoted(time)}) AS time)) AS _times")
-    candidates = sifted(rows, latest_times(rows, key, time), [key, time])
+    """Keep every row that has its key's greatest time. Ties all stay, null times rank last and null is a key.
+
+    The keys and times are read right away, into one row per key in the shared folder. The result reads the rows once.
+    """
+    per_key = materialize(latest_times(rows, key, time, "count(*) AS _rows"))
+    heavy = find_heavy_keys(per_key, key, heavy_keys, counted=True).selectExpr(
+        quoted(key), f"array(struct({quoted(time)} AS time)) AS _times"
+    )
+    candidates = sifted(rows, per_key, [key, time])
     return _keep_newest(candidates, key, time, 1, heavy).drop("version_rank")
 
 
