@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows, tuples
-from tests.support.lakes import QUOTES, delivery, executed_plan, payload, quote, quotes, tickers
+from tests.support.lakes import QUOTES, data_files, delivery, executed_plan, payload, quote, quotes, tickers
 from tests.support.work import measured
 from tickermere.analytics.history import change_feed, conflicts, month_ends
 from tickermere.analytics.page_quality import label_drift
 from tickermere.jobs.keys import key_history, retire_unlisted
-from tickermere.jobs.views import typed_entries
+from tickermere.jobs.views import expose_zones, typed_entries
 from tickermere.operators.latest import latest_per_key
 from tickermere.operators.messages import conform, decode_json, type_members
 from tickermere.operators.pages import PageLayout, Section
@@ -152,6 +152,15 @@ def test_the_newest_rows_include_null_keys_null_times_and_repeats(spark, heavy_k
     assert_rows(latest_per_key(quotes(spark), "papel", heavy_keys=heavy_keys), [])
 
 
+def test_a_query_on_a_live_view_opens_its_folder_once(spark, lake):
+    expose_zones(lake, [QUOTES])
+    lake.topic("quotes").publish(delivery(spark, payload("A", 1), payload("A", 1), payload(None, 1), "", None))
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert_rows(spark.sql("SELECT papel FROM mesa_quotes_topic"), [("A",)] * 2 + [(None,)] * 3)
+    assert listed.getCount() - before == len(data_files(lake.topic("quotes").loads.folder.path))
+
+
 def test_the_serving_view_types_numbers_only_on_demand(spark):
     entries = spark.range(1).selectExpr("'mesa:quotes:' || id AS entry_key", "map('cotacao', id || '.5') AS fields")
     view = typed_entries(entries, QUOTES)

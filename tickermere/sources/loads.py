@@ -149,19 +149,20 @@ class LoadStore:
             with Draft(self.folder) as draft:
                 self.spark.createDataFrame([], schema).limit(0).write.parquet(draft / f"{BUCKET}=none")
                 draft.publish(f"{_generation(self.generation())}/{_SCHEMA_LOAD}")
+        # Spark lists the folder and reads a schema for each mention of its path, so the query has only one.
         files = f"parquet.{quoted(escape_glob(self.folder.path))} WITH ('ignoreMissingFiles' = true)"
-        columns, bases = name_list(schema.names), f"{files} WHERE {LOAD} = '{_BASE_LABEL}'"
+        columns, bases = name_list(schema.names), f"_loads WHERE {LOAD} = '{_BASE_LABEL}'"
         newest = f"(SELECT coalesce(max({GENERATION}), 0) FROM {bases})"
         per_bucket = f"SELECT {BUCKET}, max({GENERATION}) FROM {bases} GROUP BY {BUCKET}"
         parts = [
-            f"SELECT {columns} FROM {files} WHERE {LOAD} != '{_BASE_LABEL}' AND {GENERATION} >= {newest}",
+            f"SELECT {columns} FROM _loads WHERE {LOAD} != '{_BASE_LABEL}' AND {GENERATION} >= {newest}",
             f"SELECT {columns} FROM {bases} AND ({BUCKET}, {GENERATION}) IN ({per_bucket})",
         ]
         if self.seed:
             view = f"seed_{uuid.uuid5(uuid.NAMESPACE_URL, self.seed).hex}"
             self.spark.read.load(self.seed, "parquet", schema).createOrReplaceTempView(view)
             parts.append(f"SELECT {columns} FROM {view} WHERE {newest} = 0")
-        return " UNION ALL ".join(parts)
+        return f"WITH _loads AS (SELECT * FROM {files}) {' UNION ALL '.join(parts)}"
 
     def _read(self, folders: Sequence[str], compaction: str, schema: StructType | None) -> DataFrame:
         """Read folders as of a compaction: with the seed if there has been none, and without any later base."""
