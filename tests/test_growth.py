@@ -86,6 +86,24 @@ def test_retiring_moves_each_row_once_and_in_small_tasks(spark, lake, history, n
     assert 2e6 < work.shuffled_bytes < 5e6
 
 
+def test_retiring_counts_the_raw_rows_once(spark, lake, history):
+    lake.raw(QUOTES).append(history)
+    with measured(spark) as work:
+        retire_unlisted(lake, QUOTES, tickers(spark, "HOT"))
+    assert 4 * 4000 <= work.rows_read < 4 * 4000 + 200
+
+
+def test_moving_keys_covers_odd_rows_and_rows_that_arrive_after_the_count(spark, lake):
+    raw, archive = lake.raw(QUOTES), lake.archive(QUOTES)
+    staying, leaving = [quote(None, 1), (None,) * 4] * 2, [quote("B", 1), (None, "B", None, "")] * 2
+    raw.append(quotes(spark, *staying, *leaving))
+    counts = raw.key_counts()
+    raw.append(quotes(spark, quote("b", 2), quote("", 2)))
+    raw.move_keys(tickers(spark, "B", ""), archive, counts)
+    assert_rows(raw.read(), [*staying, quote("b", 2)])
+    assert_rows(archive.read(), [*leaving, quote("", 2)])
+
+
 def test_compaction_takes_as_many_tasks_as_its_rows_need(lake, history, small_tasks):
     raw = lake.raw(QUOTES)
     raw.append(history.union(history))

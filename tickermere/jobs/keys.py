retire_unlisted_tickers: count the raw zone's keys once

Symptom: Retiring scanned the keys of the whole raw zone four times, besides the scans that move the rows.
Evidence: Finding the unlisted keys, finding their buckets, sizing the archive load and sizing the rewrite each read all 1,338,110 history rows.
Fix: Count the rows per bucket and key once into the shared folder and answer all four from those counts. Rows appended after the count are still moved or kept as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1202 -> 1019 s, shuffle 1.49 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.96 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3288 -> 3200 s, shuffle 8.79 -> 9.05 GB, spill 5.61 -> 5.96 GB, read 25.37 -> 17.04 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 1820 -> 1015 MB; with hot keys, at 1 GB of input CPU 1138 -> 1106 s, shuffle 1.52 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.01 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -42,7 +42,8 @@ def retire_unlisted(lake: Lake, dataset: Dataset, listed: DataFrame) -> None:
         return materialize(join_on(_distinct_keys(rows, dataset), kept, key, "left_anti"))
 
     raw, table = lake.raw(dataset), lake.processed(dataset)
-    raw.move_keys(unlisted(raw.read()), lake.archive(dataset))
+    counts = raw.key_counts()
+    raw.move_keys(unlisted(counts), lake.archive(dataset), counts)
     if table.register() and not (retired := unlisted(table.read())).isEmpty():
         table.replace(join_on(table.read(), retired, key, "left_anti"))
     lake.serving(dataset).keep_only(kept, dataset)

@@ -87,6 +87,10 @@ class LoadStore:
         loads = self._loads(name for name in self._generations() if name >= newest)
         return [name for name in loads if not name.endswith((_BASE, _SCHEMA_LOAD))]
 
+    def new_buckets(self) -> set[str]:
+        """Name the buckets of the new loads. The next compaction rewrites them all."""
+        return {name.rpartition("=")[2] for load in self.new_loads() for name in self.folder.glob(f"{load}/{BUCKET}=*")}
+
     def superseded(self) -> list[str]:
         """List the folders that compaction has made redundant. They may be removed once no reader uses them."""
         bases, newest = self._bases()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tickermere.functions.sql_text import name_list, quoted
 from tickermere.functions.times import utc_day, utc_month
 from tickermere.operators.joins import hashed, join_on
 from tickermere.operators.sizing import in_even_tasks, tasks_for
+from tickermere.session import materialize
 from tickermere.sources.layouts import BUCKET, DEFAULT_BUCKETS, in_buckets_of, key_bucket
 from tickermere.sources.loads import LoadStore, content_label
 from tickermere.sources.tables import read_table
@@ -54,12 +56,13 @@ class RawZone:
         self.bounded_loads = False
         self._order = list(dict.fromkeys([BUCKET, dataset.partition_field, dataset.key, dataset.time_field]))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame | None:
+    def append(self, rows: DataFrame, label: str | None = None, counts: DataFrame | None = None) -> DataFrame | None:
         """Append rows once per label. Returns the load read back, or None if there were no rows.
 
-        The rows are counted first, by their keys alone. With ``bounded_loads`` they are read only once.
+        The rows are counted first, by their keys alone. They are read only once with ``bounded_loads``, or if their
+        ``counts`` are given, like those of :meth:`key_counts`.
         """
-        lay_out = self._in_shards if self.bounded_loads else self._laid_out
+        lay_out = self._in_shards if self.bounded_loads else partial(self._laid_out, counts=counts)
         path = (label and self.loads.find(label)) or self.loads.append(lay_out(rows), label)
         return path and read_table(self.spark, path, rows.schema).drop(BUCKET)
 
@@ -86,16 +89,29 @@ class RawZone:
         """
         self.loads.compact(self._folded, targets=lambda rows: _buckets_of(self._with_period(rows)))
 
-    def move_keys(self, keys: DataFrame, archive: RawZone) -> None:
-        """Move all rows of some distinct keys to another zone. They arrive there, once, before they leave here."""
+    def key_counts(self) -> DataFrame:
+        """Count the ``_rows`` per bucket, partition field and key, in one scan. Rows of the seed have no bucket."""
+        columns = dict.fromkeys([BUCKET, self.dataset.partition_field, self.dataset.key])
+        return materialize(self._read().groupBy(*map(quoted, columns)).agg(F.expr("count(*) AS _rows")))
+
+    def move_keys(self, keys: DataFrame, archive: RawZone, counts: DataFrame | None = None) -> None:
+        """Move all rows of some distinct keys to another zone. They arrive there, once, before they leave here.
+
+        A caller that has just taken :meth:`key_counts` saves a scan by passing them. Rows appended since then move too.
+        """
         key, keys = [self.dataset.key], hashed(keys)
-        buckets = _buckets_of(join_on(self._read(), keys, key, "left_semi"))
+        counts = self.key_counts() if counts is None else counts
+        leaving_counts = join_on(counts, keys, key, "left_semi")
+        buckets = _buckets_of(leaving_counts)
         since = self.loads.last_compaction().partition("=")[2]
 
         def rewrite(rows: DataFrame) -> DataFrame:
             leaving = join_on(rows, keys, key, "left_semi").drop(BUCKET)
-            archive.append(leaving, f"moved{since}-{content_label(leaving)}")
-            return self._laid_out(join_on(rows, keys, key, "left_anti"), folders=len(buckets))
+            archive.append(leaving, f"moved{since}-{content_label(leaving)}", leaving_counts.drop(BUCKET))
+            folders = {*filter(None, buckets), *self.loads.new_buckets()}
+            rewritten = counts.where(F.col(BUCKET).isNull() | F.col(BUCKET).isin(folders))
+            staying_counts = join_on(rewritten, keys, key, "left_anti")
+            return self._laid_out(join_on(rows, keys, key, "left_anti"), staying_counts, len(folders))
 
         if buckets:
             self.loads.compact(rewrite, also=filter(None, buckets))
@@ -138,7 +154,7 @@ class RawZone:
         """Cut the files' order into as many ranges as it takes for each to fit in a task."""
         return rows.repartitionByRange(tasks_for(rows), *map(quoted, self._order))
 
-    def _laid_out(self, rows: DataFrame, folders: int = 0) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, counts: DataFrame | None = None, folders: int = 0) -> DataFrame:
         """Sort any number of rows into files, in equal tasks. A hot key is spread over several by its times.
 
         A bucket's groups of keys are numbered in a row, so a task writes to few folders. Rows that come with periods
@@ -146,7 +162,8 @@ class RawZone:
         """
         rows, per_folder = self._with_bucket(rows), max(1, KEY_GROUPS // max(folders, self.layout.buckets))
         group = f"hash({BUCKET}) * {per_folder}L + pmod(hash({quoted(self.dataset.key)}), {per_folder})"
-        sizes = dict(rows.groupBy(F.expr(group)).count().collect())
+        counts = rows.withColumn("_rows", F.lit(1)) if counts is None else self._with_bucket(counts)
+        sizes = dict(counts.groupBy(F.expr(group)).sum("_rows").collect())
         return in_even_tasks(rows, group, sizes, self._order).sortWithinPartitions(*map(quoted, self._order))
 
     def _in_shards(self, rows: DataFrame) -> DataFrame:
